@@ -104,7 +104,7 @@ def correction_inputs(tables: Tables, run_dates: Sequence[date], scores: DataFra
         .withColumn(PERIOD, week)
         .join(scores, [PRODUCT, PERIOD], "left")
         .join(supply.supply_by_period(tables, weeks), [PRODUCT, PERIOD], "left")
-        .select("run_date", PRODUCT, "rpr", "pwo_total", "psb", or_else("supply", FULL_SUPPLY).alias("supply"))
+        .select("run_date", PERIOD, PRODUCT, "rpr", "pwo_total", "psb", or_else("supply", FULL_SUPPLY).alias("supply"))
     )
 
 
@@ -126,16 +126,17 @@ def with_multiplier(inputs: DataFrame, rule: CorrectionRule = STANDARD_RULE) ->
     return steps.withColumns({"k": F.when(raw_k > cap, cap).otherwise(raw_k), "reason": reason})
 
 
-def product_multipliers(tables: Tables, run_dates: Sequence[date]) -> DataFrame:
+def product_multipliers(tables: Tables, run_dates: Sequence[date], scores: DataFrame | None = None) -> DataFrame:
     """One multiplier per run date and product: the smallest, which is that of its shortest shelf life."""
-    return with_multiplier(correction_inputs(tables, run_dates).join(shortest_shelf_life(tables), PRODUCT, "left"))
+    inputs = correction_inputs(tables, run_dates, scores)
+    return with_multiplier(inputs.join(shortest_shelf_life(tables), PRODUCT, "left"))
 
 
 def correction_breakdown(
     tables: Tables, run_date: date, scores: DataFrame | None = None, rule: CorrectionRule = STANDARD_RULE
 ) -> DataFrame:
     """Every input and step behind a run's multipliers, with a row for each storage condition of a product."""
-    inputs = correction_inputs(tables, [run_date], scores).drop("run_date")
+    inputs = correction_inputs(tables, [run_date], scores).drop("run_date", PERIOD)
     return with_multiplier(inputs.join(shelf_life_days(tables).drop("cap"), PRODUCT, "left"), rule)
 
 

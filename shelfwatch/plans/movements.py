@@ -4,7 +4,7 @@ Here each item has a timeline of its own, in order of time and then id, and even
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,19 +30,15 @@ MIN_IN_STOCK_PART = 0.5
 SMOOTHING = 0.2
 
 
-def level_changes(tables: Tables) -> DataFrame:
+def level_changes(tables: Tables, until: datetime | None = None) -> DataFrame:
     """The store events that have a level, with their item's ``previous_level`` and the ``change`` from it."""
     events = tables.stock_history.where(F.col(LEVEL).isNotNull())
+    if until is not None:
+        events = events.where(F.col("date_event") < moment(until))
     linked = Timeline.of(events, [ITEM], ["date_event", "id"]).scan(previous_level=preceding(LEVEL)).rows()
     return linked.withColumn("change", or_else(F.col(LEVEL).cast("bigint") - F.col("previous_level"), 0))
 
 
-def _changes_until(tables: Tables, window: TimeWindow) -> DataFrame:
-    """Later events can't affect earlier changes, so they are left out at the scan."""
-    earlier = tables.stock_history.where(F.col("date_event") < moment(window.end))
-    return level_changes(tables.replace(stock_history=earlier))
-
-
 def _moved(event_type: int, amount: Column) -> Column:
     return F.sum(F.when((F.col("id_type") == event_type) & (amount > 0), amount).otherwise(0))
 
@@ -73,7 +69,7 @@ def sum_over_items(per_item: DataFrame, tables: Tables, keys: Sequence[str]) ->
 
 def outflow(tables: Tables, periods: Periods, keys: Sequence[str]) -> DataFrame:
     """The ``units_sold`` and ``units_written_off`` in each period with events, by product, store or both."""
-    changes = _changes_until(tables, periods.window).where(periods.window.contains("date_event"))
+    changes = level_changes(tables, until=periods.window.end).where(periods.window.contains("date_event"))
     per_item = changes.groupBy(ITEM, periods.index("date_event").alias(PERIOD)).agg(units_sold(), units_written_off())
     return sum_over_items(per_item, tables, [*keys, PERIOD])
 
@@ -144,7 +140,7 @@ def stock_cover_vs_shelf_life(tables: Tables, window: TimeWindow) -> DataFrame:
     rise = F.greatest(LEVEL, F.lit(0)) - F.greatest("previous_level", F.lit(0))
     held = micros_between(F.greatest("date_event", moment(window.start)), moment(window.end))
     per_item = (
-        _changes_until(tables, window)
+        level_changes(tables, until=window.end)
         .withColumn("change", F.when(window.contains("date_event"), F.col("change")))
         .groupBy(ITEM)
         .agg(F.sum(wide(rise) * held).alias("area"), units_sold())

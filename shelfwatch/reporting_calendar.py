@@ -7,13 +7,16 @@ from shelfwatch.periods import TimeWindow
 
 # The eight whole weeks under review, from Monday to Monday.
 REPORT_WINDOW = TimeWindow.parse("2024-01-08", "2024-03-04")
-LAST_WEEK = TimeWindow(REPORT_WINDOW.end - WEEK, REPORT_WINDOW.end)
 
 # The weekly runs that look back on those weeks, and the latest of them.
 RUN_DATES = tuple(date(2024, 1, 15) + week * WEEK for week in range(8))
 RUN_DATE = RUN_DATES[-1]
 RUN_WINDOW = TimeWindow.for_run(RUN_DATE)
 
+# The models are judged on what happened from these dates on, and learn from what came before.
+FORECAST_START = RUN_DATE - WEEK
+HELD_OUT_ORDERS_START = REPORT_WINDOW.end - 2 * WEEK
+
 FEBRUARY = TimeWindow.parse("2024-02-01", "2024-03-01")
 # A window off the full hour, which shows what the clamping of sale intervals loses.
 OFF_HOUR_WINDOW = TimeWindow.parse("2024-02-01 09:30", "2024-03-01 18:45")
