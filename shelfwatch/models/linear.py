@@ -45,8 +45,10 @@ def predict_risk(training: DataFrame, held_out: DataFrame, label: str, output: s
     The model is saved under ``output``, and the saved one does the scoring. The scored rows replace the table
     ``<output>/predictions``, whose notes name the model and give its area under the ROC curve on those rows.
     """
+    predictions = SnapshotTable(held_out.sparkSession, f"{output}/predictions")
     if training.isEmpty():
-        raise ValueError(f"There are no examples to learn {label} from")
+        log.warning("There are no examples to learn %s from, so every risk is an even chance", label)
+        return predictions.replace(held_out.drop("features").withColumn("risk", F.lit(0.5)), model=None, auc=None)
     outcome = F.col(label).cast("double")
     model_path = f"{output}/model-{uuid.uuid4().hex}"
     learner = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-4)
@@ -56,7 +58,7 @@ def predict_risk(training: DataFrame, held_out: DataFrame, label: str, output: s
     scored = model.transform(held_out).drop("features")
     auc = _area_under_roc(scored.select("risk", outcome.alias("label")))
     log.info("The model of %s has an area under the ROC curve of %s on the held-out rows", label, auc)
-    return SnapshotTable(held_out.sparkSession, f"{output}/predictions").replace(scored, model=model_path, auc=auc)
+    return predictions.replace(scored, model=model_path, auc=auc)
 
 
 def _area_under_roc(scored: DataFrame) -> float | None:

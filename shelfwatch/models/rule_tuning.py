@@ -35,6 +35,8 @@ CAPS = (1.25, 1.5, 2.0, 2.5, 3.0, 3.5)
 WRITE_OFF_COST = 2.0
 # A parameter is only changed if that gains at least this many points, on average over all product weeks.
 MIN_GAIN = 0.01
+# A response is believed only beyond this F statistic, which noise reaches about once in a thousand times.
+MIN_F_STATISTIC = 3.5
 
 OUTCOMES = ("psb", "write_off_share")
 
@@ -96,14 +98,11 @@ def predicted_responses(observations: DataFrame) -> list[Row]:
 
     Observations are alike if no candidate rule can tell them apart, so the candidates bound the number of rows.
     """
-    controls = {"psb": F.col("psb"), "is_gone": F.col("psb") == 0, "write_off_share": F.col("write_off_share")}
-    controls |= {"shortfall": F.greatest(100 - F.col("supply"), F.lit(0)), **_circumstances()}
-    examples = linear.with_features(observations, _doses(F.col("k")) | controls)
     candidate_doses = _doses(F.least(100 / F.col("estimate"), "candidate_cap")).values()
     responses = []
     for name in OUTCOMES:
-        slopes = linear.fit_regression(examples, f"next_{name}").coefficients[: len(candidate_doses)]
-        response = sum(float(slope) * or_else(dose, 0.0) for slope, dose in zip(slopes, candidate_doses, strict=True))
+        slopes = _dose_slopes(observations, f"next_{name}")
+        response = sum(slope * or_else(dose, 0.0) for slope, dose in zip(slopes, candidate_doses, strict=True))
         responses.append(F.sum(response).alias(name))
     lowest_limit_met = F.coalesce(*[F.when(F.col("pwo_total") <= limit, limit) for limit in PWO_LIMITS])
     highest_rpr_met = F.coalesce(*[F.when(F.col("rpr") >= rpr, rpr) for rpr in reversed(HIGH_RPRS)], F.lit(0))
@@ -121,6 +120,22 @@ def predicted_responses(observations: DataFrame) -> list[Row]:
     )
 
 
+def _dose_slopes(observations: DataFrame, outcome: str) -> list[float]:
+    """How an outcome responds to each of :func:`_doses`; all 0 unless they explain clearly more than chance would."""
+    doses = _doses(F.col("k"))
+    controls = {"psb": F.col("psb"), "is_gone": F.col("psb") == 0, "write_off_share": F.col("write_off_share")}
+    controls |= {"shortfall": F.greatest(100 - F.col("supply"), F.lit(0)), **_circumstances()}
+    without_doses, with_doses = (
+        linear.fit_regression(linear.with_features(observations, features), outcome)
+        for features in (controls, doses | controls)
+    )
+    unexplained = with_doses.summary.meanSquaredError
+    explained = without_doses.summary.meanSquaredError - unexplained
+    if explained * with_doses.summary.degreesOfFreedom <= MIN_F_STATISTIC * len(doses) * unexplained:
+        return [0.0] * len(doses)
+    return with_doses.coefficients.toArray()[: len(doses)].tolist()
+
+
 def _circumstances() -> dict[str, Column]:
     """What the response to a multiplier may depend on: the things that the rule's parameters look at."""
     band = STANDARD_RULE.band("shelf_days")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfwatch.functions.columns import ColumnOrName, column, or_else
+from shelfwatch.sources.workspace import materialize
 
 # Session setting: a key with more rows than this is cut into segments.
 LONGEST_KEY_SETTING = "spark.shelfwatch.timeline.longestKey"
@@ -24,7 +25,9 @@ DEFAULT_LONGEST_KEY = 150_000
 # Long keys are found in a random draw that is expected to hit a key of the limiting length this often.
 DRAWS_PER_LONG_KEY = 48
 DRAWS_PER_CUT = 8
-# The number of cuts bounds all that is collected or broadcast here. Beyond it, segments grow instead.
+# These bound all that is collected or broadcast here. Even where they apply, no uncut key has more than a
+# 4,096th of the rows, and a segment has a 30,000th on average.
+MAX_LONG_KEYS = 4_096
 MAX_CUTS = 32_768
 
 _SEGMENT = "_segment"
@@ -52,15 +55,6 @@ def _entire(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _sum_scan(value: ColumnOrName, frame: Callable[[WindowSpec], WindowSpec]) -> Scan:
-    return Scan(
-        column(value),
-        over=lambda values, window: or_else(F.sum(values).over(frame(window)), 0),
-        summarise=lambda values, _: F.sum(values),
-        combine=lambda own, inherited: own + or_else(inherited, 0),
-    )
-
-
 def following(value: ColumnOrName) -> Scan:
     """The next row's value, or null in the last row. The values themselves must not be null."""
     return Scan(column(value), lambda values, window: F.lead(values).over(window), F.min_by, F.coalesce)
@@ -88,12 +82,22 @@ def max_before(value: ColumnOrName) -> Scan:
 
 def sum_before(value: ColumnOrName) -> Scan:
     """The sum of the values in earlier rows, or 0 without any."""
-    return _sum_scan(value, _earlier)
+    return Scan(
+        column(value),
+        over=lambda values, window: or_else(F.sum(values).over(_earlier(window)), 0),
+        summarise=lambda values, _: F.sum(values),
+        combine=lambda own, inherited: own + or_else(inherited, 0),
+    )
 
 
 def total(value: ColumnOrName) -> Scan:
-    """The sum of the values in all rows of the key."""
-    return _sum_scan(value, _entire)
+    """The sum of the values in all rows of the key, or null without any."""
+    return Scan(
+        column(value),
+        over=lambda values, window: F.sum(values).over(_entire(window)),
+        summarise=lambda values, _: F.sum(values),
+        combine=lambda own, inherited: F.coalesce(inherited, own),
+    )
 
 
 @dataclass(frozen=True)
@@ -110,8 +114,7 @@ class Timeline:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Order ``rows`` by ``order``, which must be unique within ``keys``. Null is a key like any other.
 
-        This runs a small job that looks for long keys, and each scan reads the rows of those keys once more.
-        So ``rows`` should be cheap to recompute, or materialized.
+        This runs a job over the key and order columns to look for long keys.
         """
         cuts = _choose_cuts(rows, keys, order)
         if not cuts:
@@ -121,32 +124,65 @@ class Timeline:
         return cls(segmented, keys, order, is_cut)
 
     def scan(self, **scans: Scan) -> Timeline:
-        """Add one column per scan. Successive calls can build on each other and share one shuffle."""
-        partition = self.keys if self.is_cut is None else [*self.keys, _SEGMENT]
-        window = Window.partitionBy(*partition).orderBy(*self.order)
-        scanned = self.frame.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
-        if self.is_cut is None:
-            return replace(self, frame=scanned)
-        same_segment = [F.col(name).eqNullSafe(F.col("_heir")[name]) for name in partition]
-        combined = {name: scan.combine(F.col(name), F.col("_inherited")[name]) for name, scan in scans.items()}
-        joined = scanned.join(F.broadcast(self._inheritance(scans)), same_segment, "left")
-        return replace(self, frame=joined.withColumns(combined).drop("_heir", "_inherited"))
+        """Add one column per scan. Successive calls can build on each other and share one shuffle.
+
+        The rows of long keys are computed a second time for their summaries, so they should be cheap or materialized.
+        """
+        scanned = self._scan_segments(scans)
+        if self.is_cut is not None:
+            summaries = [scan.summarise(scan.value, self._position()).alias(name) for name, scan in scans.items()]
+            segments = self.frame.where(self.is_cut).groupBy(*self._partition()).agg(*summaries)
+            scanned = self._inherit(scanned, self._inheritance(segments, scans), scans)
+        return replace(self, frame=scanned)
 
     def rows(self) -> DataFrame:
         """The original rows with the scanned columns."""
         return self.frame.drop(_SEGMENT)
 
-    def _inheritance(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each segment of a cut key inherits from the key's other segments: at most two rows per cut."""
-        order = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
-        summaries = (
-            self.frame.where(self.is_cut)
-            .groupBy(*self.keys, _SEGMENT)
-            .agg(*[scan.summarise(scan.value, order).alias(name) for name, scan in scans.items()])
-        )
+    def extract(self, keep: Column, **scans: Scan) -> DataFrame:
+        """Scan, and materialize the rows for which ``keep`` is true, computing the input only once.
+
+        Of the scanned columns, ``keep`` may use only those from :func:`following`. They are final inside a segment
+        except in its last row, so just that row is kept on suspicion, and it carries the segment's summary.
+        """
+        scanned = self._scan_segments(scans)
+        if self.is_cut is None:
+            return materialize(scanned.where(keep))
+        segment = _entire(self._window())
+        summaries = [scan.summarise(scan.value, self._position()).over(segment).alias(n) for n, scan in scans.items()]
+        is_last = F.col(_SEGMENT).isNotNull() & F.lead(_SEGMENT).over(self._window()).isNull()
+        has_summary = F.col("_summary").isNotNull()
+        scanned = scanned.withColumn("_summary", F.when(is_last, F.struct(*summaries)))
+        kept = materialize(scanned.where(keep | has_summary))
+        segments = kept.where(has_summary).select(*self._partition(), "_summary.*")
+        inheritance = materialize(self._inheritance(segments, scans))
+        return self._inherit(kept, inheritance, scans).where(keep).drop(_SEGMENT, "_summary")
+
+    def _partition(self) -> list[str]:
+        return [*self.keys] if self.is_cut is None else [*self.keys, _SEGMENT]
+
+    def _position(self) -> Column:
+        return F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._partition()).orderBy(*self.order)
+
+    def _scan_segments(self, scans: dict[str, Scan]) -> DataFrame:
+        window = self._window()
+        return self.frame.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
+
+    def _inheritance(self, segments: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """From the summaries of the segments, what each inherits from the others of its key."""
         window = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
         inherited = [scan.over(F.col(name), window).alias(name) for name, scan in scans.items()]
-        return summaries.select(F.struct(*self.keys, _SEGMENT).alias("_heir"), F.struct(*inherited).alias("_inherited"))
+        return segments.select(F.struct(*self._partition()).alias("_heir"), F.struct(*inherited).alias("_inherited"))
+
+    def _inherit(self, scanned: DataFrame, inheritance: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        same_segment = [F.col(name).eqNullSafe(F.col("_heir")[name]) for name in self._partition()]
+        combined = {name: scan.combine(F.col(name), F.col("_inherited")[name]) for name, scan in scans.items()}
+        # There are at most MAX_CUTS + MAX_LONG_KEYS segments.
+        joined = scanned.join(F.broadcast(inheritance), same_segment, "left")
+        return joined.withColumns(combined).drop("_heir", "_inherited")
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
@@ -156,19 +192,22 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     chance = draws_per_long_key / longest
     # Unlike DataFrame.sample, a hash of the order columns is evaluated at the scan, before any join.
     luck = F.xxhash64(*order) / 2.0**64 + 0.5
-    drawn = rows.where(luck < chance).select(*keys, *order, F.xxhash64(*keys).alias("key_hash"))
-    long_keys = drawn.groupBy("key_hash").count().where(F.col("count") > draws_per_long_key)
-    n_draws = long_keys.agg(F.sum("count")).first()[0]
-    if not n_draws:
-        return []
-    return (
-        drawn.where(luck < chance * min(1 / DRAWS_PER_CUT, 0.9 * MAX_CUTS / n_draws))
-        .join(long_keys, "key_hash", "left_semi")
-        .orderBy(*keys, *order)
-        .limit(MAX_CUTS)
-        .select("key_hash", F.to_json(F.struct(*keys, *order), _JSON_OPTIONS).alias("position"))
-        .collect()
-    )
+    drawn = rows.where(luck < chance).select(*keys, *order, F.xxhash64(*keys).alias("key_hash")).persist()
+    try:
+        counts = drawn.groupBy("key_hash").count().where(F.col("count") > draws_per_long_key)
+        long_keys = dict(counts.orderBy(F.desc("count")).limit(MAX_LONG_KEYS).collect())
+        if not long_keys:
+            return []
+        cut_chance = chance * min(1 / DRAWS_PER_CUT, 0.9 * MAX_CUTS / sum(long_keys.values()))
+        return (
+            drawn.where((luck < cut_chance) & F.col("key_hash").isin(*long_keys))
+            .orderBy(*keys, *order)
+            .limit(MAX_CUTS)
+            .select("key_hash", F.to_json(F.struct(*keys, *order), _JSON_OPTIONS).alias("position"))
+            .collect()
+        )
+    finally:
+        drawn.unpersist()
 
 
 def _with_segment(rows: DataFrame, sort_columns: Sequence[str], cuts: Sequence[str], is_cut: Column) -> DataFrame:

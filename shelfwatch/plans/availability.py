@@ -12,7 +12,7 @@ A pair loses the time in which its store and the hub are both out of stock. Thre
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.clock import DAY, seconds
+from shelfwatch.functions.clock import DAY, moment, seconds
 from shelfwatch.functions.columns import ColumnOrName, is_true, or_else
 from shelfwatch.operators import intervals
 from shelfwatch.operators.intervals import END, START
@@ -22,7 +22,6 @@ from shelfwatch.plans import catalogue, stock_logs
 from shelfwatch.plans.catalogue import DEFAULT_QUANTUM, PAIR, PRODUCT, STORE
 from shelfwatch.plans.stock_logs import LEVEL, PLACE, at_hub
 from shelfwatch.sources.tables import Tables
-from shelfwatch.sources.workspace import materialize
 
 INPUTS = ("products", "product_items", "store_points", "provider_products", "stock_history", "hub_history")
 
@@ -53,10 +52,9 @@ class Availability:
     def __init__(self, tables: Tables, periods: Periods) -> None:
         self._tables = tables
         self._periods = periods
-        self._pairs = catalogue.assortment_pairs(tables)
         # Only low levels can cost time, and only intervals across a period's border are needed to find last events.
         matters = (or_else(LEVEL, 0) < F.col("quantum")) | (periods.index(START) != periods.index(END))
-        self._levels = materialize(stock_logs.level_intervals(stock_logs.all_events(tables)).where(matters))
+        self._levels = stock_logs.level_intervals(stock_logs.assortment_events(tables), keep=matters)
         self._store_out = stock_logs.out_intervals(self._levels.where(~at_hub()), periods)
         self._hub_out = stock_logs.hub_out_intervals(self._levels.where(at_hub()), periods)
 
@@ -110,11 +108,8 @@ class Availability:
 
     def count_reversed_intervals(self) -> dict[str, int]:
         """How many out-of-stock intervals of the assortment end before they start and were taken as empty, by log."""
-        is_reversed = F.col(END) < F.col(START)
-        store = self._store_out.where(is_reversed).join(self._pairs, PAIR, "left_semi")
-        hub = self._hub_out.where(is_reversed).join(self._pairs, PRODUCT, "left_semi")
-        both = store.unionByName(hub, allowMissingColumns=True)
-        return both.agg(F.count_if(~at_hub()).alias("store"), F.count_if(at_hub()).alias("hub")).first().asDict()
+        out = stock_logs.out_intervals(self._levels, self._periods).where(F.col(END) < F.col(START))
+        return out.agg(F.count_if(~at_hub()).alias("store"), F.count_if(at_hub()).alias("hub")).first().asDict()
 
     def _states(self) -> DataFrame:
         """For each assortment pair and hub and each period: what its log shows, and for how many quanta it is out."""
@@ -140,11 +135,12 @@ class Availability:
         :func:`stock_logs.last_events`). A timeline without late rows steps over that end once, at exactly that
         position. Late rows make it step back and forth, and then the number is the sum of the positions at which
         it steps forward less those at which it steps back. So the few crossing intervals suffice to find it.
-        An event that isn't among the kept levels has a sufficient level, and comes out with nulls.
+        A last event whose level is sufficient, or that is newer than every period's start, may come out as nulls.
         """
         here, there, period = self._periods.index(START), self._periods.index(END), F.col(PERIOD)
         direction = (here <= period).cast("int") - (there <= period).cast("int")
         touched = self._periods.each_between(F.least(here, there), F.greatest(here, there))
+        old_enough = self._levels.where(F.col(START) <= moment(self._periods.window.end - self._periods.length))
         return (
             self._levels.withColumn(PERIOD, touched)
             .groupBy(*PLACE, PERIOD)
@@ -153,7 +149,7 @@ class Availability:
                 F.bool_or(stock_logs.is_out() & (here <= there)).alias("is_logged"),
             )
             .select(place_key(), PERIOD, "position", "is_logged")
-            .join(self._levels.select(place_key(), "position", START, LEVEL), ["place", "position"], "left")
+            .join(old_enough.select(place_key(), "position", START, LEVEL), ["place", "position"], "left")
         )
 
 
@@ -215,9 +211,9 @@ def availability_daily(tables: Tables, window: TimeWindow) -> DataFrame:
 
 def interval_overlaps(tables: Tables, window: TimeWindow) -> DataFrame:
     """Each stretch in which a logged out-of-stock interval of an assortment pair met one of the hub."""
-    levels = stock_logs.level_intervals(stock_logs.assortment_events(tables))
+    levels = stock_logs.level_intervals(stock_logs.assortment_events(tables), keep=stock_logs.is_out())
     out = stock_logs.out_intervals(levels, window.whole()).withColumn("logged_start", F.col(START))
-    out = materialize(intervals.cut_to_window(out, window))
+    out = intervals.cut_to_window(out, window)
     store = out.where(~at_hub()).select("id", *PAIR, START, END)
     hub = out.where(at_hub()).select(PRODUCT, F.col("logged_start").alias("hub_start"), START, END, LEVEL).distinct()
     met = overlap_join(store, hub, [PRODUCT])

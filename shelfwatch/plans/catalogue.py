@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.columns import is_true, or_else
 from shelfwatch.operators.joins import lookup_join
 from shelfwatch.sources.tables import Tables
+from shelfwatch.sources.workspace import materialize
 
 PRODUCT = "id_product"
 STORE = "id_storepoint"
@@ -88,12 +89,16 @@ def sellable_items(tables: Tables) -> DataFrame:
     )
 
 
-def assortment_pairs(tables: Tables) -> DataFrame:
-    """The pairs that are meant to be on sale: those with a sellable item whose product has a live offer."""
+def _assortment(tables: Tables) -> DataFrame:
     live_offers = tables.provider_products.where("isactive").select(PRODUCT).distinct()
     return sellable_items(tables).join(live_offers, PRODUCT, "left_semi").select(*PAIR).distinct()
 
 
+def assortment_pairs(tables: Tables) -> DataFrame:
+    """The pairs of :func:`active_assortment`. Most reports need them at several points, so they are materialized."""
+    return tables.once("assortment", lambda: materialize(_assortment(tables)))
+
+
 def assortment_products(tables: Tables) -> DataFrame:
     """The products of the assortment, with the number ``n_stores`` of stores that carry each."""
     return assortment_pairs(tables).groupBy(PRODUCT).agg(F.count("*").alias("n_stores"))
@@ -105,8 +110,8 @@ def assortment_stores(tables: Tables) -> DataFrame:
 
 
 def active_assortment(tables: Tables) -> DataFrame:
-    """The pairs over which every metric is reported, with their product names."""
-    return with_names(assortment_pairs(tables), tables)
+    """The pairs that are meant to be on sale: those with a sellable item whose product has a live offer."""
+    return with_names(_assortment(tables), tables)
 
 
 def _quantum(dimension: str) -> Column:

@@ -26,17 +26,13 @@ ANOMALY_DEVIATIONS = 3
 def store_episodes(tables: Tables, window: TimeWindow) -> DataFrame:
     """The unbroken outages of each assortment pair inside a window, as intervals."""
     out = stock_logs.store_oos_intervals(tables, window, catalogue.assortment_pairs(tables))
-    return _episodes(out, PAIR, window)
+    return intervals.merge(intervals.cut_to_window(out, window), PAIR)
 
 
 def hub_episodes(tables: Tables, window: TimeWindow) -> DataFrame:
     """The hub's unbroken outages of each assortment product inside a window, as intervals."""
     out = stock_logs.hub_oos_intervals(tables, window, catalogue.assortment_pairs(tables))
-    return _episodes(out, [PRODUCT], window)
-
-
-def _episodes(out: DataFrame, keys: list[str], window: TimeWindow) -> DataFrame:
-    return intervals.merge(materialize(intervals.cut_to_window(out, window).select(*keys, START, END)), keys)
+    return intervals.merge(intervals.cut_to_window(out, window), [PRODUCT])
 
 
 def out_time(tables: Tables, periods: Periods, keys: list[str]) -> DataFrame:

@@ -65,11 +65,14 @@ def assortment_events(tables: Tables) -> DataFrame:
     return store_events(tables, pairs).unionByName(hub_events(tables, pairs))
 
 
-def level_intervals(events: DataFrame) -> DataFrame:
-    """Events as intervals, open-ended for the last of a place, with their ``position`` in its timeline from 1."""
+def level_intervals(events: DataFrame, keep: Column) -> DataFrame:
+    """Turn events into intervals and materialize those for which ``keep`` is true.
+
+    The last interval of a place has no end. ``position`` numbers all events of a place from 1, kept or not.
+    """
     timeline = Timeline.of(events.withColumnRenamed("date_event", START), PLACE, ["id"])
-    linked = timeline.scan(date_end=following(START), position=sum_before(F.lit(1))).rows()
-    return linked.withColumn("position", F.col("position") + 1)
+    kept = timeline.extract(keep, date_end=following(START), position=sum_before(F.lit(1)))
+    return kept.withColumn("position", F.col("position") + 1)
 
 
 def out_intervals(levels: DataFrame, periods: Periods) -> DataFrame:
@@ -91,8 +94,9 @@ def hub_out_intervals(levels: DataFrame, periods: Periods) -> DataFrame:
 
 
 def _stock_intervals(events: DataFrame, until: datetime) -> DataFrame:
-    closed = level_intervals(events).withColumn(END, F.coalesce(END, moment(until)))
-    return closed.select("id", *PLACE, START, END, LEVEL, "quantum")
+    linked = Timeline.of(events, PLACE, ["id"]).scan(next_event=following("date_event")).rows()
+    bounds = [F.col("date_event").alias(START), F.coalesce("next_event", moment(until)).alias(END)]
+    return linked.select("id", *PLACE, *bounds, LEVEL, "quantum")
 
 
 def store_stock_intervals(tables: Tables, until: datetime) -> DataFrame:
@@ -107,12 +111,12 @@ def hub_stock_intervals(tables: Tables, until: datetime) -> DataFrame:
 
 def store_oos_intervals(tables: Tables, window: TimeWindow, pairs: DataFrame | None = None) -> DataFrame:
     """The intervals touching a window in which a store held less than one quantum of a product."""
-    return out_intervals(level_intervals(store_events(tables, pairs)), window.whole()).drop(PERIOD)
+    return out_intervals(level_intervals(store_events(tables, pairs), is_out()), window.whole()).drop(PERIOD)
 
 
 def hub_oos_intervals(tables: Tables, window: TimeWindow, products: DataFrame | None = None) -> DataFrame:
     """The intervals touching a window in which the hub held less than one quantum of a product."""
-    return hub_out_intervals(level_intervals(hub_events(tables, products)), window.whole()).drop(PERIOD)
+    return hub_out_intervals(level_intervals(hub_events(tables, products), is_out()), window.whole()).drop(PERIOD)
 
 
 def last_events(events: DataFrame, cutoff: datetime) -> DataFrame:

@@ -18,7 +18,6 @@ from shelfwatch.functions.columns import or_else
 from shelfwatch.periods import TimeWindow
 from shelfwatch.plans import availability, catalogue, sale_share, stock_logs
 from shelfwatch.sources.tables import Tables
-from shelfwatch.sources.workspace import materialize
 
 # The sweep over a product's intervals runs in this many slices of the window, so that a busy product is spread out.
 SWEEP_SLICES = 4096
@@ -157,14 +156,14 @@ def register(tables: Tables) -> None:
     This sorts the logs once for all later calls. Register again to see rows that were added since.
     """
     place = {"place": availability.place_key(), "at_hub": stock_logs.at_hub()}
-    events = stock_logs.all_events(tables)
-    low_levels = stock_logs.level_intervals(events).where(or_else(stock_logs.LEVEL, 0) < F.col("quantum"))
+    events = stock_logs.assortment_events(tables)
+    low_levels = stock_logs.level_intervals(events, keep=or_else(stock_logs.LEVEL, 0) < F.col("quantum"))
     assortment = catalogue.with_names(catalogue.assortment_products(tables), tables)
     views = {
         "assortment": assortment.withColumn("network_size", catalogue.network_size(tables)),
         "quanta": availability.place_quanta(tables),
         "events": events.withColumns(place),
-        "low_levels": materialize(low_levels).withColumns(place),
+        "low_levels": low_levels.withColumns(place),
         "sales": sale_share.eligible_sales(tables),
         "ticks": sale_share.known_ticks(tables),
     }

@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression dominates the time to build a long plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A single metric generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the plan again after every stage, at length unless told otherwise.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.sources.schemas import SCHEMAS
 
+T = TypeVar("T")
+
 
 class SchemaError(ValueError):
     """An input table lacks a declared column, or holds it with another type."""
@@ -28,7 +33,7 @@ class Tables:
         self.spark = spark
         self._read = read
         self._stored_schema = stored_schema or (lambda name: read(name).schema)
-        self._row_counts: dict[str, int] = {}
+        self._derived: dict[str, Any] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Tables:
@@ -51,11 +56,15 @@ class Tables:
         setattr(self, name, table)
         return table
 
+    def once(self, name: str, derive: Callable[[], T]) -> T:
+        """Something that takes a Spark job to derive from these tables, remembered under a name."""
+        if name not in self._derived:
+            self._derived[name] = derive()
+        return self._derived[name]
+
     def row_count(self, name: str) -> int:
-        """The number of rows of a table, counted once."""
-        if name not in self._row_counts:
-            self._row_counts[name] = getattr(self, name).count()
-        return self._row_counts[name]
+        """The number of rows of a table."""
+        return self.once(f"rows of {name}", getattr(self, name).count)
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables with some swapped for other frames, which may be streams."""
@@ -80,15 +89,18 @@ class Tables:
 
         Under a declared schema Spark reads a missing column as null, which would quietly empty a metric.
         """
-        problems = [problem for name in names for problem in self._schema_problems(name)]
+        with ThreadPoolExecutor() as pool:
+            stored = {name: pool.submit(self._stored_schema, name) for name in names}
+        problems = list(chain.from_iterable(_schema_problems(name, found.result()) for name, found in stored.items()))
         if problems:
             raise SchemaError("; ".join(problems))
 
-    def _schema_problems(self, name: str) -> Iterable[str]:
-        stored = {field.name: field.dataType.simpleString() for field in self._stored_schema(name)}
-        for field in StructType.fromDDL(SCHEMAS[name]):
-            declared = field.dataType.simpleString()
-            if field.name not in stored:
-                yield f"{name}.{field.name} is missing"
-            elif stored[field.name] != declared:
-                yield f"{name}.{field.name} is {stored[field.name]}, not {declared}"
+
+def _schema_problems(name: str, stored_schema: StructType) -> Iterable[str]:
+    stored = {field.name: field.dataType.simpleString() for field in stored_schema}
+    for field in StructType.fromDDL(SCHEMAS[name]):
+        declared = field.dataType.simpleString()
+        if field.name not in stored:
+            yield f"{name}.{field.name} is missing"
+        elif stored[field.name] != declared:
+            yield f"{name}.{field.name} is {stored[field.name]}, not {declared}"

@@ -13,7 +13,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one falls back to a temporary folder."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(context.master))
+        folder = spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(context.master)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -1,8 +1,12 @@
 """Comparing Spark results with what DuckDB makes of the plain SQL definitions."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from shelfwatch.definitions import definition
@@ -49,3 +53,22 @@ def _columns(rows: pa.Table) -> list[tuple[str, pa.DataType]]:
 def _sorted(rows: pa.Table) -> pa.Table:
     exact_first = sorted(rows.schema, key=lambda field: pa.types.is_floating(field.type))
     return rows.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+class ParallelChecks:
+    """Runs one check per selected test of a parametrised test function, several at a time.
+
+    On small data a query mostly waits for Spark to plan its stages, which leaves nearly all cores idle.
+    """
+
+    def __init__(self, request: pytest.FixtureRequest, test_name: str, check: Callable[..., None]) -> None:
+        selected = [item for item in request.session.items if item.originalname == test_name]
+        self._pool = ThreadPoolExecutor(max_workers=6)
+        self._outcomes = {item.nodeid: self._pool.submit(check, **item.callspec.params) for item in selected}
+
+    def wait_for(self, request: pytest.FixtureRequest) -> None:
+        """Wait for the check of the requesting test, and raise what it raised."""
+        self._outcomes[request.node.nodeid].result()
+
+    def close(self) -> None:
+        self._pool.shutdown(cancel_futures=True)
