@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import MICROSECOND, epoch_micros
 from shelfwatch.functions.columns import is_true
+from shelfwatch.operators.joins import lookup_join
 from shelfwatch.plans.correction import DAYS_PER_UNIT
 from shelfwatch.plans.sale_share import TICK
 from shelfwatch.sources.schemas import SCHEMAS
 from shelfwatch.sources.stored import SnapshotTable
 from shelfwatch.sources.tables import Tables
+from shelfwatch.sources.workspace import materialize
 
 # For each table, the columns that hold ids and the table in which each id should exist.
 FOREIGN_KEYS = {
@@ -45,28 +47,42 @@ def audit_sources(tables: Tables, output: str) -> DataFrame:
     The violating rows replace the table ``output``, as JSON beside the name of the rule.
     """
     tables.check(SCHEMAS)
-    unusable = _unusable_values()
+    unusable, dangling = _unusable_values(), materialize(_dangling_ids(tables))
+    n_dangling = dangling.count()
     violations, sizes = [], []
     for name, foreign_keys in FOREIGN_KEYS.items():
-        conditions = unusable.get(name, {})
-        violations.append(_violations(tables, name, foreign_keys, conditions))
-        rule_names = F.lit([f"{name}.{column}" for column in (*foreign_keys, *conditions)])
-        size = getattr(tables, name).agg(F.count("*").alias("n_rows"))
-        sizes.append(size.select(F.explode(rule_names).alias("rule_name"), "n_rows"))
+        rows = marked = getattr(tables, name)
+        rules = {f"{name}.{column}": is_bad for column, is_bad in unusable.get(name, {}).items()}
+        for column in foreign_keys:
+            ids = dangling.where(F.col("rule_name") == f"{name}.{column}").toDF(f"{column}_rule", column)
+            marked = lookup_join(marked, ids, column, n_dangling, "left")
+            rules[f"{name}.{column}"] = F.col(f"{column}_rule").isNotNull()
+        violations.append(_violations(marked, rows.columns, rules))
+        size = rows.agg(F.count("*").alias("n_rows"))
+        sizes.append(size.select(F.explode(F.lit(list(rules))).alias("rule_name"), "n_rows"))
     stored = SnapshotTable(tables.spark, output).replace(reduce(DataFrame.union, violations))
     bad = stored.groupBy("rule_name").agg(F.count("*").alias("n_bad"))
     return reduce(DataFrame.union, sizes).join(bad, "rule_name", "left").fillna(0, ["n_bad"])
 
 
-def _violations(tables: Tables, name: str, foreign_keys: dict[str, str], conditions: dict[str, Column]) -> DataFrame:
-    """One row per row of a table and rule that it violates, from a single scan."""
-    rows = getattr(tables, name)
-    record = F.to_json(F.struct(*rows.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    conditions = dict(conditions)
-    for column, target in foreign_keys.items():
-        ids = getattr(tables, target).select(F.col("id").alias(f"known_{column}"))
-        rows = rows.join(ids, F.col(column) == F.col(f"known_{column}"), "left")
-        conditions[column] = F.col(column).isNotNull() & F.col(f"known_{column}").isNull()
-    broken = [F.when(condition, f"{name}.{column}") for column, condition in conditions.items()]
+def _dangling_ids(tables: Tables) -> DataFrame:
+    """The distinct ids, by rule, that don't exist where they should. As a rule they are few enough to broadcast."""
+    missing = [
+        getattr(tables, name)
+        .select(F.col(column).alias("id"))
+        .dropna()
+        .distinct()
+        .join(getattr(tables, target), "id", "left_anti")
+        .select(F.lit(f"{name}.{column}").alias("rule_name"), "id")
+        for name, foreign_keys in FOREIGN_KEYS.items()
+        for column, target in foreign_keys.items()
+    ]
+    return reduce(DataFrame.union, missing)
+
+
+def _violations(rows: DataFrame, columns: list[str], rules: dict[str, Column]) -> DataFrame:
+    """One row for each row and rule that it violates, with the given columns as its ``record``."""
+    broken = [F.when(is_bad, rule_name) for rule_name, is_bad in rules.items()]
+    record = F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
     violating = rows.where(F.coalesce(*broken).isNotNull())
     return violating.select(F.explode(F.array_compact(F.array(*broken))).alias("rule_name"), record.alias("record"))

@@ -53,7 +53,8 @@ def _daily_sales(tables: Tables, first_day: date) -> DataFrame:
     """The ``units_sold`` per product and ``day``, counted from the first day of the forecast."""
     changes = movements.level_changes(tables, until=datetime.combine(first_day, time()) + WEEK)
     day = F.datediff(day_of("date_event"), F.lit(first_day)).alias("day")
-    return movements.sum_over_items(changes.groupBy(ITEM, day).agg(movements.units_sold()), tables, [PRODUCT, "day"])
+    per_item = changes.groupBy(ITEM, day).agg(movements.units_sold())
+    return catalogue.sum_over_items(per_item, catalogue.item_pairs(tables), tables, [PRODUCT, "day"])
 
 
 def _examples(sales: DataFrame, products: DataFrame, history_days: int) -> DataFrame:

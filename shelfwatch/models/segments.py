@@ -49,7 +49,8 @@ def _with_segment(profiles: DataFrame) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    models = (KMeans(k=N_SEGMENTS, seed=seed, maxIter=50).fit(points) for seed in SEEDS)
+    # Unlike the block solver, the row solver copes with fewer distinct profiles than segments.
+    models = (KMeans(k=N_SEGMENTS, seed=seed, maxIter=50, solver="row").fit(points) for seed in SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)
     health_rank = np.argsort(np.argsort([centre.mean() for centre in best.clusterCenters()])).tolist()
     return best.transform(points).withColumn("segment", F.get(F.lit(health_rank), F.col("prediction")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import DAY, moment, seconds
 from shelfwatch.functions.columns import ColumnOrName, is_true, or_else
+from shelfwatch.functions.numbers import wide
 from shelfwatch.operators import intervals
 from shelfwatch.operators.intervals import END, START
 from shelfwatch.operators.joins import OTHER_END, OTHER_START, overlap_join
@@ -30,7 +31,12 @@ MOVING_MEAN_DAYS = 7
 
 def available_share(lost_micros: ColumnOrName, micros: int, n_pairs: Column | int = 1) -> Column:
     """The percentage of ``n_pairs`` spans of ``micros`` each that was not lost, neither rounded nor clamped."""
-    return 100 * (1 - seconds(lost_micros) / (micros / 1e6 * n_pairs))
+    return 100 * (1 - seconds(lost_micros) / seconds(wide(F.lit(micros)) * n_pairs))
+
+
+def is_low() -> Column:
+    """Whether an event's level is below the quantum, taking an unknown level as 0."""
+    return or_else(LEVEL, 0) < F.col("quantum")
 
 
 def place_key() -> Column:
@@ -53,7 +59,7 @@ class Availability:
         self._tables = tables
         self._periods = periods
         # Only low levels can cost time, and only intervals across a period's border are needed to find last events.
-        matters = (or_else(LEVEL, 0) < F.col("quantum")) | (periods.index(START) != periods.index(END))
+        matters = is_low() | (periods.index(START) != periods.index(END))
         self._levels = stock_logs.level_intervals(stock_logs.assortment_events(tables), keep=matters)
         self._store_out = stock_logs.out_intervals(self._levels.where(~at_hub()), periods)
         self._hub_out = stock_logs.hub_out_intervals(self._levels.where(at_hub()), periods)

@@ -4,6 +4,8 @@ A *pair* is a product in a store. A *quantum* is the smallest amount of a produc
 a stock level below it counts as out of stock.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,11 +60,25 @@ def join_offers(log: DataFrame, per_offer: DataFrame, tables: Tables, how: str =
     return lookup_join(log, per_offer, OFFER, tables.row_count("provider_products"), how)
 
 
+def sum_over_items(totals: DataFrame, per_item: DataFrame, tables: Tables, keys: Sequence[str]) -> DataFrame:
+    """Add up the totals of the items in ``per_item`` by ``keys``, which may name their product and store.
+
+    Summing a log per item before it meets the catalogue shrinks it and leaves no hot key for the join.
+    """
+    sums = [F.sum(name).alias(name) for name in totals.columns if name != ITEM and name not in keys]
+    return join_items(totals, per_item, tables).groupBy(*keys).agg(*sums)
+
+
 def of_known_products(rows: DataFrame, tables: Tables) -> DataFrame:
     """The rows whose product is in the catalogue, whatever its flags."""
     return rows.join(products(tables), PRODUCT, "left_semi")
 
 
+def known_items(tables: Tables) -> DataFrame:
+    """The product and store of each item whose product is in the catalogue."""
+    return of_known_products(item_pairs(tables), tables)
+
+
 def with_names(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add ``name_product``. Names can be long, so reports add them last instead of shuffling them along."""
     return rows.join(products(tables).select(PRODUCT, "name_product"), PRODUCT)

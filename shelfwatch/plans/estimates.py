@@ -50,10 +50,11 @@ def approx_busiest_items(tables: Tables) -> DataFrame:
 def daily_flag_summaries(tables: Tables) -> DataFrame:
     """Per store and day, the number of flagged ticks and a sketch of bounded size of the ``products`` among them."""
     flagged = tables.oos_ticks.where(sale_share.is_flagged())
+    per_item = flagged.groupBy(ITEM, day_of("date_tick").alias("tick_day")).count()
     return (
-        catalogue.join_items(flagged, catalogue.item_pairs(tables), tables)
-        .groupBy(STORE, day_of("date_tick").alias("tick_day"))
-        .agg(F.count("*").alias("n_ticks"), F.hll_sketch_agg(PRODUCT, DISTINCT_SKETCH_BITS).alias("products"))
+        catalogue.join_items(per_item, catalogue.item_pairs(tables), tables)
+        .groupBy(STORE, "tick_day")
+        .agg(F.sum("count").alias("n_ticks"), F.hll_sketch_agg(PRODUCT, DISTINCT_SKETCH_BITS).alias("products"))
     )
 
 

@@ -58,20 +58,11 @@ def units_written_off() -> Column:
     return _moved(WRITE_OFF, -F.col("change")).alias("units_written_off")
 
 
-def sum_over_items(per_item: DataFrame, tables: Tables, keys: Sequence[str]) -> DataFrame:
-    """Sum the measures of items by ``keys``, which may name their product and store.
-
-    Summing per item first reuses the shuffle that ordered the events, and leaves no hot key for the join.
-    """
-    sums = [F.sum(name).alias(name) for name in per_item.columns if name != ITEM and name not in keys]
-    return catalogue.join_items(per_item, catalogue.item_pairs(tables), tables).groupBy(*keys).agg(*sums)
-
-
 def outflow(tables: Tables, periods: Periods, keys: Sequence[str]) -> DataFrame:
     """The ``units_sold`` and ``units_written_off`` in each period with events, by product, store or both."""
     changes = level_changes(tables, until=periods.window.end).where(periods.window.contains("date_event"))
     per_item = changes.groupBy(ITEM, periods.index("date_event").alias(PERIOD)).agg(units_sold(), units_written_off())
-    return sum_over_items(per_item, tables, [*keys, PERIOD])
+    return catalogue.sum_over_items(per_item, catalogue.item_pairs(tables), tables, [*keys, PERIOD])
 
 
 def stock_movement_summary(tables: Tables) -> DataFrame:
@@ -87,7 +78,7 @@ def stock_movement_summary(tables: Tables) -> DataFrame:
             F.sum("change").alias("net_change"),
         )
     )
-    return sum_over_items(per_item, tables, [PRODUCT, "week_start"])
+    return catalogue.sum_over_items(per_item, catalogue.item_pairs(tables), tables, [PRODUCT, "week_start"])
 
 
 def lost_demand_estimate(tables: Tables, window: TimeWindow) -> DataFrame:
@@ -150,7 +141,7 @@ def stock_cover_vs_shelf_life(tables: Tables, window: TimeWindow) -> DataFrame:
     usable_days = correction.USABLE_SHARE * F.col("shelf_days")
     return (
         catalogue.assortment_pairs(tables)
-        .join(sum_over_items(per_item, tables, PAIR), PAIR, "left")
+        .join(catalogue.sum_over_items(per_item, catalogue.item_pairs(tables), tables, PAIR), PAIR, "left")
         .join(correction.shortest_shelf_life(tables), PRODUCT, "left")
         .select(
             *PAIR,

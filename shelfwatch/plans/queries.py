@@ -95,6 +95,11 @@ def availability_daily(spark: SparkSession, folder: str, window: TimeWindow = RE
     return availability.availability_daily(Tables.from_folder(spark, folder), window)
 
 
+def sale_interval_clamp(spark: SparkSession, folder: str, window: TimeWindow = REPORT_WINDOW) -> DataFrame:
+    """What clamping does to each sale interval of a sellable item, including those that it makes drop out."""
+    return sale_share.sale_interval_clamp(Tables.from_folder(spark, folder), window)
+
+
 def sale_interval_seconds(spark: SparkSession, folder: str, window: TimeWindow = REPORT_WINDOW) -> DataFrame:
     """The sale intervals of sellable items, clamped to the window."""
     return sale_share.sale_interval_seconds(Tables.from_folder(spark, folder), window)

@@ -34,11 +34,15 @@ def is_flagged() -> Column:
     return is_true("ab") | is_true("instant")
 
 
-def eligible_sales(tables: Tables) -> DataFrame:
-    """The sale intervals of sellable items from active providers, with their pairs."""
+def eligible_items(tables: Tables) -> DataFrame:
+    """The items whose sale intervals count, with their pairs: the sellable ones from active providers."""
     active_providers = tables.providers.where("isactive").select(F.col("id").alias(PROVIDER))
-    eligible = catalogue.sellable_items(tables).join(active_providers, PROVIDER, "left_semi")
-    return catalogue.join_items(tables.sale_history, eligible.select(ITEM, *PAIR), tables)
+    return catalogue.sellable_items(tables).join(active_providers, PROVIDER, "left_semi").select(ITEM, *PAIR)
+
+
+def eligible_sales(tables: Tables) -> DataFrame:
+    """The sale intervals of eligible items, with their pairs."""
+    return catalogue.join_items(tables.sale_history, eligible_items(tables), tables)
 
 
 def clamp_sales(sales: DataFrame, window_start: Column, window_end: Column) -> DataFrame:
@@ -58,8 +62,8 @@ def clamp_sales(sales: DataFrame, window_start: Column, window_end: Column) -> D
     return clamped.withColumn("sale_micros", F.when(fits, micros_between("new_start", "new_end")))
 
 
-def counted_sales(tables: Tables, periods: Periods) -> DataFrame:
-    """The eligible sale intervals, clamped to each period for which they count."""
+def _sales_by_period(sales: DataFrame, periods: Periods) -> DataFrame:
+    """Sale intervals clamped to each period for which they count."""
     start, end = F.col(START), F.col(END)
     first, last = moment(periods.window.start), moment(periods.window.end)
     # Either bound can be the earlier one. Spelled out like this, the filter reaches the scan.
@@ -67,44 +71,39 @@ def counted_sales(tables: Tables, periods: Periods) -> DataFrame:
     touched = periods.each_between(
         periods.index(F.least(start, end) - duration(MICROSECOND)), F.greatest(periods.index(start), periods.index(end))
     )
-    sales = eligible_sales(tables).where(near_window).withColumn(PERIOD, touched)
-    return clamp_sales(sales, periods.start(), periods.end()).where(F.col("sale_micros").isNotNull())
-
-
-def known_ticks(tables: Tables) -> DataFrame:
-    """The ticks of known products, with their pairs. No flag of the catalogue matters."""
-    known_items = catalogue.of_known_products(catalogue.item_pairs(tables), tables)
-    return catalogue.join_items(tables.oos_ticks, known_items, tables)
+    repeated = sales.where(near_window).withColumn(PERIOD, touched)
+    return clamp_sales(repeated, periods.start(), periods.end()).where(F.col("sale_micros").isNotNull())
 
 
-def counted_ticks(tables: Tables, periods: Periods) -> DataFrame:
-    """The ticks of known products that lie in a period, with its number."""
-    ticks = known_ticks(tables).where(periods.window.contains("date_tick"))
-    return ticks.withColumn(PERIOD, periods.index("date_tick"))
+def _ticks_by_period(ticks: DataFrame, periods: Periods) -> DataFrame:
+    return ticks.where(periods.window.contains("date_tick")).withColumn(PERIOD, periods.index("date_tick"))
 
 
-def _sale_totals() -> list[Column]:
-    return [or_else(wide_sum("sale_micros"), 0).alias("sale_micros")]
+def _sale_time() -> Column:
+    return wide_sum("sale_micros").alias("sale_micros")
 
 
-def _tick_totals() -> list[Column]:
-    return [F.count("date_tick").alias("n_ticks"), F.count_if("ab").alias("n_ab"), F.count_if("instant").alias("n_instant")]
+def _tick_counts() -> list[Column]:
+    return [F.count("date_tick").alias("n_ticks"), *[F.count_if(flag).alias(f"n_{flag}") for flag in ("ab", "instant")]]
 
 
-def sale_totals(tables: Tables, periods: Periods) -> DataFrame:
-    """The ``sale_micros`` per pair and period."""
-    return counted_sales(tables, periods).groupBy(*PAIR, PERIOD).agg(*_sale_totals())
+def item_totals(tables: Tables, periods: Periods) -> DataFrame:
+    """Per item of a known product and period: its pair, its ``sale_micros`` if it is eligible, and its tick counts.
 
-
-def tick_totals(tables: Tables, periods: Periods) -> DataFrame:
-    """The ticks per pair and period: ``n_ticks`` in all, and ``n_ab`` and ``n_instant`` with those flags."""
-    return counted_ticks(tables, periods).groupBy(*PAIR, PERIOD).agg(*_tick_totals())
+    Both logs go through a single aggregation, so they may be streams.
+    """
+    sales, ticks = _sales_by_period(tables.sale_history, periods), _ticks_by_period(tables.oos_ticks, periods)
+    totals = sales.unionByName(ticks, allowMissingColumns=True).groupBy(ITEM, PERIOD).agg(_sale_time(), *_tick_counts())
+    eligible = eligible_items(tables).select(ITEM, F.lit(True).alias("is_eligible"))
+    totals = catalogue.join_items(totals, catalogue.known_items(tables).join(eligible, ITEM, "left"), tables)
+    counted_micros = F.when(F.col("is_eligible"), F.col("sale_micros")).alias("sale_micros")
+    return totals.select(ITEM, *PAIR, PERIOD, counted_micros, "n_ticks", "n_ab")
 
 
-def pair_totals(tables: Tables, periods: Periods) -> DataFrame:
-    """The sale and tick totals in a single aggregation, which also works if the two logs are streams."""
-    both = counted_sales(tables, periods).unionByName(counted_ticks(tables, periods), allowMissingColumns=True)
-    return both.groupBy(*PAIR, PERIOD).agg(*_sale_totals(), *_tick_totals())
+def pair_totals(per_item: DataFrame) -> DataFrame:
+    """The :func:`item_totals` of each pair and period."""
+    sums = [F.sum(name).alias(name) for name in ("sale_micros", "n_ticks", "n_ab")]
+    return per_item.groupBy(*PAIR, PERIOD).agg(*sums)
 
 
 def tick_hundredths(n_ticks: ColumnOrName, micros: int) -> Column:
@@ -112,15 +111,19 @@ def tick_hundredths(n_ticks: ColumnOrName, micros: int) -> Column:
     return rounded_div(wide(n_ticks) * (10_000 * (TICK // MICROSECOND)), F.lit(micros))
 
 
-def network_shares(totals: DataFrame, products: DataFrame, tables: Tables, periods: Periods) -> DataFrame:
-    """From :func:`pair_totals`, the shares of the given products in each period, averaged over the active stores.
+def network_shares(per_item: DataFrame, products: DataFrame, tables: Tables, periods: Periods) -> DataFrame:
+    """From :func:`item_totals`, the shares of the given products in each period, averaged over the active stores.
 
     ``pv_ab`` is the on-sale share. ``pv`` is what remains after ``ab_share``, the time in which the product was
     only offered from the hub; it is never negative, and null for a product without ticks.
     """
-    by_product = totals.groupBy(PRODUCT, PERIOD).agg(
-        F.sum("sale_micros").alias("sale_micros"),
-        F.sum(F.when(F.col("n_ticks") > 0, tick_hundredths("n_ab", periods.micros))).alias("ab_hundredths"),
+    by_product = (
+        pair_totals(per_item)
+        .groupBy(PRODUCT, PERIOD)
+        .agg(
+            F.sum("sale_micros").alias("sale_micros"),
+            F.sum(F.when(F.col("n_ticks") > 0, tick_hundredths("n_ab", periods.micros))).alias("ab_hundredths"),
+        )
     )
     n_stores = F.col("network_size")
     on_sale = rounded_div(or_else("sale_micros", 0) * 10_000, wide(n_stores) * periods.micros)
@@ -140,7 +143,7 @@ def network_shares(totals: DataFrame, products: DataFrame, tables: Tables, perio
 
 
 def _assortment_shares(tables: Tables, periods: Periods) -> DataFrame:
-    return network_shares(pair_totals(tables, periods), catalogue.assortment_products(tables), tables, periods)
+    return network_shares(item_totals(tables, periods), catalogue.assortment_products(tables), tables, periods)
 
 
 def sale_share_report(tables: Tables, window: TimeWindow, product_ids: Sequence[int] | None = None) -> DataFrame:
@@ -158,27 +161,37 @@ def sale_share_weekly(tables: Tables, window: TimeWindow) -> DataFrame:
 
 
 def sale_share_network(tables: Tables, window: TimeWindow) -> DataFrame:
-    """The two terms whose difference is the report's ``pv``, for products whose ``pv`` is 0 or null for no clear reason."""
+    """Each assortment product's ``pv_ab`` and ``ab_share``: the two terms whose difference is the report's ``pv``."""
     return _assortment_shares(tables, window.whole()).select(PRODUCT, "pv_ab", "ab_share")
 
 
+def sale_interval_clamp(tables: Tables, window: TimeWindow) -> DataFrame:
+    """Every eligible sale interval beside its bounds after clamping to a window, and whether it then counts."""
+    clamped = clamp_sales(eligible_sales(tables), moment(window.start), moment(window.end))
+    is_counted = F.col("sale_micros").isNotNull().alias("is_counted")
+    return clamped.select(ITEM, *PAIR, START, END, "new_start", "new_end", is_counted)
+
+
 def sale_interval_seconds(tables: Tables, window: TimeWindow) -> DataFrame:
     """The eligible sale intervals that count for a window, clamped to it, with their length."""
-    sales = counted_sales(tables, window.whole())
+    sales = _sales_by_period(eligible_sales(tables), window.whole())
     return sales.select(ITEM, *PAIR, "new_start", "new_end", seconds("sale_micros").alias("sale_seconds"))
 
 
 def sale_share_by_store(tables: Tables, window: TimeWindow) -> DataFrame:
     """The summed sale time of each assortment pair, and its unrounded percentage of the window."""
+    per_item = _sales_by_period(tables.sale_history, window.whole()).groupBy(ITEM).agg(_sale_time())
+    per_pair = catalogue.sum_over_items(per_item, eligible_items(tables), tables, PAIR)
     on_sale = seconds(or_else("sale_micros", 0))
-    pairs = catalogue.assortment_pairs(tables).join(sale_totals(tables, window.whole()), PAIR, "left")
+    pairs = catalogue.assortment_pairs(tables).join(per_pair, PAIR, "left")
     return pairs.select(*PAIR, on_sale.alias("sale_seconds"), (100 * on_sale / window.seconds).alias("sale_share"))
 
 
 def tick_share_by_store(tables: Tables, window: TimeWindow) -> DataFrame:
     """For each pair with ticks in a window, the percentages of it that each flag stands for, and their sum."""
+    per_item = tables.oos_ticks.where(window.contains("date_tick")).groupBy(ITEM).agg(*_tick_counts())
     ab, instant = tick_hundredths("n_ab", window.micros), tick_hundredths("n_instant", window.micros)
-    return tick_totals(tables, window.whole()).select(
+    return catalogue.sum_over_items(per_item, catalogue.known_items(tables), tables, PAIR).select(
         *PAIR,
         "n_ticks",
         (ab / 100).alias("ab_share"),

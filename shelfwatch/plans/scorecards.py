@@ -47,7 +47,7 @@ def store_scorecard(tables: Tables, window: TimeWindow) -> DataFrame:
     return (
         Availability(tables, weeks)
         .lost_time()
-        .join(sale_share.pair_totals(tables, weeks), [*PAIR, PERIOD], "left")
+        .join(sale_share.pair_totals(sale_share.item_totals(tables, weeks)), [*PAIR, PERIOD], "left")
         .groupBy(STORE, weeks.first_day().alias("week_start"))
         .agg(
             n_products.alias("n_products"),

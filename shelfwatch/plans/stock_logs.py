@@ -40,8 +40,10 @@ def is_out() -> Column:
 
 def store_events(tables: Tables, pairs: DataFrame | None = None) -> DataFrame:
     """The store events of known products, or of the given pairs only, with their place and its quantum."""
-    owners = catalogue.item_pairs(tables)
-    owners = catalogue.of_known_products(owners, tables) if pairs is None else owners.join(pairs, PAIR, "left_semi")
+    if pairs is None:
+        owners = catalogue.known_items(tables)
+    else:
+        owners = catalogue.item_pairs(tables).join(pairs, PAIR, "left_semi")
     events = catalogue.join_items(tables.stock_history, catalogue.with_pair_quantum(owners, tables), tables)
     return events.select(*_EVENT_COLUMNS)
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import MICROSECOND
-from shelfwatch.functions.columns import or_else
 from shelfwatch.periods import TimeWindow
 from shelfwatch.plans import availability, catalogue, sale_share, stock_logs
+from shelfwatch.plans.catalogue import ITEM, OFFER
 from shelfwatch.sources.tables import Tables
 
 # The sweep over a product's intervals runs in this many slices of the window, so that a busy product is spread out.
@@ -71,10 +71,15 @@ swept AS (
 times AS (
     SELECT place, sum(-step * now) AS own_micros, sum(-step * hub_clock) AS shared_micros FROM swept GROUP BY place
 ),
+event_counts AS (
+    SELECT place, sum(n_events) AS position
+    FROM (SELECT at_hub, owner, count(*) AS n_events FROM shelfwatch_events WHERE date_event < date_to GROUP BY ALL)
+    JOIN shelfwatch_owners USING (at_hub, owner)
+    GROUP BY place
+),
 last_events AS (
     SELECT place, position, IF(date_start <= date_from, coalesce(instock_count, 0), NULL) AS level_carried_in
-    FROM (SELECT place, count(*) AS position FROM shelfwatch_events WHERE date_event < date_to GROUP BY place)
-    LEFT JOIN shelfwatch_low_levels USING (place, position)
+    FROM event_counts LEFT JOIN shelfwatch_low_levels USING (place, position)
 ),
 states AS (
     SELECT place, bool_or(position IS NOT NULL) AS has_history, count(*) AS n_quanta,
@@ -97,12 +102,12 @@ lost AS (
         * CASE WHEN hub.own_micros IS NOT NULL THEN hub.n_quanta
                WHEN store.has_history THEN hub.n_out_by_last_event
                ELSE hub.n_out_without_history END
-    )::DOUBLE / max(window_micros) AS lost_windows
+    ) AS lost_micros, max(window_micros) AS window_micros
     FROM (SELECT *, shelfwatch_window_micros(date_from, date_to) AS window_micros FROM sides)
     WHERE place.id_storepoint IS NOT NULL AND date_from IS NOT NULL AND date_to IS NOT NULL
     GROUP BY place.id_product
 )
-SELECT id_product, name_product, 100 * (1 - coalesce(lost_windows, 0) / network_size)
+SELECT id_product, name_product, 100 * (1 - coalesce(lost_micros::DOUBLE / (window_micros * network_size)::DOUBLE, 0))
 FROM shelfwatch_assortment LEFT JOIN lost USING (id_product)
 """
 
@@ -125,16 +130,17 @@ sales AS (
     WHERE new_start >= date_from AND new_end <= date_to
     GROUP BY id_product
 ),
+item_ticks AS (
+    SELECT FALSE AS at_hub, id_productitem AS owner, count_if(ab) AS n_ab
+    FROM shelfwatch_ticks
+    WHERE date_tick >= date_from AND date_tick < date_to
+    GROUP BY id_productitem
+),
 store_ticks AS (
-    SELECT id_product, shelfwatch_rounded_div(
+    SELECT place.id_product, shelfwatch_rounded_div(
         n_ab::DECIMAL(38, 0) * 10000 * {sale_share.TICK // MICROSECOND}, shelfwatch_window_micros(date_from, date_to)
     ) AS hundredths
-    FROM (
-        SELECT id_product, count_if(ab) AS n_ab
-        FROM shelfwatch_ticks
-        WHERE date_tick >= date_from AND date_tick < date_to
-        GROUP BY id_product, id_storepoint
-    )
+    FROM (SELECT place, sum(n_ab) AS n_ab FROM item_ticks JOIN shelfwatch_owners USING (at_hub, owner) GROUP BY place)
 ),
 shares AS (
     SELECT id_product, name_product, network_size, ab_hundredths, coalesce(shelfwatch_rounded_div(
@@ -155,22 +161,29 @@ def register(tables: Tables) -> None:
 
     This sorts the logs once for all later calls. Register again to see rows that were added since.
     """
-    place = {"place": availability.place_key(), "at_hub": stock_logs.at_hub()}
-    events = stock_logs.assortment_events(tables)
-    low_levels = stock_logs.level_intervals(events, keep=or_else(stock_logs.LEVEL, 0) < F.col("quantum"))
+    for name, rows in _views(tables).items():
+        rows.createOrReplaceTempView(f"shelfwatch_{name}")
+    for definition in (*_HELPERS, _AVAILABILITY_SCORE, _SALE_SHARE_REPORT):
+        tables.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+
+
+def _views(tables: Tables) -> dict[str, DataFrame]:
+    def by_owner(of_items: DataFrame, of_offers: DataFrame) -> DataFrame:
+        both = of_items.unionByName(of_offers, allowMissingColumns=True)
+        return both.withColumns({"at_hub": F.col(ITEM).isNull(), "owner": F.coalesce(ITEM, OFFER)})
+
+    place = availability.place_key()
+    low_levels = stock_logs.level_intervals(stock_logs.assortment_events(tables), keep=availability.is_low())
     assortment = catalogue.with_names(catalogue.assortment_products(tables), tables)
-    views = {
+    return {
         "assortment": assortment.withColumn("network_size", catalogue.network_size(tables)),
         "quanta": availability.place_quanta(tables),
-        "events": events.withColumns(place),
-        "low_levels": low_levels.withColumns(place),
+        "owners": by_owner(catalogue.item_pairs(tables), catalogue.offer_products(tables)).withColumn("place", place),
+        "events": by_owner(tables.stock_history, tables.hub_history),
+        "low_levels": low_levels.withColumns({"place": place, "at_hub": stock_logs.at_hub()}),
         "sales": sale_share.eligible_sales(tables),
-        "ticks": sale_share.known_ticks(tables),
+        "ticks": tables.oos_ticks,
     }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(f"shelfwatch_{name}")
-    for definition in (*_HELPERS, _AVAILABILITY_SCORE, _SALE_SHARE_REPORT):
-        tables.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
 def joined_calls(tables: Tables, calls: dict[str, TimeWindow | None]) -> DataFrame:

@@ -173,14 +173,18 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, remove: Column | None = None, **notes: Any) -> None:
-        """Insert or replace rows with distinct keys. Those for which ``remove`` is true take their key out instead."""
+    def upsert(self, rows: DataFrame, remove: Column | None = None, **notes: Any) -> DataFrame:
+        """Insert or replace rows with distinct keys, and return them as read back.
+
+        Rows for which ``remove`` is true take their key out of the table instead.
+        """
         previous = self._manifest()
         schema, folders = self._schema(previous), list(previous.parts.values())
         if len(folders) > MAX_UPSERTS:
             folders = [self._write(self._apply_upserts(schema, folders), schema, None)]
         folders.append(self._write(rows, schema, remove))
         self._commit(previous, schema, {str(age): folder for age, folder in enumerate(folders)}, notes)
+        return self._apply_upserts(schema, folders[-1:])
 
     def read(self) -> DataFrame:
         """The current rows."""

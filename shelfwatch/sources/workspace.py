@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +13,10 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one falls back to a temporary folder."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(context.master)
+    configured, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    # Spark applies the setting by itself only if it was there when the session started.
+    if in_use is None or (configured and urlparse(configured).path.rstrip("/") not in in_use):
+        folder = configured or _local_folder(context.master)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 

@@ -75,3 +75,32 @@ class LiveTable(ABC):
                 feeds.deliver(rows, landing, name)
             self.catch_up(landing)
         return self.read()
+
+
+class RolledUpTable(LiveTable):
+    """A live table whose rows each combine the running totals of several items.
+
+    The stream aggregates per item before it meets the catalogue, because Spark doesn't split skewed joins in a
+    stateful stream. The totals are mirrored in ``<folder>/details``, and a batch rolls up again just the rows
+    whose items it changed.
+    """
+
+    DETAIL_KEY: tuple[str, ...]
+    DETAIL_SCHEMA: str
+
+    def __init__(self, tables: Tables, folder: str, **parameters: str) -> None:
+        """``parameters`` are those that the totals depend on. They can't change once the table has rows."""
+        super().__init__(tables, folder)
+        self._details = KeyedTable(tables.spark, f"{folder}/details", self.DETAIL_KEY, self.DETAIL_SCHEMA)
+        self._parameters = parameters
+        if self._details.exists() and self._details.notes() != parameters:
+            raise ValueError(f"{folder} was built for {self._details.notes()}, not for {parameters}")
+
+    @abstractmethod
+    def roll_up(self, details: DataFrame) -> DataFrame:
+        """The table's rows, given all details of some of its keys."""
+
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        changed_keys = self._details.upsert(changes, **self._parameters).select(*self.KEY).distinct()
+        details = self._details.read().join(changed_keys, list(self.KEY), "left_semi")
+        self.table.upsert(self.roll_up(details), batch_id=batch_id)

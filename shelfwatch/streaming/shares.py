@@ -6,47 +6,36 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.clock import day_of, duration
 from shelfwatch.periods import RUN_LAG, RUN_LENGTH, TimeWindow
 from shelfwatch.plans import catalogue, sale_share, supply
-from shelfwatch.plans.catalogue import PAIR, PRODUCT
-from shelfwatch.sources.stored import KeyedTable
+from shelfwatch.plans.catalogue import ITEM, PRODUCT
 from shelfwatch.sources.tables import Tables
-from shelfwatch.sources.workspace import materialize
-from shelfwatch.streaming.live_table import LiveTable
+from shelfwatch.streaming.live_table import LiveTable, RolledUpTable
 
 
-class LiveSaleShare(LiveTable):
-    """The on-sale share report of one window.
-
-    The stream keeps exact totals per pair, mirrored in ``<folder>/totals``. A batch reports again the products
-    whose totals it changed, so rounding always applies to the totals and never to one batch.
-    """
+class LiveSaleShare(RolledUpTable):
+    """The on-sale share report of one window. Rounding always applies to the exact totals, never to one batch."""
 
     FEEDS = ("sale_history", "oos_ticks")
     KEY = (PRODUCT,)
     SCHEMA = "id_product bigint, pv_ab double, pv double"
-    TOTALS_SCHEMA = (
-        "id_product bigint, id_storepoint bigint, period int, sale_micros decimal(38,0), n_ticks bigint, n_ab bigint"
+    DETAIL_KEY = (ITEM,)
+    DETAIL_SCHEMA = (
+        "id_productitem bigint, id_product bigint, id_storepoint bigint, period int, "
+        "sale_micros decimal(38,0), n_ticks bigint, n_ab bigint"
     )
 
     def __init__(self, tables: Tables, folder: str, window: TimeWindow) -> None:
-        super().__init__(tables, folder)
-        self._window = window
-        self._totals = KeyedTable(tables.spark, f"{folder}/totals", PAIR, self.TOTALS_SCHEMA)
-        stored_window = self.table.notes().get("window", str(window))
-        if stored_window != str(window):
-            raise ValueError(f"{folder} holds the report of {stored_window}, not of {window}")
+        super().__init__(tables, folder, window=str(window))
+        self._periods = window.whole()
 
     def changes(self, tables: Tables) -> DataFrame:
-        return sale_share.pair_totals(tables, self._window.whole())
+        return sale_share.item_totals(tables, self._periods)
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        changes = materialize(changes)
-        self._totals.upsert(changes)
-        products, totals = catalogue.assortment_products(self.tables), self._totals.read()
+    def roll_up(self, details: DataFrame) -> DataFrame:
+        products = catalogue.assortment_products(self.tables)
         # The first batch reports the whole assortment, including products that no streamed row will ever concern.
         if self.table.exists():
-            products, totals = (rows.join(changes, PRODUCT, "left_semi") for rows in (products, totals))
-        report = sale_share.network_shares(totals, products, self.tables, self._window.whole())
-        self.table.upsert(report, batch_id=batch_id, window=str(self._window))
+            products = products.join(details.select(PRODUCT).distinct(), PRODUCT, "left_semi")
+        return sale_share.network_shares(details, products, self.tables, self._periods)
 
 
 class LiveSupply(LiveTable):

@@ -1,21 +1,21 @@
 """Live tables fed by the stock logs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import is_true
 from shelfwatch.operators.joins import asof_join
 from shelfwatch.operators.timeline import Timeline, max_before, preceding
 from shelfwatch.plans import catalogue, stock_logs
-from shelfwatch.plans.catalogue import PAIR, PRODUCT
+from shelfwatch.plans.catalogue import ITEM, PAIR, PRODUCT
 from shelfwatch.plans.stock_logs import LEVEL, PLACE, at_hub
 from shelfwatch.sources.stored import PartitionedTable
 from shelfwatch.sources.tables import Tables
 from shelfwatch.sources.workspace import materialize
-from shelfwatch.streaming.live_table import LiveTable
+from shelfwatch.streaming.live_table import LiveTable, RolledUpTable
 
 
-class CurrentStock(LiveTable):
+class CurrentStock(RolledUpTable):
     """The last booked event of every product in every store, and whether it left the shelf empty."""
 
     FEEDS = ("stock_history",)
@@ -24,11 +24,22 @@ class CurrentStock(LiveTable):
         "id_product bigint, id_storepoint bigint, id bigint, date_event timestamp_ntz, instock_count int, "
         "is_out boolean, n_events bigint"
     )
+    DETAIL_KEY = (ITEM,)
+    DETAIL_SCHEMA = f"id_productitem bigint, {SCHEMA}"
 
     def changes(self, tables: Tables) -> DataFrame:
-        events = stock_logs.store_events(tables).withColumn("is_out", stock_logs.is_out())
-        last_booked = [F.max_by(name, "id").alias(name) for name in ("date_event", LEVEL, "is_out")]
-        return events.groupBy(*PAIR).agg(F.max("id").alias("id"), *last_booked, F.count("*").alias("n_events"))
+        n_events = F.count("*").alias("n_events")
+        per_item = tables.stock_history.groupBy(ITEM).agg(*_last_booked("date_event", LEVEL), n_events)
+        owners = catalogue.with_pair_quantum(catalogue.known_items(tables), tables)
+        return catalogue.join_items(per_item, owners, tables).withColumn("is_out", stock_logs.is_out())
+
+    def roll_up(self, details: DataFrame) -> DataFrame:
+        n_events = F.sum("n_events").alias("n_events")
+        return details.groupBy(*PAIR).agg(*_last_booked("date_event", LEVEL, "is_out"), n_events)
+
+
+def _last_booked(*names: str) -> list[Column]:
+    return [F.max_by(name, "id").alias(name) for name in ("id", *names)]
 
 
 class StockoutAlerts(LiveTable):

@@ -13,14 +13,14 @@ from shelfwatch.plans.catalogue import ITEM, STORE
 from shelfwatch.plans.sale_share import TICK, is_flagged
 from shelfwatch.sources.tables import Tables
 from shelfwatch.sources.workspace import materialize
-from shelfwatch.streaming.live_table import LiveTable
+from shelfwatch.streaming.live_table import LiveTable, RolledUpTable
 
 TICK_MINUTES = TICK // timedelta(minutes=1)
 # Ticks can be stamped a little late, so a run tolerates somewhat more than one tick between two of them.
 MAX_GAP = timedelta(minutes=20)
 
 
-class HourlyTickMinutes(LiveTable):
+class HourlyTickMinutes(RolledUpTable):
     """Per store and hour, the ticks, the distinct items among them, and the minutes that each flag stands for."""
 
     FEEDS = ("oos_ticks",)
@@ -29,22 +29,21 @@ class HourlyTickMinutes(LiveTable):
         "id_storepoint bigint, hour_start timestamp_ntz, n_ticks bigint, n_items bigint, "
         "ab_minutes bigint, instant_minutes bigint"
     )
+    DETAIL_KEY = (ITEM, "hour_start")
+    DETAIL_SCHEMA = f"id_productitem bigint, {SCHEMA}"
 
     def changes(self, tables: Tables) -> DataFrame:
-        ticks = catalogue.join_items(tables.oos_ticks, catalogue.item_pairs(tables), tables)
-        ticks = ticks.withColumn("hour_start", hour_of("date_tick"))
-        # A stream can't count distinct values, so an item's first tick in an hour adds a marker row without a time.
-        first_sightings = ticks.select(STORE, "hour_start", ITEM).dropDuplicates()
-        return (
-            ticks.unionByName(first_sightings, allowMissingColumns=True)
-            .groupBy(*self.KEY)
-            .agg(
-                F.count("date_tick").alias("n_ticks"),
-                F.count_if(F.col("date_tick").isNull()).alias("n_items"),
-                (TICK_MINUTES * F.count_if("ab")).alias("ab_minutes"),
-                (TICK_MINUTES * F.count_if("instant")).alias("instant_minutes"),
-            )
+        per_item = tables.oos_ticks.groupBy(ITEM, hour_of("date_tick").alias("hour_start")).agg(
+            F.count("*").alias("n_ticks"),
+            F.lit(1).alias("n_items"),
+            (TICK_MINUTES * F.count_if("ab")).alias("ab_minutes"),
+            (TICK_MINUTES * F.count_if("instant")).alias("instant_minutes"),
         )
+        return catalogue.join_items(per_item, catalogue.item_pairs(tables), tables)
+
+    def roll_up(self, details: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("n_ticks", "n_items", "ab_minutes", "instant_minutes")]
+        return details.groupBy(*self.KEY).agg(*sums)
 
 
 class TickRuns(LiveTable):
