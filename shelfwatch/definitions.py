@@ -16,12 +16,12 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/**/*.sql
 
 
 def has_definition(name: str) -> bool:
-    """Whether there is a statement of that name. Estimates and models have none."""
+    """Whether there is a statement of that name. Estimates and models have none under their own."""
     return name in _FILES
 
 
 def definition(name: str, windows: str | None = None) -> str:
-    """The self-contained SQL of a statement. ``windows`` is a SELECT of ``date_from`` and ``date_to`` to use instead."""
+    """A statement as self-contained SQL, optionally for other ``windows``: a SELECT of date_from and date_to."""
     declared = re.search(r"^-- windows: (\w+)$", _FILES[name].read_text(), re.MULTILINE)
     parts = {"windows": windows or _FILES[declared[1] if declared else "report_window"].read_text()}
     _add_with_dependencies(name, parts)

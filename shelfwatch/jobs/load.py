@@ -17,7 +17,7 @@ LOADED = "loaded"
 
 
 def validated_events(tables: Tables) -> DataFrame:
-    """Every row of both logs with its product, store and day, and a ``load_status`` that tells if metrics can use it."""
+    """Every row of both logs with its product, store and day, and whether it is usable as ``load_status``."""
     known = catalogue.products(tables).select(PRODUCT, F.lit(True).alias("is_known"))
     items = catalogue.item_pairs(tables).join(known, PRODUCT, "left")
     offers = catalogue.offer_products(tables).join(known, PRODUCT, "left")

@@ -53,7 +53,9 @@ def write_correction_requests(tables: Tables, output: str, run_date: date | None
     SnapshotTable(spark, f"{output}/statements", "text").replace(requests.select("request"), **notes)
 
     has_null_k, has_several = F.col("n_null_k") > 0, F.col("n_requests") > 1
-    counts = requests.groupBy(PRODUCT).agg(F.count("*").alias("n_requests"), F.count_if(F.isnull("k")).alias("n_null_k"))
+    counts = requests.groupBy(PRODUCT).agg(
+        F.count("*").alias("n_requests"), F.count_if(F.col("k").isNull()).alias("n_null_k")
+    )
     findings = SnapshotTable(spark, f"{output}/findings").replace(counts.where(has_null_k | has_several), **notes)
     n_null, n_several = findings.agg(F.count_if(has_null_k), F.count_if(has_several)).first()
     log.info("Run of %s: %d products have a null multiplier and %d have several requests", run_date, n_null, n_several)

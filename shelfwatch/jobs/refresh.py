@@ -8,11 +8,12 @@ from shelfwatch.periods import TimeWindow
 from shelfwatch.plans import catalogue
 from shelfwatch.plans.availability import Availability
 from shelfwatch.plans.catalogue import ITEM, OFFER, PRODUCT
+from shelfwatch.plans.stock_logs import LOG_OWNERS
 from shelfwatch.sources.stored import KeyedTable
 from shelfwatch.sources.tables import Tables
 from shelfwatch.sources.workspace import materialize
 
-LOGS = ("stock_history", "hub_history")
+LOGS = tuple(LOG_OWNERS)
 SCORES_SCHEMA = "id_product bigint, week_start date, psb double"
 
 # The highest id of each log; None for an empty log.
@@ -64,11 +65,11 @@ def _is_ahead(ids: HighestIds, others: HighestIds) -> bool:
 
 
 def _products_with_new_events(tables: Tables, taken: HighestIds) -> DataFrame:
-    def owners(log_name: str, owner: str) -> DataFrame:
+    def owners(log_name: str) -> DataFrame:
         events = getattr(tables, log_name)
         new = events if taken[log_name] is None else events.where(F.col("id") > taken[log_name])
-        return new.select(owner).distinct()
+        return new.select(LOG_OWNERS[log_name]).distinct()
 
-    in_stores = catalogue.item_pairs(tables).join(owners("stock_history", ITEM), ITEM).select(PRODUCT)
-    at_hub = catalogue.offer_products(tables).join(owners("hub_history", OFFER), OFFER).select(PRODUCT)
+    in_stores = catalogue.item_pairs(tables).join(owners("stock_history"), ITEM).select(PRODUCT)
+    at_hub = catalogue.offer_products(tables).join(owners("hub_history"), OFFER).select(PRODUCT)
     return in_stores.union(at_hub).distinct()

@@ -73,7 +73,9 @@ def _store_effects(products: DataFrame, sizes: np.ndarray, store_excess: np.ndar
     return _conjugate_gradients(left_side, store_excess - absorbed_by_products(F.col("excess")), scale=sizes + 1)
 
 
-def _conjugate_gradients(apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
     """Solve ``apply(x) = target`` for a positive definite linear map whose diagonal is roughly ``scale``."""
     solution, error = np.zeros_like(target), target
     direction = error / scale

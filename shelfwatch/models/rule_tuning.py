@@ -3,7 +3,7 @@
 Two regressions tell how a product's next week responded to its multiplier, in availability and in write-offs,
 given how its last week went. With them, every candidate rule is replayed on the past runs, and the one with the
 best balance wins. The history is observed and not an experiment, and past multipliers are assumed to have been
-applied. So the result is a proposal for buyers to review, and no cap beyond those already tried is proposed.
+applied. So the result is a proposal for buyers to weigh, and no cap beyond those already tried is proposed.
 """
 
 from collections import Counter
@@ -68,7 +68,7 @@ def tune_rule(tables: Tables, run_dates: Sequence[date], output: str) -> DataFra
 def load_rule(spark: SparkSession, path: str) -> CorrectionRule:
     """The rule that :func:`tune_rule` stored."""
     fields = SnapshotTable(spark, path).notes()["rule"]
-    return CorrectionRule(**{name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()})
+    return CorrectionRule(**fields | {name: tuple(fields[name]) for name in ("usable_day_limits", "caps")})
 
 
 def observed_corrections(tables: Tables, run_dates: Sequence[date]) -> DataFrame:

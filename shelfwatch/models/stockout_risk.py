@@ -26,9 +26,8 @@ def stockout_risk(tables: Tables, window: TimeWindow, held_out_days: int, output
     days = TimeWindow(window.start, window.end + HORIZON_DAYS * DAY).by(DAY)
     first_held_out = n_days - held_out_days
     stocked = _item_days(tables, days).where((F.col("closing_level") >= F.col("quantum")) & (F.col(PERIOD) < n_days))
-    examples = stocked.join(_hub_days(tables, days), [PRODUCT, PERIOD], "left").withColumn("stock_day", days.first_day())
-    examples = linear.with_features(examples, _features()).select(ITEM, "stock_day", "ran_out", "features", PERIOD)
-    examples = materialize(examples)
+    examples = linear.with_features(stocked.join(_hub_days(tables, days), [PRODUCT, PERIOD], "left"), _features())
+    examples = materialize(examples.select(ITEM, days.first_day().alias("stock_day"), "ran_out", "features", PERIOD))
     training = examples.where(F.col(PERIOD) + HORIZON_DAYS < first_held_out)
     held_out = examples.where(F.col(PERIOD) >= first_held_out).drop(PERIOD)
     return linear.predict_risk(training, held_out, "ran_out", output)

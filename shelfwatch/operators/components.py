@@ -24,13 +24,13 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    # The centre of a star is a hot key, and Spark splits those only in joins whose sides are both freshly shuffled.
+    return materialize(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the higher neighbours of each node to the lowest among that node and its neighbours."""
-    # The centre of a large star is a hot key. Spark splits it only in a join whose sides are both freshly shuffled.
-    lowest = materialize(_lowest_neighbours(links)).withColumnRenamed("node", "low")
+    lowest = _lowest_neighbours(links).withColumnRenamed("node", "low")
     return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.clock import epoch_micros, micros_between
 from shelfwatch.functions.columns import ColumnOrName
 from shelfwatch.functions.numbers import floor_div
+from shelfwatch.limits import LARGEST_BROADCAST
 from shelfwatch.operators.intervals import END, START, length
 from shelfwatch.operators.timeline import Timeline, preceding
 from shelfwatch.sources.workspace import materialize
@@ -15,10 +16,6 @@ from shelfwatch.sources.workspace import materialize
 OTHER_START = "other_start"
 OTHER_END = "other_end"
 
-# Session setting: the most rows that a lookup table may have to be broadcast.
-BROADCAST_ROWS_SETTING = "spark.shelfwatch.lookup.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 # An overlap join spreads a cell over several tasks once it holds more left intervals than this.
 INTERVALS_PER_LANE = 500
 
@@ -30,8 +27,8 @@ def lookup_join(log: DataFrame, lookup: DataFrame, key: str, max_lookup_rows: in
     lookup table of proven small size is broadcast. A larger one is joined by a shuffle, in which adaptive
     execution splits the partitions of hot keys.
     """
-    limit = int(log.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return log.join(F.broadcast(lookup) if max_lookup_rows <= limit else lookup, key, how)
+    is_small = max_lookup_rows <= LARGEST_BROADCAST.of(log.sparkSession)
+    return log.join(F.broadcast(lookup) if is_small else lookup, key, how)
 
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

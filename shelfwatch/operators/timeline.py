@@ -16,12 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfwatch.functions.columns import ColumnOrName, column, or_else
+from shelfwatch.limits import LONGEST_KEY
 from shelfwatch.sources.workspace import materialize
 
-# Session setting: a key with more rows than this is cut into segments.
-LONGEST_KEY_SETTING = "spark.shelfwatch.timeline.longestKey"
-DEFAULT_LONGEST_KEY = 150_000
-
 # Long keys are found in a random draw that is expected to hit a key of the limiting length this often.
 DRAWS_PER_LONG_KEY = 48
 DRAWS_PER_CUT = 8
@@ -187,7 +184,7 @@ class Timeline:
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
     """Random rows of the long keys, in sort order. Dense stretches thus get as many cuts as they need."""
-    longest = int(rows.sparkSession.conf.get(LONGEST_KEY_SETTING, str(DEFAULT_LONGEST_KEY)))
+    longest = LONGEST_KEY.of(rows.sparkSession)
     draws_per_long_key = min(DRAWS_PER_LONG_KEY, longest)
     chance = draws_per_long_key / longest
     # Unlike DataFrame.sample, a hash of the order columns is evaluated at the scan, before any join.

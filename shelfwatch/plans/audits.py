@@ -43,8 +43,8 @@ def late_event_audit(tables: Tables) -> DataFrame:
     """The events of both logs that are dated before one booked earlier at the same place, and by how much."""
     timeline = Timeline.of(stock_logs.all_events(tables), PLACE, ["id"])
     late = timeline.scan(latest=max_before("date_event")).rows().where(F.col("latest") > F.col("date_event"))
-    late_by = seconds(micros_between("date_event", "latest"))
-    return late.select(stock_logs.log_name().alias("log_name"), "id", *PLACE, "date_event", late_by.alias("late_seconds"))
+    late_by = seconds(micros_between("date_event", "latest")).alias("late_seconds")
+    return late.select(stock_logs.log_name().alias("log_name"), "id", *PLACE, "date_event", late_by)
 
 
 def assortment_hub_coverage(tables: Tables, window: TimeWindow) -> DataFrame:
@@ -128,6 +128,6 @@ def tick_stock_reconciliation(tables: Tables) -> DataFrame:
         .agg(*counts)
     )
     is_out = stock_logs.is_out()
-    log_state = F.when(is_out, "out").when(~is_out, "in").otherwise("unknown")
+    log_state = F.when(is_out, "out").when(~is_out, "in").otherwise("unknown").alias("log_state")
     items = catalogue.with_item_quantum(catalogue.item_pairs(tables), tables)
-    return catalogue.join_items(by_level, items, tables).groupBy(STORE, "tick_day", log_state.alias("log_state")).agg(*counts)
+    return catalogue.join_items(by_level, items, tables).groupBy(STORE, "tick_day", log_state).agg(*counts)

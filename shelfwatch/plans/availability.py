@@ -45,11 +45,13 @@ def place_key() -> Column:
 
 
 def place_quanta(tables: Tables) -> DataFrame:
-    """Every ``quantum`` of each assortment pair and of each product's hub; the default one for a place with none."""
-    stores = catalogue.assortment_pairs(tables).join(catalogue.store_unit_quantum(tables), PAIR, "left")
+    """Each ``quantum`` of every assortment pair and hub, with its number of ``copies``; without any, the default."""
+    store_quanta = catalogue.store_unit_quantum(tables).groupBy(*PAIR, "quantum").count()
+    stores = catalogue.assortment_pairs(tables).join(store_quanta, PAIR, "left")
     hub = catalogue.products(tables).join(catalogue.hub_unit_quantum(tables), PRODUCT, "left")
-    both = stores.unionByName(hub, allowMissingColumns=True)
-    return both.select(place_key(), or_else("quantum", DEFAULT_QUANTUM).alias("quantum"))
+    return stores.unionByName(hub, allowMissingColumns=True).select(
+        place_key(), or_else("quantum", DEFAULT_QUANTUM).alias("quantum"), or_else("count", 1).alias("copies")
+    )
 
 
 class Availability:
@@ -60,7 +62,8 @@ class Availability:
         self._periods = periods
         # Only low levels can cost time, and only intervals across a period's border are needed to find last events.
         matters = is_low() | (periods.index(START) != periods.index(END))
-        self._levels = stock_logs.level_intervals(stock_logs.assortment_events(tables), keep=matters)
+        events = stock_logs.assortment_events(tables, since=periods.window.start)
+        self._levels = stock_logs.level_intervals(events, keep=matters)
         self._store_out = stock_logs.out_intervals(self._levels.where(~at_hub()), periods)
         self._hub_out = stock_logs.hub_out_intervals(self._levels.where(at_hub()), periods)
 
@@ -128,9 +131,9 @@ class Availability:
             .agg(
                 F.bool_or(is_true("is_logged")).alias("is_logged"),
                 F.bool_or(has_history).alias("has_history"),
-                F.count("*").alias("n_quanta"),
-                F.count_if(level_carried_in < F.col("quantum")).alias("n_out_by_last_event"),
-                F.count_if(F.col("quantum") > 0).alias("n_out_without_history"),
+                F.sum("copies").alias("n_quanta"),
+                _quanta_above(level_carried_in).alias("n_out_by_last_event"),
+                _quanta_above(F.lit(0)).alias("n_out_without_history"),
             )
         )
 
@@ -159,6 +162,11 @@ class Availability:
         )
 
 
+def _quanta_above(level: Column) -> Column:
+    """The number of a place's quanta for which a level is out of stock; 0 for null."""
+    return F.sum(F.when(level < F.col("quantum"), F.col("copies")).otherwise(0))
+
+
 def _weight(side: Column, history_counts: Column) -> Column:
     """The number of a side's quanta for which it is out."""
     presumed = F.when(history_counts, side.n_out_by_last_event).otherwise(side.n_out_without_history)
@@ -217,7 +225,8 @@ def availability_daily(tables: Tables, window: TimeWindow) -> DataFrame:
 
 def interval_overlaps(tables: Tables, window: TimeWindow) -> DataFrame:
     """Each stretch in which a logged out-of-stock interval of an assortment pair met one of the hub."""
-    levels = stock_logs.level_intervals(stock_logs.assortment_events(tables), keep=stock_logs.is_out())
+    events = stock_logs.assortment_events(tables, since=window.start)
+    levels = stock_logs.level_intervals(events, keep=stock_logs.is_out())
     out = stock_logs.out_intervals(levels, window.whole()).withColumn("logged_start", F.col(START))
     out = intervals.cut_to_window(out, window)
     store = out.where(~at_hub()).select("id", *PAIR, START, END)

@@ -61,7 +61,7 @@ def daily_flag_summaries(tables: Tables) -> DataFrame:
 def products_flagged(summaries: DataFrame) -> DataFrame:
     """From daily summaries alone, each store's flagged ticks and distinct products per day, week and month."""
     starts = {"day": F.col("tick_day"), "week": week_of("tick_day"), "month": F.trunc("tick_day", "month")}
-    periods = [F.struct(F.lit(kind).alias("period_kind"), start.alias("period_start")) for kind, start in starts.items()]
+    periods = [F.struct(F.lit(kind).alias("period_kind"), day.alias("period_start")) for kind, day in starts.items()]
     return (
         summaries.select(STORE, "n_ticks", "products", F.inline(F.array(*periods)))
         .groupBy(STORE, "period_kind", "period_start")

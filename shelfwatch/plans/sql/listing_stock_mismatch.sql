@@ -17,6 +17,7 @@ pairs AS (
     LEFT JOIN listed_out USING (id_product, id_storepoint)
 )
 SELECT id_product, id_storepoint, both_micros / 1e6 AS listed_out_seconds,
-       (listed_micros - both_micros) / 1e6 AS listed_ok_seconds, (out_micros - both_micros) / 1e6 AS unlisted_out_seconds,
+       (listed_micros - both_micros) / 1e6 AS listed_ok_seconds,
+       (out_micros - both_micros) / 1e6 AS unlisted_out_seconds,
        (window_micros - listed_micros - out_micros + both_micros) / 1e6 AS unlisted_ok_seconds
 FROM pairs

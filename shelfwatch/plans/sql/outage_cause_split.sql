@@ -10,7 +10,8 @@ hubs AS (
 ),
 joint AS (
     SELECT id_product, sum(greatest(
-        epoch_us(least(store.episode_end, hub.episode_end)) - epoch_us(greatest(store.episode_start, hub.episode_start)),
+        epoch_us(least(store.episode_end, hub.episode_end))
+            - epoch_us(greatest(store.episode_start, hub.episode_start)),
         0
     )) AS joint_micros
     FROM $store_outage_episodes store JOIN $hub_outage_episodes hub USING (id_product)

@@ -1,6 +1,7 @@
 -- The unbroken stretches of the window in which a pair was on sale.
 WITH cut AS (
-    SELECT DISTINCT id_product, id_storepoint, greatest(date_start, date_from) AS opens, least(date_end, date_to) AS closes
+    SELECT DISTINCT id_product, id_storepoint,
+           greatest(date_start, date_from) AS opens, least(date_end, date_to) AS closes
     FROM $eligible_sales, windows
     WHERE opens < closes
 ),

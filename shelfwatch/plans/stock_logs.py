@@ -11,12 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import moment
+from shelfwatch.limits import LONGEST_PAST
 from shelfwatch.operators.intervals import END, START
 from shelfwatch.operators.timeline import Timeline, following, sum_before, total
 from shelfwatch.periods import PERIOD, Periods, TimeWindow
 from shelfwatch.plans import catalogue
-from shelfwatch.plans.catalogue import PAIR, PRODUCT, STORE
+from shelfwatch.plans.catalogue import ITEM, OFFER, PAIR, PRODUCT, STORE
 from shelfwatch.sources.tables import Tables
+from shelfwatch.sources.workspace import materialize
+
+# The logs, and the column that tells whose level an event gives.
+LOG_OWNERS = {"stock_history": ITEM, "hub_history": OFFER}
 
 PLACE = [PRODUCT, STORE]
 LEVEL = "instock_count"
@@ -38,33 +43,53 @@ def is_out() -> Column:
     return F.col(LEVEL) < F.col("quantum")
 
 
-def store_events(tables: Tables, pairs: DataFrame | None = None) -> DataFrame:
+def log_since(tables: Tables, name: str, since: datetime | None) -> DataFrame:
+    """A log, where possible without the events that make no difference from a time on.
+
+    Events booked before the first one that is dated from that time on are all older and come first in their
+    timelines. So only the last of them at each place can hold into that time or be a place's last event, and
+    leaving out the others moves positions and counts of events alike. This holds however late events are booked.
+    It turns sorting a long past into one aggregation, and is done if the past is most of the log.
+    """
+    log, limit = getattr(tables, name), LONGEST_PAST.of(tables.spark)
+    if since is None or tables.row_count(name) <= limit:
+        return log
+    first_id, n_recent = log.where(F.col("date_event") >= moment(since)).agg(F.min("id"), F.count("*")).first()
+    if tables.row_count(name) - n_recent <= max(limit, n_recent):
+        return log
+    is_past = F.lit(True) if first_id is None else F.col("id") < first_id
+    last = [F.max_by(column, "id").alias(column) for column in ("id", "date_event", LEVEL)]
+    carried_in = materialize(log.where(is_past).groupBy(LOG_OWNERS[name]).agg(*last))
+    return log.where(~is_past).select(*carried_in.columns).union(carried_in)
+
+
+def store_events(tables: Tables, pairs: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
     """The store events of known products, or of the given pairs only, with their place and its quantum."""
     if pairs is None:
         owners = catalogue.known_items(tables)
     else:
         owners = catalogue.item_pairs(tables).join(pairs, PAIR, "left_semi")
-    events = catalogue.join_items(tables.stock_history, catalogue.with_pair_quantum(owners, tables), tables)
-    return events.select(*_EVENT_COLUMNS)
+    log = log_since(tables, "stock_history", since)
+    return catalogue.join_items(log, catalogue.with_pair_quantum(owners, tables), tables).select(*_EVENT_COLUMNS)
 
 
-def hub_events(tables: Tables, products: DataFrame | None = None) -> DataFrame:
+def hub_events(tables: Tables, products: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
     """The hub events of known products, or of the given ones only, with their place and its quantum."""
     products = catalogue.products(tables) if products is None else products
     owners = catalogue.offer_products(tables).join(products, PRODUCT, "left_semi")
-    events = catalogue.join_offers(tables.hub_history, catalogue.with_hub_quantum(owners, tables), tables)
-    return events.withColumn(STORE, F.lit(None).cast("bigint")).select(*_EVENT_COLUMNS)
+    log = log_since(tables, "hub_history", since).withColumn(STORE, F.lit(None).cast("bigint"))
+    return catalogue.join_offers(log, catalogue.with_hub_quantum(owners, tables), tables).select(*_EVENT_COLUMNS)
 
 
 def all_events(tables: Tables) -> DataFrame:
-    """The events of both logs."""
+    """The events of known products in both logs."""
     return store_events(tables).unionByName(hub_events(tables))
 
 
-def assortment_events(tables: Tables) -> DataFrame:
+def assortment_events(tables: Tables, since: datetime | None = None) -> DataFrame:
     """The events of the assortment's pairs, and those of its products at the hub."""
     pairs = catalogue.assortment_pairs(tables)
-    return store_events(tables, pairs).unionByName(hub_events(tables, pairs))
+    return store_events(tables, pairs, since).unionByName(hub_events(tables, pairs, since))
 
 
 def level_intervals(events: DataFrame, keep: Column) -> DataFrame:
@@ -113,12 +138,14 @@ def hub_stock_intervals(tables: Tables, until: datetime) -> DataFrame:
 
 def store_oos_intervals(tables: Tables, window: TimeWindow, pairs: DataFrame | None = None) -> DataFrame:
     """The intervals touching a window in which a store held less than one quantum of a product."""
-    return out_intervals(level_intervals(store_events(tables, pairs), is_out()), window.whole()).drop(PERIOD)
+    levels = level_intervals(store_events(tables, pairs, since=window.start), keep=is_out())
+    return out_intervals(levels, window.whole()).drop(PERIOD)
 
 
 def hub_oos_intervals(tables: Tables, window: TimeWindow, products: DataFrame | None = None) -> DataFrame:
     """The intervals touching a window in which the hub held less than one quantum of a product."""
-    return hub_out_intervals(level_intervals(hub_events(tables, products), is_out()), window.whole()).drop(PERIOD)
+    levels = level_intervals(hub_events(tables, products, since=window.start), keep=is_out())
+    return hub_out_intervals(levels, window.whole()).drop(PERIOD)
 
 
 def last_events(events: DataFrame, cutoff: datetime) -> DataFrame:
@@ -134,13 +161,13 @@ def last_events(events: DataFrame, cutoff: datetime) -> DataFrame:
 
 def store_last_level(tables: Tables, cutoff: datetime) -> DataFrame:
     """The time and level of each pair's last store event before a cut-off."""
-    last = last_events(store_events(tables), cutoff)
+    last = last_events(store_events(tables, since=cutoff), cutoff)
     return last.select(*PAIR, F.col("date_event").alias("store_date"), F.col(LEVEL).alias("store_level"))
 
 
 def hub_last_level(tables: Tables, cutoff: datetime) -> DataFrame:
     """The time and level of each product's last hub event before a cut-off."""
-    last = last_events(hub_events(tables), cutoff)
+    last = last_events(hub_events(tables, since=cutoff), cutoff)
     return last.select(PRODUCT, F.col("date_event").alias("hub_date"), F.col(LEVEL).alias("hub_level"))
 
 

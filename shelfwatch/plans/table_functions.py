@@ -82,9 +82,9 @@ last_events AS (
     FROM event_counts LEFT JOIN shelfwatch_low_levels USING (place, position)
 ),
 states AS (
-    SELECT place, bool_or(position IS NOT NULL) AS has_history, count(*) AS n_quanta,
-           count_if(IF(position IS NULL, 0, level_carried_in) < quantum) AS n_out_by_last_event,
-           count_if(quantum > 0) AS n_out_without_history
+    SELECT place, bool_or(position IS NOT NULL) AS has_history, sum(copies) AS n_quanta,
+           sum(IF(IF(position IS NULL, 0, level_carried_in) < quantum, copies, 0)) AS n_out_by_last_event,
+           sum(IF(quantum > 0, copies, 0)) AS n_out_without_history
     FROM shelfwatch_quanta LEFT JOIN last_events USING (place)
     GROUP BY place
 ),

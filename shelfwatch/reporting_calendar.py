@@ -5,7 +5,7 @@ from datetime import date
 from shelfwatch.functions.clock import WEEK
 from shelfwatch.periods import TimeWindow
 
-# The eight whole weeks under review, from Monday to Monday.
+# The eight whole weeks reported on, from Monday to Monday.
 REPORT_WINDOW = TimeWindow.parse("2024-01-08", "2024-03-04")
 
 # The weekly runs that look back on those weeks, and the latest of them.

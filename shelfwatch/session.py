@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results are the same without these settings; they only affect speed and exposure.
+# Results are the same without these settings; they affect speed, disk use and open ports.
 SETTINGS = {
     # One item can own a third of a log, so a skewed join is split even if that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -13,6 +13,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Let Spark remove its own checkpoints once no frame needs them, or a long-running stream would pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the time to build a long plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A single metric generates more classes than the default cache of 100 holds.

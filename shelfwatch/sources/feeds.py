@@ -10,11 +10,11 @@ from shelfwatch.functions.clock import moment
 from shelfwatch.sources.schemas import SCHEMAS
 from shelfwatch.sources.tables import Tables
 
-# The column by which the history of each feed is cut into deliveries.
+# The order in which the rows of each feed became known, by which its history is cut into deliveries.
 DELIVERY_ORDER = {
     "stock_history": "id",
     "hub_history": "id",
-    "sale_history": "date_start",
+    "sale_history": "coalesce(date_end, date_start)",
     "oos_ticks": "date_tick",
     "supply_plan": "date_due",
 }
@@ -26,7 +26,7 @@ def in_deliveries(tables: Tables, name: str, count: int = DEFAULT_DELIVERIES) ->
 
     This is how an incremental job catches up with existing history without taking it in one piece.
     """
-    rows, order = getattr(tables, name), F.col(DELIVERY_ORDER[name])
+    rows, order = getattr(tables, name), F.expr(DELIVERY_ORDER[name])
     if count == 1:
         return [rows]
     cuts = rows.agg(F.percentile_approx(order, [i / count for i in range(1, count)], 100)).first()[0]

@@ -3,9 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfwatch import Tables, build_session
-from shelfwatch.operators.joins import BROADCAST_ROWS_SETTING
-from shelfwatch.operators.timeline import LONGEST_KEY_SETTING
+from shelfwatch import Tables, build_session, limits
 from tests.networks import messy_network
 
 
@@ -23,13 +21,14 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def strained_spark(spark) -> SparkSession:
-    """A session that treats tiny data like huge data: it cuts short timelines and broadcasts no lookup table.
+    """A session that treats tiny data like huge data, in a time zone with clock changes.
 
-    It also runs in a time zone with clock changes.
+    It cuts short timelines, condenses the past of short logs and broadcasts no lookup table.
     """
     session = spark.newSession()
-    session.conf.set(LONGEST_KEY_SETTING, "12")
-    session.conf.set(BROADCAST_ROWS_SETTING, "0")
+    session.conf.set(limits.LONGEST_KEY.setting, "12")
+    session.conf.set(limits.LONGEST_PAST.setting, "0")
+    session.conf.set(limits.LARGEST_BROADCAST.setting, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session

@@ -10,8 +10,8 @@ import pytest
 
 from shelfwatch import Tables, TimeWindow
 from shelfwatch.functions.clock import DAY
-from shelfwatch.plans import table_functions
-from shelfwatch.plans.availability import Availability, availability_score
+from shelfwatch.plans import stock_logs, table_functions
+from shelfwatch.plans.availability import Availability, availability_breakdown, availability_score
 from tests.compare import assert_same_rows, defined_rows
 from tests.networks import Network, day
 
@@ -116,3 +116,11 @@ def test_losing_nothing_and_losing_everything_are_exact(spark, tmp_path):
     window = TimeWindow.parse("2024-01-01 00:00:00.000001", "2024-02-07 03:04:05.7")
     scores = availability_score(Tables.from_folder(spark, network.write(tmp_path)), window)
     assert sorted(row.psb for row in scores.collect()) == [0.0, 100.0]
+
+
+@pytest.mark.parametrize("start", [61, 200])
+def test_condensing_the_past_changes_no_result(strained_spark, messy_folder, start):
+    tables, window = Tables.from_folder(strained_spark, messy_folder), TimeWindow(day(start), day(start + 3))
+    assert stock_logs.log_since(tables, "stock_history", window.start).count() < tables.row_count("stock_history")
+    expected = defined_rows(messy_folder, "availability_breakdown", window)
+    assert_same_rows(availability_breakdown(tables, window), expected)

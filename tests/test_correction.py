@@ -1,6 +1,7 @@
 """The purchase multiplier on cases worked by hand."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -68,12 +69,12 @@ def test_shelf_lives_and_their_caps(spark, tmp_path):
 
 def test_each_supply_sum_skips_its_own_nulls(spark, tmp_path):
     network = Network()
-    due = RUN_WINDOW.start
-    network.add("supply_plan", id_product=1, date_due=due, fact=6, purchase_nominal=2, package_count=4, count_original=1)
-    network.add("supply_plan", id_product=1, date_due=due, purchase_nominal=5, count_original=4)
-    network.add("supply_plan", id_product=1, date_due=due, fact=3)
-    network.add("supply_plan", id_product=1, date_due=RUN_WINDOW.end, fact=99, count_original=1)
-    network.add("supply_plan", id_product=2, date_due=due, fact=3, purchase_nominal=0, package_count=4, count_original=9)
+    add_line = partial(network.add, "supply_plan", id_product=1, date_due=RUN_WINDOW.start)
+    add_line(fact=6, purchase_nominal=2, package_count=4, count_original=1)
+    add_line(purchase_nominal=5, count_original=4)
+    add_line(fact=3)
+    add_line(fact=99, count_original=1, date_due=RUN_WINDOW.end)
+    add_line(fact=3, purchase_nominal=0, package_count=4, count_original=9, id_product=2)
     rows = supply.supply_completeness(Tables.from_folder(spark, network.write(tmp_path)), RUN_WINDOW)
     assert sorted(map(tuple, rows.collect())) == [(1, 12, 9, 75), (2, 0, 3, None)]
 

@@ -10,7 +10,7 @@ from shelfwatch.jobs.estimates import estimate_network_availability, estimate_pr
 from shelfwatch.plans import estimates
 from shelfwatch.reporting_calendar import REPORT_WINDOW
 from shelfwatch.sources.stored import SnapshotTable
-from tests.compare import defined_rows, run_sql
+from tests.compare import assert_same_rows, defined_rows
 from tests.networks import Network, day
 
 
@@ -26,18 +26,8 @@ def test_quantiles_are_within_a_percent_of_their_rank(spark, medium_folder):
 
 
 def test_busiest_items_are_exact_while_the_sketch_holds_every_item(spark, medium_folder):
-    expected = run_sql(
-        medium_folder,
-        """
-        SELECT id_productitem, date_event::DATE AS event_day, id_storepoint,
-               sum(count(*)) OVER (PARTITION BY id_storepoint, event_day)::BIGINT AS n, count(*) AS item_events
-        FROM stock_history JOIN product_items item ON item.id = id_productitem
-        GROUP BY 1, 2, 3
-        QUALIFY 100 * item_events >= n AND item_events >= 10
-        """,
-    )
-    rows = estimates.approx_busiest_items(Tables.from_folder(spark, medium_folder)).collect()
-    assert sorted(map(tuple, rows)) == sorted(tuple(row.values()) for row in expected.to_pylist())
+    busiest = estimates.approx_busiest_items(Tables.from_folder(spark, medium_folder))
+    assert_same_rows(busiest, defined_rows(medium_folder, "exact_busiest_items"))
 
 
 @pytest.fixture
@@ -56,19 +46,10 @@ def test_busiest_items_stay_within_their_error_among_very_many(spark, huge_store
 
 
 def test_flagged_products_per_period(messy, messy_folder, output):
-    expected = run_sql(
-        messy_folder,
-        """
-        SELECT id_storepoint, kind, date_trunc(kind, date_tick)::DATE, count(*), count(DISTINCT id_product)
-        FROM oos_ticks JOIN product_items item ON item.id = id_productitem, unnest(['day', 'week', 'month']) kinds(kind)
-        WHERE ab OR instant
-        GROUP BY ALL
-        ORDER BY ALL
-        """,
-    )
+    expected = defined_rows(messy_folder, "exact_products_flagged")
     rows = sorted(estimate_products_flagged(messy, output).collect())
-    for row, exact in zip(rows, expected.to_pylist(), strict=True):
-        *key_and_ticks, n_products = exact.values()
+    for row, exact in zip(rows, sorted(tuple(row.values()) for row in expected.to_pylist()), strict=True):
+        *key_and_ticks, n_products = exact
         assert list(row[:4]) == key_and_ticks
         assert row.n_products == pytest.approx(n_products, rel=0.05, abs=3)
 
@@ -91,7 +72,8 @@ def test_sample_sizes():
 
 def test_sampled_products_keep_their_full_scores_and_give_the_mean(spark, medium_folder, output):
     exact = defined_rows(medium_folder, "availability_score").to_pandas().set_index("id_product").psb
-    (estimate,) = estimate_network_availability(Tables.from_folder(spark, medium_folder), REPORT_WINDOW, output).collect()
+    tables = Tables.from_folder(spark, medium_folder)
+    (estimate,) = estimate_network_availability(tables, REPORT_WINDOW, output).collect()
     sample = dict(SnapshotTable(spark, output).read().collect())
     assert sample == pytest.approx(dict(exact[list(sample)]))
     assert tuple(estimate) == (len(exact), 100, pytest.approx(np.mean(list(sample.values()))))

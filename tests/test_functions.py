@@ -19,8 +19,8 @@ def test_number_text_is_the_shortest_that_reads_back(spark):
 
 def test_whole_number_divisions(spark):
     cases = [(dividend, divisor) for dividend in (*range(-13, 14), 10**18 + 5) for divisor in (1, 2, 3, 4, 10)]
-    rows = spark.createDataFrame(cases, "a bigint, b bigint").select("a", "b", rounded_div("a", "b"), floor_div("a", "b"))
-    for a, b, rounded, floored in rows.collect():
+    rows = spark.createDataFrame(cases, "a bigint, b bigint")
+    for a, b, rounded, floored in rows.select("a", "b", rounded_div("a", "b"), floor_div("a", "b")).collect():
         assert (rounded, floored) == ((Decimal(a) / b).quantize(1, ROUND_HALF_UP), a // b)
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelfwatch import TimeWindow
 from shelfwatch.operators import intervals, joins
@@ -37,6 +37,10 @@ def hours(time: datetime) -> int:
     return (time - ORIGIN) // HOUR
 
 
+def hours_of(interval: Row) -> range:
+    return range(hours(interval.date_start), hours(interval.date_end))
+
+
 def depth_by_hour(rows: list[Interval]) -> Counter:
     return Counter((key, hour) for key, _, start, end in rows for hour in range(start, end))
 
@@ -58,14 +62,14 @@ def test_merge_gives_the_unbroken_stretches_of_covered_hours(either_spark):
 
 def test_depth_profile_counts_the_intervals_in_every_hour(either_spark):
     profile = intervals.depth_profile(frame(either_spark, LEFT), ["key"]).collect()
-    depths = [((row.key, hour), row.depth) for row in profile for hour in range(hours(row.date_start), hours(row.date_end))]
+    depths = [((row.key, hour), row.depth) for row in profile for hour in hours_of(row)]
     assert sorted(depths) == sorted(depth_by_hour(LEFT).items())
 
 
 def test_shared_time_equals_the_sum_over_all_pairs(either_spark):
     left, right = depth_by_hour(LEFT), depth_by_hour(RIGHT)
     expected = {key: [0, 0, 0] for key, _ in left + right}
-    for (key, hour) in left + right:
+    for key, hour in left + right:
         depths = (left[key, hour], right[key, hour], left[key, hour] * right[key, hour])
         expected[key] = [so_far + depth * HOUR_MICROS for so_far, depth in zip(expected[key], depths, strict=True)]
     shared = intervals.shared_time(frame(either_spark, LEFT), frame(either_spark, RIGHT), ["key"]).collect()
@@ -81,9 +85,11 @@ def test_split_by_period_keeps_exactly_the_hours_inside_the_window(spark):
     days = TimeWindow(ORIGIN + 24 * HOUR, ORIGIN + 240 * HOUR).by(24 * HOUR)
     parts = intervals.split_by_period(frame(spark, LEFT), days).collect()
     assert all(row.date_start < row.date_end for row in parts)
-    assert sorted(
-        (row.id, hour, row.period) for row in parts for hour in range(hours(row.date_start), hours(row.date_end))
-    ) == [(number, hour, hour // 24 - 1) for _, number, start, end in LEFT for hour in range(start, end) if 24 <= hour < 240]
+    assert sorted((row.id, hour, row.period) for row in parts for hour in hours_of(row)) == [
+        (number, hour, hour // 24 - 1)
+        for _, number, start, end in LEFT
+        for hour in range(max(start, 24), min(end, 240))
+    ]
 
 
 @pytest.mark.parametrize("intervals_per_lane", [joins.INTERVALS_PER_LANE, 0.3])

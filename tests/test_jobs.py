@@ -122,7 +122,8 @@ def test_a_backfill_finishes_only_the_missing_run_dates(messy, messy_folder, out
         backfill.backfill_corrections(messy, output)
     assert len(writes(output)) == 1
     for _ in range(2):
-        assert_same_rows(backfill.backfill_corrections(messy, output), defined_rows(messy_folder, "correction_backfill"))
+        history = backfill.backfill_corrections(messy, output)
+        assert_same_rows(history, defined_rows(messy_folder, "correction_backfill"))
         assert len(writes(output)) == 2
 
 
@@ -192,4 +193,5 @@ def test_the_integrity_audit_keeps_each_violating_row_once_per_rule(spark, tmp_p
     violations = sorted(SnapshotTable(spark, output).read().collect())
     assert counts.count() == 17
     assert [row.rule_name for row in violations] == ["stock_history.id_productitem", "stock_history.instock_count"]
-    assert json.loads(violations[0].record) == network.rows["stock_history"][0] | {"date_event": "2024-01-01 12:00:00.000000"}
+    (event,) = network.rows["stock_history"]
+    assert json.loads(violations[0].record) == event | {"date_event": "2024-01-01 12:00:00.000000"}

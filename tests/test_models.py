@@ -9,13 +9,12 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
 from shelfwatch import Tables
-from shelfwatch.definitions import definition
 from shelfwatch.functions.clock import moment
 from shelfwatch.models import demand, effects, queries, rule_tuning, stockout_risk, supply_shortfall
 from shelfwatch.plans import correction
 from shelfwatch.reporting_calendar import FORECAST_START, HELD_OUT_ORDERS_START, REPORT_WINDOW
 from shelfwatch.sources.stored import SnapshotTable
-from tests.compare import assert_same_rows, defined_rows, run_sql
+from tests.compare import assert_same_rows, defined_rows
 from tests.networks import Network
 
 
@@ -31,18 +30,8 @@ def with_other_levels_from(tables: Tables, time: datetime) -> Tables:
 
 
 def test_stockout_risk_ranks_the_held_out_days(spark, medium_folder, output):
-    examples = f"""
-        SELECT snapshot.id_productitem, stock_day, EXISTS (
-            FROM stock_history event
-            WHERE event.id_productitem = snapshot.id_productitem AND instock_count < coalesce(quantum, 1)
-              AND date_event >= stock_day + INTERVAL 1 DAY AND date_event < stock_day + INTERVAL 3 DAY
-        ) AS ran_out
-        FROM ({definition("daily_stock_snapshot")}) snapshot
-        LEFT JOIN ({definition("store_unit_quantum")}) USING (id_productitem)
-        WHERE closing_level >= coalesce(quantum, 1) AND stock_day >= DATE '2024-02-26'
-    """
     scored = queries.stockout_risk_model(spark, medium_folder, output=output)
-    assert_same_rows(scored.drop("risk"), run_sql(medium_folder, examples))
+    assert_same_rows(scored.drop("risk"), defined_rows(medium_folder, "stockout_outcomes"))
     rows, notes = scored.toPandas(), SnapshotTable(spark, f"{output}/predictions").notes()
     assert rows.risk.between(0, 1).all()
     assert rows.risk.mean() == pytest.approx(rows.ran_out.mean(), rel=0.25)
@@ -60,13 +49,8 @@ def test_stockout_risk_does_not_see_the_future(messy, output):
 
 
 def test_shortfall_risk_ranks_the_held_out_lines(spark, medium_folder, output):
-    examples = f"""
-        SELECT id_product, id_provider, date_due, amount AS ordered, fact < amount AS is_short
-        FROM ({definition("order_lines")})
-        WHERE amount > 0 AND fact IS NOT NULL AND date_due >= TIMESTAMP '2024-02-19'
-    """
     scored = queries.supply_shortfall_model(spark, medium_folder, output=output)
-    assert_same_rows(scored.drop("risk"), run_sql(medium_folder, examples))
+    assert_same_rows(scored.drop("risk"), defined_rows(medium_folder, "shortfall_outcomes"))
     rows = scored.toPandas()
     assert area_under_roc(rows.is_short, rows.risk) > 0.66
 
@@ -83,15 +67,8 @@ def test_shortfall_risk_ignores_held_out_deliveries_and_covers_unknown_providers
 
 
 def test_the_forecast_beats_repeating_last_week(spark, medium_folder, output):
-    actual = f"""
-        SELECT id_product, day::DATE AS sale_day,
-               coalesce(sum(sold) FILTER (date_event::DATE = day), 0)::BIGINT AS actual_units,
-               coalesce(sum(sold) FILTER (date_event::DATE = day - INTERVAL 7 DAY), 0)::BIGINT AS week_before
-        FROM ({definition("assortment_products")}) LEFT JOIN ({definition("item_changes")}) USING (id_product),
-             range(DATE '2024-02-26', DATE '2024-03-04', INTERVAL 1 DAY) days(day)
-        GROUP BY ALL
-    """
-    forecast, actual = queries.demand_forecast(spark, medium_folder, output=output), run_sql(medium_folder, actual)
+    forecast = queries.demand_forecast(spark, medium_folder, output=output)
+    actual = defined_rows(medium_folder, "actual_demand")
     assert_same_rows(forecast.drop("forecast_units"), actual.drop_columns("week_before"))
     forecast, actual = forecast.toPandas(), actual.to_pandas()
     error = (np.log1p(forecast.forecast_units) - np.log1p(forecast.actual_units)).abs().mean()
@@ -136,8 +113,8 @@ def test_effects_equal_the_dense_least_squares_solution(spark):
     shares = np.array([share for _, _, share in pairs])
     solution = np.linalg.solve(design.T @ design + np.eye(len(entities)), design.T @ (shares - shares.mean()))
 
-    rows = effects.adjusted_shares(spark.createDataFrame(pairs, "id_product bigint, id_storepoint bigint, share double"))
-    rows = sorted(rows.collect())
+    frame = spark.createDataFrame(pairs, "id_product bigint, id_storepoint bigint, share double")
+    rows = sorted(effects.adjusted_shares(frame).collect())
     assert [row[:2] for row in rows] == entities
     assert [row.n_pairs for row in rows] == list(design.sum(axis=0))
     np.testing.assert_allclose([row.adjusted_share for row in rows], shares.mean() + solution, rtol=1e-8)

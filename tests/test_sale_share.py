@@ -57,7 +57,8 @@ def folder(tmp_path_factory) -> str:
     for name, case in CASES.items():
         product, item, _ = network.stocked_product(name)
         for start, end in case.sales:
-            network.add("sale_history", id_productitem=item, date_start=day(start), date_end=None if end is None else day(end))
+            date_end = None if end is None else day(end)
+            network.add("sale_history", id_productitem=item, date_start=day(start), date_end=date_end)
         for owner, flags in ((item, case.ticks), (network.item(product, closed_store), case.closed_store_ticks)):
             for flag in flags:
                 network.add("oos_ticks", id_productitem=owner, date_tick=day(1), ab=flag)
@@ -106,9 +107,8 @@ def test_a_product_list_selects_rows_without_changing_them(tables):
 
 @pytest.mark.parametrize("arguments", ["", "TIMESTAMP_NTZ '2024-01-01'", "date_to => TIMESTAMP_NTZ '2024-01-11'"])
 def test_table_functions_give_neutral_values_without_a_complete_window(tables, arguments):
-    rows = tables.spark.sql(
-        f"SELECT psb, pv_ab, pv FROM availability_score({arguments}) JOIN sale_share_report({arguments}) USING (id_product)"
-    )
+    calls = f"availability_score({arguments}) JOIN sale_share_report({arguments}) USING (id_product)"
+    rows = tables.spark.sql(f"SELECT psb, pv_ab, pv FROM {calls}")
     assert list(map(tuple, rows.collect())) == [(100, 0, None)] * len(CASES)
 
 

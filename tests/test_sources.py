@@ -92,7 +92,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, outpu
     rng, expected = random.Random(2), {}
     table = KeyedTable(spark, output, ["key"], "key int, value int")
     for number in range(7):
-        changes = [(key, rng.choice([None, number]), rng.choice([True, False, None])) for key in rng.sample(range(9), 5)]
+        keys = rng.sample(range(9), 5)
+        changes = [(key, rng.choice([None, number]), rng.choice([True, False, None])) for key in keys]
         table.upsert(spark.createDataFrame(changes, "key int, value int, gone boolean"), remove=F.col("gone"))
         for key, value, gone in changes:
             expected[key] = value

@@ -98,7 +98,8 @@ def test_a_late_tick_joins_two_runs(spark, tmp_path, output):
     for flag, expected in {"ab": [(0, 15, 1), (40, 55, 1)], "instant": [(0, 55, 3)]}.items():
         feeds.deliver(tables.oos_ticks.where(flag), landing, "oos_ticks")
         runs.catch_up(landing)
-        assert sorted((row.run_start.minute, row.run_end.minute, row.n_times) for row in runs.read().collect()) == expected
+        rows = runs.read().collect()
+        assert sorted((row.run_start.minute, row.run_end.minute, row.n_times) for row in rows) == expected
 
 
 def test_a_table_that_follows_a_feed_refuses_a_replay(messy, messy_folder, tmp_path, output):

@@ -5,6 +5,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch.limits import LONGEST_KEY
 from shelfwatch.operators import timeline
 from shelfwatch.operators.timeline import Timeline, following, max_before, preceding, sum_before, total
 
@@ -79,7 +80,7 @@ def test_a_burst_with_a_third_of_all_rows_is_spread_out_by_default(spark):
     )
     segments = Timeline.of(burst, ["key"], ["at", "id"]).frame.drop("at", "id")
     largest = segments.groupBy(*segments.columns).count().agg(F.max("count")).first()[0]
-    assert largest < timeline.DEFAULT_LONGEST_KEY
+    assert largest < LONGEST_KEY.default
 
 
 def test_results_stay_whole_when_the_bounds_on_cuts_apply(strained_spark, rows, monkeypatch):
