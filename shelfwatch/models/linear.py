@@ -16,11 +16,12 @@ from pyspark.ml.regression import (
     LinearRegression,
     LinearRegressionModel,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import or_else
 from shelfwatch.sources.stored import SnapshotTable
+from shelfwatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -39,26 +40,46 @@ def fit_regression(examples: DataFrame, label: str) -> LinearRegressionModel:
     return LinearRegression(labelCol=label, regParam=RIDGE, solver="normal").fit(examples)
 
 
-def predict_risk(training: DataFrame, held_out: DataFrame, label: str, output: str) -> DataFrame:
-    """Learn the chance of the flag ``label`` from ``features``, and give it to the held-out rows as ``risk``.
+class RiskModel:
+    """A logistic model of the flag ``label`` on ``features``, kept in a folder.
 
-    The model is saved under ``output``, and the saved one does the scoring. The scored rows replace the table
-    ``<output>/predictions``, whose notes name the model and give its area under the ROC curve on those rows.
+    Each fit is saved beside the earlier ones. The table ``training`` names the current one and counts its examples.
     """
-    predictions = SnapshotTable(held_out.sparkSession, f"{output}/predictions")
-    if training.isEmpty():
-        log.warning("There are no examples to learn %s from, so every risk is an even chance", label)
-        return predictions.replace(held_out.drop("features").withColumn("risk", F.lit(0.5)), model=None, auc=None)
-    outcome = F.col(label).cast("double")
-    model_path = f"{output}/model-{uuid.uuid4().hex}"
-    learner = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-4)
-    learner.fit(training.select("features", outcome.alias("label"))).save(model_path)
-
-    model = GeneralizedLinearRegressionModel.load(model_path).setPredictionCol("risk")
-    scored = model.transform(held_out).drop("features")
-    auc = _area_under_roc(scored.select("risk", outcome.alias("label")))
-    log.info("The model of %s has an area under the ROC curve of %s on the held-out rows", label, auc)
-    return predictions.replace(scored, model=model_path, auc=auc)
+
+    def __init__(self, spark: SparkSession, folder: str, label: str) -> None:
+        self._folder = folder
+        self._label = label
+        self._training = SnapshotTable(spark, f"{folder}/training")
+        self._predictions = SnapshotTable(spark, f"{folder}/predictions")
+
+    def fit(self, examples: DataFrame) -> None:
+        """Learn from examples and save the model."""
+        name = None
+        if examples.isEmpty():
+            log.warning("There are no examples to learn %s from, so every risk will be an even chance", self._label)
+        else:
+            name = f"model-{uuid.uuid4().hex}"
+            learner = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-4)
+            learner.fit(examples.select("features", self._outcome())).save(f"{self._folder}/{name}")
+        self._training.replace(examples.groupBy(self._label).count(), model=name)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Replace ``features`` by the ``risk`` that the saved model gives."""
+        name = self._training.notes()["model"]
+        if name is None:
+            return rows.drop("features").withColumn("risk", F.lit(0.5))
+        model = GeneralizedLinearRegressionModel.load(f"{self._folder}/{name}")
+        return model.setPredictionCol("risk").transform(rows).drop("features")
+
+    def evaluate(self, scored: DataFrame) -> DataFrame:
+        """Store scored held-out rows as the table ``predictions``, with their area under the ROC curve as a note."""
+        scored = materialize(scored)
+        auc = _area_under_roc(scored.select("risk", self._outcome()))
+        log.info("The model of %s has an area under the ROC curve of %s on the held-out rows", self._label, auc)
+        return self._predictions.replace(scored, auc=auc, **self._training.notes())
+
+    def _outcome(self) -> Column:
+        return F.col(self._label).cast("double").alias("label")
 
 
 def _area_under_roc(scored: DataFrame) -> float | None:

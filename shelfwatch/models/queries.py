@@ -21,7 +21,7 @@ def stockout_risk_model(
 ) -> DataFrame:
     """For each day of the window's last week, the chance that a stocked item runs out within two days."""
     tables = Tables.from_folder(spark, folder)
-    return stockout_risk.stockout_risk(tables, window, WEEK.days, output or new_folder(spark))
+    return stockout_risk.train_and_evaluate(tables, window, WEEK.days, output or new_folder(spark))
 
 
 def supply_shortfall_model(
@@ -29,7 +29,7 @@ def supply_shortfall_model(
 ) -> DataFrame:
     """The chance that an order line is delivered short, learned until a time and given for the lines due after."""
     tables = Tables.from_folder(spark, folder)
-    return supply_shortfall.supply_shortfall_risk(tables, until, output or new_folder(spark))
+    return supply_shortfall.train_and_evaluate(tables, until, output or new_folder(spark))
 
 
 def demand_forecast(

@@ -17,20 +17,31 @@ HORIZON_DAYS = 2
 COVER_KNOTS = (1, 2, 4, 8, 16)
 
 
-def stockout_risk(tables: Tables, window: TimeWindow, held_out_days: int, output: str) -> DataFrame:
-    """The ``risk`` for every stocked item on each of a window's last days, beside whether it ``ran_out``.
+def train_and_evaluate(tables: Tables, window: TimeWindow, held_out_days: int, folder: str) -> DataFrame:
+    """Save a model in a folder, and give its ``risk`` on a window's last days beside whether each item ``ran_out``.
 
     The model learns from the earlier days whose outcome was known before the first held-out day.
     """
-    n_days = window.by(DAY).count
+    examples = materialize(_stocked_days(tables, window))
+    first_held_out = window.by(DAY).count - held_out_days
+    model = linear.RiskModel(tables.spark, folder, "ran_out")
+    model.fit(examples.where(F.col(PERIOD) + HORIZON_DAYS < first_held_out))
+    return model.evaluate(model.score(examples.where(F.col(PERIOD) >= first_held_out).drop(PERIOD)))
+
+
+def predict(tables: Tables, window: TimeWindow, folder: str) -> DataFrame:
+    """The saved model's ``risk`` for the items stocked at a window's end, judging by their levels in that window."""
+    last_day = _stocked_days(tables, window).where(F.col(PERIOD) == window.by(DAY).count - 1)
+    return linear.RiskModel(tables.spark, folder, "ran_out").score(last_day.drop(PERIOD, "ran_out"))
+
+
+def _stocked_days(tables: Tables, window: TimeWindow) -> DataFrame:
+    """Each item and day of a window that closed with at least one quantum, with its features and outcome."""
     days = TimeWindow(window.start, window.end + HORIZON_DAYS * DAY).by(DAY)
-    first_held_out = n_days - held_out_days
-    stocked = _item_days(tables, days).where((F.col("closing_level") >= F.col("quantum")) & (F.col(PERIOD) < n_days))
-    examples = linear.with_features(stocked.join(_hub_days(tables, days), [PRODUCT, PERIOD], "left"), _features())
-    examples = materialize(examples.select(ITEM, days.first_day().alias("stock_day"), "ran_out", "features", PERIOD))
-    training = examples.where(F.col(PERIOD) + HORIZON_DAYS < first_held_out)
-    held_out = examples.where(F.col(PERIOD) >= first_held_out).drop(PERIOD)
-    return linear.predict_risk(training, held_out, "ran_out", output)
+    is_example = (F.col("closing_level") >= F.col("quantum")) & (F.col(PERIOD) < days.count - HORIZON_DAYS)
+    stocked = _item_days(tables, days).where(is_example).join(_hub_days(tables, days), [PRODUCT, PERIOD], "left")
+    stock_day = days.first_day().alias("stock_day")
+    return linear.with_features(stocked, _features()).select(ITEM, stock_day, "ran_out", "features", PERIOD)
 
 
 def _item_days(tables: Tables, days: Periods) -> DataFrame:

@@ -18,54 +18,71 @@ from shelfwatch.sources.workspace import materialize
 PROVIDER_PRIOR_LINES = 5
 PRODUCT_PRIOR_LINES = 20
 
-_PROVIDER_KEY = "provider_key"
+# The column by which each track record is kept.
+RECORD_KEYS = {"provider": PROVIDER, "product": PRODUCT}
 
 
-def supply_shortfall_risk(tables: Tables, held_out_from: datetime, output: str) -> DataFrame:
-    """The ``risk`` of a short delivery for every delivered line due from a time on, learned from the earlier lines.
-
-    It rests on the track records of the line's provider and product, which are stored under ``output`` beside the
-    model. A training line sees those records without its own week, or the model would learn to read off its answer.
-    """
-    lines = (
+def train_and_evaluate(tables: Tables, held_out_from: datetime, folder: str) -> DataFrame:
+    """Save a model of the lines due before a time, and give its ``risk`` for the delivered lines due from then on."""
+    delivered = (
         tables.supply_plan.where((supply.ordered_amount() > 0) & F.col("fact").isNotNull())
         .withColumns({"ordered": supply.ordered_amount(), "is_short": supply.is_short()})
         .select(PRODUCT, PROVIDER, "date_due", "ordered", "is_short")
     )
     is_training = F.col("date_due") < moment(held_out_from)
-    # Inside a struct, the lines without a provider join as one provider of their own.
-    examples = lines.withColumns({_PROVIDER_KEY: F.struct(PROVIDER), "week": F.when(is_training, week_of("date_due"))})
-    history = examples.where(is_training)
-    for name, key in {"provider": _PROVIDER_KEY, "product": PRODUCT}.items():
-        record = SnapshotTable(tables.spark, f"{output}/{name}_records").replace(_track_records(history, [key], name))
-        own_week = materialize(_track_records(history, [key, "week"], f"{name}_own_week"))
-        examples = examples.join(record, key, "left").join(own_week, [key, "week"], "left")
+    model = train(delivered.where(is_training), folder)
+    return model.evaluate(predict(delivered.where(~is_training), folder))
+
+
+def train(lines: DataFrame, folder: str) -> linear.RiskModel:
+    """Save the track records of the providers and products in some lines, and a model that builds on them.
 
-    overall_rate = history.agg((F.count_if("is_short") + 1) / (F.count("*") + 2)).scalar()
-    examples = examples.withColumn("overall_rate", overall_rate)
-    examples = materialize(linear.with_features(examples, _features()).select(*lines.columns, "features"))
-    return linear.predict_risk(examples.where(is_training), examples.where(~is_training), "is_short", output)
+    A training line sees the records without its own week, or the model would learn to read off its answer.
+    """
+    examples = lines = lines.withColumn("week", week_of("date_due"))
+    for name, key in RECORD_KEYS.items():
+        SnapshotTable(lines.sparkSession, f"{folder}/{name}_records").replace(_track_records(lines, [key]))
+        own_weeks = materialize(_track_records(lines, [key, "week"]))
+        examples = _with_record(examples, own_weeks, [key, "week"], f"{name}_left_out")
+    model = linear.RiskModel(lines.sparkSession, folder, "is_short")
+    model.fit(materialize(_with_features(examples, folder).select("features", "is_short")))
+    return model
+
+
+def predict(lines: DataFrame, folder: str) -> DataFrame:
+    """Add the saved model's ``risk`` to lines that have a product, provider, due date and ``ordered`` amount."""
+    model = linear.RiskModel(lines.sparkSession, folder, "is_short")
+    return model.score(_with_features(lines, folder).select(*lines.columns, "features"))
 
 
-def _track_records(lines: DataFrame, keys: list[str], name: str) -> DataFrame:
+def _track_records(lines: DataFrame, keys: list[str]) -> DataFrame:
+    # Inside a struct, the lines without a provider join as one provider of their own.
     counts = F.struct(F.count("*").alias("n_lines"), F.count_if("is_short").alias("n_short"))
-    return lines.groupBy(*keys).agg(counts.alias(name))
+    return lines.groupBy(F.struct(*keys).alias("key")).agg(counts.alias("record"))
+
 
+def _with_record(lines: DataFrame, records: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return lines.withColumn("key", F.struct(*keys)).join(records.toDF("key", name), "key", "left").drop("key")
 
-def _short_rate(name: str, prior_rate: Column, prior_lines: int) -> Column:
-    n_lines, n_short = (or_else(f"{name}.{n}", 0) - or_else(f"{name}_own_week.{n}", 0) for n in ("n_lines", "n_short"))
-    return (n_short + prior_lines * prior_rate) / (n_lines + prior_lines)
 
+def _with_features(lines: DataFrame, folder: str) -> DataFrame:
+    def count(name: str, field: str) -> Column:
+        left_out = or_else(f"{name}_left_out.{field}", 0) if f"{name}_left_out" in lines.columns else 0
+        return or_else(f"{name}.{field}", 0) - left_out
 
-def _features() -> dict[str, Column]:
-    def log_odds(rate: Column) -> Column:
-        return F.log(rate / (1 - rate))
+    def short_rate(name: str, prior_rate: Column, prior_lines: int) -> Column:
+        return (count(name, "n_short") + prior_lines * prior_rate) / (count(name, "n_lines") + prior_lines)
 
-    provider_rate = _short_rate("provider", F.col("overall_rate"), PROVIDER_PRIOR_LINES)
-    product_rate = _short_rate("product", provider_rate, PRODUCT_PRIOR_LINES)
-    return {
-        "provider_record": log_odds(provider_rate),
-        "product_record": log_odds(product_rate),
+    records = {name: SnapshotTable(lines.sparkSession, f"{folder}/{name}_records").read() for name in RECORD_KEYS}
+    for name, key in RECORD_KEYS.items():
+        lines = _with_record(lines, records[name], [key], name)
+    overall_rate = records["provider"].agg((F.sum("record.n_short") + 1) / (F.sum("record.n_lines") + 2)).scalar()
+    provider_rate = short_rate("provider", F.col("overall_rate"), PROVIDER_PRIOR_LINES)
+    product_rate = short_rate("product", provider_rate, PRODUCT_PRIOR_LINES)
+    features = {
+        "provider_log_odds": F.log(provider_rate / (1 - provider_rate)),
+        "product_log_odds": F.log(product_rate / (1 - product_rate)),
         "size": F.log("ordered"),
         **{f"weekday_{day}": F.weekday(day_of("date_due")) == day for day in range(1, 7)},
     }
+    return linear.with_features(lines.withColumn("overall_rate", overall_rate), features)

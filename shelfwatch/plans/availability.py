@@ -82,18 +82,6 @@ class Availability:
         They are ``joint_micros`` times the numbers of quanta that count, ``store_weight`` and ``hub_weight``.
         ``store_basis`` and ``hub_basis`` tell what is known of each side: see :func:`_basis`.
         """
-        start, end = self._periods.start(), self._periods.end()
-        swept = intervals.shared_time(
-            intervals.cut_to(self._store_out, start, end),
-            intervals.cut_to(self._hub_out, start, end),
-            keys=[PRODUCT, PERIOD],
-            by=[STORE],
-        ).select(place_key(), PERIOD, "left_micros", "right_micros", "shared_micros")
-        places = self._states().join(swept, ["place", PERIOD], "left")
-        places = places.select("place.*", PERIOD, F.struct(*places.columns[2:]).alias("store"))
-        hub = F.first(F.when(at_hub(), F.col("store")), ignorenulls=True).over(Window.partitionBy(PRODUCT, PERIOD))
-        pairs = places.withColumn("hub", hub).where(~at_hub())
-
         store, hub = F.col("store"), F.col("hub")
         store_weight, hub_weight = _weight(store, store.has_history), _weight(hub, store.has_history)
         # A side that is presumed out covers the whole period, so it shares all of the other side's time.
@@ -104,7 +92,7 @@ class Availability:
             .when(hub.is_logged, or_else(hub.right_micros, 0))
             .otherwise(self._periods.micros)
         )
-        return pairs.select(
+        return self._sides().select(
             *PAIR,
             PERIOD,
             _basis(store, store.has_history).alias("store_basis"),
@@ -120,6 +108,21 @@ class Availability:
         out = stock_logs.out_intervals(self._levels, self._periods).where(F.col(END) < F.col(START))
         return out.agg(F.count_if(~at_hub()).alias("store"), F.count_if(at_hub()).alias("hub")).first().asDict()
 
+    def _sides(self) -> DataFrame:
+        """For each assortment pair and period, the state and logged times of its ``store`` and of its ``hub``."""
+        start, end = self._periods.start(), self._periods.end()
+        store_out, hub_out = (intervals.cut_to(out, start, end) for out in (self._store_out, self._hub_out))
+        times = intervals.shared_time(store_out, hub_out, keys=[PRODUCT, PERIOD], by=[STORE])
+        places = self._states().join(times.withColumn("place", place_key()).drop(*PLACE), ["place", PERIOD], "left")
+        side = F.struct(*[name for name in places.columns if name not in ("place", PERIOD)])
+        # A product has one row per store and one for the hub, which the window hands to the others.
+        hub = F.first(F.when(at_hub(), F.col("side")), ignorenulls=True).over(Window.partitionBy(PRODUCT, PERIOD))
+        return (
+            places.select("place.*", PERIOD, side.alias("side"))
+            .select(*PAIR, PERIOD, F.col("side").alias("store"), hub.alias("hub"))
+            .where(~at_hub())
+        )
+
     def _states(self) -> DataFrame:
         """For each assortment pair and hub and each period: what its log shows, and for how many quanta it is out."""
         quanta = place_quanta(self._tables).withColumn(PERIOD, self._periods.each())

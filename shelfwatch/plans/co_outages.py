@@ -26,23 +26,30 @@ def main_providers(tables: Tables) -> DataFrame:
 def co_outage_pairs(tables: Tables, window: TimeWindow, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Two products of one provider whose hub outages are similar: time with both out, over time with either out.
 
-    A provider's products are never all paired with each other. Only outages that meet in time are, and only if
-    the products' total outage times are close enough to reach the similarity, which must be positive.
+    A provider's products are never all paired with each other, and yet no similar pair is missed. Two outages are
+    compared only if they are neighbours in time and their products' total outage times are close enough.
     """
-    if min_similarity <= 0:
-        raise ValueError("The least similarity must be positive")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("The least similarity must be above 0 and at most 1")
     episodes = materialize(outages.hub_episodes(tables, window).select(PRODUCT, START, END))
     totals = episodes.groupBy(PRODUCT).agg(F.sum(intervals.length()).alias("out"))
     episodes = materialize(episodes.join(materialize(totals.join(main_providers(tables), PRODUCT)), PRODUCT))
-    side_a = episodes.withColumnsRenamed({PRODUCT: "product_a", "out": "out_a"})
-    side_b = episodes.withColumnsRenamed({PRODUCT: "product_b", "out": "out_b"})
-    within_reach = F.least("out_a", "out_b") / F.greatest("out_a", "out_b") >= min_similarity
+
+    # The similarity is at most the smaller total over the larger, so the larger is in the same class or the next.
+    size_class = F.floor(F.log(1.001 / min_similarity, "out"))
+    product = F.struct("out", PRODUCT)
+    smaller = episodes.select(PROVIDER, size_class.alias("size_class"), product.alias("smaller"), START, END)
+    classes = F.explode(F.array(size_class, size_class - 1)).alias("size_class")
+    larger = episodes.select(PROVIDER, classes, product.alias("larger"), START, END)
+    within_reach = (F.col("smaller") < F.col("larger")) & (F.col("smaller.out") / F.col("larger.out") >= min_similarity)
+
+    ids = F.col("smaller")[PRODUCT], F.col("larger")[PRODUCT]
     shared = F.sum(micros_between(F.greatest(START, OTHER_START), F.least(END, OTHER_END)))
-    either = F.max(F.col("out_a") + F.col("out_b")) - shared
+    either = F.max(F.col("smaller.out") + F.col("larger.out")) - shared
     return (
-        overlap_join(side_a, side_b, [PROVIDER])
-        .where((F.col("product_a") < F.col("product_b")) & within_reach)
-        .groupBy("product_a", "product_b", PROVIDER)
+        overlap_join(smaller, larger, [PROVIDER, "size_class"])
+        .where(within_reach)
+        .groupBy(F.least(*ids).alias("product_a"), F.greatest(*ids).alias("product_b"), PROVIDER)
         .agg(seconds(shared).alias("shared_seconds"), (shared / either).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )

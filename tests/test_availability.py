@@ -124,3 +124,13 @@ def test_condensing_the_past_changes_no_result(strained_spark, messy_folder, sta
     assert stock_logs.log_since(tables, "stock_history", window.start).count() < tables.row_count("stock_history")
     expected = defined_rows(messy_folder, "availability_breakdown", window)
     assert_same_rows(availability_breakdown(tables, window), expected)
+
+
+def test_scores_are_identical_to_the_last_bit_however_the_rows_are_partitioned(spark, messy_folder):
+    def scores(partitions: int) -> list:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        session.conf.set("spark.sql.adaptive.enabled", "false")
+        return sorted(availability_score(Tables.from_folder(session, messy_folder), WINDOW).collect())
+
+    assert scores(1) == scores(37)

@@ -5,7 +5,6 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
 from shelfwatch import Tables
@@ -37,12 +36,13 @@ def test_stockout_risk_ranks_the_held_out_days(spark, medium_folder, output):
     assert rows.risk.mean() == pytest.approx(rows.ran_out.mean(), rel=0.25)
     assert notes["auc"] == pytest.approx(area_under_roc(rows.ran_out, rows.risk), abs=0.005)
     assert notes["auc"] > 0.8
-    assert GeneralizedLinearRegressionModel.load(notes["model"]).numFeatures > 0
+    from_saved_model = stockout_risk.predict(Tables.from_folder(spark, medium_folder), REPORT_WINDOW, output)
+    assert_same_rows(from_saved_model, scored.where("stock_day = '2024-03-03'").drop("ran_out"))
 
 
 def test_stockout_risk_does_not_see_the_future(messy, output):
     def risks(tables: Tables) -> dict:
-        scored = stockout_risk.stockout_risk(tables, REPORT_WINDOW, 7, output).where("stock_day = '2024-02-26'")
+        scored = stockout_risk.train_and_evaluate(tables, REPORT_WINDOW, 7, output).where("stock_day = '2024-02-26'")
         return dict(scored.select("id_productitem", "risk").collect())
 
     assert risks(with_other_levels_from(messy, datetime(2024, 2, 27))) == pytest.approx(risks(messy), abs=1e-9) != {}
@@ -57,13 +57,16 @@ def test_shortfall_risk_ranks_the_held_out_lines(spark, medium_folder, output):
 
 def test_shortfall_risk_ignores_held_out_deliveries_and_covers_unknown_providers(messy, output):
     def risks(tables: Tables):
-        return supply_shortfall.supply_shortfall_risk(tables, HELD_OUT_ORDERS_START, output).drop("is_short").toArrow()
+        return supply_shortfall.train_and_evaluate(tables, HELD_OUT_ORDERS_START, output).drop("is_short").toArrow()
 
     fact = F.when(F.col("date_due") < moment(HELD_OUT_ORDERS_START), F.col("fact")).otherwise(F.col("fact") * 0)
     scored = risks(messy)
     assert_same_rows(risks(messy.replace(supply_plan=messy.supply_plan.withColumn("fact", fact))), scored)
     assert scored["id_provider"].null_count > 0
     assert scored.to_pandas().risk.between(0, 1).all()
+    schema = "id_product bigint, id_provider bigint, date_due timestamp_ntz, ordered double"
+    newcomer = messy.spark.createDataFrame([(-1, -1, datetime(2024, 4, 1), 10.0)], schema)
+    assert 0 < supply_shortfall.predict(newcomer, output).first().risk < 1
 
 
 def test_the_forecast_beats_repeating_last_week(spark, medium_folder, output):
