@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import epoch_micros, micros_between, moment
+from shelfwatch.functions.columns import or_else
 from shelfwatch.functions.numbers import wide, wide_sum
 from shelfwatch.operators.timeline import Timeline, following, max_before, sum_before
 from shelfwatch.periods import PERIOD, Periods, TimeWindow
@@ -57,15 +58,33 @@ def merge(intervals: DataFrame, keys: Sequence[str], weight: str | None = None)
     )
 
 
+def _borders(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Two rows per interval: a ``step`` of 1 ``at`` its start, and of -1 at its end."""
+    borders = [F.struct(F.col(at).alias("at"), F.lit(step).alias("step")) for at, step in ((START, 1), (END, -1))]
+    return intervals.select(*keys, F.inline(F.array(*borders)))
+
+
 def _steps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The instants ``at`` which the number of a key's running intervals changes, and the ``step`` it takes."""
-    borders = [F.struct(F.col(at).alias("at"), F.lit(step).alias("step")) for at, step in ((START, 1), (END, -1))]
-    return (
-        intervals.select(*keys, F.inline(F.array(*borders)))
-        .groupBy(*keys, "at")
-        .agg(F.sum("step").alias("step"))
-        .where(F.col("step") != 0)
+    return _borders(intervals, keys).groupBy(*keys, "at").agg(F.sum("step").alias("step")).where(F.col("step") != 0)
+
+
+def time_in_every_period(intervals: DataFrame, groups: DataFrame, keys: Sequence[str], periods: Periods) -> DataFrame:
+    """Each row of ``groups`` in every period, with the ``micros`` of its key's intervals in that period.
+
+    The intervals must lie in the window. Unlike with :func:`split_by_period`, one costs two rows however many
+    periods it spans: a period has the intervals running at its start in full, corrected at each border inside it.
+    """
+    changes = (
+        _borders(intervals, keys)
+        .withColumn(PERIOD, periods.index("at"))
+        .groupBy(*keys, PERIOD)
+        .agg(F.sum("step").alias("step"), wide_sum(F.col("step") * micros_between("at", periods.end())).alias("rest"))
     )
+    earlier_periods = Window.partitionBy(*keys).orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, -1)
+    micros = wide(or_else(F.sum("step").over(earlier_periods), 0)) * periods.micros + or_else("rest", 0)
+    grid = groups.withColumn(PERIOD, periods.each())
+    return grid.join(changes, [*keys, PERIOD], "left").select(*grid.columns, micros.alias("micros"))
 
 
 def depth_profile(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -50,9 +50,8 @@ def pair_out_time(tables: Tables, window: TimeWindow) -> DataFrame:
 
 def _store_out_time(tables: Tables, periods: Periods) -> DataFrame:
     """Every store of the assortment in every period, with its ``n_products`` and their ``out_micros``."""
-    grid = catalogue.assortment_stores(tables).withColumn(PERIOD, periods.each())
-    filled = grid.join(out_time(tables, periods, [STORE]), [STORE, PERIOD], "left")
-    return filled.withColumn("out_micros", or_else("out_micros", 0))
+    episodes, stores = store_episodes(tables, periods.window), catalogue.assortment_stores(tables)
+    return intervals.time_in_every_period(episodes, stores, [STORE], periods).withColumnRenamed("micros", "out_micros")
 
 
 def _episode_report(episodes: DataFrame, keys: list[str]) -> DataFrame:

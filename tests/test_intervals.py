@@ -92,6 +92,18 @@ def test_split_by_period_keeps_exactly_the_hours_inside_the_window(spark):
     ]
 
 
+def test_time_in_every_period_covers_quiet_periods_and_keys_too(spark):
+    days = TimeWindow(ORIGIN, ORIGIN + 480 * HOUR).by(24 * HOUR)
+    rows = [*LEFT, (1, -1, 0, 480)]
+    depths = depth_by_hour(rows)
+    totals = intervals.time_in_every_period(frame(spark, rows), spark.range(27).toDF("key"), ["key"], days)
+    assert sorted(map(tuple, totals.collect())) == [
+        (key, day, HOUR_MICROS * sum(depths[key, 24 * day + hour] for hour in range(24)))
+        for key in range(27)
+        for day in range(20)
+    ]
+
+
 @pytest.mark.parametrize("intervals_per_lane", [joins.INTERVALS_PER_LANE, 0.3])
 def test_overlap_join_finds_each_overlapping_pair_once(spark, monkeypatch, intervals_per_lane):
     monkeypatch.setattr(joins, "INTERVALS_PER_LANE", intervals_per_lane)
