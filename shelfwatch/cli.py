@@ -47,8 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:34}{inspect.getdoc(query)}")
+        print("\n".join(f"{name:34}{inspect.getdoc(query)}" for name, query in sorted(QUERIES.items())))
         return
 
     target = QUERIES[args.name] if args.command == "run" else LIVE_TABLES[args.name]
@@ -58,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(problem))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfwatch").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(settings=dict(args.settings))
     if args.command == "follow":
         live_table = target(Tables.from_folder(spark, args.input), args.output, **parameters)
         trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
@@ -88,6 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--input", required=True, help="folder with the input tables as <name>.parquet")
     shared.add_argument("--output", required=True, help="folder for the stored results")
     shared.add_argument("--window", nargs=2, metavar=("START", "END"), help="ISO dates or times; END is excluded")
+    shared.add_argument(
+        "--set", dest="settings", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="Spark setting"
+    )
 
     parser = argparse.ArgumentParser(prog="shelfwatch", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

@@ -40,5 +40,5 @@ def apply_corrections(tables: Tables, run_date: date, output: str) -> DataFrame:
 
 def _unusable(requests: DataFrame, offers: DataFrame) -> DataFrame:
     reason = F.when(F.col("k").isNull(), "null_k").when(F.col("count").isNull(), "no_offer")
-    judged = requests.join(offers.groupBy(PRODUCT).count(), PRODUCT, "left")
-    return judged.select(*requests.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+    with_offers = requests.join(offers.groupBy(PRODUCT).count(), PRODUCT, "left")
+    return with_offers.select(*requests.columns, reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import WEEK, day_of
-from shelfwatch.functions.columns import or_else
 from shelfwatch.models import linear
 from shelfwatch.plans import catalogue, movements
 from shelfwatch.plans.catalogue import ITEM, PRODUCT
@@ -18,7 +17,7 @@ from shelfwatch.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 # A product's whole history is condensed into fading means of ln(1 + units), with these half-lives in days.
-HALF_LIVES = (2, 7, 28)
+HALF_LIVES = {"fast_mean": 2, "medium_mean": 7, "slow_mean": 28}
 # How to blend them is learned by forecasting each of the weeks of up to a year before the forecast.
 MAX_PRACTICE_WEEKS = 52
 
@@ -32,9 +31,9 @@ def forecast_demand(tables: Tables, first_day: date, output: str) -> DataFrame:
     sales = materialize(_daily_sales(tables, first_day))
     history_days = -(sales.where(F.col("day") < 0).agg(F.min("day")).first()[0] or 0)
     examples = materialize(_examples(sales, catalogue.assortment_products(tables), history_days))
-    training, coming = examples.where(F.col("week") < 0), examples.where(F.col("week") == 0)
+    training, coming = examples.where(F.col("day") < 0), examples.where(F.col("day") >= 0)
     if training.isEmpty():
-        coming = coming.withColumn("prediction", F.col(f"mean_{HALF_LIVES[-1]}"))
+        coming = coming.withColumn("prediction", F.col("slow_mean"))
     else:
         coming = linear.fit_regression(training.withColumn("label", F.log1p("actual_units")), "label").transform(coming)
     coming = coming.withColumn("forecast_units", F.expm1(F.greatest("prediction", F.lit(0.0))))
@@ -58,43 +57,39 @@ def _daily_sales(tables: Tables, first_day: date) -> DataFrame:
 
 
 def _examples(sales: DataFrame, products: DataFrame, history_days: int) -> DataFrame:
-    """Every product and day of the forecast week (0) and of the practice weeks (-1, -2, ...), with its features.
+    """Every product and day of the forecast week and of the practice weeks before it, with its features.
 
     A week's features come from the days before it. The first week of the history has none, so it isn't practised.
     """
     n_practice_weeks = max(0, min(MAX_PRACTICE_WEEKS, history_days // 7 - 1))
-    each_week = F.explode(F.sequence(F.lit(-n_practice_weeks), F.lit(0))).alias("week")
-    week_start = 7 * F.col("week")
-
-    def fading_mean(half_life: int) -> Column:
-        fade = 0.5 ** (1 / half_life)
-        # Days without sales have no row but count as 0, so the weights are summed by formula.
-        total_weight = (1 - F.pow(fade, history_days + week_start)) / (1 - fade)
-        return F.sum(F.log1p("units_sold") * F.pow(fade, week_start - 1 - F.col("day"))) / total_weight
-
-    means = {f"mean_{half_life}": fading_mean(half_life) for half_life in HALF_LIVES}
-    levels = (
-        sales.select("*", each_week)
-        .where(F.col("day") < week_start)
-        .groupBy(PRODUCT, "week")
-        .agg(*[mean.alias(name) for name, mean in means.items()])
-    )
+    each_week = F.explode(F.sequence(F.lit(-7 * n_practice_weeks), F.lit(0), F.lit(7))).alias("week_start")
+    means = [_fading_mean(half_life, history_days).alias(name) for name, half_life in HALF_LIVES.items()]
+    earlier_sales = sales.select("*", each_week).where(F.col("day") < F.col("week_start"))
     week_before = sales.select(PRODUCT, (F.col("day") + 7).alias("day"), F.col("units_sold").alias("week_before"))
     examples = (
         products.select(PRODUCT, each_week)
-        .withColumn("day", F.explode(F.sequence(week_start, week_start + 6)))
+        .withColumn("day", F.explode(F.sequence("week_start", F.col("week_start") + 6)))
         .join(sales.withColumnRenamed("units_sold", "actual_units"), [PRODUCT, "day"], "left")
         .join(week_before, [PRODUCT, "day"], "left")
-        .join(levels, [PRODUCT, "week"], "left")
-        .fillna(0, ["actual_units", "week_before", *means])
+        .join(earlier_sales.groupBy(PRODUCT, "week_start").agg(*means), [PRODUCT, "week_start"], "left")
+        .fillna(0, ["actual_units", "week_before", *HALF_LIVES])
     )
-    on_weekday = {day: F.pmod("day", F.lit(7)) == day for day in range(1, 7)}
+    return linear.with_features(examples, _features())
+
+
+def _fading_mean(half_life: int, history_days: int) -> Column:
+    fade = 0.5 ** (1 / half_life)
+    # Days without sales have no row but count as 0, so the weights are summed by formula.
+    total_weight = (1 - F.pow(fade, history_days + F.col("week_start"))) / (1 - fade)
+    return F.sum(F.log1p("units_sold") * F.pow(fade, F.col("week_start") - 1 - F.col("day"))) / total_weight
+
+
+def _features() -> dict[str, Column]:
     # Weekdays matter less to a product that hardly sells at all.
-    selling = F.tanh(f"mean_{HALF_LIVES[-1]}")
-    features = {
-        **{name: F.col(name) for name in means},
+    selling = F.tanh("slow_mean")
+    return {
+        **{name: F.col(name) for name in HALF_LIVES},
         "week_before": F.log1p("week_before"),
         "selling": selling,
-        **{f"weekday_{day}": F.when(is_day, selling) for day, is_day in on_weekday.items()},
+        **{f"weekday_{day}": F.when(F.pmod("day", F.lit(7)) == day, selling) for day in range(1, 7)},
     }
-    return linear.with_features(examples, features)

@@ -1,4 +1,4 @@
-"""Fitting, saving and judging the linear models that the predictions share.
+"""Fitting, saving and evaluating the linear models that the predictions share.
 
 The solvers work on sums over all rows. Unlike trees, which sample, they give the same model however the rows are
 partitioned, so a rerun repeats its predictions.

@@ -30,7 +30,7 @@ def train_and_evaluate(tables: Tables, window: TimeWindow, held_out_days: int, f
 
 
 def predict(tables: Tables, window: TimeWindow, folder: str) -> DataFrame:
-    """The saved model's ``risk`` for the items stocked at a window's end, judging by their levels in that window."""
+    """The saved model's ``risk`` for the items stocked at a window's end, going by their levels in that window."""
     last_day = _stocked_days(tables, window).where(F.col(PERIOD) == window.by(DAY).count - 1)
     return linear.RiskModel(tables.spark, folder, "ran_out").score(last_day.drop(PERIOD, "ran_out"))
 

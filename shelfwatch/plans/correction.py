@@ -1,4 +1,4 @@
-"""The purchase multiplier ``k``: how much more of a product to order, judging by last week.
+"""The purchase multiplier ``k``: how much more of a product to order, going by last week.
 
 A product that was less available than its supply explains was ordered too sparingly, so its orders are scaled by
 supply completeness over availability. The weekly measures ``pwo_total`` and ``rpr`` decide whether a product is

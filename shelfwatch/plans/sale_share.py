@@ -155,7 +155,7 @@ def sale_share_report(tables: Tables, window: TimeWindow, product_ids: Sequence[
 
 
 def sale_share_weekly(tables: Tables, window: TimeWindow) -> DataFrame:
-    """The report's shares for every week of a window, each week judged on its own."""
+    """The report's shares for every week of a window, each as a window of its own."""
     weeks = window.by(WEEK)
     return _assortment_shares(tables, weeks).select(PRODUCT, weeks.first_day().alias("week_start"), "pv_ab", "pv")
 

@@ -13,7 +13,7 @@ RUN_DATES = tuple(date(2024, 1, 15) + week * WEEK for week in range(8))
 RUN_DATE = RUN_DATES[-1]
 RUN_WINDOW = TimeWindow.for_run(RUN_DATE)
 
-# The models are judged on what happened from these dates on, and learn from what came before.
+# The models are evaluated on what happened from these dates on, and learn from what came before.
 FORECAST_START = RUN_DATE - WEEK
 HELD_OUT_ORDERS_START = REPORT_WINDOW.end - 2 * WEEK
 

@@ -1,12 +1,12 @@
 """Tables as feeds: deliveries of new rows that land in a folder, to be read as a stream or batch by batch."""
 
-from datetime import datetime
+import uuid
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.clock import moment
+from shelfwatch.sources.files import Folder
 from shelfwatch.sources.schemas import SCHEMAS
 from shelfwatch.sources.tables import Tables
 
@@ -21,27 +21,31 @@ DELIVERY_ORDER = {
 DEFAULT_DELIVERIES = 3
 
 
-def in_deliveries(tables: Tables, name: str, count: int = DEFAULT_DELIVERIES) -> list[DataFrame]:
-    """All rows of a table, unchanged, as successive deliveries of about equal size.
+def delivery_borders(tables: Tables, name: str, count: int = DEFAULT_DELIVERIES) -> list[str | None]:
+    """The values, as text, at which to cut a table into two or more deliveries of about equal size."""
+    quantiles = F.percentile_approx(F.expr(DELIVERY_ORDER[name]), [i / count for i in range(1, count)], 100)
+    return getattr(tables, name).agg(quantiles.cast("array<string>")).first()[0] or [None] * (count - 1)
+
+
+def in_deliveries(tables: Tables, name: str, borders: list[str | None] | None = None) -> list[DataFrame]:
+    """All rows of a table, unchanged, as successive deliveries.
 
     This is how an incremental job catches up with existing history without taking it in one piece.
     """
     rows, order = getattr(tables, name), F.expr(DELIVERY_ORDER[name])
-    if count == 1:
-        return [rows]
-    cuts = rows.agg(F.percentile_approx(order, [i / count for i in range(1, count)], 100)).first()[0]
-    if cuts is None:
-        return [rows] * count
-    cuts = [moment(cut) if isinstance(cut, datetime) else F.lit(cut) for cut in cuts]
+    order_type = rows.select(order).schema[0].dataType
+    cuts = [F.lit(border).cast(order_type) for border in borders or delivery_borders(tables, name)]
     middle = [(order > low) & (order <= high) for low, high in pairwise(cuts)]
     return [rows.where(part) for part in (order <= cuts[0], *middle, order > cuts[-1])]
 
 
-def deliver(rows: DataFrame, landing: str, name: str) -> None:
-    """Add rows to a feed. The landing folder is laid out like a folder of input tables."""
-    rows.write.mode("append").parquet(f"{landing}/{name}.parquet")
+def deliver(rows: DataFrame, landing: str, name: str, label: str | None = None) -> None:
+    """Add rows to a feed, all at once. A delivery whose ``label`` has landed before is skipped."""
+    feed, label = Folder(rows.sparkSession, f"{landing}/{name}.parquet"), label or uuid.uuid4().hex
+    if not feed.has(label):
+        feed.create_folder(label, rows.write.parquet)
 
 
 def read_feed(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """A feed as a stream with its declared schema."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{landing}/{name}.parquet")
+    """The Parquet files that land under ``<landing>/<name>.parquet``, as a stream with the declared schema."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{landing}/{name}.parquet", recursiveFileLookup=True)

@@ -1,7 +1,9 @@
-"""Small files on any file system that Spark can reach."""
+"""Folders and small files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -33,11 +35,23 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears complete or not at all. An existing one is never replaced."""
-        draft = self._path.suffix(f"/.{name}.{uuid.uuid4().hex}")
+        draft = self._draft(name)
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        self._publish(draft, name)
+
+    def create_folder(self, name: str, write: Callable[[str], None]) -> None:
+        """Create a subfolder that appears complete or not at all, by having ``write`` fill a hidden path first."""
+        draft = self._draft(name)
+        write(draft.toString())
+        self._publish(draft, name)
+
+    def _draft(self, name: str) -> JavaObject:
+        return self._path.suffix(f"/.{name}.{uuid.uuid4().hex}")
+
+    def _publish(self, draft: JavaObject, name: str) -> None:
         if self.has(name) or not self._fs.rename(draft, self._path.suffix(f"/{name}")):
             raise FileExistsError(f"{self._path}/{name} was created by another writer")

@@ -140,11 +140,12 @@ class PartitionedTable(StoredTable):
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._manifest(), rows, {}, notes)
+        self._write(self._manifest(), self._rebalanced(rows), {}, notes)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[date | int], **notes: Any) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Sequence[date | int], **notes: Any) -> None:
         """Replace the partitions ``values`` with ``rows``, and leave all others untouched."""
         previous = self._manifest()
+        rows = self._rebalanced(rows) if len(values) > 1 else rows
         self._write(previous, rows, previous.parts | {str(value): None for value in values}, notes)
 
     def read(self) -> DataFrame:
@@ -156,10 +157,13 @@ class PartitionedTable(StoredTable):
             return self._empty(schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file, and spread a large one over many tasks."""
+        return rows.hint("rebalance", self.column)
+
     def _write(self, previous: Manifest, rows: DataFrame, kept: dict[str, str | None], notes: dict) -> None:
         folder = _new_folder_name()
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(f"{self.path}/{folder}")
+        rows.write.partitionBy(self.column).parquet(f"{self.path}/{folder}")
         prefix = f"{self.column}="
         names = [name for name in Folder(self.spark, f"{self.path}/{folder}").names() if name.startswith(prefix)]
         written = {name.removeprefix(prefix): f"{folder}/{name}" for name in names}

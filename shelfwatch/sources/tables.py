@@ -8,7 +8,6 @@ from itertools import chain
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwatch.sources.schemas import SCHEMAS
@@ -79,10 +78,15 @@ class Tables:
     def for_products(self, products: DataFrame) -> Tables:
         """The same tables with a catalogue of only the ``id_product`` values in ``products``.
 
-        Products don't affect each other's metrics, so the chosen ones keep the values of a full run.
+        Products don't affect each other's metrics, so the chosen ones keep the values of a full run. If they are
+        few, their items can be broadcast and the rest of the logs is never shuffled.
         """
-        chosen = products.select(F.col("id_product").alias("id"))
-        return self.replace(products=self.products.join(chosen, "id", "left_semi"))
+        chosen = products.select("id_product")
+        return self.replace(
+            products=self.products.join(chosen.toDF("id"), "id", "left_semi"),
+            product_items=self.product_items.join(chosen, "id_product", "left_semi"),
+            provider_products=self.provider_products.join(chosen, "id_product", "left_semi"),
+        )
 
     def check(self, names: Iterable[str]) -> None:
         """Raise :class:`SchemaError` unless the named tables hold all declared columns with their types.

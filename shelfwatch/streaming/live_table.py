@@ -1,5 +1,6 @@
 """What the streaming jobs share: a stored table that a checkpointed stream keeps current."""
 
+import json
 from abc import ABC, abstractmethod
 from typing import Any
 
@@ -7,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.sources import feeds
+from shelfwatch.sources.files import Folder
 from shelfwatch.sources.stored import KeyedTable
 from shelfwatch.sources.tables import Tables
-from shelfwatch.sources.workspace import new_folder
+
+# Where a replay notes how it cut the history, so that it cuts it the same way after a stop.
+_BORDERS_FILE = "delivery_borders.json"
 
 
 class LiveTable(ABC):
@@ -64,15 +68,22 @@ class LiveTable(ABC):
         self.start(landing, availableNow=True).awaitTermination()
 
     def replay(self, n_deliveries: int = feeds.DEFAULT_DELIVERIES) -> DataFrame:
-        """Build a new table from the feeds' complete history, with a micro-batch per delivery, and return it."""
-        if self.table.exists():
-            raise FileExistsError(f"{self.table.path} has rows already, which a replay would count again")
+        """Build the table from the feeds' complete history, with a micro-batch per delivery, and return it.
+
+        The deliveries go to ``<folder>/landing``, which the job can go on following. A stopped replay resumes.
+        """
         self.tables.check(self.FEEDS)
-        landing = new_folder(self.tables.spark)
-        histories = [feeds.in_deliveries(self.tables, name, n_deliveries) for name in self.FEEDS]
-        for delivery in zip(*histories, strict=True):
+        folder, landing = Folder(self.tables.spark, self.folder), f"{self.folder}/landing"
+        if not folder.has(_BORDERS_FILE):
+            if self.table.exists():
+                raise FileExistsError(f"{self.table.path} has rows already, which a replay would count again")
+            borders = {name: feeds.delivery_borders(self.tables, name, n_deliveries) for name in self.FEEDS}
+            folder.create_text(_BORDERS_FILE, json.dumps(borders))
+        borders = json.loads(folder.read_text(_BORDERS_FILE))
+        histories = [feeds.in_deliveries(self.tables, name, borders[name]) for name in self.FEEDS]
+        for number, delivery in enumerate(zip(*histories, strict=True)):
             for name, rows in zip(self.FEEDS, delivery, strict=True):
-                feeds.deliver(rows, landing, name)
+                feeds.deliver(rows, landing, name, label=f"history-{number}")
             self.catch_up(landing)
         return self.read()
 

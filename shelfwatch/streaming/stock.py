@@ -100,8 +100,8 @@ def _alerts(events: DataFrame) -> DataFrame:
 class JointStockouts(LiveTable):
     """The out-of-stock events of assortment pairs at whose moment the hub's latest event was out of stock too.
 
-    Hub events and out-of-stock store events are kept in ``<folder>/events``. A batch judges its own store events,
-    and judges again the earlier ones that are dated at or after one of its hub events of the same product.
+    Hub events and out-of-stock store events are kept in ``<folder>/events``. A batch matches its own store events,
+    and matches again the earlier ones that are dated at or after one of its hub events of the same product.
     """
 
     FEEDS = ("stock_history", "hub_history")
@@ -126,9 +126,9 @@ class JointStockouts(LiveTable):
         hub = events.where(at_hub()).select(PRODUCT, "id", "date_event", "is_out", "batch_id")
         latest = F.col("latest")
         is_joint = is_true(latest.is_out)
-        verdicts = (
+        matches = (
             asof_join(in_doubt.select(*PAIR, "id", "date_event", "batch_id"), hub, [PRODUCT], "date_event")
             .where(F.when(is_new, is_joint).otherwise(latest.batch_id == batch_id))
             .withColumns({"hub_id": latest.id, "hub_date": latest.date_event})
         )
-        self.table.upsert(verdicts, remove=~is_joint, batch_id=batch_id)
+        self.table.upsert(matches, remove=~is_joint, batch_id=batch_id)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfwatch import Tables, build_session, limits
-from tests.networks import messy_network
+from tests.networks import MessyNetwork
 
 
 @pytest.fixture(scope="session")
@@ -52,7 +52,7 @@ def medium_folder() -> str:
 
 @pytest.fixture(scope="session")
 def messy_folder(tmp_path_factory) -> str:
-    return messy_network(seed=1).write(tmp_path_factory.mktemp("messy"))
+    return MessyNetwork(seed=1).write(tmp_path_factory.mktemp("messy"))
 
 
 @pytest.fixture(scope="session")

@@ -19,6 +19,8 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+UNKNOWN_ID = 9_999
+
 
 def day(number: float) -> datetime:
     """A time by its day of January 2024; smaller and larger numbers run into the neighbouring months."""
@@ -74,97 +76,109 @@ class Network:
         return str(folder)
 
 
-def messy_network(seed: int, n_products: int = 40) -> Network:
+class MessyNetwork(Network):
     """A random network in which odd rows are the rule.
 
     It has nulls, dangling ids, repeats, zero and negative amounts, late bookings, times exactly on report borders
     and in the hour that New York skips, and an item and an offer with a third of their log each.
     """
-    rng, network = random.Random(seed), Network()
-
-    def pick(*choices):
-        return rng.choice(choices)
-
-    def mostly(usual, *odd):
-        return usual if rng.random() < 0.85 else pick(*odd)
-
-    def some(table: str) -> int:
-        return mostly(rng.randint(1, len(network.rows[table])), 1, 1, 9_999)
-
-    def some_time() -> datetime:
-        border = pick(day(8), day(64), day(32), day(61), day(56.875), day(63.875), datetime(2024, 3, 10, 2, 30))
-        midnight = day(rng.randint(-3, 68))
-        return pick(border, midnight, midnight + timedelta(hours=21), *[day(rng.uniform(-3, 68))] * 3)
 
-    def pack(dimension: str) -> dict:
+    def __init__(self, seed: int, n_products: int = 40) -> None:
+        super().__init__()
+        self._random = random.Random(seed)
+        for table in ("store_points", "providers"):
+            for is_active in (True, False, None):
+                self.add(table, isactive=is_active)
+        self.stocked_product("bags")
+        for _ in range(n_products):
+            self._add_product()
+        self._add_log("stock_history", "id_productitem", "product_items")
+        self._add_log("hub_history", "id_providerproduct", "provider_products")
+        for add_rows, per_product in ((self._add_sale, 12), (self._add_tick_run, 8), (self._add_order, 25)):
+            for _ in range(per_product * n_products):
+                add_rows()
+
+    def _pick(self, *choices):
+        return self._random.choice(choices)
+
+    def _mostly(self, usual, *odd):
+        return usual if self._random.random() < 0.85 else self._pick(*odd)
+
+    def _some(self, table: str) -> int:
+        return self._mostly(self._random.randint(1, len(self.rows[table])), 1, 1, UNKNOWN_ID)
+
+    def _some_time(self) -> datetime:
+        border = self._pick(day(8), day(64), day(32), day(61), day(56.875), day(63.875), datetime(2024, 3, 10, 2, 30))
+        midnight = day(self._random.randint(-3, 68))
+        return self._pick(border, midnight, midnight + timedelta(hours=21), *[day(self._random.uniform(-3, 68))] * 3)
+
+    def _pack(self, dimension: str) -> dict:
+        pick, mostly = self._pick, self._mostly
         weight = pick(0.4, 1.0, 2.0, 3.0, 1500.0, 3000.0, 0.0, -1.0, None)
         return {dimension: pick(1, 1, 2, 2, 3, 4, None), "id_wunit": mostly(pick(1, 2), 3, None), "weight": weight}
 
-    for table in ("store_points", "providers"):
-        for is_active in (True, False, None):
-            network.add(table, isactive=is_active)
-    network.stocked_product("bags")
-    for _ in range(n_products):
+    def _add_product(self) -> None:
+        pick, mostly = self._pick, self._mostly
         name = pick("milk", "milk", "", " pâté ", "сыр 🧀", "it's\nnew", None)
-        internal_type = mostly(None, None, None, 0)
-        product = network.add(
-            "products", name_product=name, deleted=mostly(False, None, None, True), id_internal_type=internal_type
-        )
-        provider = pick(1, 1, 2, some("providers"))
-        for store in rng.choices((1, 1, 2, 2, 3, 3, 4, 5, 9), k=rng.randint(1, 7)):
+        flags = {"id_internal_type": mostly(None, None, None, 0), "deleted": mostly(False, None, None, True)}
+        product = self.add("products", name_product=name, **flags)
+        provider = pick(1, 1, 2, self._some("providers"))
+        for store in self._random.choices((1, 1, 2, 2, 3, 3, 4, 5, 9), k=self._random.randint(1, 7)):
             flags = {"isactive": mostly(True, False, None), "isinsellout": mostly(False, None, True)}
-            owner, provider = mostly(product, product, product, 9_999), mostly(provider, None, 2, 3)
-            network.item(owner, store, id_provider=provider, **flags, **pack("dimensiontype"))
+            owner, provider = mostly(product, product, product, UNKNOWN_ID), mostly(provider, None, 2, 3)
+            self.item(owner, store, id_provider=provider, **flags, **self._pack("dimensiontype"))
         for _ in range(pick(0, 1, 1, 1, 1, 2, 2, 3)):
             flags = {"isactive": mostly(True, False, None), "is_actual": mostly(True, False, None)}
-            terms = {"purchase_correctioncoef": pick(1.0, 1.5, None), **pack("stock_dimensiontype")}
-            network.offer(mostly(product, product, 9_999), **flags, **terms)
+            terms = {"purchase_correctioncoef": pick(1.0, 1.5, None), **self._pack("stock_dimensiontype")}
+            self.offer(mostly(product, product, UNKNOWN_ID), **flags, **terms)
         for _ in range(pick(0, 1, 1, 2)):
             unit, life = pick(8, 9, 10, 11, 11, 12, 13, None), pick(0, 1, 3, 18, 19, 90, 450, 900, None)
-            network.add("storage_conditions", id_product=mostly(product, 9_999), id_shelflifewunit=unit, shelflife=life)
+            owner = mostly(product, UNKNOWN_ID)
+            self.add("storage_conditions", id_product=owner, id_shelflifewunit=unit, shelflife=life)
         for run_date in (date(2024, 2, 19), date(2024, 2, 26), date(2024, 2, 28), date(2024, 3, 4)):
-            if rng.random() < 0.9:
+            if self._random.random() < 0.9:
                 measures = {"rpr": pick(199.0, 200.0, 350.0, None), "pwo_total": pick(2.0, 2.0, 10.0, 15.0, 16.0, None)}
-                network.add("weekly_dataset", id_product=product, run_date=run_date, **measures)
+                self.add("weekly_dataset", id_product=product, run_date=run_date, **measures)
 
-    for log, column, owners in (
-        ("stock_history", "id_productitem", "product_items"),
-        ("hub_history", "id_providerproduct", "provider_products"),
-    ):
+    def _add_log(self, log: str, owner_column: str, owners: str) -> None:
+        pick, mostly = self._pick, self._mostly
         events = []
-        for owner in (*range(2, len(network.rows[owners]) + 1), 9_999):
-            events += [(some_time(), owner) for _ in range(pick(0, 0, 1, 2, 4, 10, 25))]
-            events += [(day(rng.randint(0, 8)), owner) for _ in range(pick(0, 1, 2))]
-        events += [(some_time(), 1) for _ in range(len(events) // 2)]
+        for owner in (*range(2, len(self.rows[owners]) + 1), UNKNOWN_ID):
+            events += [(self._some_time(), owner) for _ in range(pick(0, 0, 1, 2, 4, 10, 25))]
+            events += [(day(self._random.randint(0, 8)), owner) for _ in range(pick(0, 1, 2))]
+        events += [(self._some_time(), 1) for _ in range(len(events) // 2)]
         events.sort(key=lambda event: event[0] + timedelta(days=mostly(0, 3, 10, 70)))
         for when, owner in events:
-            event = {column: owner, "date_event": when, "instock_count": pick(0, 0, 0, 1, 2, 3, 9, 20, -2, None)}
+            event = {owner_column: owner, "date_event": when, "instock_count": pick(0, 0, 0, 1, 2, 3, 9, 20, -2, None)}
             for _ in range(mostly(1, 2, 3)):
-                network.add(log, id_type=pick(1, 1, 2, 3, 4, None), **event)
-        for event in rng.sample(network.rows[log], len(events) // 20):
-            network.add(log, **{name: value for name, value in event.items() if name != "id"})
-
-    for _ in range(12 * n_products):
-        item, start = some("product_items"), some_time()
-        end = pick(None, start, some_time(), some_time(), *[start + timedelta(days=rng.randint(1, 9))] * 2)
-        for version in mostly([end], [end, end], [None, end]):
-            network.add("sale_history", id_productitem=item, date_start=start, date_end=version)
-    for _ in range(8 * n_products):
-        item, when = some("product_items"), some_time().replace(minute=0, second=0, microsecond=0)
-        for _ in range(rng.randint(1, 8)):
-            flags = {"ab": pick(True, True, False, None), "instant": pick(True, False, None)}
-            network.add("oos_ticks", id_productitem=item, date_tick=when, **flags)
-            when += timedelta(seconds=mostly(900, 0, 1200, 1201, 1800))
-    for _ in range(25 * n_products):
+                self.add(log, id_type=pick(1, 1, 2, 3, 4, None), **event)
+        for event in self._random.sample(self.rows[log], len(events) // 20):
+            self.add(log, **{name: value for name, value in event.items() if name != "id"})
+
+    def _add_sale(self) -> None:
+        item, start = self._some("product_items"), self._some_time()
+        odd_ends = (None, start, self._some_time(), self._some_time())
+        end = self._pick(*odd_ends, *[start + timedelta(days=self._random.randint(1, 9))] * 2)
+        for version in self._mostly([end], [end, end], [None, end]):
+            self.add("sale_history", id_productitem=item, date_start=start, date_end=version)
+
+    def _add_tick_run(self) -> None:
+        item, when = self._some("product_items"), self._some_time().replace(minute=0, second=0, microsecond=0)
+        for _ in range(self._random.randint(1, 8)):
+            flags = {"ab": self._pick(True, True, False, None), "instant": self._pick(True, False, None)}
+            self.add("oos_ticks", id_productitem=item, date_tick=when, **flags)
+            when += timedelta(seconds=self._mostly(900, 0, 1200, 1201, 1800))
+
+    def _add_order(self) -> None:
+        pick, mostly = self._pick, self._mostly
         line = {
-            "id_product": some("products"),
-            "id_provider": mostly(some("providers"), None),
-            "date_due": some_time(),
+            "id_product": self._some("products"),
+            "id_provider": mostly(self._some("providers"), None),
+            "date_due": self._some_time(),
             "fact": pick(0.0, 6.0, 12.0, 12.0, 30.0, None),
             "purchase_nominal": pick(0.0, 1.0, 2.0, 3.0, None),
             "package_count": mostly(pick(4.0, 6.0), 0.0, None),
             "count_original": pick(7.0, 12.0, None),
         }
         for _ in range(mostly(1, 2)):
-            network.add("supply_plan", **line)
-    return network
+            self.add("supply_plan", **line)

@@ -36,7 +36,9 @@ def test_tables_can_come_from_a_catalog(spark, messy):
 
 @pytest.mark.parametrize("name", feeds.DELIVERY_ORDER)
 def test_deliveries_hold_every_row_once(messy, name):
-    deliveries = [delivery.toArrow() for delivery in feeds.in_deliveries(messy, name, 4)]
+    borders = feeds.delivery_borders(messy, name, 4)
+    deliveries = [delivery.toArrow() for delivery in feeds.in_deliveries(messy, name, borders)]
+    assert len(deliveries) == 4
     assert all(delivery.num_rows for delivery in deliveries)
     assert_same_rows(pa.concat_tables(deliveries), getattr(messy, name))
 

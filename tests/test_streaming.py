@@ -102,6 +102,14 @@ def test_a_late_tick_joins_two_runs(spark, tmp_path, output):
         assert sorted((row.run_start.minute, row.run_end.minute, row.n_times) for row in rows) == expected
 
 
+def test_a_stopped_replay_resumes_and_takes_three_batches_in_all(messy, messy_folder, output):
+    with stopped_at_commit(2):
+        LiveSupply(messy, output).replay()
+    restarted = LiveSupply(messy, output)
+    assert_same_rows(restarted.replay(), defined_rows(messy_folder, "stream_supply_completeness"))
+    assert restarted.has_merged(2) and not restarted.has_merged(3)
+
+
 def test_a_table_that_follows_a_feed_refuses_a_replay(messy, messy_folder, tmp_path, output):
     landing = str(tmp_path / "landing")
     feeds.deliver(messy.supply_plan, landing, "supply_plan")
