@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import or_else
 from shelfwatch.sources.stored import SnapshotTable
-from shelfwatch.sources.workspace import materialize
+from shelfwatch.sources.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,8 @@ class RiskModel:
         else:
             name = f"model-{uuid.uuid4().hex}"
             learner = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-4)
-            learner.fit(examples.select("features", self._outcome())).save(f"{self._folder}/{name}")
+            with cached(examples.select("features", self._outcome())) as training:
+                learner.fit(training).save(f"{self._folder}/{name}")
         self._training.replace(examples.groupBy(self._label).count(), model=name)
 
     def score(self, rows: DataFrame) -> DataFrame:

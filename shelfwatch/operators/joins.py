@@ -25,8 +25,10 @@ def lookup_join(log: DataFrame, lookup: DataFrame, key: str, max_lookup_rows: in
 
     Spark overestimates a table that is itself a join, and would shuffle or even broadcast the log instead. So a
     lookup table of proven small size is broadcast. A larger one is joined by a shuffle, in which adaptive
-    execution splits the partitions of hot keys.
+    execution splits the partitions of hot keys. For a stream the table is computed once, not for every batch.
     """
+    if log.isStreaming:
+        lookup = materialize(lookup)
     is_small = max_lookup_rows <= LARGEST_BROADCAST.of(log.sparkSession)
     return log.join(F.broadcast(lookup) if is_small else lookup, key, how)
 

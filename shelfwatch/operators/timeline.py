@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from shelfwatch.functions.columns import ColumnOrName, column, or_else
 from shelfwatch.limits import LONGEST_KEY
-from shelfwatch.sources.workspace import materialize
+from shelfwatch.sources.workspace import cached, materialize
 
 # Long keys are found in a random draw that is expected to hit a key of the limiting length this often.
 DRAWS_PER_LONG_KEY = 48
@@ -189,8 +189,7 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     chance = draws_per_long_key / longest
     # Unlike DataFrame.sample, a hash of the order columns is evaluated at the scan, before any join.
     luck = F.xxhash64(*order) / 2.0**64 + 0.5
-    drawn = rows.where(luck < chance).select(*keys, *order, F.xxhash64(*keys).alias("key_hash")).persist()
-    try:
+    with cached(rows.where(luck < chance).select(*keys, *order, F.xxhash64(*keys).alias("key_hash"))) as drawn:
         counts = drawn.groupBy("key_hash").count().where(F.col("count") > draws_per_long_key)
         long_keys = dict(counts.orderBy(F.desc("count")).limit(MAX_LONG_KEYS).collect())
         if not long_keys:
@@ -203,8 +202,6 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
             .select("key_hash", F.to_json(F.struct(*keys, *order), _JSON_OPTIONS).alias("position"))
             .collect()
         )
-    finally:
-        drawn.unpersist()
 
 
 def _with_segment(rows: DataFrame, sort_columns: Sequence[str], cuts: Sequence[str], is_cut: Column) -> DataFrame:

@@ -19,6 +19,7 @@ from shelfwatch.periods import PERIOD, RUN_LENGTH, Periods, TimeWindow
 from shelfwatch.plans import availability, supply
 from shelfwatch.plans.catalogue import PRODUCT
 from shelfwatch.sources.tables import Tables
+from shelfwatch.sources.workspace import materialize
 
 INPUTS = (*availability.INPUTS, "storage_conditions", "weekly_dataset", "supply_plan")
 
@@ -136,8 +137,11 @@ def correction_breakdown(
     tables: Tables, run_date: date, scores: DataFrame | None = None, rule: CorrectionRule = STANDARD_RULE
 ) -> DataFrame:
     """Every input and step behind a run's multipliers, with a row for each storage condition of a product."""
-    inputs = correction_inputs(tables, [run_date], scores).drop("run_date", PERIOD)
-    return with_multiplier(inputs.join(shelf_life_days(tables).drop("cap"), PRODUCT, "left"), rule)
+    inputs = materialize(correction_inputs(tables, [run_date], scores).drop("run_date", PERIOD))
+    shelf_lives = shelf_life_days(tables).drop("cap")
+    # A product may have any number of conditions. Spark can split those in an inner join, but not in a left join.
+    without_any = inputs.join(shelf_lives.select(PRODUCT).distinct(), PRODUCT, "left_anti")
+    return with_multiplier(inputs.join(shelf_lives, PRODUCT).unionByName(without_any, allowMissingColumns=True), rule)
 
 
 def correction_requests(

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,3 +38,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, so that later steps can read it repeatedly."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors during a block. Whatever is lost with one of them is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -4,13 +4,13 @@ import re
 from collections.abc import Callable
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import Tables, limits
 from shelfwatch.operators.joins import lookup_join
-from shelfwatch.plans import availability, co_outages, outages, sale_share, supply
-from shelfwatch.reporting_calendar import REPORT_WINDOW
+from shelfwatch.plans import availability, co_outages, correction, outages, sale_share, supply
+from shelfwatch.reporting_calendar import REPORT_WINDOW, RUN_DATE
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -67,12 +67,18 @@ def test_the_worst_products_are_narrowed_down_before_the_shuffle(plans):
     assert re.search(r"WindowGroupLimit .*Partial", plans(outages.worst_products_per_store))
 
 
-def test_a_large_lookup_table_is_shuffled_and_the_hot_key_split(spark):
+@pytest.fixture
+def session(spark) -> SparkSession:
+    """A session that shuffles every join, and already takes a few kilobytes as skew."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "64")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    return session
+
+
+def test_a_large_lookup_table_is_shuffled_and_the_hot_key_split(session):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1_000)
     log, lookup = session.range(90_000, numPartitions=8).withColumn("key", key), session.range(1_000).toDF("key")
     limit = limits.LARGEST_BROADCAST.default
@@ -80,3 +86,17 @@ def test_a_large_lookup_table_is_shuffled_and_the_hot_key_split(spark):
     joined = lookup_join(log, lookup, "key", limit + 1)
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_product_with_very_many_storage_conditions_is_split(session, messy_folder):
+    product = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id_product")
+    numbers = session.range(60_000, numPartitions=8)
+    conditions = numbers.select(product, F.lit(10).alias("id_shelflifewunit"), F.col("id").alias("shelflife"))
+    tables = Tables.from_folder(session, messy_folder).replace(
+        storage_conditions=conditions,
+        weekly_dataset=numbers.selectExpr("id AS id_product", f"DATE '{RUN_DATE}' AS run_date", "1 rpr", "1 pwo_total"),
+    )
+    scores = numbers.selectExpr("id AS id_product", "0 AS period", "50 AS psb")
+    breakdown = correction.correction_breakdown(tables, RUN_DATE, scores)
+    assert len(breakdown.collect()) == 60_000 + 19_999
+    assert re.search(r"skew=true.*Inner", plan_of(breakdown))
