@@ -35,8 +35,8 @@ CAPS = (1.25, 1.5, 2.0, 2.5, 3.0, 3.5)
 WRITE_OFF_COST = 2.0
 # A parameter is only changed if that gains at least this many points, on average over all product weeks.
 MIN_GAIN = 0.01
-# A response is believed only beyond this F statistic, which noise reaches about once in a thousand times.
-MIN_F_STATISTIC = 3.5
+# A response is believed only if it lowers the held-out error by more than this many standard errors.
+MIN_STANDARD_ERRORS = 3
 
 OUTCOMES = ("psb", "write_off_share")
 
@@ -44,12 +44,13 @@ OUTCOMES = ("psb", "write_off_share")
 def tune_rule(tables: Tables, run_dates: Sequence[date], output: str) -> DataFrame:
     """Each parameter of the rule with its current and its tuned value, and what the tuned rule is expected to change.
 
-    The expected changes are means over the ``n_observations`` product weeks. The rows replace the table ``output``,
-    from which :func:`load_rule` reads the rule back.
+    The expected changes are means over the ``n_observations`` product weeks. Without clear evidence of a response
+    the rule stays as it is. The rows replace the table ``output``, from which :func:`load_rule` reads the rule back.
     """
     observations = materialize(observed_corrections(tables, run_dates))
     n_observations = observations.count()
-    cells = predicted_responses(observations) if n_observations else []
+    evidence = response_evidence(observations)
+    cells = predicted_responses(observations, evidence)
     tuned = best_rule(cells, n_observations)
     before, after = _totals(cells, STANDARD_RULE), _totals(cells, tuned)
     values = [
@@ -62,6 +63,7 @@ def tune_rule(tables: Tables, run_dates: Sequence[date], output: str) -> DataFra
     ]
     report = observations.agg(F.count("*").alias("n_observations"))
     report = report.select(F.inline(F.array(*values)), "n_observations", *changes)
+    report = report.withColumns({f"{name}_evidence": F.lit(value) for name, value in evidence.items()})
     return SnapshotTable(tables.spark, output).replace(report, rule=asdict(tuned))
 
 
@@ -93,7 +95,15 @@ def observed_corrections(tables: Tables, run_dates: Sequence[date]) -> DataFrame
     )
 
 
-def predicted_responses(observations: DataFrame) -> list[Row]:
+def response_evidence(observations: DataFrame) -> dict[str, float]:
+    """Per outcome, by how many standard errors knowing the multiplier lowers the error of predicting it.
+
+    The regressions are fitted to one half of the products and tried on the other.
+    """
+    return {name: _held_out_gain(observations, f"next_{name}") for name in OUTCOMES}
+
+
+def predicted_responses(observations: DataFrame, evidence: dict[str, float]) -> list[Row]:
     """What a correction under each candidate cap would add to each outcome, summed over alike observations.
 
     Observations are alike if no candidate rule can tell them apart, so the candidates bound the number of rows.
@@ -101,7 +111,8 @@ def predicted_responses(observations: DataFrame) -> list[Row]:
     candidate_doses = _doses(F.least(100 / F.col("estimate"), "candidate_cap")).values()
     responses = []
     for name in OUTCOMES:
-        slopes = _dose_slopes(observations, f"next_{name}")
+        is_believed = evidence[name] > MIN_STANDARD_ERRORS
+        slopes = _dose_slopes(observations, f"next_{name}") if is_believed else [0.0] * len(candidate_doses)
         response = sum(slope * or_else(dose, 0.0) for slope, dose in zip(slopes, candidate_doses, strict=True))
         responses.append(F.sum(response).alias(name))
     lowest_limit_met = F.coalesce(*[F.when(F.col("pwo_total") <= limit, limit) for limit in PWO_LIMITS])
@@ -121,19 +132,41 @@ def predicted_responses(observations: DataFrame) -> list[Row]:
 
 
 def _dose_slopes(observations: DataFrame, outcome: str) -> list[float]:
-    """How an outcome responds to each of :func:`_doses`; all 0 unless they explain clearly more than chance would."""
+    """How an outcome responds to each of :func:`_doses`."""
     doses = _doses(F.col("k"))
-    controls = {"psb": F.col("psb"), "is_gone": F.col("psb") == 0, "write_off_share": F.col("write_off_share")}
-    controls |= {"shortfall": F.greatest(100 - F.col("supply"), F.lit(0)), **_circumstances()}
-    without_doses, with_doses = (
-        linear.fit_regression(linear.with_features(observations, features), outcome)
-        for features in (controls, doses | controls)
-    )
-    unexplained = with_doses.summary.meanSquaredError
-    explained = without_doses.summary.meanSquaredError - unexplained
-    if explained * with_doses.summary.degreesOfFreedom <= MIN_F_STATISTIC * len(doses) * unexplained:
-        return [0.0] * len(doses)
-    return with_doses.coefficients.toArray()[: len(doses)].tolist()
+    model = linear.fit_regression(linear.with_features(observations, doses | _controls()), outcome)
+    return model.coefficients.toArray()[: len(doses)].tolist()
+
+
+def _held_out_gain(observations: DataFrame, outcome: str) -> float:
+    doses = _doses(F.col("k"))
+    is_held_out = F.xxhash64(PRODUCT) < 0
+    training, held_out = observations.where(~is_held_out), observations.where(is_held_out)
+    if training.isEmpty():
+        return 0.0
+    for name, features in {"without_doses": _controls(), "with_doses": doses | _controls()}.items():
+        model = linear.fit_regression(linear.with_features(training, features), outcome)
+        held_out = model.setPredictionCol(name).transform(linear.with_features(held_out, features))
+    gain = (F.col(outcome) - F.col("without_doses")) ** 2 - (F.col(outcome) - F.col("with_doses")) ** 2
+    return held_out.agg(F.try_divide(F.avg(gain) * F.sqrt(F.count("*")), F.stddev(gain))).first()[0] or 0.0
+
+
+def _controls() -> dict[str, Column]:
+    """What the next week depends on with or without a correction.
+
+    That includes the multiplier that a product's last week called for. The response is thus learned from products
+    in equal need of which only some were corrected, and a bad week's natural rebound isn't mistaken for it.
+    """
+    need = F.least(100 / F.col("estimate"), F.lit(max(CAPS))) - 1
+    return {
+        "need": need,
+        "need_squared": need**2,
+        "psb": F.col("psb"),
+        "is_gone": F.col("psb") == 0,
+        "write_off_share": F.col("write_off_share"),
+        "shortfall": F.greatest(100 - F.col("supply"), F.lit(0)),
+        **_circumstances(),
+    }
 
 
 def _circumstances() -> dict[str, Column]:

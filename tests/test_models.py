@@ -127,6 +127,7 @@ def tuned_on_planted_responses(spark, availability_gain: float, spoilage: float)
     """Tune on made-up weeks in which ordering more raises availability and spoils only short-lived products."""
     rng, size = np.random.default_rng(1), 4_000
     inputs = {
+        "id_product": np.arange(size),
         "psb": rng.uniform(20, 100, size),
         "supply": rng.uniform(70, 100, size),
         "pwo_total": rng.uniform(0, 25, size),
@@ -136,13 +137,16 @@ def tuned_on_planted_responses(spark, availability_gain: float, spoilage: float)
         "noise": rng.normal(size=size),
     }
     uplift = F.col("k") - 1
+    # The worst weeks are followed by better ones whether or not the product is corrected.
+    rebound = 4 * F.least(F.col("supply") / F.col("psb"), F.lit(3.5))
     observations = correction.with_multiplier(spark.createDataFrame(pd.DataFrame(inputs))).withColumns(
         {
-            "next_psb": 0.8 * F.col("psb") + availability_gain * uplift + F.col("noise"),
+            "next_psb": 0.8 * F.col("psb") + rebound + availability_gain * uplift + F.col("noise"),
             "next_write_off_share": F.when(F.col("shelf_days") == 2, spoilage * uplift).otherwise(0) - F.col("noise"),
         }
     )
-    return rule_tuning.best_rule(rule_tuning.predicted_responses(observations), size)
+    evidence = rule_tuning.response_evidence(observations)
+    return rule_tuning.best_rule(rule_tuning.predicted_responses(observations, evidence), size)
 
 
 def test_tuning_lowers_only_the_cap_under_which_goods_spoil(spark):
