@@ -34,11 +34,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a text file as ``create_file`` does."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, contents: bytes) -> None:
         """Create a file that appears complete or not at all. An existing one is never replaced."""
         draft = self._draft(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(contents))
         finally:
             stream.close()
         self._publish(draft, name)
