@@ -5,9 +5,9 @@ paths, and those carry much text and punctuation for each time they occur. Per p
 
 1. Aggregate: each path gets its text length outside links and its punctuation, per occurrence of its parent. An
    article's paragraphs share one parent, whereas each comment or teaser has its own.
-2. Smooth: both ratios flow up the tree of paths, fading with each step, and then down again undiminished. So
-   headings, lists and short paragraphs take on the ratios of the container that they share with the long ones.
-3. Fuse: a path's score is the geometric mean of the two.
+2. Smooth: both ratios flow up the tree of paths, fading with each step, so that neighbouring paths pool them.
+3. Fuse: a path scores the best geometric mean of the two along its way from the root. So headings, lists and short
+   paragraphs take on the score of the container that they share with the long ones.
 4. Threshold: the paths near the page's best score are content, unless they are mostly links.
 
 Whatever the markup itself declares to be furniture takes no part.
@@ -56,8 +56,10 @@ class PathRatios:
         gains = self._gains(paths)
         text = _smoothed(paths, gains, lambda path: path.chars - path.link_chars)
         marks = _smoothed(paths, gains, lambda path: path.marks + path.blocks)
-        scores = {path: math.sqrt(text[path] * marks[path]) for path in paths if path.blocks}
-        least = self.threshold * max(scores.values(), default=0)
+        scores = {}
+        for path in paths:
+            scores[path] = max(math.sqrt(text[path] * marks[path]), scores.get(path.parent, 0))
+        least = self.threshold * max(scores.values())
         return {
             path
             for path, score in scores.items()
@@ -129,7 +131,7 @@ def _subtree_totals(paths: list[TagPath], value: Callable[[TagPath], int]) -> Co
 def _smoothed(
     paths: list[TagPath], gains: dict[TagPath, tuple[float, float]], total: Callable[[TagPath], int]
 ) -> dict[TagPath, float]:
-    """One measure's ratio for each path, after flowing up and down the tree."""
+    """One measure's ratio for each path, with what has flowed up to it."""
     gathered = Counter()
     for path in reversed(paths):
         # Text directly in a layout element is its own, and that of a paragraph or the like is its parent's.
@@ -138,7 +140,4 @@ def _smoothed(
         if path.parent:
             passed = gains[path][1]
             gathered[path.parent] += gathered[path] * (path.elements / path.parent.elements if passed == 1 else passed)
-    smoothed = {None: 0.0}
-    for path in paths:
-        smoothed[path] = max(gathered[path] * gains[path][0], smoothed[path.parent])
-    return smoothed
+    return {path: gathered[path] * gains[path][0] for path in paths}
