@@ -80,13 +80,14 @@ class Lines:
         """The evidence about each line, as numbers from 0 to 1."""
         distinct, words = self.words.distinct, self.words
         stutters = (np.diff(words.ids) == 0) & (np.diff(words.owners) == 0)
+        is_shouted = pc.and_(pc.utf8_is_upper(distinct), pc.greater(pc.utf8_length(distinct), 1))
         is_notice = pc.match_substring_regex(self.texts, _NOTICE, ignore_case=True)
         return {
             "bias": np.ones(len(self.owners)),
             "length": np.minimum(self.n_words / _SENTENCE_WORDS, 1),
             "ends_sentence": np.asarray(pc.match_substring_regex(self.texts, _SENTENCE_END)),
             "symbols": self.n_symbols / self.word_chars,
-            "capitals": self._sum_over_words(pc.utf8_is_upper(distinct)) / self.n_words,
+            "capitals": self._sum_over_words(is_shouted) / self.n_words,
             "non_words": 1 - self._sum_over_words(pc.match_substring_regex(distinct, r"\pL")) / self.n_words,
             "stutter": np.bincount(words.owners[1:][stutters], minlength=len(self.owners)) / self.n_words,
             "repeated": self.n_repeat_words / self.n_words,
