@@ -61,8 +61,11 @@ class ShardTree:
         return numbered.withColumn("slot", F.col("slot") - 1).drop("own_draw")
 
     def write(self, docs: DataFrame, path: str) -> None:
-        """Write the rows in slot order to one Parquet file per folder ``shard=<n>``. ``path`` must not exist yet."""
-        rows = self._placed(docs).repartition(self.n_shards, "shard").sortWithinPartitions("shard", "own_draw")
+        """Write the rows to Parquet folders ``shard=<n>`` under a new ``path``, in slot order across a folder's files.
+
+        A shard that is too large for one task is written by several.
+        """
+        rows = self._placed(docs).repartitionByRange("shard", "own_draw").sortWithinPartitions("shard", "own_draw")
         fields = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "shard"]
         rows.select(*fields, "shard").write.partitionBy("shard").parquet(path)
 
