@@ -7,14 +7,14 @@ the last return rows of ``documents`` unchanged.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.llm import jaccard_join, language, pieces, quality
-from shelfwatch.llm.queries import PIECE_MODEL, standard_language_model, standard_mix
+from shelfwatch.llm.queries import PIECE_MODEL, standard_mix
 from shelfwatch.llm.support.tokens import tokenizer_file
 from shelfwatch.sources.workspace import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or resemble no labelled language; without any label, that is all."""
-    return language.keep_languages(docs, standard_language_model(docs))
+    return language.keep_languages(docs, language.fit_languages(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
