@@ -38,11 +38,6 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def standard_language_model(docs: DataFrame) -> language.LanguageModel:
-    """Learn the languages from the documents that are not held out."""
-    return language.fit_languages(docs.where(~is_held_out()))
-
-
 def standard_mix(docs: DataFrame) -> mixing.MixPlan:
     """Weigh the sources 5, 2, 1 in turn, for one and a half times the corpus and at most two epochs of each."""
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs, [5, 2, 1]), total_share=1.5, max_epochs=2)
@@ -57,7 +52,7 @@ def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's predicted language, and whether it was held out from learning."""
     docs = _table(spark, sf_dir, "documents")
-    identified = language.identify_languages(docs, standard_language_model(docs))
+    identified = language.identify_languages(docs, language.fit_languages(docs.where(~is_held_out())))
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from shelfwatch.llm import rans
+from shelfwatch.llm.__main__ import main
 from shelfwatch.llm.queries import WORD_TOKENIZER
 from shelfwatch.llm.support.tokens import tokenizer_file
 from shelfwatch.llm.token_store import TokenStore
@@ -96,3 +97,9 @@ def test_odd_rows(spark, odd_docs, output):
 
 def test_no_rows(spark, no_docs, output):
     assert TokenStore(spark, output).write(no_docs, tokenizer_file(WORD_TOKENIZER), end_id=1).read().collect() == []
+
+
+def test_the_command_line_leaves_a_store_and_its_listing(spark, small_folder, output):
+    main(["token_files", "--input", small_folder, "--output", output])
+    listing = in_order(spark.read.parquet(f"{output}/result"))
+    assert listing == in_order(TokenStore(spark, f"{output}/store").read(with_ids=False)) != []
