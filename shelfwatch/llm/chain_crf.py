@@ -47,7 +47,8 @@ class ChainCrf:
         model, parameters, sizes, last_direction = self, prior, np.full(len(prior), 0.1), 0
         for _ in range(steps):
             observed = model.expected_counts(features, is_present, penalties)
-            direction = np.sign(observed - model.expected_counts(features, is_present) - (parameters - prior) / variance)
+            expected = model.expected_counts(features, is_present)
+            direction = np.sign(observed - expected - (parameters - prior) / variance)
             sizes = sizes * np.where(direction * last_direction < 0, 0.5, 1.2)
             parameters, last_direction = parameters + sizes * direction, direction
             model = ChainCrf(parameters[:-4], parameters[-4:].reshape(2, 2))

@@ -21,6 +21,7 @@ from shelfwatch.sources.workspace import materialize
 # If two vectors' squared lengths are below this, every partial sum of their product fits 64 bits.
 MAX_SQUARED_LENGTH = 9.2e18
 
+_TILE = ["block", "shard"]
 _HITS = pa.schema(dict.fromkeys(["query_row", "query_id", "vec_id", "score"], pa.int64()))
 
 
@@ -66,7 +67,7 @@ def top_k(
     ship_library(corpus.sparkSession)
     # With an explicit count, adaptive execution does not merge partitions that are small in bytes but long in work.
     partitions = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.repartition(partitions, "block", "shard").groupBy("block", "shard") for side in (blocks, shards))
+    left, right = (side.repartition(partitions, *_TILE).groupBy(*_TILE) for side in (blocks, shards))
     hits = left.cogroup(right).applyInArrow(search, from_arrow_schema(_HITS))
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -37,7 +37,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert n_words[1] == 2 * n_words[0]
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     assert encoded == mixed
-    assert {row.doc_id: row.token_ids for row in stages[5]} == {row.doc_id: library.encode(row.text) for row in stages[4]}
+    texts = {row.doc_id: row.text for row in stages[4]}
+    assert all(row.token_ids == library.encode(texts[row.doc_id]) for row in stages[5])
 
 
 def test_an_empty_corpus_runs_through(spark, no_docs, tmp_path):

@@ -86,8 +86,9 @@ def test_very_deep_and_very_long_pages_come_out_whole():
     assert PathRatios().main_text("<p><i>Line, again." * 30_000) == "\n".join(["Line, again."] * 30_000)
 
 
-TAGS = "a b p li td tr table div h1 article header form script svg title".split()
-SOUP = st.sampled_from([*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), "<br/>", "<![", "<!--", "<?", "&#"])
+NAMES = "a b p li td tr table div h1 article header form script svg title".split()
+TAGS = [f"<{slash}{name}>" for name in NAMES for slash in ("", "/")]
+SOUP = st.sampled_from([*TAGS, "<br/>", "<![", "<!--", "<?", "&#"])
 
 
 @given(st.lists(SOUP | st.text("x. <>&\n'\"=/", max_size=4), max_size=60).map("".join))

@@ -28,7 +28,7 @@ def made_up_model(kind: int, seed: int) -> ModelProto:
     model.pieces.add(piece="<unk>", type=Piece.UNKNOWN)
     longer = {rng.choice(["", "", MARK]) + "".join(rng.choices("ab", k=rng.randint(1, 5))) for _ in range(40)}
     for piece in sorted({"a", "b", MARK} | longer):
-        model.pieces.add(piece=piece, score=-rng.randint(1, 9) if kind == TrainerSpec.BPE else -rng.randint(1, 999) / 64)
+        model.pieces.add(piece=piece, score=-rng.randint(1, 9 if kind == TrainerSpec.BPE else 999) / 64)
     return model
 
 

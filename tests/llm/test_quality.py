@@ -40,7 +40,8 @@ def verdict(text: str, model: ChainCrf) -> dict:
 
 @pytest.fixture(scope="module", params=["prior", "fitted"])
 def model(request, spark, medium_folder) -> ChainCrf:
-    return PRIOR if request.param == "prior" else fit_line_model(spark.read.parquet(f"{medium_folder}/documents.parquet"))
+    docs = spark.read.parquet(f"{medium_folder}/documents.parquet")
+    return PRIOR if request.param == "prior" else fit_line_model(docs)
 
 
 @pytest.mark.parametrize("seed", range(10))
@@ -77,7 +78,9 @@ def test_the_measures_follow_their_definitions(texts):
     assert [tuple(row[name] for name in MEASURES) for row in verdicts] == list(map(plain_measures, texts))
 
 
-@pytest.mark.parametrize(("n_words", "repeated", "fails"), [(19, 0, True), (20, 0, False), (60, 9, False), (59, 9, True)])
+@pytest.mark.parametrize(
+    ("n_words", "repeated", "fails"), [(19, 0, True), (20, 0, False), (60, 9, False), (59, 9, True)]
+)
 def test_the_base_limits_are_exact(n_words, repeated, fails):
     words = [f"w{number}" for number in range(n_words - repeated)]
     assert verdict(" ".join(words + words[:repeated]), PRIOR)["base_failed"] == fails
@@ -92,7 +95,7 @@ def test_a_menu_and_a_notice_are_boilerplate_and_their_share_decides(model):
     assert (buried["base_failed"], buried["kept"]) == (False, False)
 
 
-@pytest.mark.parametrize("spoil", [lambda word: word + "###", lambda word: word + " |", lambda word: word.upper() + "!"])
+@pytest.mark.parametrize("spoil", ["{}###".format, "{} |".format, lambda word: word.upper() + "!"])
 def test_noise_is_rejected_where_the_same_words_are_kept(model, spoil):
     # The text is corrupted on purpose.
     text = prose(random.Random(0), 75)
