@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # The HTML elements that start a new line, those without content, and those whose content is not read as text.
 BLOCKS = frozenset(
@@ -36,16 +36,26 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     "a": ({"a"}, set()),
 }
+# A comment, declaration or tag. As in browsers, an unfinished one runs to the end, so reading takes linear time.
+# The standard library's parser takes quadratic time on such pages.
+_MARKUP = re.compile(
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>])*+)>?)""", re.S
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.I) for tag in ("script", "style", "textarea", "title")}
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _PAGE_FRAME = frozenset({"html", "head", "body"})
-_ANONYMOUS = frozenset({"div", "td"})
+_ANONYMOUS = frozenset({"article", "div", "td"})
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" describe what an element contains, and not what it is.
+_MODIFIERS = re.compile(r"(?<![a-z])(has|with|without|no)[-_]\S*")
 
 
 @dataclass(eq=False)
 class TagPath:
     """A path of block elements from the root, with the totals of the text that lies directly at its end.
 
-    A step is a tag with its class. A ``div`` or ``td`` without one says nothing about its role, so there the step
+    A step is a tag with its class. A container without one says nothing about its role, so there the step
     also has the element's position among its siblings. Inline elements are no steps.
     """
 
@@ -70,11 +80,10 @@ class _Element:
     n_children: int = 0
 
 
-class PageReader(HTMLParser):
+class PageReader:
     """Collects a page's ``blocks`` in order, and its ``paths`` with each parent before its children."""
 
     def __init__(self, punctuation: re.Pattern) -> None:
-        super().__init__(convert_charrefs=True)
         self.paths = [TagPath(elements=1)]
         self.blocks: list[tuple[TagPath, str]] = []
         self._punctuation = punctuation
@@ -85,13 +94,22 @@ class PageReader(HTMLParser):
 
     def read(self, html: str) -> "PageReader":
         """Read a whole page, however ill-formed."""
-        # Browsers take marked sections for comments, whereas the standard parser rejects unknown ones.
-        self.feed(html.replace("<![", "<! ["))
-        self.close()
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position, (slash, name, attributes) = markup.end(), markup.groups("")
+            tag, is_finished = name.lower(), slash or attributes.endswith("/")
+            if tag and not slash:
+                self._start(tag, attributes)
+            if is_finished:
+                self._end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+        self._add_text(html[position:])
         self._end_block()
         return self
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr") and not self._open[-1].is_unread:
             self._end_block()
         if tag in VOID or tag in _PAGE_FRAME:
@@ -101,13 +119,9 @@ class PageReader(HTMLParser):
             self._close_from(ended if ended > shields else 0)
         if tag in BLOCKS and self._open[-1].path.tag == "p" and self._open[-1].tag not in UNREAD:
             self._close_from(self._depth("p"))
-        self._push(tag, dict(attrs))
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        self.handle_endtag(tag)
+        self._push(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         depth = self._depth(tag)
         # A stray end tag of an inline element must not end the blocks that were opened since its start.
         if tag in BLOCKS or tag in UNREAD or self._open[depth].path is self._open[-1].path:
@@ -115,12 +129,12 @@ class PageReader(HTMLParser):
         elif tag == "a":
             self._open[-1].is_link = False
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unread:
-            self._pieces.append(data)
-            self._link_chars += len(" ".join(data.split())) if self._open[-1].is_link else 0
+    def _add_text(self, source: str) -> None:
+        if source and not self._open[-1].is_unread:
+            self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source)))
+            self._link_chars += len(" ".join(self._pieces[-1].split())) if self._open[-1].is_link else 0
 
-    def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _push(self, tag: str, attributes: dict[str, str]) -> None:
         outer = self._open[-1]
         element = _Element(tag, outer.path, outer.is_unread or tag in UNREAD or _is_hidden(attributes))
         element.is_link = outer.is_link or (tag == "a" and "href" in attributes)
@@ -131,9 +145,10 @@ class PageReader(HTMLParser):
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(element)
 
-    def _step(self, outer: _Element, tag: str, attributes: dict[str, str | None]) -> TagPath:
-        name = attributes.get("class") or ""
-        words = {word.lower() for word in _NAME_WORDS.findall(f"{name} {attributes.get('id') or ''}")}
+    def _step(self, outer: _Element, tag: str, attributes: dict[str, str]) -> TagPath:
+        name = attributes.get("class", "")
+        names = _MODIFIERS.sub("", f"{name} {attributes.get('id', '')}")
+        words = {word.lower() for word in _NAME_WORDS.findall(names)}
         is_furniture = tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES
         is_suspect = tag == "form" or (tag not in ("article", "main") and not words.isdisjoint(FURNITURE_WORDS))
         key = (tag, name or (tag in _ANONYMOUS and outer.n_children), is_furniture, is_suspect)
@@ -164,5 +179,5 @@ class PageReader(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")

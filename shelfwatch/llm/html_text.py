@@ -8,7 +8,7 @@ paths, and those carry much text and punctuation for each time they occur. Per p
 2. Smooth: both ratios flow up the tree of paths, fading with each step, so that neighbouring paths pool them.
 3. Fuse: a path scores the best geometric mean of the two along its way from the root. So headings, lists and short
    paragraphs take on the score of the container that they share with the long ones.
-4. Threshold: the paths near the page's best score are content, unless they are mostly links.
+4. Threshold: the paths near the page's best score are content, unless they are mostly links and no heading.
 
 Whatever the markup itself declares to be furniture takes no part.
 """
@@ -28,60 +28,71 @@ from shelfwatch.llm.support.tasks import text_function
 # Clause and sentence marks of Latin, Chinese and Japanese, Arabic and Devanagari writing.
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 
-# Elements that divide an article's text, rather than a page's layout.
-_TEXT_GROUPS = frozenset({"blockquote", "hgroup", "section"})
-_PROSE = frozenset({"h1", "h2", "h3", "h4", "h5", "h6", "p"})
+# Elements that lay out a page, and those that only group some lines of a text.
+_LAYOUT = frozenset({"article", "div", "main", "section", "td"})
+_TEXT_GROUPS = frozenset({"blockquote", "dl", "figure", "ol", "ul"})
+_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 
 @dataclass(frozen=True)
 class PathRatios:
     """How ratios are smoothed and cut.
 
-    They keep the share ``fading`` for each step up, and count ``headline_boost`` times in the container of a
-    headline or in an ``article``. Content has at least ``threshold`` times the best score.
+    They keep the share ``fading`` for each step up, except within an ``article`` or out of a list or quotation. They
+    count ``boost`` times in the container of a headline, and again in an ``article``. Content has at least
+    ``threshold`` times the best score.
     """
 
     fading: float = 0.25
-    headline_boost: float = 3.0
+    boost: float = 3.0
     threshold: float = 0.6
     max_link_share: float = 0.5
 
     def main_text(self, html: str) -> str:
         """The content blocks of one page, in order, one per line."""
         page = PageReader(PUNCTUATION).read(html)
-        content = self._content(_outside_furniture(page.paths))
-        return "\n".join(text for path, text in page.blocks if path in content)
-
-    def _content(self, paths: list[TagPath]) -> set[TagPath]:
-        gains = self._gains(paths)
-        text = _smoothed(paths, gains, lambda path: path.chars - path.link_chars)
-        marks = _smoothed(paths, gains, lambda path: path.marks + path.blocks)
-        scores = {}
-        for path in paths:
-            scores[path] = max(math.sqrt(text[path] * marks[path]), scores.get(path.parent, 0))
+        scores = self._scores(_outside_furniture(page.paths))
         least = self.threshold * max(scores.values())
-        return {
+        content = {
             path
             for path, score in scores.items()
-            if score >= least > 0 and (path.tag in _PROSE or path.link_chars <= self.max_link_share * path.chars)
+            if score >= least > 0 and (path.tag in _HEADINGS or path.link_chars <= self.max_link_share * path.chars)
+        }
+        return "\n".join(text for path, text in page.blocks if path in content)
+
+    def _scores(self, paths: list[TagPath]) -> dict[TagPath, float]:
+        headlines = _headlines(paths)
+        containers = {headline.parent for headline in headlines}
+        under_headline = _with_descendants(paths, containers)
+        in_article = _with_descendants(paths, {path for path in paths if path.tag == "article"})
+        text = self._smoothed(paths, in_article, lambda path: path.chars - path.link_chars)
+        marks = self._smoothed(paths, in_article, lambda path: path.marks + path.blocks)
+        scores = {
+            path: math.sqrt(text[path] * marks[path]) * self.boost ** ((path in under_headline) + (path in in_article))
+            for path in paths
         }
 
-    def _gains(self, paths: list[TagPath]) -> dict[TagPath, tuple[float, float]]:
-        """For each path, the factor on the ratios that it gathers, and the share of them that it passes up."""
-        blocks = _subtree_totals(paths, lambda path: path.blocks)
-        boosted = {path for path in paths if path.tag == "article"}
-        for path in paths:
-            if path.tag == "h1" and path.chars > path.link_chars:
-                container = path
-                while container.parent and blocks[container] == blocks[path]:
-                    container = container.parent
-                boosted.add(container)
-        in_article, gains = {None: False}, {}
-        for path in paths:
-            in_article[path] = path.tag == "article" or in_article[path.parent]
-            is_transparent = in_article[path.parent] or path.tag in _TEXT_GROUPS and path.parent.parent is not None
-            gains[path] = (self.headline_boost if path in boosted else 1, 1 if is_transparent else self.fading)
-        return gains
+        best_within = dict(scores)
+        for path in reversed(paths[1:]):
+            best_within[path.parent] = max(best_within[path.parent], best_within[path])
+        for path in paths[1:]:
+            # A headline and the loose text beside it belong to the best text in their container. Other boxes need not.
+            joins_best = path in headlines or (path.parent in containers and path.tag not in _LAYOUT)
+            scores[path] = max(scores[path], scores[path.parent], best_within[path.parent] * joins_best)
+        return scores
+
+    def _smoothed(self, paths: list[TagPath], in_article: set[TagPath], total: Callable[[TagPath], int]) -> Counter:
+        """One measure's ratio for each path, with what has flowed up to it."""
+        ratios = Counter()
+        for path in reversed(paths):
+            parent = path.parent or path
+            # Text directly in a single box is its own. That of a paragraph, or of a run of boxes, is its parent's.
+            is_box = path.tag in _LAYOUT and (path.children or path.elements <= parent.elements)
+            holder = path if is_box else parent
+            ratios[holder] += total(path) / holder.elements
+            is_transparent = parent in in_article or path.tag in _TEXT_GROUPS
+            ratios[path.parent] += ratios[path] * (path.elements / parent.elements if is_transparent else self.fading)
+        return ratios
 
 
 def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios(), html: str = "html") -> DataFrame:
@@ -102,18 +113,22 @@ def _outside_furniture(paths: list[TagPath]) -> list[TagPath]:
     """The paths without a step that is furniture, except for the way to the headline in an article's own header.
 
     Forms and telling class names also occur on wrappers of a whole page. Such a suspect is let through if it holds
-    most of the text, and a headline or the ``main`` element.
+    a headline or the ``main`` element, and most of the text that is left without the plain furniture.
     """
-    text = _subtree_totals(paths, lambda path: path.chars - path.link_chars)
     landmarks = _subtree_totals(paths, lambda path: path.tag in ("h1", "main"))
+    paths = _pruned(paths, landmarks, is_wrapper=lambda path: landmarks[path] > 0)
+    text = _subtree_totals(paths, lambda path: path.chars - path.link_chars)
+    return _pruned(paths, landmarks, is_wrapper=lambda path: 2 * text[path] > text[paths[0]])
+
+
+def _pruned(paths: list[TagPath], landmarks: Counter, is_wrapper: Callable[[TagPath], bool]) -> list[TagPath]:
     kept, headers = {paths[0]}, set()
     for path in paths[1:]:
-        is_wrapper = landmarks[path] and 2 * text[path] > text[paths[0]]
         if path.parent in headers:
             if landmarks[path]:
                 headers.add(path)
         elif path.parent in kept:
-            if not path.is_furniture and (is_wrapper or not path.is_suspect):
+            if not path.is_furniture and (not path.is_suspect or is_wrapper(path)):
                 kept.add(path)
             elif path.parent.tag == "article" and landmarks[path]:
                 headers.add(path)
@@ -128,16 +143,21 @@ def _subtree_totals(paths: list[TagPath], value: Callable[[TagPath], int]) -> Co
     return totals
 
 
-def _smoothed(
-    paths: list[TagPath], gains: dict[TagPath, tuple[float, float]], total: Callable[[TagPath], int]
-) -> dict[TagPath, float]:
-    """One measure's ratio for each path, with what has flowed up to it."""
-    gathered = Counter()
-    for path in reversed(paths):
-        # Text directly in a layout element is its own, and that of a paragraph or the like is its parent's.
-        container = path if path.parent is None or path.tag in ("article", "div", "main", "td") else path.parent
-        gathered[container] += total(path) / container.elements
-        if path.parent:
-            passed = gains[path][1]
-            gathered[path.parent] += gathered[path] * (path.elements / path.parent.elements if passed == 1 else passed)
-    return {path: gathered[path] * gains[path][0] for path in paths}
+def _headlines(paths: list[TagPath]) -> set[TagPath]:
+    """For each ``h1`` that is more than a link, the outermost path that holds no other text."""
+    blocks, headlines = _subtree_totals(paths, lambda path: path.blocks), set()
+    for path in paths:
+        if path.tag == "h1" and path.chars > path.link_chars:
+            outermost = path
+            while outermost.parent.parent and blocks[outermost.parent] == blocks[path]:
+                outermost = outermost.parent
+            headlines.add(outermost)
+    return headlines
+
+
+def _with_descendants(paths: list[TagPath], roots: set[TagPath]) -> set[TagPath]:
+    family = set(roots)
+    for path in paths:
+        if path.parent in family:
+            family.add(path)
+    return family

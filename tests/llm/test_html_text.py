@@ -36,10 +36,16 @@ LAYOUTS = {
         f"<div class='cookie-notice'>{TEASER}</div><div class='page with-sidebar'><div class='menu'>{LINKS}</div>"
         f"<div class='story'>{HEADLINE}{BODY}</div><div class='sidebar'><p>{COMMENT}</p></div></div>"
     ),
+    "a suspect wrapper and a long discussion": (
+        f"<div class='sidebar-left'>{HEADLINE}{BODY}<p class='tags'><a href='/t'>A tag</a></p></div>"
+        f"<div class='comments'>{COMMENTS * 3}</div><div class='masthead'><h1>Site</h1></div>"
+    ),
+    "teasers that are articles too": f"<article>{HEADLINE}{BODY}</article>" + f"<article><p>{TEASER}</article>" * 4,
     "meaningless classes": (
         f"<div class='a1'>{LINKS}</div><div class='b7'><p>{TEASER}</p></div><div class='w'><div class='c3'>{HEADLINE}"
         f"<div class='c4'>{BODY}</div></div><div class='k1'>{COMMENTS}</div></div><div class='z'>{TEASER}</div>"
     ),
+    "comments by the headline": f"<div>{HEADLINE}<div class='c4'>{BODY}</div><div class='k1'>{COMMENTS}</div></div>",
     "no classes": (
         f"<div>{LINKS}</div><div><p>{TEASER}</p></div><div>{HEADLINE}{BODY}</div><div><p>{COMMENT}</p></div>"
     ),
@@ -58,6 +64,12 @@ def test_the_whole_article_and_nothing_else(layout):
     assert PathRatios().main_text(page).split("\n") == EXPECTED
 
 
+def test_paragraphs_may_be_boxes_or_lines_of_one_box():
+    lines = [FIRST, "Yes.", SECOND, THIRD]
+    for story in ("".join(f"<div class='t'>{line}</div>" for line in lines), "<br><br>".join(lines)):
+        assert PathRatios().main_text(f"<div>{story}</div><div>{COMMENTS}</div>").split("\n") == lines
+
+
 def test_punctuation_tells_prose_from_a_longer_list_of_keywords():
     sentences, keywords = "Short, plain words. " * 20, "keyword " * 80
     assert PathRatios().main_text(f"<div>{keywords}</div><div>{sentences}</div>") == sentences.strip()
@@ -69,13 +81,16 @@ def test_punctuation_tells_prose_from_a_longer_list_of_keywords():
         ("<p> a &amp;lt; b&nbsp;&#233;&#x1F600;\n\t&copy c </p>", "a &lt; b é😀 © c"),
         ("<p>un<b>broken</b> <a href='/'>link</a><!-- gone --></p>", "unbroken link"),
         ("<p><b>never closed<br>next line<p>next</b> block", "never closed\nnext line\nnext block"),
+        ("<P TITLE='a > b' data-x=it's>Odd &#" + "9" * 5000 + ";<SCRIPT>1 <p> 2</Script>", "Odd \ufffd"),
         ("<p>same.</p><p>same.</p>", "same.\nsame."),
         ("<div>Tie one.</div><div>Tie two.</div>", "Tie one.\nTie two."),
         ("no markup, and 1 < 2", "no markup, and 1 < 2"),
         ("<![odd]><p>after a marked section</p></div></p>", "after a marked section"),
+        ("<div class='has-sidebar'><p>No sidebar itself.</div>", "No sidebar itself."),
         ("<nav>Only a menu.</nav><form>And a form.</form>", ""),
         ("<div><a href='/'>Only a link.</a></div>", ""),
     ],
+    ids=lambda value: value[:20],
 )
 def test_details_of_markup(html, text):
     assert PathRatios().main_text(html) == text
@@ -86,6 +101,11 @@ def test_very_deep_and_very_long_pages_come_out_whole():
     assert PathRatios().main_text("<p><i>Line, again." * 30_000) == "\n".join(["Line, again."] * 30_000)
 
 
+@pytest.mark.parametrize("ending", ["<a " * 100_000, "<!--" * 100_000, "<p " + 'a="' * 100_000], ids=len)
+def test_an_unfinished_tag_runs_to_the_end_of_the_page(ending):
+    assert PathRatios().main_text(f"<p>Hello.{ending}") == "Hello."
+
+
 NAMES = "a b p li td tr table div h1 article header form script svg title".split()
 TAGS = [f"<{slash}{name}>" for name in NAMES for slash in ("", "/")]
 SOUP = st.sampled_from([*TAGS, "<br/>", "<![", "<!--", "<?", "&#"])
