@@ -10,7 +10,6 @@ from shelfwatch.functions.columns import is_true
 from shelfwatch.operators.joins import lookup_join
 from shelfwatch.plans.correction import DAYS_PER_UNIT
 from shelfwatch.plans.sale_share import TICK
-from shelfwatch.sources.schemas import SCHEMAS
 from shelfwatch.sources.stored import SnapshotTable
 from shelfwatch.sources.tables import Tables
 from shelfwatch.sources.workspace import materialize
@@ -46,7 +45,7 @@ def audit_sources(tables: Tables, output: str) -> DataFrame:
 
     The violating rows replace the table ``output``, as JSON beside the name of the rule.
     """
-    tables.check(SCHEMAS)
+    tables.check(FOREIGN_KEYS)
     unusable, dangling = _unusable_values(), materialize(_dangling_ids(tables))
     n_dangling = dangling.count()
     violations, sizes = [], []

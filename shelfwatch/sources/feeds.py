@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwatch.sources.files import Folder
 from shelfwatch.sources.schemas import SCHEMAS
 from shelfwatch.sources.tables import Tables
+from shelfwatch.sources.workspace import materialize
 
 # The order in which the rows of each feed became known, by which its history is cut into deliveries.
 DELIVERY_ORDER = {
@@ -46,6 +47,15 @@ def deliver(rows: DataFrame, landing: str, name: str, label: str | None = None)
         feed.create_folder(label, rows.write.parquet)
 
 
+def undelivered(tables: Tables, landing: str, name: str) -> DataFrame:
+    """The rows of a table that its feed lacks, with their repeats. The feed must have no rows beyond the table's."""
+    rows = getattr(tables, name)
+    landed = tables.spark.read.schema(rows.schema).parquet(f"{landing}/{name}.parquet", recursiveFileLookup=True)
+    if not landed.exceptAll(rows).isEmpty():
+        raise ValueError(f"{name} lacks rows that were delivered to {landing}; use a new folder")
+    return materialize(rows.exceptAll(landed))
+
+
 def read_feed(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """The Parquet files that land under ``<landing>/<name>.parquet``, as a stream with the declared schema."""
     return spark.readStream.schema(SCHEMAS[name]).parquet(f"{landing}/{name}.parquet", recursiveFileLookup=True)

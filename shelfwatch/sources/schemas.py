@@ -30,4 +30,6 @@ SCHEMAS = {
         "id_product bigint, id_provider bigint, date_due timestamp_ntz, fact double, purchase_nominal double, "
         "package_count double, count_original double"
     ),
+    # The multipliers that buyers really used in the week from a run date. Of several entries the highest id holds.
+    "applied_corrections": "id bigint, id_product bigint, run_date date, k_applied double",
 }

@@ -15,31 +15,32 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import reduce
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from shelfwatch.functions.columns import is_true
 from shelfwatch.sources.files import Folder
 
-# A keyed table is rewritten as one folder once this many upserts have piled up.
+# A part of a keyed table is rewritten as one folder once this many upserts have piled up on it.
 MAX_UPSERTS = 16
 
-_REMOVED = "_removed"
+_PART, _REMOVED, _VERSION = "part", "_removed", "_version"
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: its schema, the folders that hold its parts, and the writer's notes."""
+    """One version of a table: its schema, the folders that hold each part, and the writer's notes."""
 
     version: int = 0
     schema: dict[str, Any] | None = None
-    parts: dict[str, str | None] = field(default_factory=dict)
+    parts: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -62,7 +63,7 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """The folders that the current version doesn't read: those of replaced, stopped or still running writes."""
-        used = {folder.split("/")[0] for folder in self._manifest().parts.values() if folder}
+        used = {folder.split("/")[0] for folders in self._manifest().parts.values() for folder in folders}
         written = [name for name in Folder(self.spark, self.path).names() if name.startswith("write=")]
         return [f"{self.path}/{name}" for name in written if name not in used]
 
@@ -76,7 +77,7 @@ class StoredTable:
                 step //= 2
         return Manifest(**json.loads(self._manifests.read_text(_manifest_name(newest)))) if newest else Manifest()
 
-    def _commit(self, previous: Manifest, schema: StructType, parts: dict[str, str | None], notes: dict) -> None:
+    def _commit(self, previous: Manifest, schema: StructType, parts: dict[str, list[str]], notes: dict) -> None:
         manifest = Manifest(previous.version + 1, schema.jsonValue(), parts, notes)
         self._manifests.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest), indent=1))
 
@@ -87,6 +88,18 @@ class StoredTable:
             return StructType.fromDDL(self._declared_schema)
         raise FileNotFoundError(f"No table has been written to {self.path}")
 
+    def _write_parts(self, rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+        """Write rows to a new folder, split by some columns, and tell where each value of the first went."""
+        folder, prefix = _new_folder_name(), f"{columns[0]}="
+        rows.write.partitionBy(*columns).parquet(f"{self.path}/{folder}")
+        names = [name for name in Folder(self.spark, f"{self.path}/{folder}").names() if name.startswith(prefix)]
+        return {name.removeprefix(prefix): [f"{folder}/{name}"] for name in names}
+
+    def _read_folders(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        if paths := [f"{self.path}/{folder}" for folder in folders]:
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
+        return self._empty(schema)
+
     def _empty(self, schema: StructType) -> DataFrame:
         return self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
@@ -110,28 +123,33 @@ class SnapshotTable(StoredTable):
         """Make ``rows`` the table's contents, and return them as read back."""
         previous, folder = self._manifest(), _new_folder_name()
         rows.write.format(self._format).save(f"{self.path}/{folder}")
-        self._commit(previous, rows.schema, {"rows": folder}, notes)
+        self._commit(previous, rows.schema, {"rows": [folder]}, notes)
         return self._load(rows.schema, folder)
 
     def read(self) -> DataFrame:
         """The current rows."""
         manifest = self._manifest()
-        return self._load(self._schema(manifest), manifest.parts["rows"])
+        return self._load(self._schema(manifest), manifest.parts["rows"][0])
 
     def current_folder(self) -> str:
         """The folder with the current rows, for tools that read plain files."""
-        return f"{self.path}/{self._manifest().parts['rows']}"
+        return f"{self.path}/{self._manifest().parts['rows'][0]}"
 
     def _load(self, schema: StructType, folder: str) -> DataFrame:
         return self.spark.read.format(self._format).schema(schema).load(f"{self.path}/{folder}")
 
 
 class PartitionedTable(StoredTable):
-    """A table split by a date or whole-number column, whose partitions are replaced as a whole."""
+    """A table split by a column of dates, whole numbers or plain words, whose partitions are replaced as a whole.
 
-    def __init__(self, spark: SparkSession, path: str, column: str, schema: str | None = None) -> None:
+    Inside a partition, the files can be split further by the columns ``within``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, column: str, schema: str | None = None, within: Sequence[str] = ()
+    ) -> None:
         super().__init__(spark, path, schema)
-        self.column = column
+        self._columns = [column, *within]
 
     def missing(self, values: Iterable[date | int]) -> list[date | int]:
         """Those of the given partitions that were never written. One that was written without rows is not missing."""
@@ -140,78 +158,75 @@ class PartitionedTable(StoredTable):
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._manifest(), self._rebalanced(rows), {}, notes)
+        self._commit(self._manifest(), rows.schema, self._write_parts(self._rebalanced(rows), self._columns), notes)
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[date | int], **notes: Any) -> None:
         """Replace the partitions ``values`` with ``rows``, and leave all others untouched."""
         previous = self._manifest()
-        rows = self._rebalanced(rows) if len(values) > 1 else rows
-        self._write(previous, rows, previous.parts | {str(value): None for value in values}, notes)
+        written = self._write_parts(self._rebalanced(rows) if len(values) > 1 else rows, self._columns)
+        self._commit(previous, rows.schema, previous.parts | {str(value): [] for value in values} | written, notes)
 
     def read(self) -> DataFrame:
-        """The current rows. A filter on the partition column skips the other partitions' files."""
+        """The current rows. A filter on the partition columns skips the other partitions' files."""
         manifest = self._manifest()
-        schema = self._schema(manifest)
-        folders = [f"{self.path}/{folder}" for folder in manifest.parts.values() if folder]
-        if not folders:
-            return self._empty(schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        return self._read_folders(self._schema(manifest), chain.from_iterable(manifest.parts.values()))
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Give a small partition one file, and spread a large one over many tasks."""
-        return rows.hint("rebalance", self.column)
-
-    def _write(self, previous: Manifest, rows: DataFrame, kept: dict[str, str | None], notes: dict) -> None:
-        folder = _new_folder_name()
-        rows.write.partitionBy(self.column).parquet(f"{self.path}/{folder}")
-        prefix = f"{self.column}="
-        names = [name for name in Folder(self.spark, f"{self.path}/{folder}").names() if name.startswith(prefix)]
-        written = {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
-        self._commit(previous, rows.schema, kept | written, notes)
+        return rows.hint("rebalance", *self._columns)
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per non-null key. An upsert writes only its own rows, and reading applies the upserts."""
+    """A table with one row per non-null key. An upsert writes only its own rows, and reading applies the upserts.
+
+    A table that grows with time is divided by the expression ``part``, typically a day. Reading and compacting
+    then cost only the parts concerned. A row that changes its part must be removed from the old one.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: str, part: Column | None = None
+    ) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._part = part
 
     def upsert(self, rows: DataFrame, remove: Column | None = None, **notes: Any) -> DataFrame:
-        """Insert or replace rows with distinct keys, and return them as read back.
+        """Insert or replace rows whose keys are distinct within each part, and return them as read back.
 
-        Rows for which ``remove`` is true take their key out of the table instead.
+        Rows for which ``remove`` is true take their key out of their part instead.
         """
         previous = self._manifest()
-        schema, folders = self._schema(previous), list(previous.parts.values())
-        if len(folders) > MAX_UPSERTS:
-            folders = [self._write(self._apply_upserts(schema, folders), schema, None)]
-        folders.append(self._write(rows, schema, remove))
-        self._commit(previous, schema, {str(age): folder for age, folder in enumerate(folders)}, notes)
-        return self._apply_upserts(schema, folders[-1:])
-
-    def read(self) -> DataFrame:
-        """The current rows."""
+        schema = self._schema(previous)
+        marks = {_REMOVED: F.lit(False) if remove is None else is_true(remove), _VERSION: F.lit(previous.version + 1)}
+        written = self._write(rows.withColumns(marks), schema)
+        parts = previous.parts | {name: previous.parts.get(name, []) + folders for name, folders in written.items()}
+        if piles := [parts.pop(name) for name in written if len(parts[name]) > MAX_UPSERTS + 1]:
+            parts |= self._write(self._apply_upserts(schema, piles), schema)
+        self._commit(previous, schema, parts, notes)
+        return self._apply_upserts(schema, list(written.values())).select(*schema.names)
+
+    def read(self, parts: Callable[[str], bool] = lambda _: True) -> DataFrame:
+        """The current rows of the parts whose value, as text, passes a test; by default of all."""
         manifest = self._manifest()
         schema = self._schema(manifest)
-        return self._apply_upserts(schema, list(manifest.parts.values())) if manifest.parts else self._empty(schema)
-
-    def _write(self, rows: DataFrame, schema: StructType, remove: Column | None) -> str:
-        folder = _new_folder_name()
-        removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
-        rows.withColumn(_REMOVED, removed).to(_with_removal_flag(schema)).write.parquet(f"{self.path}/{folder}")
-        return folder
-
-    def _apply_upserts(self, schema: StructType, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(_with_removal_flag(schema))
-        rows, *upserts = [reader.parquet(f"{self.path}/{folder}") for folder in folders]
-        if upserts:
-            numbered = [upsert.withColumn("_number", F.lit(number)) for number, upsert in enumerate(upserts)]
-            latest = [F.max_by(name, "_number").alias(name) for name in rows.columns if name not in self.key]
-            changes = reduce(DataFrame.unionByName, numbered)
-            rows = rows.join(changes, self.key, "left_anti").unionByName(changes.groupBy(*self.key).agg(*latest))
-        return rows.where(~F.col(_REMOVED)).select(*schema.names)
-
-
-def _with_removal_flag(schema: StructType) -> StructType:
-    return StructType([*schema, StructField(_REMOVED, BooleanType())])
+        piles = [folders for name, folders in manifest.parts.items() if parts(name)]
+        return self._apply_upserts(schema, piles).select(*schema.names)
+
+    def _write(self, rows: DataFrame, schema: StructType) -> dict[str, list[str]]:
+        part = F.lit("all") if self._part is None else self._part.cast("string")
+        stored = rows.withColumn(_PART, part).to(_with_bookkeeping(schema))
+        return self._write_parts(stored if self._part is None else stored.hint("rebalance", _PART), [_PART])
+
+    def _apply_upserts(self, schema: StructType, piles: Sequence[Sequence[str]]) -> DataFrame:
+        """The rows of some parts, each given by its folders from the oldest to the newest."""
+        stored, key = _with_bookkeeping(schema), [_PART, *self.key]
+        rows = self._read_folders(stored, [folder for pile in piles for folder in pile[:1]])
+        if upserts := [folder for pile in piles for folder in pile[1:]]:
+            changes = self._read_folders(stored, upserts)
+            latest = [F.max_by(name, _VERSION).alias(name) for name in stored.names if name not in key]
+            rows = rows.join(changes, key, "left_anti").unionByName(changes.groupBy(*key).agg(*latest))
+        return rows.where(~F.col(_REMOVED))
+
+
+def _with_bookkeeping(schema: StructType) -> StructType:
+    return StructType([*schema]).add(_REMOVED, "boolean").add(_VERSION, "long").add(_PART, "string")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import chain
+from functools import reduce
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwatch.functions.numbers import wide_sum
 from shelfwatch.sources.schemas import SCHEMAS
 
 T = TypeVar("T")
@@ -20,33 +22,31 @@ class SchemaError(ValueError):
 
 
 class Tables:
-    """The input tables as attributes, such as ``tables.stock_history``. Each is opened on first use."""
+    """The input tables as attributes, such as ``tables.stock_history``. Each is opened and checked on first use."""
 
     def __init__(
         self,
         spark: SparkSession,
         read: Callable[[str], DataFrame],
-        stored_schema: Callable[[str], StructType] | None = None,
+        catalog_names: Mapping[str, str] | None = None,
     ) -> None:
-        """``read`` opens a table by name. If it imposes a schema, ``stored_schema`` tells what is really stored."""
+        """``read`` opens a table by name. ``catalog_names`` has the SQL names of those that come from a catalog."""
         self.spark = spark
+        self.catalog_names = dict(catalog_names or {})
         self._read = read
-        self._stored_schema = stored_schema or (lambda name: read(name).schema)
         self._derived: dict[str, Any] = {}
+        self._row_counts: dict[str, int] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Tables:
-        """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder, read with the declared schemas."""
-        return cls(
-            spark,
-            read=lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"),
-            stored_schema=lambda name: spark.read.parquet(f"{folder}/{name}.parquet").schema,
-        )
+        """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder."""
+        return cls(spark, lambda name: _declared_columns(name, spark.read.parquet(f"{folder}/{name}.parquet")))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
         """Tables or views registered as ``<database>.<name>``."""
-        return cls(spark, lambda name: spark.table(f"{database}.{name}"))
+        names = {name: f"{database}.{name}" for name in SCHEMAS}
+        return cls(spark, lambda name: _declared_columns(name, spark.table(names[name])), names)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -63,17 +63,29 @@ class Tables:
 
     def row_count(self, name: str) -> int:
         """The number of rows of a table."""
-        return self.once(f"rows of {name}", getattr(self, name).count)
+        self.count_rows([name])
+        return self._row_counts[name]
+
+    def count_rows(self, names: Iterable[str]) -> None:
+        """Count several tables in one query, ahead of calls to :meth:`row_count`."""
+        if uncounted := [name for name in names if name not in self._row_counts]:
+            marks = [getattr(self, name).select(F.lit(name).alias("name")) for name in uncounted]
+            counts = reduce(DataFrame.union, marks).groupBy("name").count().collect()
+            self._row_counts |= dict.fromkeys(uncounted, 0) | dict(counts)
+
+    def fingerprint(self, names: Sequence[str]) -> str:
+        """A text that changes when the rows of these tables do, whatever their order."""
+        if not names:
+            return ""
+        hashes = [getattr(self, name).select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")) for name in names]
+        return str(reduce(DataFrame.union, hashes).agg(wide_sum("hash")).first()[0])
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables with some swapped for other frames, which may be streams."""
         if unknown := frames.keys() - SCHEMAS.keys():
             raise ValueError(f"There are no input tables named {sorted(unknown)}")
-        return Tables(
-            self.spark,
-            read=lambda name: frames[name] if name in frames else getattr(self, name),
-            stored_schema=lambda name: frames[name].schema if name in frames else self._stored_schema(name),
-        )
+        names = {name: sql_name for name, sql_name in self.catalog_names.items() if name not in frames}
+        return Tables(self.spark, lambda name: frames[name] if name in frames else getattr(self, name), names)
 
     def for_products(self, products: DataFrame) -> Tables:
         """The same tables with a catalogue of only the ``id_product`` values in ``products``.
@@ -89,22 +101,29 @@ class Tables:
         )
 
     def check(self, names: Iterable[str]) -> None:
-        """Raise :class:`SchemaError` unless the named tables hold all declared columns with their types.
-
-        Under a declared schema Spark reads a missing column as null, which would quietly empty a metric.
-        """
+        """Open the named tables side by side, so that a job fails on a :class:`SchemaError` before it starts."""
         with ThreadPoolExecutor() as pool:
-            stored = {name: pool.submit(self._stored_schema, name) for name in names}
-        problems = list(chain.from_iterable(_schema_problems(name, found.result()) for name, found in stored.items()))
-        if problems:
-            raise SchemaError("; ".join(problems))
-
-
-def _schema_problems(name: str, stored_schema: StructType) -> Iterable[str]:
-    stored = {field.name: field.dataType.simpleString() for field in stored_schema}
-    for field in StructType.fromDDL(SCHEMAS[name]):
-        declared = field.dataType.simpleString()
-        if field.name not in stored:
-            yield f"{name}.{field.name} is missing"
-        elif stored[field.name] != declared:
-            yield f"{name}.{field.name} is {stored[field.name]}, not {declared}"
+            opened = {name: pool.submit(getattr, self, name) for name in names}
+        for name, table in opened.items():
+            _check_schema(name, table.result().schema)
+
+
+def _declared_columns(name: str, table: DataFrame) -> DataFrame:
+    # Imposing the declared schema instead would read a missing column as null, and quietly empty a metric.
+    _check_schema(name, table.schema)
+    return table.select(*_declared_types(name))
+
+
+def _check_schema(name: str, schema: StructType) -> None:
+    stored = {field.name: field.dataType.simpleString() for field in schema}
+    problems = [
+        f"{name}.{column} is {stored[column]}, not {kind}" if column in stored else f"{name}.{column} is missing"
+        for column, kind in _declared_types(name).items()
+        if stored.get(column) != kind
+    ]
+    if problems:
+        raise SchemaError("; ".join(problems))
+
+
+def _declared_types(name: str) -> dict[str, str]:
+    return dict(column.split() for column in SCHEMAS[name].split(","))

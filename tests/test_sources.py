@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch import Tables
+from shelfwatch.cli import QUERIES
 from shelfwatch.sources import feeds, stored, workspace
 from shelfwatch.sources.files import Folder
 from shelfwatch.sources.schemas import SCHEMAS
@@ -24,7 +25,15 @@ def test_missing_and_mistyped_columns_are_all_reported(spark, tmp_path):
     tables.check(SCHEMAS)
     pq.write_table(pa.table({"id": ["1"], "remark": ["extra columns are fine"]}), tmp_path / "providers.parquet")
     with pytest.raises(SchemaError, match="^providers.id is string, not bigint; providers.isactive is missing$"):
-        tables.check(SCHEMAS)
+        Tables.from_folder(spark, str(tmp_path)).check(SCHEMAS)
+
+
+@pytest.mark.parametrize("name", ["store_outage_episodes", "demand_forecast", "approx_network_availability"])
+def test_any_query_fails_on_a_missing_column(spark, tmp_path, name):
+    folder, log = Network().write(tmp_path), tmp_path / "stock_history.parquet"
+    pq.write_table(pq.read_table(log).drop_columns("instock_count"), log)
+    with pytest.raises(SchemaError, match="stock_history.instock_count is missing"):
+        QUERIES[name](spark, folder)
 
 
 def test_tables_can_come_from_a_catalog(spark, messy):
@@ -89,10 +98,11 @@ def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, output)
     assert table.missing([monday, wednesday, thursday]) == [thursday]
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, output, monkeypatch):
+@pytest.mark.parametrize("is_divided", [False, True])
+def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, output, monkeypatch, is_divided):
     monkeypatch.setattr(stored, "MAX_UPSERTS", 2)
     rng, expected = random.Random(2), {}
-    table = KeyedTable(spark, output, ["key"], "key int, value int")
+    table = KeyedTable(spark, output, ["key"], "key int, value int", F.col("key") % 4 if is_divided else None)
     for number in range(7):
         keys = rng.sample(range(9), 5)
         changes = [(key, rng.choice([None, number]), rng.choice([True, False, None])) for key in keys]
@@ -103,3 +113,13 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, outpu
                 del expected[key]
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
     assert table.unused_folders()
+
+
+def test_compacting_one_part_of_a_keyed_table_leaves_the_files_of_the_others(spark, output, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_UPSERTS", 0)
+    table = KeyedTable(spark, output, ["id"], "id bigint", F.col("id") % 3)
+    table.upsert(spark.range(9))
+    untouched = table.read(lambda part: part == "2").inputFiles()
+    table.upsert(spark.range(9).where("id % 3 = 0 OR id = 1"), remove=F.lit(True))
+    assert sorted(row.id for row in table.read().collect()) == [2, 4, 5, 7, 8]
+    assert set(untouched) < set(table.read().inputFiles()) and len(table.read().inputFiles()) == 2
