@@ -1,5 +1,6 @@
 """Operators on half-open intervals, held in the columns ``date_start`` and ``date_end``."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -98,7 +99,9 @@ def depth_profile(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def shared_time(left: DataFrame, right: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def shared_time(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], by: Sequence[str] = (), most_per_key: float = math.inf
+) -> DataFrame:
     """Sum the time that each left interval shares with each right interval of its key.
 
     There is one row per value of ``keys`` and of the left columns ``by``, with that sum in ``shared_micros`` and
@@ -106,7 +109,8 @@ def shared_time(left: DataFrame, right: DataFrame, keys: Sequence[str], by: Sequ
     Intervals that overlap on one side each count; none may be reversed.
 
     No pairs are formed. One sweep keeps a clock of the right-hand time that has run so far, and a left interval
-    shares what that clock gains between its start and its end.
+    shares what that clock gains between its start and its end. A known bound on a key's intervals, ``most_per_key``,
+    can spare the search for long keys.
     """
     both = left.select(*keys, *by, START, END, F.lit(True).alias("is_left")).unionByName(
         right.select(*keys, START, END, F.lit(False).alias("is_left")), allowMissingColumns=True
@@ -114,7 +118,7 @@ def shared_time(left: DataFrame, right: DataFrame, keys: Sequence[str], by: Sequ
     left_step = F.when(F.col("is_left"), F.col("step")).otherwise(0)
     right_step = F.col("step") - left_step
     now = wide(epoch_micros("at"))
-    timeline = Timeline.of(_steps(both, [*keys, "is_left", *by]), keys, ["at", "is_left", *by])
+    timeline = Timeline.of(_steps(both, [*keys, "is_left", *by]), keys, ["at", "is_left", *by], 2 * most_per_key)
     swept = timeline.scan(running=sum_before(right_step), starts_less_ends=sum_before(right_step * now)).rows()
     clock = F.col("running") * now - F.col("starts_less_ends")
     return swept.groupBy(*keys, *by).agg(

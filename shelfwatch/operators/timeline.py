@@ -8,6 +8,7 @@ and the result is that of the plain window wherever the cuts fall; they only spr
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -108,12 +109,12 @@ class Timeline:
     is_cut: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], most_per_key: float = math.inf) -> Timeline:
         """Order ``rows`` by ``order``, which must be unique within ``keys``. Null is a key like any other.
 
-        This runs a job over the key and order columns to look for long keys.
+        This runs a job over the key and order columns to look for long keys, unless ``most_per_key`` rules them out.
         """
-        cuts = _choose_cuts(rows, keys, order)
+        cuts = _choose_cuts(rows, keys, order) if most_per_key > LONGEST_KEY.of(rows.sparkSession) else []
         if not cuts:
             return cls(rows, keys, order)
         is_cut = F.xxhash64(*keys).isin(sorted({cut.key_hash for cut in cuts}))

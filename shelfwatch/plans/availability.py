@@ -9,7 +9,9 @@ A pair loses the time in which its store and the hub are both out of stock. Thre
 * Intervals that overlap at one place each count. Empty and reversed ones count for nothing.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import DAY, moment, seconds
@@ -20,11 +22,11 @@ from shelfwatch.operators.intervals import END, START
 from shelfwatch.operators.joins import OTHER_END, OTHER_START, overlap_join
 from shelfwatch.periods import PERIOD, Periods, TimeWindow
 from shelfwatch.plans import catalogue, stock_logs
-from shelfwatch.plans.catalogue import DEFAULT_QUANTUM, PAIR, PRODUCT, STORE
+from shelfwatch.plans.catalogue import PAIR, PRODUCT, STORE
 from shelfwatch.plans.stock_logs import LEVEL, PLACE, at_hub
 from shelfwatch.sources.tables import Tables
 
-INPUTS = ("products", "product_items", "store_points", "provider_products", "stock_history", "hub_history")
+INPUTS = (*catalogue.INPUTS, "stock_history", "hub_history")
 
 MOVING_MEAN_DAYS = 7
 
@@ -44,16 +46,6 @@ def place_key() -> Column:
     return F.struct(*PLACE).alias("place")
 
 
-def place_quanta(tables: Tables) -> DataFrame:
-    """Each ``quantum`` of every assortment pair and hub, with its number of ``copies``; without any, the default."""
-    store_quanta = catalogue.store_unit_quantum(tables).groupBy(*PAIR, "quantum").count()
-    stores = catalogue.assortment_pairs(tables).join(store_quanta, PAIR, "left")
-    hub = catalogue.products(tables).join(catalogue.hub_unit_quantum(tables), PRODUCT, "left")
-    return stores.unionByName(hub, allowMissingColumns=True).select(
-        place_key(), or_else("quantum", DEFAULT_QUANTUM).alias("quantum"), or_else("count", 1).alias("copies")
-    )
-
-
 class Availability:
     """What the assortment lost in each period of a window. The logs are sorted once, on construction."""
 
@@ -105,14 +97,22 @@ class Availability:
 
     def count_reversed_intervals(self) -> dict[str, int]:
         """How many out-of-stock intervals of the assortment end before they start and were taken as empty, by log."""
-        out = stock_logs.out_intervals(self._levels, self._periods).where(F.col(END) < F.col(START))
-        return out.agg(F.count_if(~at_hub()).alias("store"), F.count_if(at_hub()).alias("hub")).first().asDict()
+        return {"store": self._census.store or 0, "hub": self._census.hub or 0}
+
+    @cached_property
+    def _census(self) -> Row:
+        """The reversed intervals of ``store`` and ``hub``, and the ``most`` intervals of one product and period."""
+        is_reversed = F.col(END) < F.col(START)
+        counts = F.count_if(is_reversed & ~at_hub()), F.count_if(is_reversed & at_hub()), F.count("*")
+        out = stock_logs.out_intervals(self._levels, self._periods)
+        per_product = out.groupBy(PRODUCT, PERIOD).agg(*counts).toDF(PRODUCT, PERIOD, "store", "hub", "most")
+        return per_product.agg(F.sum("store"), F.sum("hub"), F.max("most")).toDF("store", "hub", "most").first()
 
     def _sides(self) -> DataFrame:
         """For each assortment pair and period, the state and logged times of its ``store`` and of its ``hub``."""
         start, end = self._periods.start(), self._periods.end()
         store_out, hub_out = (intervals.cut_to(out, start, end) for out in (self._store_out, self._hub_out))
-        times = intervals.shared_time(store_out, hub_out, keys=[PRODUCT, PERIOD], by=[STORE])
+        times = intervals.shared_time(store_out, hub_out, [PRODUCT, PERIOD], [STORE], self._census.most or 0)
         places = self._states().join(times.withColumn("place", place_key()).drop(*PLACE), ["place", PERIOD], "left")
         side = F.struct(*[name for name in places.columns if name not in ("place", PERIOD)])
         # A product has one row per store and one for the hub, which the window hands to the others.
@@ -125,11 +125,12 @@ class Availability:
 
     def _states(self) -> DataFrame:
         """For each assortment pair and hub and each period: what its log shows, and for how many quanta it is out."""
-        quanta = place_quanta(self._tables).withColumn(PERIOD, self._periods.each())
+        quanta = catalogue.assortment_quanta(self._tables).select(place_key(), "quantum", "copies")
         has_history = is_true(F.col("position") > 0)
         level_carried_in = F.when(~has_history, 0).when(F.col(START) <= self._periods.start(), or_else(LEVEL, 0))
         return (
-            quanta.join(self._log_summaries(), ["place", PERIOD], "left")
+            quanta.withColumn(PERIOD, self._periods.each())
+            .join(self._log_summaries(), ["place", PERIOD], "left")
             .groupBy("place", PERIOD)
             .agg(
                 F.bool_or(is_true("is_logged")).alias("is_logged"),

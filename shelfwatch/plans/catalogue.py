@@ -6,7 +6,7 @@ a stock level below it counts as out of stock.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import is_true, or_else
@@ -21,6 +21,8 @@ OFFER = "id_providerproduct"
 PROVIDER = "id_provider"
 PAIR = [PRODUCT, STORE]
 
+INPUTS = ("products", "product_items", "store_points", "provider_products")
+
 # Codes for how a product is measured, and for the unit of its pack weight.
 SOLD_BY_WEIGHT = 1
 SOLD_BY_COUNT = (2, 3)
@@ -94,14 +96,21 @@ def network_size(tables: Tables) -> Column:
     return active_stores(tables).agg(F.count("*")).scalar()
 
 
+def _is_for_customers() -> Column:
+    return ~is_true("deleted") & F.col("id_internal_type").isNull()
+
+
+def _is_on_offer() -> Column:
+    return F.col("isactive") & ~is_true("isinsellout")
+
+
 def sellable_items(tables: Tables) -> DataFrame:
     """The active items, not being sold off, of customer products in active stores."""
-    for_customers = products(tables).where(~is_true("deleted") & F.col("id_internal_type").isNull())
     return (
         items(tables)
-        .where(F.col("isactive") & ~is_true("isinsellout"))
+        .where(_is_on_offer())
         .join(active_stores(tables), STORE, "left_semi")
-        .join(for_customers, PRODUCT, "left_semi")
+        .join(products(tables).where(_is_for_customers()), PRODUCT, "left_semi")
     )
 
 
@@ -137,9 +146,13 @@ def _quantum(dimension: str) -> Column:
     return F.when(F.col(dimension) == SOLD_BY_WEIGHT, pack_kilograms).when(F.col(dimension).isin(*SOLD_BY_COUNT), 1.0)
 
 
+def _has_codes() -> Column:
+    return F.col("id_wunit").isNotNull() & F.col("dimensiontype").isNotNull()
+
+
 def store_unit_quantum(tables: Tables) -> DataFrame:
     """The quantum of each item in an active store that has both of its codes."""
-    coded = items(tables).dropna(subset=["id_wunit", "dimensiontype"]).join(active_stores(tables), STORE, "left_semi")
+    coded = items(tables).where(_has_codes()).join(active_stores(tables), STORE, "left_semi")
     quantum = or_else(_quantum("dimensiontype"), DEFAULT_QUANTUM)
     return of_known_products(coded, tables).select(ITEM, *PAIR, quantum.alias("quantum"))
 
@@ -150,6 +163,64 @@ def hub_unit_quantum(tables: Tables) -> DataFrame:
     return current.select(PRODUCT, _quantum("stock_dimensiontype").alias("quantum")).distinct()
 
 
+def assortment_quanta(tables: Tables) -> DataFrame:
+    """The assortment's pairs and, with a null store, its products at the hub: one row for each ``quantum`` there.
+
+    ``copies`` tells how often :func:`store_unit_quantum` or :func:`hub_unit_quantum` has it, and an unknown or
+    missing one is the default. ``is_largest`` is true in one row of each. All the metrics on the logs start from
+    this, so it is derived in one pass over the catalogue, without joining its tables, and materialized.
+    """
+    return tables.once("assortment quanta", lambda: materialize(_assortment_quanta(tables)))
+
+
+def _assortment_quanta(tables: Tables) -> DataFrame:
+    def facts(rows: DataFrame, kind: str, store: Column, is_live: Column, counts: Column, value: Column) -> DataFrame:
+        columns = F.lit(kind), PRODUCT, store, is_true(is_live), is_true(counts), F.when(counts, value)
+        return rows.select(*columns).toDF("kind", *PAIR, "is_live", "has_quantum", "quantum")
+
+    no_store, item_quantum = F.lit(None).cast("bigint"), or_else(_quantum("dimensiontype"), DEFAULT_QUANTUM)
+    open_items = items(tables).join(active_stores(tables), STORE, "left_semi")
+    offer_facts = F.col("isactive"), F.col("is_actual"), _quantum("stock_dimensiontype")
+    quanta = (
+        facts(open_items, "item", F.col(STORE), _is_on_offer(), _has_codes(), item_quantum)
+        .union(facts(tables.provider_products, "offer", no_store, *offer_facts))
+        .union(facts(products(tables), "product", no_store, _is_for_customers(), F.lit(False), F.lit(None)))
+        .groupBy("kind", *PAIR, "has_quantum", "quantum")
+        .agg(F.bool_or("is_live").alias("is_live"), F.count("*").alias("n_rows"))
+    )
+
+    # However many items a product has, it is now one row per store and different quantum.
+    product, place = Window.partitionBy(PRODUCT), Window.partitionBy(*PAIR)
+    live_kinds = F.collect_set(F.when(F.col("is_live"), F.col("kind"))).over(product)
+    quantum = or_else("quantum", DEFAULT_QUANTUM)
+    return (
+        quanta.select(
+            *PAIR,
+            quantum.alias("quantum"),
+            F.when((F.col("kind") == "item") & F.col("has_quantum"), F.col("n_rows")).otherwise(1).alias("copies"),
+            (F.row_number().over(place.orderBy(F.desc("has_quantum"), quantum.desc())) == 1).alias("is_largest"),
+            ((F.size(live_kinds) == 3) & F.bool_or("is_live").over(place)).alias("is_listed"),
+            "has_quantum",
+        )
+        .where(F.col("is_listed") & (F.col("has_quantum") | F.col("is_largest")))
+        .drop("is_listed", "has_quantum")
+    )
+
+
+def assortment_owners(tables: Tables) -> DataFrame:
+    """Each item and offer whose events concern the assortment, with the largest ``quantum`` of its pair or hub."""
+
+    def derive() -> DataFrame:
+        owners = item_pairs(tables).unionByName(offer_products(tables), allowMissingColumns=True)
+        # Inside a struct, the hub's null store equals itself.
+        place = F.struct(*PAIR).alias("place")
+        largest = assortment_quanta(tables).where("is_largest").select(place, "quantum")
+        most_places = tables.row_count("product_items") + tables.row_count("provider_products")
+        return materialize(lookup_join(owners.select("*", place), largest, "place", most_places).drop("place"))
+
+    return tables.once("assortment owners", derive)
+
+
 def _with_quantum(rows: DataFrame, quanta: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(quanta, keys, "left").withColumn("quantum", or_else("quantum", DEFAULT_QUANTUM))
 

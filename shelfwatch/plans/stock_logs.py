@@ -88,8 +88,11 @@ def all_events(tables: Tables) -> DataFrame:
 
 def assortment_events(tables: Tables, since: datetime | None = None) -> DataFrame:
     """The events of the assortment's pairs, and those of its products at the hub."""
-    pairs = catalogue.assortment_pairs(tables)
-    return store_events(tables, pairs, since).unionByName(hub_events(tables, pairs, since))
+    tables.count_rows(["product_items", "provider_products", *(LOG_OWNERS if since else ())])
+    owners = catalogue.assortment_owners(tables)
+    store = catalogue.join_items(log_since(tables, "stock_history", since), owners.where(~at_hub()), tables)
+    hub = catalogue.join_offers(log_since(tables, "hub_history", since), owners.where(at_hub()), tables)
+    return store.select(*_EVENT_COLUMNS).union(hub.select(*_EVENT_COLUMNS))
 
 
 def level_intervals(events: DataFrame, keep: Column) -> DataFrame:
