@@ -5,22 +5,22 @@
 
 Without a complete window, every product scores 100, has an on-sale share of 0 and no ``pv``.
 
-A table function's body has to be SQL. All that doesn't depend on the window, including the ordering of the logs,
-comes from the DataFrame plans through temporary views. The bodies add only the rules for a window, which
-:mod:`~shelfwatch.plans.availability` and :mod:`~shelfwatch.plans.sale_share` explain.
+A table function's body has to be SQL, and only views that are SQL text see a catalog's tables as they are at the
+time of each call. So the rules of :mod:`~shelfwatch.plans.catalogue`, :mod:`~shelfwatch.plans.availability` and
+:mod:`~shelfwatch.plans.sale_share` are stated here a second time; those modules explain them.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import MICROSECOND
 from shelfwatch.periods import TimeWindow
-from shelfwatch.plans import availability, catalogue, sale_share, stock_logs
-from shelfwatch.plans.catalogue import ITEM, OFFER
+from shelfwatch.plans import availability, sale_share
+from shelfwatch.plans.catalogue import DEFAULT_QUANTUM, GRAMS, KILOGRAMS, SOLD_BY_COUNT, SOLD_BY_WEIGHT
 from shelfwatch.sources.tables import Tables
 
-# The sweep over a product's intervals runs in this many slices of the window, so that a busy product is spread out.
-SWEEP_SLICES = 4096
+# A place's events are sorted in this many slices of their ids, and a product's intervals are swept in this many
+# slices of the window, so that a busy one is spread over many tasks.
+SLICES = 4096
 
 _HELPERS = (
     """shelfwatch_micros(earlier TIMESTAMP_NTZ, later TIMESTAMP_NTZ) RETURNS DECIMAL(38, 0)
@@ -33,19 +33,106 @@ _HELPERS = (
     RETURN moment::DATE::TIMESTAMP_NTZ + INTERVAL 1 HOUR * hour(moment)""",
     """shelfwatch_rounded_div(dividend DECIMAL(38, 0), divisor DECIMAL(38, 0)) RETURNS BIGINT
     RETURN (2 * dividend + IF(dividend < 0, -divisor, divisor)) DIV (2 * divisor)""",
+    f"""shelfwatch_quantum(dimension INT, unit INT, weight DOUBLE) RETURNS DOUBLE
+    RETURN CASE WHEN dimension IN {SOLD_BY_COUNT} THEN 1
+                WHEN dimension = {SOLD_BY_WEIGHT} AND unit = {KILOGRAMS} THEN weight
+                WHEN dimension = {SOLD_BY_WEIGHT} AND unit = {GRAMS} THEN weight / 1000 END""",
 )
 
+# The views that the functions read. Braces stand for the input tables.
+_VIEWS = {
+    "open_items": """
+        SELECT item.*, item.isactive AND isinsellout IS NOT TRUE
+                       AND deleted IS NOT TRUE AND id_internal_type IS NULL AS sellable
+        FROM {product_items} item JOIN {products} product ON product.id = id_product
+        SEMI JOIN {store_points} store ON store.id = id_storepoint AND store.isactive""",
+    "pairs": """
+        SELECT DISTINCT id_product, id_storepoint FROM shelfwatch_open_items
+        SEMI JOIN (SELECT DISTINCT id_product FROM {provider_products} WHERE isactive) USING (id_product)
+        WHERE sellable""",
+    "assortment": """
+        SELECT id AS id_product, name_product, (SELECT count_if(isactive) FROM {store_points}) AS network_size
+        FROM {products} SEMI JOIN shelfwatch_pairs ON id = id_product""",
+    "quanta": f"""
+        SELECT struct(id_product, id_storepoint) AS place, coalesce(quantum, {DEFAULT_QUANTUM}D) AS quantum,
+               count(*) AS copies
+        FROM (
+            SELECT id_product, id_storepoint, shelfwatch_quantum(dimensiontype, id_wunit, weight) AS quantum
+            FROM shelfwatch_pairs
+            LEFT JOIN (SELECT * FROM shelfwatch_open_items WHERE id_wunit IS NOT NULL AND dimensiontype IS NOT NULL)
+                USING (id_product, id_storepoint)
+            UNION ALL
+            SELECT DISTINCT product.id, NULL, shelfwatch_quantum(stock_dimensiontype, id_wunit, weight)
+            FROM {{products}} product LEFT JOIN {{provider_products}} ON product.id = id_product AND is_actual
+        )
+        GROUP BY ALL""",
+    "owners": """
+        SELECT FALSE AS at_hub, id AS owner, struct(id_product, id_storepoint) AS place FROM {product_items}
+        UNION ALL
+        SELECT TRUE, id, struct(id_product, NULL::BIGINT AS id_storepoint) FROM {provider_products}""",
+    "events": """
+        SELECT FALSE AS at_hub, id_productitem AS owner, id, date_event, instock_count FROM {stock_history}
+        UNION ALL
+        SELECT TRUE, id_providerproduct, id, date_event, instock_count FROM {hub_history}""",
+    "sales": """
+        SELECT id_product, date_start, date_end
+        FROM shelfwatch_open_items item
+        SEMI JOIN {providers} provider ON provider.id = id_provider AND provider.isactive
+        JOIN {sale_history} ON item.id = id_productitem
+        WHERE sellable""",
+    "ticks": "SELECT id_productitem, date_tick, ab FROM {oos_ticks}",
+}
+
 _AVAILABILITY_SCORE = f"""
 availability_score(date_from TIMESTAMP_NTZ DEFAULT NULL, date_to TIMESTAMP_NTZ DEFAULT NULL)
 RETURNS TABLE (id_product BIGINT, name_product STRING, psb DOUBLE)
 RETURN
-WITH logged AS (
+WITH recent_ids AS (
+    SELECT at_hub, min(id) AS first_id, max(id) AS last_id
+    FROM shelfwatch_events
+    WHERE date_event >= date_from
+    GROUP BY at_hub
+),
+-- Of the events booked before the first recent one, only each owner's last can matter.
+condensed AS (
+    SELECT at_hub, owner, slice, max(id) AS id, max_by(date_event, id) AS date_start,
+           max_by(instock_count, id) AS instock_count
+    FROM (
+        SELECT /*+ BROADCAST(recent_ids) */ *, IF(id >= first_id, id, NULL) AS recent_id,
+               IF(id >= first_id, floor((least(id, last_id) - first_id) / (last_id - first_id + 1) * {SLICES}), 0) slice
+        FROM shelfwatch_events LEFT JOIN recent_ids USING (at_hub)
+        WHERE date_from < date_to
+    )
+    GROUP BY at_hub, owner, slice, recent_id
+),
+placed AS (
+    SELECT place, at_hub, slice, id, date_start, instock_count, quantum, date_start < date_to AS is_before_end
+    FROM condensed JOIN (
+        SELECT * FROM shelfwatch_owners
+        JOIN (SELECT place, max(quantum) AS quantum FROM shelfwatch_quanta GROUP BY place) USING (place)
+    ) USING (at_hub, owner)
+),
+other_slices AS (
+    SELECT place, slice, lead(min_by(date_start, id)) OVER slices AS next_start,
+           sum(count(*)) OVER slices - count(*) AS n_earlier,
+           sum(count_if(is_before_end)) OVER (PARTITION BY place) AS n_before_end
+    FROM placed
+    GROUP BY place, slice
+    WINDOW slices AS (PARTITION BY place ORDER BY slice)
+),
+levels AS (
+    SELECT *, coalesce(lead(date_start) OVER own, next_start) AS date_end,
+           n_earlier + row_number() OVER own = n_before_end AS is_last
+    FROM placed JOIN other_slices USING (place, slice)
+    WINDOW own AS (PARTITION BY place, slice ORDER BY id)
+),
+logged AS (
     SELECT DISTINCT place, IF(at_hub, NULL, id) AS id, date_start, least(date_end, date_to) AS date_end, instock_count
-    FROM shelfwatch_low_levels
-    WHERE instock_count < quantum AND date_start < date_to AND coalesce(date_end, date_to) >= date_from
+    FROM levels
+    WHERE instock_count < quantum AND is_before_end AND coalesce(date_end, date_to) >= date_from
 ),
 steps AS (
-    SELECT place, now, now * {SWEEP_SLICES} DIV shelfwatch_window_micros(date_from, date_to) AS slice,
+    SELECT place, now, now * {SLICES} DIV shelfwatch_window_micros(date_from, date_to) AS slice,
            IF(place.id_storepoint IS NULL, step, 0) AS hub_step, step
     FROM (
         SELECT place, shelfwatch_micros(date_from, greatest(date_start, date_from)) AS opens,
@@ -71,19 +158,14 @@ swept AS (
 times AS (
     SELECT place, sum(-step * now) AS own_micros, sum(-step * hub_clock) AS shared_micros FROM swept GROUP BY place
 ),
-event_counts AS (
-    SELECT place, sum(n_events) AS position
-    FROM (SELECT at_hub, owner, count(*) AS n_events FROM shelfwatch_events WHERE date_event < date_to GROUP BY ALL)
-    JOIN shelfwatch_owners USING (at_hub, owner)
-    GROUP BY place
-),
 last_events AS (
-    SELECT place, position, IF(date_start <= date_from, coalesce(instock_count, 0), NULL) AS level_carried_in
-    FROM event_counts LEFT JOIN shelfwatch_low_levels USING (place, position)
+    SELECT place, is_last, IF(date_start <= date_from, coalesce(instock_count, 0), NULL) AS level_carried_in
+    FROM levels
+    WHERE is_last
 ),
 states AS (
-    SELECT place, bool_or(position IS NOT NULL) AS has_history, sum(copies) AS n_quanta,
-           sum(IF(IF(position IS NULL, 0, level_carried_in) < quantum, copies, 0)) AS n_out_by_last_event,
+    SELECT place, bool_or(is_last IS TRUE) AS has_history, sum(copies) AS n_quanta,
+           sum(IF(IF(is_last, level_carried_in, 0) < quantum, copies, 0)) AS n_out_by_last_event,
            sum(IF(quantum > 0, copies, 0)) AS n_out_without_history
     FROM shelfwatch_quanta LEFT JOIN last_events USING (place)
     GROUP BY place
@@ -159,31 +241,21 @@ FROM (SELECT *, shelfwatch_rounded_div(on_sale * network_size - ab_hundredths, n
 def register(tables: Tables) -> None:
     """Make ``availability_score`` and ``sale_share_report`` callable in the session's SQL.
 
-    This sorts the logs once for all later calls. Register again to see rows that were added since.
+    Nothing is computed until a call. Tables from a catalog are then read as they are at that time, and others with
+    the files that they had when they were opened.
     """
-    for name, rows in _views(tables).items():
-        rows.createOrReplaceTempView(f"shelfwatch_{name}")
-    for definition in (*_HELPERS, _AVAILABILITY_SCORE, _SALE_SHARE_REPORT):
-        tables.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
-
-
-def _views(tables: Tables) -> dict[str, DataFrame]:
-    def by_owner(of_items: DataFrame, of_offers: DataFrame) -> DataFrame:
-        both = of_items.unionByName(of_offers, allowMissingColumns=True)
-        return both.withColumns({"at_hub": F.col(ITEM).isNull(), "owner": F.coalesce(ITEM, OFFER)})
-
-    place = availability.place_key()
-    low_levels = stock_logs.level_intervals(stock_logs.assortment_events(tables), keep=availability.is_low())
-    assortment = catalogue.with_names(catalogue.assortment_products(tables), tables)
-    return {
-        "assortment": assortment.withColumn("network_size", catalogue.network_size(tables)),
-        "quanta": availability.place_quanta(tables),
-        "owners": by_owner(catalogue.item_pairs(tables), catalogue.offer_products(tables)).withColumn("place", place),
-        "events": by_owner(tables.stock_history, tables.hub_history),
-        "low_levels": low_levels.withColumns({"place": place, "at_hub": stock_logs.at_hub()}),
-        "sales": sale_share.eligible_sales(tables),
-        "ticks": tables.oos_ticks,
-    }
+    spark, sources = tables.spark, dict(tables.catalog_names)
+    inputs = {*availability.INPUTS, *sale_share.INPUTS}
+    tables.check(inputs)
+    for name in inputs - sources.keys():
+        sources[name] = f"shelfwatch_{name}"
+        getattr(tables, name).createOrReplaceTempView(sources[name])
+    for definition in _HELPERS:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+    for name, definition in _VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW shelfwatch_{name} AS {definition.format_map(sources)}")
+    for definition in (_AVAILABILITY_SCORE, _SALE_SHARE_REPORT):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
 def joined_calls(tables: Tables, calls: dict[str, TimeWindow | None]) -> DataFrame:

@@ -4,16 +4,18 @@ The window has ten days and the network two stores, of which only the first carr
 it loses costs five points.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import pytest
 
 from shelfwatch import Tables, TimeWindow
 from shelfwatch.functions.clock import DAY
-from shelfwatch.plans import stock_logs, table_functions
+from shelfwatch.plans import availability, sale_share, stock_logs, table_functions
 from shelfwatch.plans.availability import Availability, availability_breakdown, availability_score
 from tests.compare import assert_same_rows, defined_rows
 from tests.networks import Network, day
+from tests.plans import recorded_queries
 
 WINDOW = TimeWindow(day(1), day(11))
 OUT_ALL_ALONG = ((-5, 0),)
@@ -94,6 +96,23 @@ def test_score(scores, name):
     assert scores[name] == pytest.approx(100 - 5 * CASES[name].lost_days, abs=1e-12)
 
 
+def test_the_table_function_computes_nothing_until_called_and_then_reads_the_current_tables(spark, folder, tmp_path):
+    session = spark.newSession()
+    given = Tables.from_folder(session, folder)
+    session.sql(f"CREATE DATABASE growing LOCATION '{tmp_path}'")
+    growing = ("stock_history", "hub_history", "product_items")
+    for name in {*availability.INPUTS, *sale_share.INPUTS}:
+        getattr(given, name).where("id % 3 = 0" if name in growing else "TRUE").write.saveAsTable(f"growing.{name}")
+
+    with recorded_queries(session) as plans:
+        table_functions.register(Tables.from_catalog(session, "growing"))
+    assert not [plan for plan in plans if "FileScan" in plan]
+    for remainder, name in itertools.product((1, 2), growing):
+        getattr(given, name).where(f"id % 3 = {remainder}").write.insertInto(f"growing.{name}")
+    scores = session.sql("FROM availability_score(TIMESTAMP_NTZ '2024-01-01', TIMESTAMP_NTZ '2024-01-11')")
+    assert_same_rows(scores, availability_score(Tables.from_catalog(session, "growing"), WINDOW))
+
+
 def test_reversed_intervals_are_counted(spark, folder):
     run = Availability(Tables.from_folder(spark, folder), WINDOW.whole())
     assert run.count_reversed_intervals() == {"store": 1, "hub": 0}
