@@ -4,16 +4,27 @@ import json
 from abc import ABC, abstractmethod
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwatch.functions.clock import day_of
 from shelfwatch.sources import feeds
 from shelfwatch.sources.files import Folder
-from shelfwatch.sources.stored import KeyedTable
+from shelfwatch.sources.stored import KeyedTable, StoredTable
 from shelfwatch.sources.tables import Tables
 
-# Where a replay notes how it cut the history, so that it cuts it the same way after a stop.
-_BORDERS_FILE = "delivery_borders.json"
+# Where a replay notes how it cut the history and which static tables it saw, to go on the same way after a stop.
+_REPLAY_FILE = "replay.json"
+
+
+def includes_batch(table: StoredTable, batch_id: int) -> bool:
+    """Whether a table was last written by this micro-batch or a later one."""
+    return table.notes().get("batch_id", -1) >= batch_id
+
+
+def days_in(rows: DataFrame, time: str) -> set[str]:
+    """The days on which a column's times fall, as the names of a keyed table's parts."""
+    return {day for (day,) in rows.select(day_of(time).cast("string")).distinct().collect()}
 
 
 class LiveTable(ABC):
@@ -24,8 +35,9 @@ class LiveTable(ABC):
     counts however late it comes.
     """
 
-    # The input tables that arrive as streams, and the key and schema of the stored table.
+    # The input tables that arrive as streams and those that don't, and the key and schema of the stored table.
     FEEDS: tuple[str, ...]
+    STATIC: tuple[str, ...] = ()
     KEY: tuple[str, ...]
     SCHEMA: str
 
@@ -33,7 +45,11 @@ class LiveTable(ABC):
         """``tables`` supplies the static tables."""
         self.tables = tables
         self.folder = folder
-        self.table = KeyedTable(tables.spark, f"{folder}/table", self.KEY, self.SCHEMA)
+        self.table = KeyedTable(tables.spark, f"{folder}/table", self.KEY, self.SCHEMA, self.part())
+
+    def part(self) -> Column | None:
+        """What divides a table that grows with time, so that a batch need not touch all of it."""
+        return None
 
     @abstractmethod
     def changes(self, tables: Tables) -> DataFrame:
@@ -45,7 +61,7 @@ class LiveTable(ABC):
 
     def has_merged(self, batch_id: int) -> bool:
         """Whether the table already includes a batch."""
-        return self.table.notes().get("batch_id", -1) >= batch_id
+        return includes_batch(self.table, batch_id)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
@@ -70,21 +86,33 @@ class LiveTable(ABC):
     def replay(self, n_deliveries: int = feeds.DEFAULT_DELIVERIES) -> DataFrame:
         """Build the table from the feeds' complete history, with a micro-batch per delivery, and return it.
 
-        The deliveries go to ``<folder>/landing``, which the job can go on following. A stopped replay resumes.
+        The deliveries go to ``<folder>/landing``, which the job can go on following. A stopped replay resumes, and
+        a repeated one delivers what the feeds have gained since. It refuses to go on if they have lost rows, or if
+        a static table has changed, because earlier batches cannot be taken back.
         """
-        self.tables.check(self.FEEDS)
+        self.tables.check(self.FEEDS + self.STATIC)
         folder, landing = Folder(self.tables.spark, self.folder), f"{self.folder}/landing"
-        if not folder.has(_BORDERS_FILE):
+        static, is_repeated = self.tables.fingerprint(self.STATIC), folder.has(_REPLAY_FILE)
+        if not is_repeated:
             if self.table.exists():
                 raise FileExistsError(f"{self.table.path} has rows already, which a replay would count again")
             borders = {name: feeds.delivery_borders(self.tables, name, n_deliveries) for name in self.FEEDS}
-            folder.create_text(_BORDERS_FILE, json.dumps(borders))
-        borders = json.loads(folder.read_text(_BORDERS_FILE))
-        histories = [feeds.in_deliveries(self.tables, name, borders[name]) for name in self.FEEDS]
+            folder.create_text(_REPLAY_FILE, json.dumps({"borders": borders, "static": static}))
+        replay = json.loads(folder.read_text(_REPLAY_FILE))
+        if replay["static"] != static:
+            raise ValueError(f"One of {self.STATIC} has changed since {self.folder} was begun; use a new folder")
+
+        histories = [feeds.in_deliveries(self.tables, name, replay["borders"][name]) for name in self.FEEDS]
         for number, delivery in enumerate(zip(*histories, strict=True)):
             for name, rows in zip(self.FEEDS, delivery, strict=True):
                 feeds.deliver(rows, landing, name, label=f"history-{number}")
             self.catch_up(landing)
+        if is_repeated:
+            gains = {name: feeds.undelivered(self.tables, landing, name) for name in self.FEEDS}
+            for name, rows in gains.items():
+                if not rows.isEmpty():
+                    feeds.deliver(rows, landing, name)
+            self.catch_up(landing)
         return self.read()
 
 

@@ -1,6 +1,6 @@
 """The on-sale share and supply completeness as live tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import day_of, duration
@@ -15,6 +15,7 @@ class LiveSaleShare(RolledUpTable):
     """The on-sale share report of one window. Rounding always applies to the exact totals, never to one batch."""
 
     FEEDS = ("sale_history", "oos_ticks")
+    STATIC = (*catalogue.INPUTS, "providers")
     KEY = (PRODUCT,)
     SCHEMA = "id_product bigint, pv_ab double, pv double"
     DETAIL_KEY = (ITEM,)
@@ -45,6 +46,9 @@ class LiveSupply(LiveTable):
     KEY = (PRODUCT, "run_date")
     SCHEMA = "id_product bigint, run_date date, n_lines bigint, supply double"
 
+    def part(self) -> Column:
+        return F.col("run_date")
+
     def changes(self, tables: Tables) -> DataFrame:
         # A line is seen by the runs of the seven dates after it, where the lag moves a late evening to the next day.
         day = day_of(F.col("date_due") + duration(RUN_LAG))

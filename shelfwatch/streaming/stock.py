@@ -1,24 +1,28 @@
 """Live tables fed by the stock logs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.clock import day_of
 from shelfwatch.functions.columns import is_true
-from shelfwatch.operators.joins import asof_join
+from shelfwatch.operators.joins import asof_join, lookup_join
 from shelfwatch.operators.timeline import Timeline, max_before, preceding
 from shelfwatch.plans import catalogue, stock_logs
 from shelfwatch.plans.catalogue import ITEM, PAIR, PRODUCT
 from shelfwatch.plans.stock_logs import LEVEL, PLACE, at_hub
-from shelfwatch.sources.stored import PartitionedTable
+from shelfwatch.sources.stored import KeyedTable
 from shelfwatch.sources.tables import Tables
 from shelfwatch.sources.workspace import materialize
-from shelfwatch.streaming.live_table import LiveTable, RolledUpTable
+from shelfwatch.streaming.live_table import LiveTable, RolledUpTable, includes_batch
+
+_OPEN = "open"
 
 
 class CurrentStock(RolledUpTable):
     """The last booked event of every product in every store, and whether it left the shelf empty."""
 
     FEEDS = ("stock_history",)
+    STATIC = ("products", "product_items", "store_points")
     KEY = tuple(PAIR)
     SCHEMA = (
         "id_product bigint, id_storepoint bigint, id bigint, date_event timestamp_ntz, instock_count int, "
@@ -46,16 +50,21 @@ class StockoutAlerts(LiveTable):
     """An alert for each time an assortment pair runs out, closed by the next event that shows stock.
 
     The feed must arrive in id order. The open alerts in the table are the only state: each re-enters its pair's
-    timeline as the event that opened it. So even a pair that floods a batch is spread over many tasks.
+    timeline as the event that opened it. So even a pair that floods a batch is spread over many tasks. They are
+    stored apart from the closed ones, which no batch reads again.
     """
 
     FEEDS = ("stock_history",)
+    STATIC = catalogue.INPUTS
     KEY = ("open_id",)
     SCHEMA = (
         "open_id bigint, id_product bigint, id_storepoint bigint, opened_at timestamp_ntz, "
         "close_id bigint, closed_at timestamp_ntz"
     )
 
+    def part(self) -> Column:
+        return F.coalesce(day_of("closed_at").cast("string"), F.lit(_OPEN))
+
     def changes(self, tables: Tables) -> DataFrame:
         events = stock_logs.store_events(tables, catalogue.assortment_pairs(tables)).where(F.col(LEVEL).isNotNull())
         return events.select(*PAIR, "id", "date_event", stock_logs.is_out().alias("is_out"))
@@ -71,13 +80,19 @@ class StockoutAlerts(LiveTable):
         if seen_id is not None and lowest_id <= seen_id:
             raise ValueError(f"Event {lowest_id} arrived after event {seen_id}, but alerts need the log in id order")
         still_open = (
-            self.read()
-            .where(F.col("close_id").isNull())
+            self.table.read(lambda part: part == _OPEN)
             .join(events.select(*PAIR).distinct(), PAIR, "left_semi")
             .select(*PAIR, "open_id", "opened_at", F.lit(True))
             .toDF(*events.columns)
         )
-        self.table.upsert(_alerts(still_open.union(events)), batch_id=batch_id, highest_id=highest_id)
+        # An alert of an earlier batch that closes now has a second row, which takes it out of the open ones.
+        moves = (F.col("open_id") < lowest_id) & F.col("close_id").isNotNull()
+        rows = (
+            _alerts(still_open.union(events))
+            .withColumn("leaves", F.explode(F.when(moves, F.lit([False, True])).otherwise(F.lit([False]))))
+            .withColumn("closed_at", F.when(~F.col("leaves"), F.col("closed_at")))
+        )
+        self.table.upsert(rows, remove=F.col("leaves"), batch_id=batch_id, highest_id=highest_id)
 
 
 def _alerts(events: DataFrame) -> DataFrame:
@@ -100,30 +115,57 @@ def _alerts(events: DataFrame) -> DataFrame:
 class JointStockouts(LiveTable):
     """The out-of-stock events of assortment pairs at whose moment the hub's latest event was out of stock too.
 
-    Hub events and out-of-stock store events are kept in ``<folder>/events``. A batch matches its own store events,
-    and matches again the earlier ones that are dated at or after one of its hub events of the same product.
+    A batch matches its own store events, and matches again the earlier ones that are dated at or after one of its
+    hub events of the same product. For that, ``<folder>/events`` keeps hub events and out-of-stock store events by
+    day, and a batch reads only the days from its earliest event on.
+
+    The hub event that held before those days is found there too. A product's last hub event of a day is filed a
+    second time under the next day on which it has one, or in ``<folder>/newest`` while there is no such day.
     """
 
     FEEDS = ("stock_history", "hub_history")
+    STATIC = catalogue.INPUTS
     KEY = ("id",)
     SCHEMA = (
         "id bigint, id_product bigint, id_storepoint bigint, date_event timestamp_ntz, "
         "hub_id bigint, hub_date timestamp_ntz"
     )
+    EVENT_SCHEMA = (
+        "id_product bigint, id_storepoint bigint, id bigint, date_event timestamp_ntz, is_out boolean, "
+        "log_name string, batch_id bigint, filed_under date"
+    )
+
+    def __init__(self, tables: Tables, folder: str) -> None:
+        super().__init__(tables, folder)
+        spark, day = tables.spark, F.col("filed_under")
+        self._events = KeyedTable(spark, f"{folder}/events", ["log_name", "id"], self.EVENT_SCHEMA, day)
+        self._newest = KeyedTable(spark, f"{folder}/newest", [PRODUCT], self.EVENT_SCHEMA)
+
+    def part(self) -> Column:
+        return day_of("date_event")
 
     def changes(self, tables: Tables) -> DataFrame:
         events = stock_logs.assortment_events(tables).withColumn("is_out", is_true(stock_logs.is_out()))
-        return events.where(at_hub() | F.col("is_out")).select(*PLACE, "id", "date_event", "is_out")
+        columns = [*PLACE, "id", "date_event", "is_out", stock_logs.log_name().alias("log_name")]
+        return events.where(at_hub() | F.col("is_out")).select(*columns)
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        kept = PartitionedTable(self.tables.spark, f"{self.folder}/events", "batch_id")
-        kept.replace_partitions(changes.withColumn("batch_id", F.lit(batch_id)), [batch_id])
-        events, is_new = kept.read(), F.col("batch_id") == batch_id
+        if self.has_merged(batch_id):
+            return
+        new = materialize(changes.withColumns({"batch_id": F.lit(batch_id), "filed_under": day_of("date_event")}))
+        first_day = new.agg(F.min("filed_under").cast("string")).first()[0]
+        if first_day is None:
+            return
         hub_changed_from = F.min(F.when(at_hub(), F.col("date_event"))).alias("hub_changed_from")
-        events = events.join(materialize(events.where(is_new).groupBy(PRODUCT).agg(hub_changed_from)), PRODUCT)
+        products = materialize(new.groupBy(PRODUCT).agg(hub_changed_from))
+        if not includes_batch(self._newest, batch_id):
+            self._file(new, products.where(F.col("hub_changed_from").isNotNull()), batch_id)
 
+        recent = self._events.read(lambda day: day >= first_day).union(self._newest.read()).drop("filed_under")
+        events = materialize(lookup_join(recent, products, PRODUCT, products.count()))
+        is_new = F.col("batch_id") == batch_id
         in_doubt = events.where(~at_hub() & (is_new | (F.col("date_event") >= F.col("hub_changed_from"))))
-        hub = events.where(at_hub()).select(PRODUCT, "id", "date_event", "is_out", "batch_id")
+        hub = events.where(at_hub()).select(PRODUCT, "id", "date_event", "is_out", "batch_id").distinct()
         latest = F.col("latest")
         is_joint = is_true(latest.is_out)
         matches = (
@@ -132,3 +174,13 @@ class JointStockouts(LiveTable):
             .withColumns({"hub_id": latest.id, "hub_date": latest.date_event})
         )
         self.table.upsert(matches, remove=~is_joint, batch_id=batch_id)
+
+    def _file(self, new: DataFrame, hub_products: DataFrame, batch_id: int) -> None:
+        """Keep a batch's events. Doing the first half again after a stop writes the same rows."""
+        hub = new.where(at_hub()).unionByName(self._newest.read().join(hub_products, PRODUCT, "left_semi"))
+        last = F.max_by(F.struct(*new.drop("filed_under").columns), F.struct("date_event", "id")).alias("last")
+        next_day = F.lead("day").over(Window.partitionBy(PRODUCT).orderBy("day")).alias("filed_under")
+        carried = hub.groupBy(PRODUCT, day_of("date_event").alias("day")).agg(last).select("last.*", next_day)
+        carried, is_newest = materialize(carried), F.col("filed_under").isNull()
+        self._events.upsert(new.unionByName(carried.where(~is_newest)))
+        self._newest.upsert(carried.where(is_newest), batch_id=batch_id)

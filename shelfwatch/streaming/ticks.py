@@ -1,81 +1,114 @@
 """Live tables fed by the monitor's out-of-stock ticks."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.clock import duration, hour_of
+from shelfwatch.functions.clock import DAY, day_of, duration, hour_of
 from shelfwatch.operators import intervals
 from shelfwatch.operators.intervals import END, START
 from shelfwatch.plans import catalogue
 from shelfwatch.plans.catalogue import ITEM, STORE
 from shelfwatch.plans.sale_share import TICK, is_flagged
+from shelfwatch.sources.stored import KeyedTable
 from shelfwatch.sources.tables import Tables
 from shelfwatch.sources.workspace import materialize
-from shelfwatch.streaming.live_table import LiveTable, RolledUpTable
+from shelfwatch.streaming.live_table import LiveTable, days_in
 
 TICK_MINUTES = TICK // timedelta(minutes=1)
 # Ticks can be stamped a little late, so a run tolerates somewhat more than one tick between two of them.
 MAX_GAP = timedelta(minutes=20)
 
 
-class HourlyTickMinutes(RolledUpTable):
-    """Per store and hour, the ticks, the distinct items among them, and the minutes that each flag stands for."""
+class HourlyTickMinutes(LiveTable):
+    """Per store and hour, the ticks, the distinct items among them, and the minutes that each flag stands for.
+
+    A batch adds its own totals to the stored hours. An item counts in the batch that first sees it in an hour.
+    """
 
     FEEDS = ("oos_ticks",)
+    STATIC = ("product_items",)
     KEY = (STORE, "hour_start")
     SCHEMA = (
         "id_storepoint bigint, hour_start timestamp_ntz, n_ticks bigint, n_items bigint, "
         "ab_minutes bigint, instant_minutes bigint"
     )
-    DETAIL_KEY = (ITEM, "hour_start")
-    DETAIL_SCHEMA = f"id_productitem bigint, {SCHEMA}"
+
+    def part(self) -> Column:
+        return day_of("hour_start")
 
     def changes(self, tables: Tables) -> DataFrame:
-        per_item = tables.oos_ticks.groupBy(ITEM, hour_of("date_tick").alias("hour_start")).agg(
+        return tables.oos_ticks.withColumn("hour_start", hour_of("date_tick"))
+
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        if self.has_merged(batch_id):
+            return
+        per_item = changes.groupBy(ITEM, "hour_start").agg(
             F.count("*").alias("n_ticks"),
-            F.lit(1).alias("n_items"),
             (TICK_MINUTES * F.count_if("ab")).alias("ab_minutes"),
             (TICK_MINUTES * F.count_if("instant")).alias("instant_minutes"),
         )
-        return catalogue.join_items(per_item, catalogue.item_pairs(tables), tables)
-
-    def roll_up(self, details: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("n_ticks", "n_items", "ab_minutes", "instant_minutes")]
-        return details.groupBy(*self.KEY).agg(*sums)
+        per_item = materialize(per_item)
+        days = days_in(per_item, "hour_start")
+        newcomers = _first_seen(self, per_item, "hour_start", days, batch_id).withColumn("n_items", F.lit(1))
+        gains = per_item.unionByName(newcomers, allowMissingColumns=True)
+        gains = materialize(catalogue.sum_over_items(gains, catalogue.item_pairs(self.tables), self.tables, self.KEY))
+        stored = self.table.read(days.__contains__).join(gains, list(self.KEY), "left_semi")
+        sums = [F.sum(name).alias(name) for name in stored.columns if name not in self.KEY]
+        self.table.upsert(stored.unionByName(gains).groupBy(*self.KEY).agg(*sums), batch_id=batch_id)
 
 
 class TickRuns(LiveTable):
-    """Each item's unbroken runs of flagged ticks. A late tick can extend a run or join two."""
+    """Each item's unbroken runs of flagged ticks. A late tick can extend a run or join two.
+
+    Runs are stored by the day of their end, so a batch reads none that ended well before its earliest tick.
+    """
 
     FEEDS = ("oos_ticks",)
     KEY = (ITEM, "run_start")
     SCHEMA = "id_productitem bigint, run_start timestamp_ntz, run_end timestamp_ntz, n_times bigint"
 
+    def part(self) -> Column:
+        return day_of("run_end")
+
     def changes(self, tables: Tables) -> DataFrame:
-        return tables.oos_ticks.where(is_flagged()).select(ITEM, "date_tick").dropDuplicates()
+        return tables.oos_ticks.where(is_flagged()).select(ITEM, "date_tick")
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        # A time or a run reaches as far as the next tick may lie, so whatever overlaps or touches is one run.
-        reach = (F.col("date_tick") + duration(MAX_GAP)).alias(END)
-        new_times = changes.select(ITEM, F.col("date_tick").alias(START), reach, F.lit(1).alias("n_times"))
-        # Even a batch that was merged before must be computed, because that is what saves the stream's state.
-        new_times = materialize(new_times)
         if self.has_merged(batch_id):
             return
+        times = materialize(changes.distinct())
+        if not (days := days_in(times, "date_tick")):
+            return
+        # A time or a run reaches as far as the next tick may lie, so whatever overlaps or touches is one run.
+        reach = (F.col("date_tick") + duration(MAX_GAP)).alias(END)
+        new_times = _first_seen(self, times, "date_tick", days, batch_id)
+        new_times = new_times.select(ITEM, F.col("date_tick").alias(START), reach, F.lit(1).alias("n_times"))
         spans = new_times.groupBy(ITEM).agg(F.min(START).alias("span_start"), F.max(END).alias("span_end"))
+        day_before = str(date.fromisoformat(min(days)) - DAY)
         nearby_runs = materialize(
-            self.read()
+            self.table.read(lambda day: day >= day_before)
             .withColumns({START: F.col("run_start"), END: F.col("run_end") + duration(MAX_GAP - TICK)})
             .join(spans, ITEM)
             .where((F.col(START) <= F.col("span_end")) & (F.col(END) >= F.col("span_start")))
             .select(*new_times.columns)
         )
+        merged = intervals.merge(nearby_runs.union(new_times), [ITEM], weight="n_times")
+        # A stored run is removed unless a new one takes its place, with the same start and day of its end.
         runs = (
-            intervals.merge(nearby_runs.union(new_times), [ITEM], weight="n_times")
-            .join(nearby_runs.select(ITEM, START), [ITEM, START], "full")
+            merged.unionByName(nearby_runs.drop("n_times"), allowMissingColumns=True)
             .withColumn("run_end", F.col(END) - duration(MAX_GAP - TICK))
-            .withColumnsRenamed({START: "run_start", "n_intervals": "n_times"})
+            .groupBy(ITEM, F.col(START).alias("run_start"), self.part().alias("end_day"))
+            .agg(F.max("run_end").alias("run_end"), F.max("n_intervals").alias("n_times"))
         )
-        self.table.upsert(runs, remove=F.col("run_end").isNull(), batch_id=batch_id)
+        self.table.upsert(runs, remove=F.col("n_times").isNull(), batch_id=batch_id)
+
+
+def _first_seen(live_table: LiveTable, rows: DataFrame, time: str, days: set[str], batch_id: int) -> DataFrame:
+    """Those of a batch's distinct items and times that no earlier batch had. They are remembered by day."""
+    schema = f"{ITEM} bigint, {time} timestamp_ntz, batch_id bigint"
+    seen = KeyedTable(live_table.tables.spark, f"{live_table.folder}/seen", [ITEM, time], schema, day_of(time))
+    earlier = seen.read(days.__contains__).where(F.col("batch_id") < batch_id)
+    unseen = rows.join(earlier, [ITEM, time], "left_anti")
+    return seen.upsert(unseen.withColumn("batch_id", F.lit(batch_id))).drop("batch_id")

@@ -2,7 +2,10 @@
 
 from contextlib import closing
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -10,11 +13,12 @@ from pyspark.sql import functions as F
 
 from shelfwatch import Tables, cli
 from shelfwatch.reporting_calendar import RUN_WINDOW
-from shelfwatch.sources import feeds
+from shelfwatch.sources import feeds, stored
+from shelfwatch.sources.stored import KeyedTable
 from shelfwatch.streaming.live_table import LiveTable
 from shelfwatch.streaming.shares import LiveSupply
 from shelfwatch.streaming.stock import JointStockouts, StockoutAlerts
-from shelfwatch.streaming.ticks import TickRuns
+from shelfwatch.streaming.ticks import HourlyTickMinutes, TickRuns
 from tests.compare import ParallelChecks, assert_same_rows, defined_rows
 from tests.faults import stopped_at_commit
 from tests.networks import Network, day
@@ -49,8 +53,11 @@ def checks(request, spark, messy_folder, tmp_path_factory):
         deliver_with_crashes(live_table, f"{root}/{name}_landing")
         assert_same_rows(live_table.read(), defined_rows(messy_folder, f"stream_{name}"))
 
-    with closing(ParallelChecks(request, "test_late_rows_and_crashes_change_nothing", check)) as running:
-        yield running
+    # The third batch thus compacts every part that all three have touched.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(stored, "MAX_UPSERTS", 1)
+        with closing(ParallelChecks(request, "test_late_rows_and_crashes_change_nothing", check)) as running:
+            yield running
 
 
 @pytest.mark.parametrize("name", cli.LIVE_TABLES)
@@ -58,6 +65,47 @@ def test_late_rows_and_crashes_change_nothing(request, checks, name):
     checks.wait_for(request)
 
 
+@pytest.fixture(scope="module")
+def costs(request, spark, tmp_path_factory):
+    """Sixty days with the same events each, then one more such day as a small batch."""
+    network, root = Network(), tmp_path_factory.mktemp("costs")
+    _, item, offer = network.stocked_product()
+    for number in range(61):
+        network.store_levels(item, (number + 0.2, 0), (number + 0.4, 5), (number + 0.6, 0), (number + 0.8, 5))
+        network.hub_levels(offer, (number + 0.5, 5), (number + 0.9, 0))
+        network.add("oos_ticks", id_productitem=item, date_tick=day(number + 0.25), ab=True)
+    folder, read, rows_read = network.write(root / "input"), KeyedTable.read, {}
+
+    def counting_read(table: KeyedTable, *parts) -> DataFrame:
+        rows, name = read(table, *parts), Path(table.path).parent.name
+        if name in rows_read:
+            rows_read[name] += sum(pq.read_metadata(urlparse(file).path).num_rows for file in rows.inputFiles())
+        return rows
+
+    def check(name: str) -> None:
+        live_table = cli.LIVE_TABLES[name](Tables.from_folder(spark, folder), f"{root}/{name}")
+        for condition in ("<", ">"):
+            rows_read[name] = 0
+            for feed in live_table.FEEDS:
+                time = "date_tick" if feed == "oos_ticks" else "date_event"
+                rows = getattr(live_table.tables, feed).where(f"{time} {condition} '{day(60)}'")
+                feeds.deliver(rows, f"{root}/{name}_landing", feed)
+            live_table.catch_up(f"{root}/{name}_landing")
+        assert rows_read.pop(name) <= 10
+        assert not (root / name / "checkpoint" / "state").exists()
+        assert_same_rows(live_table.read(), defined_rows(folder, f"stream_{name}"))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KeyedTable, "read", counting_read)
+        with closing(ParallelChecks(request, "test_a_small_batch_reads_little_of_a_long_history", check)) as running:
+            yield running
+
+
+@pytest.mark.parametrize("name", ["stockout_alerts", "joint_stockouts", "tick_minutes_hourly", "tick_runs"])
+def test_a_small_batch_reads_little_of_a_long_history(request, costs, name):
+    costs.wait_for(request)
+
+
 def test_an_alert_is_written_when_it_opens_and_updated_when_it_closes(spark, tmp_path, output):
     network = Network()
     network.store_levels(network.stocked_product()[1], (1, 5), (2, 0), (3, None), (4, 0), (5, 5))
@@ -110,6 +158,17 @@ def test_a_stopped_replay_resumes_and_takes_three_batches_in_all(messy, messy_fo
     assert restarted.has_merged(2) and not restarted.has_merged(3)
 
 
+def test_a_repeated_replay_takes_in_new_rows_and_refuses_other_changes(messy, messy_folder, output):
+    earlier = messy.replace(oos_ticks=messy.oos_ticks.where("id_productitem % 3 > 0 OR ab").distinct())
+    HourlyTickMinutes(earlier, output).replay(n_deliveries=2)
+    expected = defined_rows(messy_folder, "stream_tick_minutes_hourly")
+    assert_same_rows(HourlyTickMinutes(messy, output).replay(), expected)
+    with pytest.raises(ValueError, match="lacks rows"):
+        HourlyTickMinutes(earlier, output).replay()
+    with pytest.raises(ValueError, match="has changed"):
+        HourlyTickMinutes(messy.replace(product_items=messy.product_items.where("id > 1")), output).replay()
+
+
 def test_a_table_that_follows_a_feed_refuses_a_replay(messy, messy_folder, tmp_path, output):
     landing = str(tmp_path / "landing")
     feeds.deliver(messy.supply_plan, landing, "supply_plan")
