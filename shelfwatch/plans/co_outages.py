@@ -1,14 +1,15 @@
 """Products of one provider that run out at the hub together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.clock import micros_between, seconds
+from shelfwatch.functions.clock import MICROSECOND, micros_between, seconds
+from shelfwatch.functions.columns import is_true, or_else
 from shelfwatch.operators import intervals
 from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.intervals import END, START
 from shelfwatch.operators.joins import OTHER_END, OTHER_START, overlap_join
-from shelfwatch.periods import TimeWindow
+from shelfwatch.periods import PERIOD, TimeWindow
 from shelfwatch.plans import outages
 from shelfwatch.plans.catalogue import PRODUCT, PROVIDER
 from shelfwatch.sources.tables import Tables
@@ -16,6 +17,12 @@ from shelfwatch.sources.workspace import materialize
 
 MIN_SIMILARITY = 0.25
 
+# The window is cut into this many slots. One is crowded if it has this many times a provider's usual products out.
+SLOTS = 256
+CROWDED = 2
+# Keeps the filters for candidates on the safe side of floating-point noise.
+_MARGIN = 0.999
+
 
 def main_providers(tables: Tables) -> DataFrame:
     """The provider that most of a product's items name; of equally frequent ones, the smallest id."""
@@ -26,32 +33,90 @@ def main_providers(tables: Tables) -> DataFrame:
 def co_outage_pairs(tables: Tables, window: TimeWindow, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Two products of one provider whose hub outages are similar: time with both out, over time with either out.
 
-    A provider's products are never all paired with each other, and yet no similar pair is missed. Two outages are
-    compared only if they are neighbours in time and their products' total outage times are close enough.
+    A provider's products are never all paired with each other, and yet no similar pair is missed: see
+    :func:`candidate_pairs`. One sweep per product then measures what it shares with each of its candidates.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("The least similarity must be above 0 and at most 1")
+    episodes = provider_episodes(tables, window)
+    candidates = materialize(candidate_pairs(episodes, window, min_similarity))
+    spans = episodes.select(PRODUCT, START, END)
+    of_smaller = spans.withColumnRenamed(PRODUCT, "smaller").join(candidates, "smaller")
+    of_larger = spans.withColumnRenamed(PRODUCT, "larger").join(candidates.select("larger").distinct(), "larger")
+    times = intervals.shared_time(of_smaller, of_larger, ["larger"], by=["smaller"])
+    shared = F.col("shared_micros").cast("bigint")
+    pairs = candidates.join(times, ["smaller", "larger"]).select(
+        F.least("smaller", "larger").alias("product_a"),
+        F.greatest("smaller", "larger").alias("product_b"),
+        PROVIDER,
+        seconds(shared).alias("shared_seconds"),
+        (shared / (F.col("both_totals") - shared)).alias("similarity"),
+    )
+    return pairs.where(F.col("similarity") >= min_similarity)
+
+
+def provider_episodes(tables: Tables, window: TimeWindow) -> DataFrame:
+    """The hub outages of the products that have a provider, with it and with the product's total time ``out``."""
     episodes = materialize(outages.hub_episodes(tables, window).select(PRODUCT, START, END))
     totals = episodes.groupBy(PRODUCT).agg(F.sum(intervals.length()).alias("out"))
-    episodes = materialize(episodes.join(materialize(totals.join(main_providers(tables), PRODUCT)), PRODUCT))
+    return materialize(episodes.join(materialize(totals.join(main_providers(tables), PRODUCT)), PRODUCT))
 
+
+def candidate_pairs(episodes: DataFrame, window: TimeWindow, min_similarity: float) -> DataFrame:
+    """The products with the ``smaller`` and the ``larger`` total of every pair that can be similar.
+
+    This is prefix filtering (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008) on time.
+    A similar pair shares more than either product sets aside, so it also meets in their other time. What it shares
+    there, plus all that one of them set aside, must reach the similarity. So an outage that hits a whole provider
+    pairs only products that have little else, and a chance meeting makes no candidate.
+    """
+    least = _MARGIN * min_similarity
+    spans = materialize(_outside_crowds(episodes, window, least))
     # The similarity is at most the smaller total over the larger, so the larger is in the same class or the next.
-    size_class = F.floor(F.log(1.001 / min_similarity, "out"))
-    product = F.struct("out", PRODUCT)
-    smaller = episodes.select(PROVIDER, size_class.alias("size_class"), product.alias("smaller"), START, END)
+    size_class, product = F.floor(F.log(1 / least, "out")), F.struct("out", PRODUCT, "set_aside")
+    smaller = spans.select(PROVIDER, size_class.alias("size_class"), product.alias("smaller"), START, END)
     classes = F.explode(F.array(size_class, size_class - 1)).alias("size_class")
-    larger = episodes.select(PROVIDER, classes, product.alias("larger"), START, END)
-    within_reach = (F.col("smaller") < F.col("larger")) & (F.col("smaller.out") / F.col("larger.out") >= min_similarity)
+    larger = spans.select(PROVIDER, classes, product.alias("larger"), START, END)
 
-    ids = F.col("smaller")[PRODUCT], F.col("larger")[PRODUCT]
-    shared = F.sum(micros_between(F.greatest(START, OTHER_START), F.least(END, OTHER_END)))
-    either = F.max(F.col("smaller.out") + F.col("larger.out")) - shared
+    seen = F.sum(micros_between(F.greatest(START, OTHER_START), F.least(END, OTHER_END))).alias("seen")
+    both_totals = F.col("smaller.out") + F.col("larger.out")
     return (
         overlap_join(smaller, larger, [PROVIDER, "size_class"])
-        .where(within_reach)
-        .groupBy(F.least(*ids).alias("product_a"), F.greatest(*ids).alias("product_b"), PROVIDER)
-        .agg(seconds(shared).alias("shared_seconds"), (shared / either).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        .where(F.col("smaller") < F.col("larger"))
+        .groupBy("smaller", "larger", PROVIDER)
+        .agg(seen)
+        .where(F.col("seen") + F.greatest("smaller.set_aside", "larger.set_aside") >= least / (1 + least) * both_totals)
+        .select(F.col("smaller")[PRODUCT], F.col("larger")[PRODUCT], PROVIDER, both_totals)
+        .toDF("smaller", "larger", PROVIDER, "both_totals")
+    )
+
+
+def _outside_crowds(episodes: DataFrame, window: TimeWindow, share: float) -> DataFrame:
+    """What is left of the outages once each product has ``set_aside`` under a share of its time, most crowded first."""
+    slot = (window.micros // SLOTS + 1) * MICROSECOND
+    slots = TimeWindow(window.start, window.start + SLOTS * slot).by(slot)
+    pieces = intervals.split_by_period(episodes.withColumn("episode", F.col(START)), slots)
+    crowded_slots = materialize(
+        pieces.groupBy(PROVIDER, PERIOD)
+        .agg(F.count_distinct(PRODUCT).alias("crowd"))
+        .withColumn("usual", F.avg("crowd").over(Window.partitionBy(PROVIDER)))
+        .where(F.col("crowd") > CROWDED * F.col("usual"))
+    )
+    product = Window.partitionBy(PRODUCT)
+    skipped = materialize(
+        pieces.join(crowded_slots, [PROVIDER, PERIOD])
+        .groupBy(PRODUCT, "out", PERIOD, "crowd")
+        .agg(F.sum(intervals.length()).alias("micros"))
+        .withColumn("so_far", F.sum("micros").over(product.orderBy(F.desc("crowd"), PERIOD)))
+        .where(F.col("so_far") < share * F.col("out"))
+        .groupBy(PRODUCT)
+        .agg(F.max("so_far").alias("set_aside"), F.collect_list(PERIOD).alias("skipped_slots"))
+    )
+    return (
+        pieces.join(skipped, PRODUCT, "left")
+        .where(~is_true(F.array_contains("skipped_slots", F.col(PERIOD))))
+        .groupBy(PROVIDER, PRODUCT, "out", or_else("set_aside", 0).alias("set_aside"), "episode")
+        .agg(F.min(START).alias(START), F.max(END).alias(END))
     )
 
 

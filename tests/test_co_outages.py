@@ -1,7 +1,9 @@
-"""Similar hub outages on cases worked by hand."""
+"""Similar hub outages on cases worked by hand, and against comparing every two products."""
+
+import numpy as np
 
 from shelfwatch import Tables, TimeWindow
-from shelfwatch.plans.co_outages import co_outage_clusters, co_outage_pairs
+from shelfwatch.plans.co_outages import candidate_pairs, co_outage_clusters, co_outage_pairs, provider_episodes
 from tests.networks import Network, day
 
 WINDOW = TimeWindow(day(0), day(100))
@@ -16,3 +18,21 @@ def test_a_chain_of_pairs_exactly_on_the_limit_forms_one_cluster(spark, tmp_path
     pairs = co_outage_pairs(tables, WINDOW).select("product_a", "product_b", "similarity")
     assert sorted(map(tuple, pairs.collect())) == [(product, product + 1, 0.25) for product in (1, 2, 3, 4)]
     assert sorted(map(tuple, co_outage_clusters(tables, WINDOW).collect())) == [(p, 1, 5) for p in (1, 2, 3, 4, 5)]
+
+
+def test_an_outage_of_a_whole_large_provider_makes_few_candidates_and_hides_no_pair(spark, tmp_path):
+    network, rng = Network(), np.random.default_rng(0)
+    is_out = np.zeros((2000, 100 * 8), bool)
+    is_out[:, 400:402] = True
+    for steps in is_out:
+        for start in rng.integers(1, 780, 4):
+            steps[start : start + rng.integers(2, 8)] = True
+        changes = np.flatnonzero(np.diff(steps)) + 1
+        network.hub_levels(network.stocked_product()[2], *[(at / 8, 0 if steps[at] else 5) for at in changes])
+    shared = is_out.astype(np.float32) @ is_out.T.astype(np.float32)
+    is_similar = np.triu(5 * shared >= np.add.outer(shared.diagonal(), shared.diagonal()), 1)
+
+    tables = Tables.from_folder(spark, network.write(tmp_path))
+    pairs = co_outage_pairs(tables, WINDOW).select("product_a", "product_b")
+    assert sorted(map(list, pairs.collect())) == (np.argwhere(is_similar) + 1).tolist()
+    assert candidate_pairs(provider_episodes(tables, WINDOW), WINDOW, 0.25).count() < 0.02 * 2000 * 1999 / 2
