@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from shelfwatch.jobs import queries as job_queries
 from shelfwatch.models import queries as model_queries
+from shelfwatch.models.rule_tuning import load_rule
 from shelfwatch.periods import TimeWindow
 from shelfwatch.plans import queries as plan_queries
 from shelfwatch.session import build_session
@@ -39,7 +40,7 @@ LIVE_TABLES = {
 }
 
 # The options that are passed on to a query or live table that has a parameter of the same name.
-_PARAMETERS = ("window", "until", "run_date", "run_dates", "product_ids")
+_PARAMETERS = ("window", "until", "run_date", "run_dates", "product_ids", "rule")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -58,6 +59,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfwatch").setLevel(logging.INFO)
     spark = build_session(settings=dict(args.settings))
+    if "rule" in parameters:
+        parameters["rule"] = load_rule(spark, parameters["rule"])
     if args.command == "follow":
         live_table = target(Tables.from_folder(spark, args.input), args.output, **parameters)
         trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
@@ -101,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-date", type=date.fromisoformat, help="date of the weekly run (default: today)")
     run.add_argument("--run-dates", type=date.fromisoformat, nargs="+", help="dates of several weekly runs")
     run.add_argument("--product-ids", type=int, nargs="+", help="products to report (default: all)")
+    run.add_argument("--rule", metavar="FOLDER", help="output of correction_rule_tuning (default: the standard rule)")
 
     follow = commands.add_parser("follow", parents=[shared], help="keep a live table current from feeds")
     follow.add_argument("name", choices=LIVE_TABLES)

@@ -7,28 +7,34 @@ from pyspark.sql import functions as F
 
 from shelfwatch.plans import correction
 from shelfwatch.plans.catalogue import PRODUCT
-from shelfwatch.sources.stored import SnapshotTable
+from shelfwatch.plans.correction import STANDARD_RULE, CorrectionRule
+from shelfwatch.sources.stored import KeyedTable, SnapshotTable
 from shelfwatch.sources.tables import Tables
 from shelfwatch.sources.workspace import materialize
 
 COEFFICIENT = "purchase_correctioncoef"
 
 
-def apply_corrections(tables: Tables, run_date: date, output: str) -> DataFrame:
+def apply_corrections(tables: Tables, run_date: date, output: str, rule: CorrectionRule = STANDARD_RULE) -> DataFrame:
     """Set the coefficient of every offer to its product's smallest multiplier, as the update requests would.
 
-    The target is the table ``<output>/provider_products``, which starts as a copy of the input and is replaced
-    atomically. Requests that change nothing go to ``<output>/set_aside`` with the reason. The result shows each
-    offer of the target with the coefficient it has in the input, and whether this run assigned one.
+    The target ``<output>/provider_products`` is replaced atomically by the offers as the input has them now, each
+    with the coefficient that this or an earlier run last assigned to its id. Those are kept in
+    ``<output>/assigned``. Requests that change nothing go to ``<output>/set_aside`` with the reason. The result
+    shows each offer of the target with the coefficient it has in the input, and whether this run assigned one.
     """
     tables.check(correction.INPUTS)
-    target = SnapshotTable(tables.spark, f"{output}/provider_products")
-    offers = target.read() if target.exists() else target.replace(tables.provider_products)
-    requests = materialize(correction.correction_requests(tables, run_date))
-    SnapshotTable(tables.spark, f"{output}/set_aside").replace(_unusable(requests, offers), run_date=str(run_date))
-
-    multipliers = materialize(requests.groupBy(PRODUCT).agg(F.min("k").alias("k")))
-    merged = offers.join(multipliers, PRODUCT, "left").withColumn(COEFFICIENT, F.coalesce("k", COEFFICIENT))
+    spark, offers = tables.spark, tables.provider_products
+    target = SnapshotTable(spark, f"{output}/provider_products")
+    if not target.exists():
+        target.replace(offers)
+    requests = materialize(correction.correction_requests(tables, run_date, rule=rule))
+    SnapshotTable(spark, f"{output}/set_aside").replace(_unusable(requests, offers), run_date=str(run_date))
+
+    multipliers = materialize(requests.groupBy(PRODUCT).agg(F.min("k").alias("k")).where(F.col("k").isNotNull()))
+    assigned = KeyedTable(spark, f"{output}/assigned", ["id"], "id bigint, k double")
+    assigned.upsert(offers.join(multipliers, PRODUCT), run_date=str(run_date))
+    merged = offers.join(assigned.read(), "id", "left").withColumn(COEFFICIENT, F.coalesce("k", COEFFICIENT))
     given = tables.provider_products.select("id", F.col(COEFFICIENT).alias("previous_coef"))
     return (
         target.replace(merged.select(*offers.columns), run_date=str(run_date))

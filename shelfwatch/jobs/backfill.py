@@ -1,13 +1,11 @@
 """The history of the purchase multiplier and its inputs, for every past run date."""
 
 import logging
-from collections.abc import Iterable
-from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfwatch.periods import RUN_LENGTH
 from shelfwatch.plans import correction
+from shelfwatch.plans.correction import STANDARD_RULE, CorrectionRule, consecutive_runs
 from shelfwatch.sources.stored import PartitionedTable
 from shelfwatch.sources.tables import Tables
 
@@ -18,25 +16,14 @@ HISTORY_SCHEMA = "run_date date, id_product bigint, psb double, supply double, k
 RUNS_PER_PASS = 13
 
 
-def backfill_corrections(tables: Tables, output: str, runs_per_pass: int = RUNS_PER_PASS) -> DataFrame:
+def backfill_corrections(
+    tables: Tables, output: str, rule: CorrectionRule = STANDARD_RULE, runs_per_pass: int = RUNS_PER_PASS
+) -> DataFrame:
     """Add the run dates of ``weekly_dataset`` that the history table ``output`` lacks, and return that table."""
     tables.check(correction.INPUTS)
     history = PartitionedTable(tables.spark, output, "run_date", HISTORY_SCHEMA)
-    # One value per calendar day at most.
-    run_dates = [row.run_date for row in tables.weekly_dataset.select("run_date").distinct().collect()]
-    for dates in consecutive_runs(history.missing(run_dates), runs_per_pass):
+    for dates in consecutive_runs(history.missing(correction.reported_run_dates(tables)), runs_per_pass):
         log.info("Backfilling %d runs from %s to %s", len(dates), dates[0], dates[-1])
-        multipliers = correction.product_multipliers(tables, dates)
+        multipliers = correction.product_multipliers(tables, dates, rule=rule)
         history.replace_partitions(multipliers.select("run_date", "id_product", "psb", "supply", "k"), dates)
     return history.read()
-
-
-def consecutive_runs(run_dates: Iterable[date], longest: int) -> list[list[date]]:
-    """Run dates in groups of at most ``longest`` whose weeks follow one another without a gap."""
-    groups: list[list[date]] = []
-    for run_date in sorted(run_dates, key=lambda day: (day.weekday(), day)):
-        if groups and groups[-1][-1] + RUN_LENGTH == run_date and len(groups[-1]) < longest:
-            groups[-1].append(run_date)
-        else:
-            groups.append([run_date])
-    return groups

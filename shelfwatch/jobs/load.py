@@ -10,7 +10,7 @@ from shelfwatch.plans import catalogue, movements
 from shelfwatch.plans.catalogue import ITEM, OFFER, PAIR, PRODUCT
 from shelfwatch.plans.stock_logs import LEVEL
 from shelfwatch.sources.schemas import SCHEMAS
-from shelfwatch.sources.stored import KeyedTable, PartitionedTable, SnapshotTable
+from shelfwatch.sources.stored import KeyedTable, PartitionedTable
 from shelfwatch.sources.tables import Tables
 
 LOADED = "loaded"
@@ -42,19 +42,33 @@ def validated_events(tables: Tables) -> DataFrame:
     )
 
 
-def load_stock_logs(tables: Tables, output: str) -> DataFrame:
-    """Replace ``<output>/events``, split by day, and ``<output>/quarantine`` with the rows of both logs.
+class LoadedLogs:
+    """Both logs in a folder, split by ``load_status`` and day. Events and quarantine change in one commit."""
 
-    The result counts what the two tables hold, by log, day and status.
-    """
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._table = PartitionedTable(spark, folder, "load_status", within=["event_day"])
+
+    def events(self) -> DataFrame:
+        """The rows that the metrics can use."""
+        return self._table.read().where(F.col("load_status") == LOADED)
+
+    def quarantine(self) -> DataFrame:
+        """The rows whose owner or product is unknown."""
+        return self._table.read().where(F.col("load_status") != LOADED)
+
+    def load(self, tables: Tables) -> None:
+        """Replace both with the rows of the logs, which are read once."""
+        self._table.replace(validated_events(tables))
+
+
+def load_stock_logs(tables: Tables, output: str) -> DataFrame:
+    """Load both logs into the folder ``output``, and count what it then holds by log, day and status."""
     tables.check(["products", "product_items", "provider_products", "stock_history", "hub_history"])
-    rows, is_loaded = validated_events(tables), F.col("load_status") == LOADED
-    events = PartitionedTable(tables.spark, f"{output}/events", "event_day")
-    events.replace(rows.where(is_loaded))
-    rejected = SnapshotTable(tables.spark, f"{output}/quarantine").replace(rows.where(~is_loaded))
+    logs = LoadedLogs(tables.spark, output)
+    logs.load(tables)
     return (
-        events.read()
-        .unionByName(rejected)
+        logs.events()
+        .union(logs.quarantine())
         .groupBy("log_name", "event_day", "load_status")
         .agg(
             F.count("*").alias("n_rows"),

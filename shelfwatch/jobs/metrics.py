@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch.periods import TimeWindow
 from shelfwatch.plans import availability, correction, sale_share
 from shelfwatch.plans.catalogue import PRODUCT
+from shelfwatch.plans.correction import STANDARD_RULE, CorrectionRule
 from shelfwatch.sources.stored import SnapshotTable
 from shelfwatch.sources.tables import Tables
 
@@ -39,7 +40,9 @@ def write_sale_share_report(
     return SnapshotTable(tables.spark, output).replace(report, window=str(window))
 
 
-def write_correction_requests(tables: Tables, output: str, run_date: date | None = None) -> DataFrame:
+def write_correction_requests(
+    tables: Tables, output: str, run_date: date | None = None, rule: CorrectionRule = STANDARD_RULE
+) -> DataFrame:
     """Store and return the update requests of a run, by default today's. They are written, never executed.
 
     Under ``output``, the table ``requests`` holds the rows, ``statements`` their text with one request per line,
@@ -48,7 +51,7 @@ def write_correction_requests(tables: Tables, output: str, run_date: date | None
     run_date = run_date or date.today()
     spark, notes = tables.spark, {"run_date": str(run_date)}
     tables.check(correction.INPUTS)
-    requests = correction.correction_requests(tables, run_date)
+    requests = correction.correction_requests(tables, run_date, rule=rule)
     requests = SnapshotTable(spark, f"{output}/requests").replace(requests, **notes)
     SnapshotTable(spark, f"{output}/statements", "text").replace(requests.select("request"), **notes)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch.periods import PERIOD, TimeWindow
 from shelfwatch.plans import availability, correction, sale_share
 from shelfwatch.plans.catalogue import PRODUCT
-from shelfwatch.sources.schemas import SCHEMAS
+from shelfwatch.plans.correction import STANDARD_RULE, CorrectionRule, correction_requests
 from shelfwatch.sources.stored import PartitionedTable, SnapshotTable
 from shelfwatch.sources.tables import Tables
 
@@ -40,9 +40,9 @@ class MetricsStore:
         folders = self._metrics.notes()["runs"][str(run_date)]["folders"]
         return self._spark.read.parquet(f"{self._folder}/{folders[metric]}")
 
-    def publish(self, tables: Tables, run_date: date) -> DataFrame:
+    def publish(self, tables: Tables, run_date: date, rule: CorrectionRule = STANDARD_RULE) -> DataFrame:
         """Run or resume the metrics for a date, replace what was published for it, and return its joined rows."""
-        tables.check(SCHEMAS)
+        tables.check({*correction.INPUTS, *sale_share.INPUTS})
         window = TimeWindow.for_run(run_date)
         runs = self._metrics.notes().get("runs", {})
         edition = runs.get(str(run_date), {}).get("edition", 0) + 1
@@ -60,7 +60,7 @@ class MetricsStore:
         scores = step("availability_score", lambda: availability.availability_score(tables, window))
         shares = step("sale_share_report", lambda: sale_share.sale_share_report(tables, window))
         week_scores = scores.withColumn(PERIOD, F.lit(0))
-        requests = step("correction_requests", lambda: correction.correction_requests(tables, run_date, week_scores))
+        requests = step("correction_requests", lambda: correction_requests(tables, run_date, week_scores, rule))
         joined = (
             scores.select(PRODUCT, "psb")
             .join(shares.select(PRODUCT, "pv_ab", "pv"), PRODUCT, "full")

@@ -4,15 +4,15 @@ Each returns rows that it has stored under ``output``; by default that is a new
 """
 
 from collections.abc import Sequence
-from datetime import date
-from itertools import accumulate
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.jobs import apply, backfill, estimates, integrity, load, metrics, publish, refresh
+from shelfwatch.jobs import apply, archive, backfill, estimates, integrity, load, metrics, publish, refresh
 from shelfwatch.periods import TimeWindow
 from shelfwatch.plans import availability
-from shelfwatch.reporting_calendar import REPORT_WINDOW, RUN_DATE
+from shelfwatch.plans.correction import STANDARD_RULE, CorrectionRule
+from shelfwatch.reporting_calendar import ARCHIVE_CUTOFF, REPORT_WINDOW, RUN_DATE
 from shelfwatch.sources.feeds import in_deliveries
 from shelfwatch.sources.tables import Tables
 from shelfwatch.sources.workspace import new_folder
@@ -38,30 +38,45 @@ def sale_share_report(
 
 
 def correction_requests(
-    spark: SparkSession, folder: str, run_date: date = RUN_DATE, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    run_date: date = RUN_DATE,
+    output: str | None = None,
+    rule: CorrectionRule = STANDARD_RULE,
 ) -> DataFrame:
     """Each product's capped purchase multiplier, with the update request that would set it."""
-    return metrics.write_correction_requests(Tables.from_folder(spark, folder), output or new_folder(spark), run_date)
+    tables = Tables.from_folder(spark, folder)
+    return metrics.write_correction_requests(tables, output or new_folder(spark), run_date, rule)
 
 
 def correction_apply(
-    spark: SparkSession, folder: str, run_date: date = RUN_DATE, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    run_date: date = RUN_DATE,
+    output: str | None = None,
+    rule: CorrectionRule = STANDARD_RULE,
 ) -> DataFrame:
     """The provider offers after a run's multipliers were merged into a stored copy of them."""
-    return apply.apply_corrections(Tables.from_folder(spark, folder), run_date, output or new_folder(spark))
+    return apply.apply_corrections(Tables.from_folder(spark, folder), run_date, output or new_folder(spark), rule)
 
 
 def metrics_run_publish(
-    spark: SparkSession, folder: str, run_date: date = RUN_DATE, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    run_date: date = RUN_DATE,
+    output: str | None = None,
+    rule: CorrectionRule = STANDARD_RULE,
 ) -> DataFrame:
     """All three metrics for one run date, published together."""
     store = publish.MetricsStore(spark, output or new_folder(spark))
-    return store.publish(Tables.from_folder(spark, folder), run_date)
+    return store.publish(Tables.from_folder(spark, folder), run_date, rule)
 
 
-def correction_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def correction_backfill(
+    spark: SparkSession, folder: str, output: str | None = None, rule: CorrectionRule = STANDARD_RULE
+) -> DataFrame:
     """The purchase multiplier and its inputs for every past run date."""
-    return backfill.backfill_corrections(Tables.from_folder(spark, folder), output or new_folder(spark))
+    return backfill.backfill_corrections(Tables.from_folder(spark, folder), output or new_folder(spark), rule)
 
 
 def availability_incremental_refresh(
@@ -71,9 +86,7 @@ def availability_incremental_refresh(
     tables = Tables.from_folder(spark, folder)
     tables.check(availability.INPUTS)
     scores = refresh.WeeklyScores(spark, output or new_folder(spark), window)
-    store_logs, hub_logs = (accumulate(in_deliveries(tables, name), DataFrame.union) for name in refresh.LOGS)
-    for store_log, hub_log in zip(store_logs, hub_logs, strict=True):
-        scores.refresh(tables.replace(stock_history=store_log, hub_history=hub_log))
+    scores.catch_up(tables)
     return scores.read()
 
 
@@ -82,6 +95,15 @@ def stock_log_load(spark: SparkSession, folder: str, output: str | None = None)
     return load.load_stock_logs(Tables.from_folder(spark, folder), output or new_folder(spark))
 
 
+def stock_log_archive(
+    spark: SparkSession, folder: str, until: datetime = ARCHIVE_CUTOFF, output: str | None = None
+) -> DataFrame:
+    """The daily counts of both logs after the events that no later window needs were moved to an archive."""
+    logs = archive.ArchivedLogs(spark, output or new_folder(spark))
+    logs.archive(Tables.from_folder(spark, folder), until)
+    return logs.counts()
+
+
 def sale_history_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The clean sale intervals that remain after the whole feed was merged, delivery by delivery."""
     tables = Tables.from_folder(spark, folder)

@@ -9,6 +9,7 @@ from shelfwatch.plans import catalogue
 from shelfwatch.plans.availability import Availability
 from shelfwatch.plans.catalogue import ITEM, OFFER, PRODUCT
 from shelfwatch.plans.stock_logs import LOG_OWNERS
+from shelfwatch.sources.feeds import delivery_borders
 from shelfwatch.sources.stored import KeyedTable
 from shelfwatch.sources.tables import Tables
 from shelfwatch.sources.workspace import materialize
@@ -23,8 +24,8 @@ HighestIds = dict[str, int | None]
 class WeeklyScores:
     """The stored scores for the weeks of a window.
 
-    The logs must grow in id order while the catalogue stays the same. The highest id taken from each log is
-    committed together with the scores, so a refresh that is stopped or repeated does no harm.
+    The logs must grow in id order. The highest id taken from each is committed together with the scores, so a
+    refresh that is stopped or repeated does no harm.
     """
 
     def __init__(self, spark: SparkSession, path: str, window: TimeWindow) -> None:
@@ -46,17 +47,34 @@ class WeeklyScores:
         """Take in the events that were added to the logs since the last refresh.
 
         Only products with new events are scored again, but in all weeks: a late event can restate any of them.
+        After a change to the catalogue all products are, and those that have left the assortment are removed.
         """
-        taken = self.highest_ids()
+        taken, known_catalogue = self.highest_ids(), self._table.notes().get("catalogue")
         available = {name: getattr(tables, name).agg(F.max("id")).first()[0] for name in LOGS}
-        if taken is not None:
-            if not _is_ahead(available, taken):
-                return
-            if _is_ahead(taken, available):
-                raise ValueError(f"The logs end at the ids {available}, but the scores already cover {taken}")
-            tables = tables.for_products(materialize(_products_with_new_events(tables, taken)))
-        scores = Availability(tables, self._weeks).scores().withColumn("week_start", self._weeks.first_day())
-        self._table.upsert(scores, window=str(self._weeks.window), highest_ids=available)
+        current_catalogue = tables.fingerprint(catalogue.INPUTS)
+        if current_catalogue == known_catalogue and not _is_ahead(available, taken):
+            return
+        if taken is not None and _is_ahead(taken, available):
+            raise ValueError(f"The logs end at the ids {available}, but the scores already cover {taken}")
+
+        if current_catalogue == known_catalogue:
+            scores = self._scores(tables.for_products(materialize(_products_with_new_events(tables, taken))))
+        else:
+            scores = self._scores(tables).join(self.read().drop("psb"), self._table.key, "full")
+        notes = {"window": str(self._weeks.window), "highest_ids": available, "catalogue": current_catalogue}
+        self._table.upsert(scores, remove=F.col("psb").isNull(), **notes)
+
+    def catch_up(self, tables: Tables) -> None:
+        """Refresh in several steps, each with a further share of the events above the stored ids."""
+        new = _new_events(tables, self.highest_ids() or dict.fromkeys(LOGS))
+        for borders in zip(*[delivery_borders(new, name) for name in LOGS], strict=True):
+            ends = {name: int(border) for name, border in zip(LOGS, borders, strict=True) if border is not None}
+            logs = {name: getattr(tables, name).where(F.col("id") <= end) for name, end in ends.items()}
+            self.refresh(tables.replace(**logs))
+        self.refresh(tables)
+
+    def _scores(self, tables: Tables) -> DataFrame:
+        return Availability(tables, self._weeks).scores().withColumn("week_start", self._weeks.first_day())
 
 
 def _is_ahead(ids: HighestIds, others: HighestIds) -> bool:
@@ -64,11 +82,15 @@ def _is_ahead(ids: HighestIds, others: HighestIds) -> bool:
     return any(ids[name] is not None and (others[name] is None or ids[name] > others[name]) for name in LOGS)
 
 
+def _new_events(tables: Tables, taken: HighestIds) -> Tables:
+    """The tables with only the events above the given ids in their logs."""
+    started = {name: highest for name, highest in taken.items() if highest is not None}
+    return tables.replace(**{name: getattr(tables, name).where(F.col("id") > started[name]) for name in started})
+
+
 def _products_with_new_events(tables: Tables, taken: HighestIds) -> DataFrame:
     def owners(log_name: str) -> DataFrame:
-        events = getattr(tables, log_name)
-        new = events if taken[log_name] is None else events.where(F.col("id") > taken[log_name])
-        return new.select(LOG_OWNERS[log_name]).distinct()
+        return getattr(_new_events(tables, taken), log_name).select(LOG_OWNERS[log_name]).distinct()
 
     in_stores = catalogue.item_pairs(tables).join(owners("stock_history"), ITEM).select(PRODUCT)
     at_hub = catalogue.offer_products(tables).join(owners("hub_history"), OFFER).select(PRODUCT)

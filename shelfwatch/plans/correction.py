@@ -5,8 +5,8 @@ supply completeness over availability. The weekly measures ``pwo_total`` and ``r
 corrected at all, and its shelf life caps the multiplier.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
@@ -69,6 +69,18 @@ class CorrectionRule:
 STANDARD_RULE = CorrectionRule()
 
 
+def rule_for_measures(weekly: DataFrame, strict_share: float = 0.6, relaxed_share: float = 0.8) -> CorrectionRule:
+    """The standard caps with limits that suit weekly measures on another scale than the upstream report's.
+
+    The two limits on ``pwo_total`` let through at least the given shares of the rows, and an ``rpr`` is high from
+    its median on. A measure without any value keeps its standard limits.
+    """
+    quantiles = F.percentile_approx("pwo_total", [strict_share, relaxed_share]), F.percentile_approx("rpr", 0.5)
+    limits, high_rpr = weekly.agg(*quantiles).first()
+    rule = CorrectionRule(*limits or ())
+    return rule if high_rpr is None else replace(rule, high_rpr=high_rpr)
+
+
 def shelf_life_days(tables: Tables, rule: CorrectionRule = STANDARD_RULE) -> DataFrame:
     """Each storage condition's shelf life in days, and the cap that it puts on the multiplier."""
     days = F.lit(DAYS_FOR_UNKNOWN_UNIT)
@@ -91,6 +103,22 @@ def run_weeks(run_dates: Sequence[date]) -> Periods:
     return TimeWindow(TimeWindow.for_run(min(run_dates)).start, TimeWindow.for_run(max(run_dates)).end).by(RUN_LENGTH)
 
 
+def consecutive_runs(run_dates: Iterable[date], longest: int) -> list[list[date]]:
+    """Run dates in groups of at most ``longest`` whose weeks follow one another without a gap."""
+    groups: list[list[date]] = []
+    for run_date in sorted(run_dates, key=lambda day: (day.weekday(), day)):
+        if groups and groups[-1][-1] + RUN_LENGTH == run_date and len(groups[-1]) < longest:
+            groups[-1].append(run_date)
+        else:
+            groups.append([run_date])
+    return groups
+
+
+def reported_run_dates(tables: Tables) -> list[date]:
+    """The run dates of ``weekly_dataset``, of which there is at most one per calendar day."""
+    return [row.run_date for row in tables.weekly_dataset.select("run_date").distinct().collect()]
+
+
 def correction_inputs(tables: Tables, run_dates: Sequence[date], scores: DataFrame | None = None) -> DataFrame:
     """The weekly rows of some run dates, with the ``psb`` and ``supply`` of the week that each looks back on.
 
@@ -127,10 +155,12 @@ def with_multiplier(inputs: DataFrame, rule: CorrectionRule = STANDARD_RULE) ->
     return steps.withColumns({"k": F.when(raw_k > cap, cap).otherwise(raw_k), "reason": reason})
 
 
-def product_multipliers(tables: Tables, run_dates: Sequence[date], scores: DataFrame | None = None) -> DataFrame:
+def product_multipliers(
+    tables: Tables, run_dates: Sequence[date], scores: DataFrame | None = None, rule: CorrectionRule = STANDARD_RULE
+) -> DataFrame:
     """One multiplier per run date and product: the smallest, which is that of its shortest shelf life."""
     inputs = correction_inputs(tables, run_dates, scores)
-    return with_multiplier(inputs.join(shortest_shelf_life(tables), PRODUCT, "left"))
+    return with_multiplier(inputs.join(shortest_shelf_life(tables), PRODUCT, "left"), rule)
 
 
 def correction_breakdown(
@@ -152,7 +182,7 @@ def correction_requests(
     return correction_breakdown(tables, run_date, scores, rule).select(PRODUCT, "k", request.alias("request"))
 
 
-def corrected_purchase_plan(tables: Tables, run_date: date) -> DataFrame:
+def corrected_purchase_plan(tables: Tables, run_date: date, rule: CorrectionRule = STANDARD_RULE) -> DataFrame:
     """Each product's orders for the week from a run date, before and after the multiplier, in whole packages."""
     week_start = datetime.combine(run_date, time())
     lines = supply.lines_due(tables, TimeWindow(week_start, week_start + WEEK))
@@ -163,7 +193,7 @@ def corrected_purchase_plan(tables: Tables, run_date: date) -> DataFrame:
         .groupBy(PRODUCT, supply.ordered_amount().alias("amount"), package.alias("package"))
         .agg(F.count("*").alias("n_lines"))
     )
-    multipliers = product_multipliers(tables, [run_date]).where(F.col("k") > 0).select(PRODUCT, "k")
+    multipliers = product_multipliers(tables, [run_date], rule=rule).where(F.col("k") > 0).select(PRODUCT, "k")
     k = or_else("k", 1.0)
     # Without rounding, floating-point noise in an exact number of packages would order one more.
     packages = F.ceil(F.round(F.col("amount") * k / F.col("package"), 6))

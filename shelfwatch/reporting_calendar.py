@@ -1,6 +1,6 @@
 """The dates that the ready-made queries use unless they are given others."""
 
-from datetime import date
+from datetime import date, datetime
 
 from shelfwatch.functions.clock import WEEK
 from shelfwatch.periods import TimeWindow
@@ -17,6 +17,9 @@ RUN_WINDOW = TimeWindow.for_run(RUN_DATE)
 FORECAST_START = RUN_DATE - WEEK
 HELD_OUT_ORDERS_START = REPORT_WINDOW.end - 2 * WEEK
 
+# Reports from this time on are served by the live logs; what only earlier ones need is archived.
+ARCHIVE_CUTOFF = datetime(2024, 2, 5)
+
 FEBRUARY = TimeWindow.parse("2024-02-01", "2024-03-01")
 # A window off the full hour, which shows what the clamping of sale intervals loses.
 OFF_HOUR_WINDOW = TimeWindow.parse("2024-02-01 09:30", "2024-03-01 18:45")

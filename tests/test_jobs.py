@@ -1,6 +1,7 @@
 """What the batch jobs store, and how they behave when stopped and run again."""
 
 import json
+from dataclasses import asdict
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 
 from shelfwatch import Tables, TimeWindow, cli
 from shelfwatch.jobs import apply, backfill, integrity, load, metrics
+from shelfwatch.jobs.archive import ArchivedLogs
 from shelfwatch.jobs.publish import MetricsStore
 from shelfwatch.jobs.refresh import WeeklyScores
-from shelfwatch.reporting_calendar import REPORT_WINDOW, RUN_DATE, RUN_WINDOW
+from shelfwatch.plans.availability import availability_score
+from shelfwatch.plans.correction import CorrectionRule
+from shelfwatch.reporting_calendar import ARCHIVE_CUTOFF, REPORT_WINDOW, RUN_DATE, RUN_WINDOW
 from shelfwatch.sources.stored import PartitionedTable, SnapshotTable
 from shelfwatch.sources.tables import SchemaError
 from tests.compare import assert_same_rows, defined_rows
@@ -91,6 +95,25 @@ def test_applying_corrections_is_atomic_and_repeatable(spark, todays_run, output
     assert dict(set_aside.select("id_product", "reason").collect()) == {2: "null_k", 3: "no_offer"}
 
 
+def test_a_later_run_sees_new_and_changed_offers_and_keeps_earlier_coefficients(spark, todays_run, output):
+    offers, today = todays_run.provider_products, date.today()
+    earlier_offers = offers.where("id <> 3").withColumn("weight", F.lit(99.0)).fillna(7, [apply.COEFFICIENT])
+    apply.apply_corrections(todays_run.replace(provider_products=earlier_offers), today, output)
+    later = apply.apply_corrections(todays_run, today + timedelta(weeks=1), output)
+    expected = [(1, 1, None, 2.0, False), (2, 1, 1.1, 2.0, False), (3, 2, 1.2, 1.2, False), (4, 4, None, None, False)]
+    assert sorted(map(tuple, later.collect())) == expected
+    target = SnapshotTable(spark, f"{output}/provider_products").read()
+    assert_same_rows(target.drop(apply.COEFFICIENT), offers.drop(apply.COEFFICIENT))
+
+
+@pytest.mark.parametrize(("query", "table"), [("correction_requests", "requests"), ("metrics_run_publish", "metrics")])
+def test_the_command_line_takes_a_stored_rule(spark, todays_run, tmp_path, output, query, table):
+    rule, folder = str(tmp_path / "rule"), str(tmp_path / "input")
+    SnapshotTable(spark, rule).replace(spark.range(1), rule=asdict(CorrectionRule(caps=(1.25, 1.25, 3.0, 3.5))))
+    cli.main(["run", query, "--input", folder, "--output", output, "--rule", rule])
+    assert {row.k for row in spark.read.parquet(f"{output}/{table}").where("id_product = 1").collect()} == {1.25}
+
+
 def test_a_stopped_rerun_stays_invisible_and_resumes_where_it_stopped(spark, messy, messy_folder, output):
     store = MetricsStore(spark, output)
     earlier_run = store.publish(messy, RUN_DATE - timedelta(weeks=1)).toArrow()
@@ -158,12 +181,38 @@ def test_a_refresh_restates_only_the_products_with_new_events(spark, tmp_path, o
         WeeklyScores(spark, output, REPORT_WINDOW).refresh(after)
 
 
-def test_loading_the_logs_again_writes_no_row_twice(spark, messy, messy_folder, output):
+def test_catching_up_after_the_tables_grew_unevenly_equals_a_fresh_run(spark, messy, messy_folder, output):
+    def first_part(name: str, share: float):
+        return getattr(messy, name).where(F.col("id") <= share * messy.row_count(name))
+
+    scores = WeeklyScores(spark, output, REPORT_WINDOW)
+    earlier_products = first_part("products", 0.9).withColumn("deleted", F.lit(False))
+    logs = {"stock_history": first_part("stock_history", 0.5), "hub_history": first_part("hub_history", 0.8)}
+    scores.refresh(messy.replace(products=earlier_products, **logs))
+    scores.catch_up(messy)
+    assert_same_rows(scores.read(), defined_rows(messy_folder, "availability_incremental_refresh"))
+
+
+def test_archiving_in_steps_loses_nothing_and_changes_no_later_score(spark, messy, messy_folder, output):
+    logs = ArchivedLogs(spark, output)
     with stopped_at_commit(2):
+        logs.archive(messy.replace(stock_history=messy.stock_history.where("id < 500")), day(20))
+    logs.archive(messy.replace(stock_history=messy.stock_history.where("id > 100")), ARCHIVE_CUTOFF)
+    assert_same_rows(logs.counts(), defined_rows(messy_folder, "stock_log_archive"))
+    assert_same_rows(logs.live("stock_history").union(logs.archived("stock_history")), messy.stock_history)
+    window = TimeWindow(ARCHIVE_CUTOFF, REPORT_WINDOW.end)
+    expected = defined_rows(messy_folder, "availability_score", window)
+    assert_same_rows(availability_score(logs.in_place_of(messy), window), expected)
+    with pytest.raises(ValueError, match="already archived"):
+        logs.archive(messy, day(20))
+
+
+def test_loading_the_logs_again_writes_no_row_twice(spark, messy, messy_folder, output):
+    with stopped_at_commit(1, after=True):
         load.load_stock_logs(messy, output)
     assert_same_rows(load.load_stock_logs(messy, output), defined_rows(messy_folder, "stock_log_load"))
-    rejected = SnapshotTable(spark, f"{output}/quarantine").read()
-    stored = PartitionedTable(spark, f"{output}/events", "event_day").read().unionByName(rejected)
+    rejected = load.LoadedLogs(spark, output).quarantine()
+    stored = load.LoadedLogs(spark, output).events().unionByName(rejected)
     assert_same_rows(stored.where("log_name = 'hub'").select(*messy.hub_history.columns), messy.hub_history)
     assert {row.load_status for row in rejected.collect()} == {"unknown_owner", "unknown_product"}
 

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import Tables, limits
+from shelfwatch.jobs import load
 from shelfwatch.operators.joins import lookup_join
 from shelfwatch.plans import availability, co_outages, correction, outages, sale_share, supply
+from shelfwatch.plans.stock_logs import LOG_OWNERS
 from shelfwatch.reporting_calendar import REPORT_WINDOW, RUN_DATE
+from tests.plans import recorded_queries
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -18,23 +21,18 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @pytest.fixture
-def plans(spark, messy_folder, monkeypatch) -> Callable[..., str]:
-    """Gives the plans of a report and of all that it materializes, with long timelines cut."""
-    session, materialized = spark.newSession(), []
-    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+def plans(spark, messy_folder) -> Callable[..., str]:
+    """Gives the plans of a report and of every query that building it runs, with long timelines cut."""
+    session = spark.newSession()
     session.conf.set(limits.LONGEST_KEY.setting, "100")
-    frame_class = type(session.range(1))
-    checkpoint = frame_class.checkpoint
-
-    def recording_checkpoint(rows: DataFrame) -> DataFrame:
-        materialized.append(plan_of(rows))
-        return checkpoint(rows)
+    # An adaptive plan is shown twice, as it began and as it ended.
+    session.conf.set("spark.sql.adaptive.enabled", "false")
 
     def plans_of(report: Callable[..., DataFrame]) -> str:
-        last = plan_of(report(Tables.from_folder(session, messy_folder), REPORT_WINDOW))
-        return "\n".join([*materialized, last])
+        with recorded_queries(session) as executed:
+            last = plan_of(report(Tables.from_folder(session, messy_folder), REPORT_WINDOW))
+        return "\n".join([*executed, last])
 
-    monkeypatch.setattr(frame_class, "checkpoint", recording_checkpoint)
     return plans_of
 
 
@@ -42,11 +40,18 @@ def scans(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
 
-def test_the_score_sorts_each_log_from_one_scan_of_the_columns_it_needs(plans):
+def test_the_score_counts_each_log_draws_from_its_ids_and_then_sorts_it_once(plans):
     plan = plans(availability.availability_score)
-    for log in ("stock_history", "hub_history"):
-        (scan,) = scans(plan, log)
-        assert "id_type" not in scan
+    for log, owner in LOG_OWNERS.items():
+        columns = [re.findall(r"(\w+):\w", scan.partition("ReadSchema")[2]) for scan in scans(plan, log)]
+        # The draw is cached, so its scan shows in both queries on it.
+        assert columns == [[], ["id", owner], ["id", owner], ["id", owner, "date_event", "instock_count"]]
+    assert len(scans(plan, "product_items")) == 3
+
+
+def test_loading_reads_each_log_once(plans, output):
+    plan = plans(lambda tables, _: load.load_stock_logs(tables, output))
+    assert [len(scans(plan, log)) for log in LOG_OWNERS] == [1, 1]
 
 
 @pytest.mark.parametrize(
