@@ -198,6 +198,10 @@ def weekly_measures(tables: Tables, run_dates: Sequence[date]) -> DataFrame:
     The upstream report doesn't publish its formulas, so these are this library's own. ``rpr`` is the units that a
     product sold in the whole network. ``pwo_total`` is the units written off as a percentage of the week's
     volume: what the hub received or what left the stores, whichever is more. It is null if nothing moved.
+
+    The standard limits of the correction belong to the upstream scales. On these measures they hold back only
+    products that lose over a tenth of their volume, and 200 units are many or few depending on the network's size.
+    :func:`~shelfwatch.plans.correction.rule_for_measures` gives limits that hold back a chosen share instead.
     """
     weeks = correction.run_weeks(run_dates)
     sold, written_off = or_else("units_sold", 0), or_else("units_written_off", 0)

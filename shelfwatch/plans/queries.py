@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.periods import TimeWindow
 from shelfwatch.plans import (
+    applied,
     audits,
     availability,
     catalogue,
@@ -21,6 +22,7 @@ from shelfwatch.plans import (
     supply,
     table_functions,
 )
+from shelfwatch.plans.correction import STANDARD_RULE, CorrectionRule
 from shelfwatch.reporting_calendar import FEBRUARY, OFF_HOUR_WINDOW, REPORT_WINDOW, RUN_DATE, RUN_DATES, RUN_WINDOW
 from shelfwatch.sources.tables import Tables
 
@@ -140,14 +142,23 @@ def shelf_life_days(spark: SparkSession, folder: str) -> DataFrame:
     return correction.shelf_life_days(Tables.from_folder(spark, folder))
 
 
-def correction_breakdown(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def correction_breakdown(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, rule: CorrectionRule = STANDARD_RULE
+) -> DataFrame:
     """Every input and step behind each purchase multiplier, and the rule that decided it."""
-    return correction.correction_breakdown(Tables.from_folder(spark, folder), run_date)
+    return correction.correction_breakdown(Tables.from_folder(spark, folder), run_date, rule=rule)
 
 
-def corrected_purchase_plan(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def corrected_purchase_plan(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, rule: CorrectionRule = STANDARD_RULE
+) -> DataFrame:
     """The coming week's orders with the multipliers applied, in whole packages."""
-    return correction.corrected_purchase_plan(Tables.from_folder(spark, folder), run_date)
+    return correction.corrected_purchase_plan(Tables.from_folder(spark, folder), run_date, rule=rule)
+
+
+def correction_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What each raised multiplier did to the next week, compared with similar products that were left alone."""
+    return applied.correction_effects(Tables.from_folder(spark, folder))
 
 
 def store_outage_episodes(spark: SparkSession, folder: str, window: TimeWindow = REPORT_WINDOW) -> DataFrame:

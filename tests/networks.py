@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from shelfwatch.plans.applied import PRODUCT_WEEK
 from shelfwatch.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {
@@ -97,6 +98,7 @@ class MessyNetwork(Network):
         for add_rows, per_product in ((self._add_sale, 12), (self._add_tick_run, 8), (self._add_order, 25)):
             for _ in range(per_product * n_products):
                 add_rows()
+        self._add_applied_corrections()
 
     def _pick(self, *choices):
         return self._random.choice(choices)
@@ -169,6 +171,12 @@ class MessyNetwork(Network):
             self.add("oos_ticks", id_productitem=item, date_tick=when, **flags)
             when += timedelta(seconds=self._mostly(900, 0, 1200, 1201, 1800))
 
+    def _add_applied_corrections(self) -> None:
+        for week in self.rows["weekly_dataset"]:
+            for _ in range(self._mostly(1, 0, 2, 3)):
+                k_applied = self._mostly(self._pick(1.0, 1.0, 1.5), None, 0.0, 0.8, 15.0)
+                self.add("applied_corrections", k_applied=k_applied, **{key: week[key] for key in PRODUCT_WEEK})
+
     def _add_order(self) -> None:
         pick, mostly = self._pick, self._mostly
         line = {
