@@ -3,10 +3,11 @@
 import logging
 from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import WEEK, day_of
+from shelfwatch.functions.columns import or_else
 from shelfwatch.models import linear
 from shelfwatch.plans import catalogue, movements
 from shelfwatch.plans.catalogue import ITEM, PRODUCT
@@ -18,21 +19,26 @@ log = logging.getLogger(__name__)
 
 # A product's whole history is condensed into fading means of ln(1 + units), with these half-lives in days.
 HALF_LIVES = {"fast_mean": 2, "medium_mean": 7, "slow_mean": 28}
-# How to blend them is learned by forecasting each of the weeks of up to a year before the forecast.
-MAX_PRACTICE_WEEKS = 52
+# The weights of a running sum are relative to the end of an era of this many days, so that they stay within the
+# range of a double however long the history is. It changes no result.
+ERA_DAYS = 1001
 
 
 def forecast_demand(tables: Tables, first_day: date, output: str) -> DataFrame:
     """Forecast the units of each assortment product for the seven days from ``first_day``, from earlier events only.
 
-    The rows, which also show the actual units, replace the table ``output``. Its notes give the mean absolute
-    error of ln(1 + units) beside that of repeating the week before.
+    How to blend the fading means is learned by forecasting every earlier week that has any history before it.
+    Only if there is no such week is the slowest mean taken as it is.
+
+    The rows, which also show the actual units, replace the table ``output``. Its notes give the ``method``, its
+    ``n_examples``, and the mean absolute error of ln(1 + units) beside that of repeating the week before.
     """
     sales = materialize(_daily_sales(tables, first_day))
     history_days = -(sales.where(F.col("day") < 0).agg(F.min("day")).first()[0] or 0)
     examples = materialize(_examples(sales, catalogue.assortment_products(tables), history_days))
     training, coming = examples.where(F.col("day") < 0), examples.where(F.col("day") >= 0)
-    if training.isEmpty():
+    n_examples = training.count()
+    if not n_examples:
         coming = coming.withColumn("prediction", F.col("slow_mean"))
     else:
         coming = linear.fit_regression(training.withColumn("label", F.log1p("actual_units")), "label").transform(coming)
@@ -45,7 +51,8 @@ def forecast_demand(tables: Tables, first_day: date, output: str) -> DataFrame:
     log.info("The forecast's error is %s; repeating last week would give %s", *errors)
     sale_day = F.date_add(F.lit(first_day), "day").alias("sale_day")
     forecast = coming.select(PRODUCT, sale_day, "actual_units", "forecast_units")
-    return SnapshotTable(tables.spark, output).replace(forecast, **errors.asDict())
+    notes = {"method": "regression" if n_examples else "slow_mean", "n_examples": n_examples}
+    return SnapshotTable(tables.spark, output).replace(forecast, **notes, **errors.asDict())
 
 
 def _daily_sales(tables: Tables, first_day: date) -> DataFrame:
@@ -59,29 +66,30 @@ def _daily_sales(tables: Tables, first_day: date) -> DataFrame:
 def _examples(sales: DataFrame, products: DataFrame, history_days: int) -> DataFrame:
     """Every product and day of the forecast week and of the practice weeks before it, with its features.
 
-    A week's features come from the days before it. The first week of the history has none, so it isn't practised.
+    A week's features come from the days before it, so a week that has none of the history before it isn't practised.
     """
-    n_practice_weeks = max(0, min(MAX_PRACTICE_WEEKS, history_days // 7 - 1))
-    each_week = F.explode(F.sequence(F.lit(-7 * n_practice_weeks), F.lit(0), F.lit(7))).alias("week_start")
-    means = [_fading_mean(half_life, history_days).alias(name) for name, half_life in HALF_LIVES.items()]
-    earlier_sales = sales.select("*", each_week).where(F.col("day") < F.col("week_start"))
-    week_before = sales.select(PRODUCT, (F.col("day") + 7).alias("day"), F.col("units_sold").alias("week_before"))
+    day, week_start = F.col("day"), F.col("week_start")
+    own_era = F.floor(-week_start / ERA_DAYS)
+    # A product has one row per day of the calendar, which takes part in the sums of its own era and all later ones.
+    era = Window.partitionBy(PRODUCT, "era")
+    earlier_weeks = era.orderBy("week_start").rangeBetween(Window.unboundedPreceding, -1)
+    means = {name: _fading_mean(half_life, history_days, earlier_weeks) for name, half_life in HALF_LIVES.items()}
     examples = (
-        products.select(PRODUCT, each_week)
-        .withColumn("day", F.explode(F.sequence("week_start", F.col("week_start") + 6)))
-        .join(sales.withColumnRenamed("units_sold", "actual_units"), [PRODUCT, "day"], "left")
-        .join(week_before, [PRODUCT, "day"], "left")
-        .join(earlier_sales.groupBy(PRODUCT, "week_start").agg(*means), [PRODUCT, "week_start"], "left")
-        .fillna(0, ["actual_units", "week_before", *HALF_LIVES])
+        products.select(PRODUCT, F.explode(F.sequence(F.lit(-history_days), F.lit(6))).alias("day"))
+        .join(sales, [PRODUCT, "day"], "left")
+        .withColumns({"actual_units": or_else("units_sold", 0), "week_start": day - F.pmod(day, F.lit(7))})
+        .withColumn("era", F.explode(F.sequence(F.lit(0), own_era)))
+        .withColumns(means | {"week_before": F.lag("actual_units", 7, 0).over(era.orderBy("day"))})
+        .where((F.col("era") == own_era) & ((week_start > -history_days) | (week_start == 0)))
     )
     return linear.with_features(examples, _features())
 
 
-def _fading_mean(half_life: int, history_days: int) -> Column:
-    fade = 0.5 ** (1 / half_life)
-    # Days without sales have no row but count as 0, so the weights are summed by formula.
-    total_weight = (1 - F.pow(fade, history_days + F.col("week_start"))) / (1 - fade)
-    return F.sum(F.log1p("units_sold") * F.pow(fade, F.col("week_start") - 1 - F.col("day"))) / total_weight
+def _fading_mean(half_life: int, history_days: int, earlier_weeks: WindowSpec) -> Column:
+    fade, era_end, week_start = 0.5 ** (1 / half_life), -F.col("era") * ERA_DAYS, F.col("week_start")
+    running_sum = F.sum(F.log1p("actual_units") * F.pow(fade, era_end - F.col("day"))).over(earlier_weeks)
+    total_weight = F.pow(fade, era_end - week_start + 1) * (1 - F.pow(fade, history_days + week_start)) / (1 - fade)
+    return or_else(F.try_divide(running_sum, total_weight), 0.0)
 
 
 def _features() -> dict[str, Column]:

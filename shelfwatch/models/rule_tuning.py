@@ -1,9 +1,9 @@
 """Tuning the thresholds and caps of the purchase multiplier on what followed earlier corrections.
 
-Two regressions tell how a product's next week responded to its multiplier, in availability and in write-offs,
-given how its last week went. With them, every candidate rule is replayed on the past runs, and the one with the
-best balance wins. The history is observed and not an experiment, and past multipliers are assumed to have been
-applied. So the result is a proposal for buyers to weigh, and no cap beyond those already tried is proposed.
+Two regressions tell how a product's next week responded to the multiplier that buyers applied, in availability and
+in write-offs, given how its last week went. With them, every candidate rule is replayed on the past runs, and the
+one with the best balance wins. The history is observed and not an experiment. So the result is a proposal for
+buyers to weigh, and no cap beyond those of the standard rule is proposed.
 """
 
 from collections import Counter
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.columns import or_else
 from shelfwatch.models import linear
 from shelfwatch.periods import PERIOD
-from shelfwatch.plans import correction, movements
+from shelfwatch.plans import applied, correction, movements
 from shelfwatch.plans.availability import Availability
 from shelfwatch.plans.catalogue import PRODUCT
 from shelfwatch.plans.correction import STANDARD_RULE, CorrectionRule
@@ -38,6 +38,9 @@ MIN_GAIN = 0.01
 # A response is believed only if it lowers the held-out error by more than this many standard errors.
 MIN_STANDARD_ERRORS = 3
 
+# Buyers enter multipliers by hand. One above this is taken for a slip, like one that isn't positive.
+MAX_PLAUSIBLE_MULTIPLIER = 2 * max(CAPS)
+
 OUTCOMES = ("psb", "write_off_share")
 
 
@@ -74,7 +77,11 @@ def load_rule(spark: SparkSession, path: str) -> CorrectionRule:
 
 
 def observed_corrections(tables: Tables, run_dates: Sequence[date]) -> DataFrame:
-    """The multipliers of past runs with their inputs, and each outcome in the week before and in the ``next_`` week."""
+    """The inputs of past runs with ``k_applied``, and each outcome in the week before and in the ``next_`` week.
+
+    Every assortment product's week counts if its next week is known, whatever its score. Where the applied
+    multiplier is missing or implausible it is null, and the week teaches only what happens regardless of it.
+    """
     weeks = correction.run_weeks(run_dates)
     scores = materialize(Availability(tables, weeks).scores())
     written_off = F.col("units_written_off")
@@ -82,14 +89,16 @@ def observed_corrections(tables: Tables, run_dates: Sequence[date]) -> DataFrame
         scores.join(movements.outflow(tables, weeks, [PRODUCT]), [PRODUCT, PERIOD], "left").select(
             PRODUCT,
             PERIOD,
-            F.greatest("psb", F.lit(0.0)).alias("psb"),
+            "psb",
             or_else(F.try_divide(100 * written_off, written_off + F.col("units_sold")), 0.0).alias("write_off_share"),
         )
     )
     following = [F.col(name).alias(f"next_{name}") for name in OUTCOMES]
+    k_applied = F.col("k_applied")
     return (
         correction.product_multipliers(tables, run_dates, scores)
-        .where(F.col("psb") >= 0)
+        .join(applied.applied_multipliers(tables), [PRODUCT, "run_date"], "left")
+        .withColumn("k_applied", F.when((k_applied > 0) & (k_applied <= MAX_PLAUSIBLE_MULTIPLIER), k_applied))
         .join(outcomes.drop("psb"), [PRODUCT, PERIOD])
         .join(outcomes.select(PRODUCT, (F.col(PERIOD) - 1).alias(PERIOD), *following), [PRODUCT, PERIOD])
     )
@@ -108,7 +117,8 @@ def predicted_responses(observations: DataFrame, evidence: dict[str, float]) ->
 
     Observations are alike if no candidate rule can tell them apart, so the candidates bound the number of rows.
     """
-    candidate_doses = _doses(F.least(100 / F.col("estimate"), "candidate_cap")).values()
+    # A negative score gives a negative multiplier, which leaves the orders as they are.
+    candidate_doses = _doses(F.when(F.col("estimate") > 0, F.least(100 / F.col("estimate"), "candidate_cap"))).values()
     responses = []
     for name in OUTCOMES:
         is_believed = evidence[name] > MIN_STANDARD_ERRORS
@@ -133,13 +143,13 @@ def predicted_responses(observations: DataFrame, evidence: dict[str, float]) ->
 
 def _dose_slopes(observations: DataFrame, outcome: str) -> list[float]:
     """How an outcome responds to each of :func:`_doses`."""
-    doses = _doses(F.col("k"))
+    doses = _doses(F.col("k_applied"))
     model = linear.fit_regression(linear.with_features(observations, doses | _controls()), outcome)
     return model.coefficients.toArray()[: len(doses)].tolist()
 
 
 def _held_out_gain(observations: DataFrame, outcome: str) -> float:
-    doses = _doses(F.col("k"))
+    doses = _doses(F.col("k_applied"))
     is_held_out = F.xxhash64(PRODUCT) < 0
     training, held_out = observations.where(~is_held_out), observations.where(is_held_out)
     if training.isEmpty():
@@ -157,12 +167,13 @@ def _controls() -> dict[str, Column]:
     That includes the multiplier that a product's last week called for. The response is thus learned from products
     in equal need of which only some were corrected, and a bad week's natural rebound isn't mistaken for it.
     """
-    need = F.least(100 / F.col("estimate"), F.lit(max(CAPS))) - 1
+    need = 100 / F.greatest("estimate", F.lit(100 / max(CAPS))) - 1
     return {
         "need": need,
         "need_squared": need**2,
         "psb": F.col("psb"),
-        "is_gone": F.col("psb") == 0,
+        "is_gone": F.col("psb") <= 0,
+        "is_unrecorded": F.col("k_applied").isNull(),
         "write_off_share": F.col("write_off_share"),
         "shortfall": F.greatest(100 - F.col("supply"), F.lit(0)),
         **_circumstances(),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.clock import day_of, moment, week_of
 from shelfwatch.functions.columns import or_else
 from shelfwatch.models import linear
+from shelfwatch.operators.joins import lookup_join
 from shelfwatch.plans import supply
 from shelfwatch.plans.catalogue import PRODUCT, PROVIDER
 from shelfwatch.sources.stored import SnapshotTable
@@ -62,7 +63,8 @@ def _track_records(lines: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _with_record(lines: DataFrame, records: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return lines.withColumn("key", F.struct(*keys)).join(records.toDF("key", name), "key", "left").drop("key")
+    keyed = lines.withColumn("key", F.struct(*keys))
+    return lookup_join(keyed, records.toDF("key", name), "key", records.count(), "left").drop("key")
 
 
 def _with_features(lines: DataFrame, folder: str) -> DataFrame:

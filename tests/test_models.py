@@ -1,6 +1,7 @@
 """The models on held-out data, against exact solutions, and with their future changed behind their back."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from shelfwatch import Tables
 from shelfwatch.functions.clock import moment
 from shelfwatch.models import demand, effects, queries, rule_tuning, stockout_risk, supply_shortfall
-from shelfwatch.plans import correction
-from shelfwatch.reporting_calendar import FORECAST_START, HELD_OUT_ORDERS_START, REPORT_WINDOW
+from shelfwatch.plans import correction, movements
+from shelfwatch.plans.movements import RECEIPT, SALE, WRITE_OFF
+from shelfwatch.reporting_calendar import FORECAST_START, HELD_OUT_ORDERS_START, REPORT_WINDOW, RUN_DATE, RUN_DATES
 from shelfwatch.sources.stored import SnapshotTable
 from tests.compare import assert_same_rows, defined_rows
-from tests.networks import Network
+from tests.networks import Network, day
 
 
 def area_under_roc(outcomes: pd.Series, risks: pd.Series) -> float:
@@ -77,7 +79,8 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_folder, output):
     error = (np.log1p(forecast.forecast_units) - np.log1p(forecast.actual_units)).abs().mean()
     repeat_error = (np.log1p(actual.week_before) - np.log1p(actual.actual_units)).abs().mean()
     assert error < 0.9 * repeat_error
-    assert SnapshotTable(spark, output).notes() == pytest.approx({"error": error, "repeat_error": repeat_error})
+    notes = {"method": "regression", "n_examples": 7 * len(forecast), "error": error, "repeat_error": repeat_error}
+    assert SnapshotTable(spark, output).notes() == pytest.approx(notes)
 
 
 def test_the_forecast_does_not_see_the_future_and_covers_products_without_history(messy, output):
@@ -89,6 +92,28 @@ def test_the_forecast_does_not_see_the_future_and_covers_products_without_histor
     assert rows.to_pandas().forecast_units.between(0, 1e6).all()
 
 
+@pytest.mark.parametrize(("history_days", "practice_weeks"), [(7, 0), (9, 1), (63 * 7, 62)])
+def test_every_week_with_history_before_it_is_an_example(spark, tmp_path, output, history_days, practice_weeks):
+    network = Network()
+    network.store_levels(network.stocked_product()[1], *[(-ago, ago**2 // 9) for ago in range(history_days, 0, -1)])
+    demand.forecast_demand(Tables.from_folder(spark, network.write(tmp_path / "input")), day(0).date(), output)
+    notes = SnapshotTable(spark, output).notes()
+    assert notes["method"] == ("regression" if practice_weeks else "slow_mean")
+    assert notes["n_examples"] == 7 * practice_weeks
+
+
+def test_the_fading_means_equal_their_definition_over_many_years(spark):
+    units = np.random.default_rng(0).poisson(2, 3000)
+    rows = [(1, number - 3000, int(sold)) for number, sold in enumerate(units) if sold]
+    sales = spark.createDataFrame(rows, "id_product bigint, day int, units_sold bigint")
+    examples = demand._examples(sales, sales.select("id_product").distinct(), 3000).where("day % 7 = 0").collect()
+    assert len(examples) == 429
+    for example in examples:
+        past = np.log1p(units[: 3000 + example.day])[::-1]
+        for name, half_life in demand.HALF_LIVES.items():
+            assert example[name] == pytest.approx(np.average(past, weights=0.5 ** (np.arange(len(past)) / half_life)))
+
+
 def test_segments_are_tight_and_ordered_by_health(spark, medium_folder, output):
     days = defined_rows(medium_folder, "pair_out_time_by_day").to_pandas()
     weeks = pd.to_datetime(days.stock_day).dt.isocalendar().week
@@ -141,6 +166,7 @@ def tuned_on_planted_responses(spark, availability_gain: float, spoilage: float)
     rebound = 4 * F.least(F.col("supply") / F.col("psb"), F.lit(3.5))
     observations = correction.with_multiplier(spark.createDataFrame(pd.DataFrame(inputs))).withColumns(
         {
+            "k_applied": F.col("k"),
             "next_psb": 0.8 * F.col("psb") + rebound + availability_gain * uplift + F.col("noise"),
             "next_write_off_share": F.when(F.col("shelf_days") == 2, spoilage * uplift).otherwise(0) - F.col("noise"),
         }
@@ -159,6 +185,44 @@ def test_tuning_leaves_the_rule_alone_when_nothing_responds(spark):
     assert tuned_on_planted_responses(spark, availability_gain=0, spoilage=0) == correction.STANDARD_RULE
 
 
+def test_tuning_finds_a_response_that_is_planted_in_the_raw_tables(spark, tmp_path, output):
+    """Ordering more shortens the outage of the week that follows, and spoils only the short-lived products."""
+    network, rng = Network(), random.Random(0)
+    for number in range(120):
+        product, item, _ = network.stocked_product()
+        shelf_days = (2, 10, 30, 365)[number % 4]
+        network.add("storage_conditions", id_product=product, id_shelflifewunit=10, shelflife=shelf_days)
+        for monday in range(8, 65, 7):
+            week, k = {"id_product": product, "run_date": day(monday).date()}, rng.choice([1.0, 1.0, 1.5, 2.5, 3.5])
+            network.add("weekly_dataset", rpr=rng.uniform(50, 350), pwo_total=rng.uniform(0, 25), **week)
+            network.add("applied_corrections", k_applied=k, **week)
+            left = 100 - round(20 * (k - 1)) * (shelf_days == 2) - rng.randrange(3)
+            back = 24 * (6 - 1.2 * k + rng.random() / 2)
+            for hours, kind, level in ((1, WRITE_OFF, left), (2, SALE, 0), (back, RECEIPT, 100)):
+                at = day(monday) + timedelta(hours=hours)
+                network.add("stock_history", id_productitem=item, date_event=at, id_type=kind, instock_count=level)
+    # Without history, five items take this product's score far below zero. Its weeks count too.
+    product = network.stocked_product()[0]
+    for _ in range(4):
+        network.item(product, 1)
+    network.add("weekly_dataset", id_product=product, run_date=RUN_DATES[0], pwo_total=1.0)
+
+    report = queries.correction_rule_tuning(spark, network.write(tmp_path / "input"), output=output).first()
+    rule = rule_tuning.load_rule(spark, output)
+    assert report.n_observations == 120 * 7 + 1
+    assert (rule.caps[0], rule.pwo_limit) == (1.25, 25) and min(rule.caps[1:]) >= 2
+
+
+def test_built_measures_reach_both_sides_of_the_correction_gate(spark, medium_folder):
+    tables = Tables.from_folder(spark, medium_folder)
+    weekly = movements.weekly_measures(tables, [RUN_DATE]).checkpoint()
+    rule = correction.rule_for_measures(weekly)
+    requests = correction.correction_requests(tables.replace(weekly_dataset=weekly), RUN_DATE, rule=rule)
+    rows = requests.join(weekly, "id_product").withColumn("passes", rule.applies()).toPandas()
+    assert 0.6 < rows.passes.mean() < 0.8
+    assert (rows.k[~rows.passes] == 1).all() and (rows.k[rows.passes] != 1).mean() > 0.3
+
+
 def test_the_tuned_rule_can_be_loaded(spark, small_folder, output):
     rows = {row.parameter: row for row in queries.correction_rule_tuning(spark, small_folder, output=output).collect()}
     rule = rule_tuning.load_rule(spark, output)
