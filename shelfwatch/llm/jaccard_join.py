@@ -7,39 +7,49 @@
 5. Only the texts of the remaining candidates are shuffled, and compared exactly.
 6. A tile reports one row per node: its number of links, and an edge that keeps its class connected.
 
-So pairs never become rows. A group of ``g`` different texts that all resemble each other still has ``g * g`` links
-to count, but they are spread over as many tiles as it takes.
+So pairs never become rows. A crowd of near copies that overflows a block would still make the square of its blocks
+in tiles. But those that lie close to the crowd's consensus are provably all linked. Such a clique is found in one
+pass, its links are counted by arithmetic, and only the texts outside it are compared with it.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.jaccard_tiles import (
+    BAND_SHIFT,
+    CANDIDATES,
+    CLIQUES,
+    LINKS,
+    TILE,
+    clique_of_block,
+    prune_tile,
+    verify_tile,
+)
 from shelfwatch.llm.minhash import VALUE, Similarity
 from shelfwatch.llm.support.tasks import map_groups, text_function, whole_text
-from shelfwatch.llm.support.words import utf8_bytes
 from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.joins import lookup_join
 from shelfwatch.sources.workspace import materialize
 
-# A bucket's number has its band in the bits from this one up, so that a lower number never has a later band.
-_BAND_SHIFT = 53
-_TILE = ["bucket", "left_block", "right_block"]
-_CANDIDATES = pa.schema(dict.fromkeys([*_TILE, "block", "node", "place"], pa.int64()) | {"partners": pa.binary()})
-_LINKS = pa.schema(dict.fromkeys(["node", "anchor", "n_links"], pa.int64()))
+# About this many texts of a crowd vote on its consensus.
+_VOTERS = 15
 
 
 @dataclass(frozen=True)
 class Blocks:
     """The texts and bytes that a block holds on average at most. They divide the work and change no result."""
 
-    texts: int = 512
+    texts: int = 256
     bytes: int = 2 << 20
 
+    def needed(self, n_texts: Column, n_bytes: Column) -> Column:
+        """The number of blocks for so many texts and bytes."""
+        return F.least(F.ceil(F.greatest(n_texts / self.texts, n_bytes / self.bytes)), n_texts)
+
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), blocks: Blocks = Blocks()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``class_id``, ``n_links`` and ``text_id``.
@@ -90,10 +100,13 @@ def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity, blocks:
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("text_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    tiles = _tiles(nodes, similarity, blocks)
-    candidates = materialize(map_groups(tiles, _TILE, partial(_prune_tile, similarity), _CANDIDATES))
-    with_texts = candidates.join(_texts_of(candidates, nodes, docs), "node")
-    links = materialize(map_groups(with_texts, _TILE, partial(_verify_tile, similarity), _LINKS))
+    in_buckets = _shared_buckets(nodes, similarity, blocks)
+    cliques = _cliques(in_buckets, nodes, docs, similarity, blocks)
+    tiles = _tiles(in_buckets.join(cliques.select("node", "clique"), "node", "left"), nodes, blocks)
+    candidates = materialize(map_groups(tiles, TILE, partial(prune_tile, similarity), CANDIDATES))
+    with_texts = candidates.join(_texts_of(materialize(candidates.select("node").distinct()), nodes, docs), "node")
+    verified = map_groups(with_texts, TILE, partial(verify_tile, similarity), LINKS)
+    links = materialize(verified.unionByName(cliques.drop("clique")))
 
     components = connected_components(links, "node", "anchor")
     linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
@@ -116,98 +129,99 @@ def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity, blocks:
     )
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, blocks: Blocks) -> DataFrame:
-    """Each node's signature once for every tile that it is in."""
-    if similarity.bands >> (63 - _BAND_SHIFT):
+def _shared_buckets(nodes: DataFrame, similarity: Similarity, blocks: Blocks) -> DataFrame:
+    """Each ``node`` and its ``size`` in every ``bucket`` that it shares.
+
+    If the bucket overflows a block, its least node names a ``crowd``.
+    """
+    if similarity.bands >> (63 - BAND_SHIFT):
         raise ValueError(f"{similarity} needs too many bands; use fewer rows for so low a threshold")
     length = similarity.rows * VALUE.itemsize
     band_values = F.substring("signature", F.col("band") * length + 1, length)
-    bucket = F.shiftleft(F.col("band").cast("long"), _BAND_SHIFT) + F.pmod(F.xxhash64(band_values), 1 << _BAND_SHIFT)
+    bucket = F.shiftleft(F.col("band").cast("long"), BAND_SHIFT) + F.pmod(F.xxhash64(band_values), 1 << BAND_SHIFT)
     banded = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands))))).withColumn("bucket", bucket)
 
     # Near copies meet in many bands. Of the buckets with the same members, only the first can hold a new pair.
-    n_texts, n_bytes = F.col("n_texts"), F.col("n_bytes")
-    n_blocks = F.least(F.ceil(F.greatest(n_texts / blocks.texts, n_bytes / blocks.bytes)), n_texts)
+    totals = [*_totals(), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("members")]
     shared = materialize(
         banded.groupBy("bucket")
-        .agg(F.count("*").alias("n_texts"), F.sum("size").alias("n_bytes"), F.bit_xor(F.xxhash64("node")).alias("who"))
-        .where(n_texts > 1)
-        .groupBy("n_texts", "n_bytes", "who")
+        .agg(*totals)
+        .where(F.col("n_texts") > 1)
+        .groupBy("n_texts", "n_bytes", "least", "members")
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", n_blocks.alias("n_blocks"))
+        .select("bucket", F.when(blocks.needed(F.col("n_texts"), F.col("n_bytes")) > 1, F.col("least")).alias("crowd"))
     )
-    members = lookup_join(banded.select("bucket", "node"), shared, "bucket", shared.count())
-    block, other = F.pmod(F.xxhash64("node"), "n_blocks"), F.col("other")
+    return materialize(lookup_join(banded.select("bucket", "node", "size"), shared, "bucket", shared.count()))
+
+
+def _totals() -> list[Column]:
+    return [F.count("*").alias("n_texts"), F.sum("size").alias("n_bytes")]
+
+
+def _cliques(
+    in_buckets: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity, blocks: Blocks
+) -> DataFrame:
+    """Each ``node`` of a ``clique``, with the clique's ``anchor`` and the ``n_links`` to its other nodes' rows."""
+    crowds = materialize(in_buckets.dropna(subset="crowd").groupBy("node", "size").agg(F.min("crowd").alias("crowd")))
+    sizes = materialize(crowds.groupBy("crowd").agg(*_totals()))
+    n_crowds, n_blocks = sizes.count(), blocks.needed(F.col("n_texts"), F.col("n_bytes"))
+    # Every block of a crowd gets the same voters, and so finds the same consensus.
+    own, votes = F.pmod(F.xxhash64("node"), n_blocks), F.pmod(F.hash("node"), "n_texts") < _VOTERS
+    dealt = (
+        lookup_join(crowds, sizes, "crowd", n_crowds)
+        .withColumn("block", F.explode(F.when(votes, _below(n_blocks)).otherwise(F.array(own))))
+        .select("crowd", "block", "node", votes.alias("votes"), (F.col("block") == own).alias("is_own"))
+        .join(_texts_of(crowds, nodes, docs), "node")
+    )
+    members = materialize(map_groups(dealt, ["crowd", "block"], partial(clique_of_block, similarity), CLIQUES))
+    heads = materialize(members.groupBy("clique").agg(F.min("node").alias("anchor"), F.sum("copies").alias("rows")))
+    n_links = (F.col("rows") - F.col("copies")).alias("n_links")
+    return lookup_join(members, heads, "clique", n_crowds).select("node", "clique", "anchor", n_links)
+
+
+def _tiles(in_buckets: DataFrame, nodes: DataFrame, blocks: Blocks) -> DataFrame:
+    """Each node's signature once for every tile that it is in.
+
+    A bucket's largest clique fills its last blocks, and no tile pairs two of those.
+    """
+    n_texts, n_bytes, main = F.col("n_texts"), F.col("n_bytes"), F.col("main")
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct(n_texts, n_bytes, "clique")))
+    main_texts, main_bytes = (F.coalesce(main[name], F.lit(0)) for name in ("n_texts", "n_bytes"))
+    counts = blocks.needed(n_texts - main_texts, n_bytes - main_bytes), blocks.needed(main_texts, main_bytes)
+    layouts = materialize(
+        in_buckets.groupBy("bucket", "clique")
+        .agg(*_totals())
+        .groupBy("bucket")
+        .agg(largest.alias("main"), F.sum(n_texts).alias("n_texts"), F.sum(n_bytes).alias("n_bytes"))
+        .select("bucket", main["clique"], *counts)
+        .toDF("bucket", "main_clique", "n_loose", "n_main")
+        .where(F.col("n_loose") > 0)
+    )
+    is_main, n_loose, luck = F.col("clique") == F.col("main_clique"), F.col("n_loose"), F.xxhash64("node")
+    block = F.when(is_main, n_loose + F.pmod(luck, "n_main")).otherwise(F.pmod(luck, n_loose))
     return (
-        members.join(nodes.select("node", "signature"), "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        lookup_join(in_buckets, layouts, "bucket", layouts.count())
+        .join(nodes.select("node", "signature"), "node")
+        .withColumn("other", F.explode(_below(F.when(is_main, n_loose).otherwise(n_loose + F.col("n_main")))))
         .select(
             "bucket",
-            F.least(block, other).alias("left_block"),
-            F.greatest(block, other).alias("right_block"),
+            F.least(block, "other").alias("left_block"),
+            F.greatest(block, "other").alias("right_block"),
             block.alias("block"),
             "node",
             "signature",
+            F.coalesce("clique", -1 - F.col("node")).alias("clique"),
         )
     )
 
 
-def _texts_of(candidates: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``text`` and the number of ``copies`` of each node that is a candidate."""
-    distinct = materialize(candidates.select("node").distinct())
-    count = distinct.count()
-    wanted = lookup_join(nodes.select("digest", "node", "copies"), distinct, "node", count)
-    texts = lookup_join(docs.select(_digest().alias("digest"), whole_text("text").alias("text")), wanted, "digest", count)
-    return texts.groupBy("node", "copies").agg(F.first("text").alias("text"))
-
-
-def _sides(tile: pa.RecordBatch) -> tuple[pa.RecordBatch, int, int]:
-    """The tile in order, and how many of its first rows are on the left and of its last on the right."""
-    block = tile["block"].to_numpy()
-    n_left, n_right = (np.count_nonzero(block == tile[side][0].as_py()) for side in ("left_block", "right_block"))
-    return tile.take(np.lexsort([tile["node"].to_numpy(), block])), n_left, n_right
-
-
-def _prune_tile(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch | None:
-    """The nodes that still have a candidate. On the left, ``partners`` has a bit for each ``place`` on the right."""
-    tile, n_left, n_right = _sides(tile)
-    if not n_left or not n_right:
-        return None
-    signatures = utf8_bytes(tile["signature"])[0].view(VALUE).reshape(len(tile), -1)
-    places = np.arange(len(tile)) - (len(tile) - n_right)
-    pairs = places[:n_left, None] < places[-n_right:]
-    survivors = similarity.plausible(signatures, pairs, tile["bucket"][0].as_py() >> _BAND_SHIFT)
-    if not survivors.any():
-        return None
-    partners = [*map(bytes, np.packbits(survivors, axis=1)), *[b""] * (len(tile) - n_left)]
-    rows = pa.record_batch([*tile.columns[:5], places, partners], _CANDIDATES)
-    return rows.filter(_degrees(survivors, np.ones(len(tile), np.int64)) > 0)
-
-
-def _verify_tile(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
-    """The nodes with a link: the rows that those reach, and the ``anchor`` of all that is connected in this tile."""
-    tile, n_left, n_right = _sides(tile)
-    bits = np.unpackbits(utf8_bytes(tile["partners"])[0].reshape(n_left, -1), axis=1).view(bool)
-    links = bits[:, tile["place"].to_numpy()[-n_right:]] & similarity.linked(tile["text"], (n_left, n_right))
-    nodes, n_links = tile["node"].to_numpy(), _degrees(links, tile["copies"].to_numpy())
-    return pa.record_batch([nodes, nodes[_anchors(links, len(tile))], n_links], _LINKS).filter(n_links > 0)
-
-
-def _degrees(pairs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each row of a tile, the summed weight of the rows that it is paired with."""
-    (n_left, n_right), degrees = pairs.shape, np.zeros_like(weights)
-    degrees[:n_left] += pairs @ weights[-n_right:]
-    degrees[-n_right:] += weights[:n_left] @ pairs
-    return degrees
-
-
-def _anchors(pairs: np.ndarray, n_rows: int) -> np.ndarray:
-    """For each row of a tile, the first row that it is connected with."""
-    left, right = np.nonzero(pairs)
-    right = right + n_rows - pairs.shape[1]
-    anchors = np.arange(n_rows)
-    while (anchors[left] != anchors[right]).any():
-        np.minimum.at(anchors, left, anchors[right])
-        np.minimum.at(anchors, right, anchors[left])
-        anchors = anchors[anchors]
-    return anchors
+def _below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
+def _texts_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``text`` and the number of ``copies`` of some distinct nodes. Without any, ``docs`` is not read."""
+    count = wanted.count()
+    digests = lookup_join(nodes.select("digest", "node", "copies"), wanted.select("node"), "node", count)
+    texts = docs.where(F.lit(count > 0)).select(_digest().alias("digest"), whole_text("text").alias("text"))
+    return lookup_join(texts, digests, "digest", count).groupBy("node", "copies").agg(F.first("text").alias("text"))

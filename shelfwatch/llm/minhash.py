@@ -100,12 +100,8 @@ class Similarity:
 
         This compares the words themselves and no hashes. Shared shingles are counted by products of 0/1 matrices.
         """
-        words = Words.split(texts).padded(self.width)
-        starts, windows = words.windows(self.width)
-        cells = np.sort(windows.astype(np.int64) * len(texts) + words.owners[starts])
-        shingles, owners = np.divmod(cells[np.diff(cells, prepend=-1) != 0], len(texts))
+        shingles, owners = self._shingle_sets(texts)
         sizes = np.bincount(owners, minlength=len(texts))
-
         is_shared = np.bincount(shingles) > 1
         columns, owners = (np.cumsum(is_shared) - 1)[shingles[is_shared[shingles]]], owners[is_shared[shingles]]
         n_columns, common = np.count_nonzero(is_shared), np.zeros(shape, np.int64)
@@ -116,6 +112,24 @@ class Similarity:
             common += (incidence[: shape[0]] @ incidence[-shape[1] :].T).astype(np.int64)
         return common / (sizes[: shape[0], None] + sizes[-shape[1] :] - common) >= self.threshold
 
+    def near_consensus(self, texts: pa.Array, votes: np.ndarray) -> np.ndarray:
+        """Which texts are so near the shingles that most voting texts have that any two such must be linked.
+
+        Two texts with ``a`` and ``b`` of those ``n`` shingles share at least ``a + b - n``. That reaches the
+        threshold if each text covers its own half of what their sizes demand, wherever the other one is.
+        """
+        shingles, owners = self._shingle_sets(texts)
+        is_agreed = 2 * np.bincount(shingles, votes[owners]) > np.count_nonzero(votes)
+        sizes, agreed = (np.bincount(owners, weights, len(texts)) for weights in (None, is_agreed[shingles]))
+        return (1 + self.threshold) * (2 * agreed - np.count_nonzero(is_agreed)) > 2 * self.threshold * sizes + 1e-3
+
+    def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of each text's distinct shingles, ascending, and beside each that of its text."""
+        words = Words.split(texts).padded(self.width)
+        starts, windows = words.windows(self.width)
+        cells = np.sort(windows.astype(np.int64) * len(texts) + words.owners[starts])
+        return np.divmod(cells[np.diff(cells, prepend=-1) != 0], len(texts))
+
     def _new_in_band(
         self, lefts: np.ndarray, rights: np.ndarray, left: np.ndarray, right: np.ndarray, band: int
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfwatch.llm import jaccard_join as join_module
 from shelfwatch.llm.jaccard_join import Blocks, drop_near_copies, jaccard_join
 from shelfwatch.llm.minhash import VALUE, Similarity
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose, with_clashing_columns, words_of
@@ -62,13 +63,37 @@ def test_small_tiles_other_settings_and_shuffled_joins_lose_nothing(strained_spa
 
 
 def test_exactly_one_row_of_each_class_stays(spark, rows):
-    docs = with_clashing_columns(documents(spark, [*rows, *[(None, "nameless copies")] * 2, (None, "nameless  copies")]))
+    nameless = [(None, "no id"), (None, "no id"), (None, "no  id")]
+    docs = with_clashing_columns(documents(spark, rows + nameless))
     kept = drop_near_copies(docs).collect()
     named_classes = {class_id for _, class_id, _ in brute_force(rows)} - {None}
     assert in_order([row.doc_id] for row in kept) == in_order([doc_id] for doc_id in [*named_classes, None, None, None])
     assert set(kept) <= set(docs.collect())
 
 
+def test_a_crowd_of_near_copies_is_counted_without_pairing_its_members(spark, monkeypatch):
+    rng, tiles = random.Random(0), []
+    base = prose(rng, 300)
+    # The outlier has the first 260 words of the others, which is too few for a clique but enough for a link.
+    rows = list(enumerate([edited(rng, base, 1) for _ in range(3000)] + [" ".join(words_of(base)[:260])]))
+    make_tiles = join_module._tiles
+    monkeypatch.setattr(join_module, "_tiles", lambda *arguments: tiles.append(make_tiles(*arguments)) or tiles[0])
+    joined = jaccard_join(documents(spark, rows), blocks=Blocks(texts=100))
+    assert in_order(joined.select("class_id", "n_links").distinct()) == [(0, 3000)]
+    assert tiles[0].where("left_block > 0").isEmpty()
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_any_two_texts_near_the_consensus_are_linked(threshold):
+    rng = random.Random(0)
+    base, most = prose(rng, 200), round(20 * (1 - threshold))
+    texts = [f"{edited(rng, base, rng.randrange(most))} {prose(rng, rng.randrange(6 * most))}" for _ in range(150)]
+    is_near = Similarity(threshold=threshold).near_consensus(pa.array(texts), np.arange(150) < 15)
+    near = [shingles(text) for text in np.array(texts)[is_near]]
+    assert 5 < len(near) < 150
+    assert threshold <= min(jaccard(*pair) for pair in combinations(near, 2)) < threshold + 0.03
+
+
 def test_no_rows(no_docs):
     assert jaccard_join(no_docs).collect() == []
 
