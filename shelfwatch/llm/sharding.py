@@ -154,7 +154,7 @@ def _median_splits(
 
     def stays_whole(rows: Row) -> bool:
         is_one_text = rows.lows[:2] == rows.highs[:2]
-        return rows.weight <= root.longest or (is_one_text and rows.weight <= largest_group)
+        return rows.weight <= (max if is_one_text else min)(root.longest, largest_group)
 
     bounds = weighted_cuts(keyed, searches, stays_whole)
     return {shard: Split(widest[shard], bound, shard + leaves_below[shard] // 2) for shard, bound in bounds.items()}
@@ -166,7 +166,12 @@ def _key() -> Column:
 
 def _descend(rows: DataFrame, splits: Mapping[int, Split]) -> DataFrame:
     """Move rows down one level."""
-    entries = [(shard, split.dimension, split.bound, split.upper_shard) for shard, split in splits.items()]
+    if splits.keys() == {0}:
+        # In the root all rows have the same key, so a join would be planned as a nested loop.
+        values = {name: F.when(F.col("shard") == 0, F.lit(value)) for name, value in vars(splits[0]).items()}
+        with_split = rows.withColumns(values)
+    else:
+        entries = [(shard, *vars(split).values()) for shard, split in splits.items()]
+        with_split = rows.join(small_table(rows.sparkSession, entries, _SPLITS), "shard", "left")
     moved = F.when(_key() >= F.col("bound"), F.col("upper_shard")).otherwise(F.col("shard"))
-    joined = rows.join(small_table(rows.sparkSession, entries, _SPLITS), "shard", "left")
-    return joined.withColumn("shard", moved).select(rows.columns)
+    return with_split.withColumn("shard", moved).select(rows.columns)

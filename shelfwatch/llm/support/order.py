@@ -1,21 +1,27 @@
 """Order statistics of groups that are too large for one task: weighted cuts and running totals."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.support.tasks import small_table
+from shelfwatch.llm.support.words import offsets_of
+
+# A pass has this many bins per group, or as many as keep all that it collects within the total, but at least two.
+BINS_PER_GROUP = 1024
+TOTAL_BINS = 1 << 20
 
-BINS = 1024
 KEY = pa.list_(pa.float64())
 
-_SEARCHES = pa.schema({"group": pa.int64(), "goal": pa.float64(), "lows": KEY, "highs": KEY, "part": pa.int32()})
+_SEARCHES = pa.schema({"group": pa.int64(), "lows": KEY, "highs": KEY, "part": pa.int32()})
 
 
 @dataclass(frozen=True)
@@ -37,8 +43,8 @@ def weighted_cuts(
 ) -> dict[int, list[float]]:
     """For each searched group with rows, the bound for which the rows with ``key < bound`` weigh nearest its goal.
 
-    ``rows`` has an integer ``group``, a ``key`` that is an array of finite doubles, and a positive ``weight``. It
-    is read a few times and never sorted: each pass sums the weights into bins on the map side, and narrows the
+    ``rows`` has an integer ``group``, a ``key`` that is an array of finite doubles, and a whole ``weight`` above 0.
+    It is read a few times and never sorted: each pass sums the weights into bins on the map side, and narrows the
     search to the bin that holds the goal. Equal keys stay together, and so does a bin for whose ``weight``,
     ``lows`` and ``highs`` the function ``stays_whole`` says so.
     """
@@ -56,31 +62,33 @@ def weighted_cuts(
     return bounds
 
 
-def _bins_with_goal(rows: DataFrame, searches: Mapping[int, Search]) -> list[Row]:
-    """One row per group: the bin in which the goal is reached, and the weight still ``missing`` at its start."""
-    states = [(group, float(s.goal), s.lows, s.highs, s.open_part) for group, s in searches.items()]
-    parts = range(len(states[0][2]))
+def _bins_with_goal(rows: DataFrame, searches: Mapping[int, Search]) -> Iterator[Row]:
+    """For each group, the bin in which the goal is reached, and the weight still ``missing`` at its start."""
+    bins = _bins(rows, searches).toArrow().sort_by([("group", "ascending"), ("bin", "ascending")])
+    weights = bins["weight"].to_numpy()
+    groups, starts = np.unique(bins["group"].to_numpy(), return_index=True)
+    for group, (start, end) in zip(groups, pairwise([*starts, len(bins)]), strict=True):
+        before, goal = offsets_of(weights[start : end - 1]), searches[group].goal
+        place = np.searchsorted(before, goal, "right") - 1
+        yield Row(missing=float(goal - before[place]), **bins.slice(start + place, 1).to_pylist()[0])
+
+
+def _bins(rows: DataFrame, searches: Mapping[int, Search]) -> DataFrame:
+    """The ``weight`` and the ``lows`` and ``highs`` of the keys in equal steps of each search's open part."""
+    states = [(group, search.lows, search.highs, search.open_part) for group, search in searches.items()]
+    n_bins, parts = max(2, min(BINS_PER_GROUP, TOTAL_BINS // len(states))), range(len(states[0][1]))
     key, lows, highs, part = F.col("key"), F.col("lows"), F.col("highs"), F.col("part")
-    position = F.try_divide(key[part] - lows[part], highs[part] - lows[part])
-    bins = (
+    position = F.coalesce(F.try_divide(key[part] - lows[part], highs[part] - lows[part]), F.lit(0.0))
+    return (
         rows.join(small_table(rows.sparkSession, states, _SEARCHES), "group")
         .where(reduce(and_, (key[i].between(lows[i], highs[i]) for i in parts)))
-        .groupBy("group", "goal", F.floor(F.coalesce(position, F.lit(0.0)) * BINS).alias("bin"))
+        .groupBy("group", F.least(F.floor(position * n_bins), F.lit(n_bins - 1)).alias("bin"))
         .agg(
             F.sum("weight").alias("weight"),
             F.array(*[F.min(key[i]) for i in parts]).alias("lows"),
             F.array(*[F.max(key[i]) for i in parts]).alias("highs"),
         )
     )
-    before = F.sum("weight").over(Window.partitionBy("group").orderBy("bin")) - F.col("weight")
-    return (
-        bins.withColumn("missing", F.col("goal") - before)
-        .where(F.col("missing") >= 0)
-        .groupBy("group")
-        .agg(F.max_by(F.struct("missing", "weight", "lows", "highs"), "bin").alias("last"))
-        .select("group", "last.*")
-        .collect()
-    )
 
 
 def with_running_totals(
