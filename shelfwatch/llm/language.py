@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.support.tasks import map_batches, small_table, text_function, uniform, with_fields
+from shelfwatch.llm.support.tasks import map_batches, slices, small_table, text_function, uniform, with_fields
 from shelfwatch.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -72,8 +72,11 @@ def _unit_rows(presence: Sequence[np.ndarray]) -> np.ndarray:
     return rows
 
 
-def _unpacked(packed: Sequence[bytes]) -> np.ndarray:
-    return _unit_rows([np.unpackbits(np.frombuffer(bits, np.uint8)) for bits in packed])
+def _kernels(packed: Sequence[bytes], landmarks: Sequence[bytes]) -> np.ndarray:
+    """The kernel of some presence vectors with each landmark, computed on their packed bits."""
+    rows, columns = (np.array([np.frombuffer(bits, np.uint64) for bits in side]) for side in (packed, landmarks))
+    shared = np.array([np.bitwise_count(row & columns).sum(axis=1, dtype=np.uint32) for row in rows])
+    return shared / np.sqrt(np.outer(np.bitwise_count(rows).sum(axis=1), np.bitwise_count(columns).sum(axis=1)))
 
 
 @dataclass(frozen=True)
@@ -121,12 +124,12 @@ def fit_languages(
     packed = sorted(bytes(row.presence) for row in chosen.collect())
     gram, moments = _normal_equations(examples, packed, languages)
 
-    basis = _unpacked(packed)
-    eigenvalues, eigenvectors = np.linalg.eigh((basis @ basis.T).astype(np.float64))
+    eigenvalues, eigenvectors = np.linalg.eigh(_kernels(packed, packed))
     is_independent = eigenvalues > 1e-5 * eigenvalues[-1]
     whitening = eigenvectors[:, is_independent] / np.sqrt(eigenvalues[is_independent])
     system = whitening.T @ gram @ whitening + ridge * np.eye(whitening.shape[1])
     coefficients = whitening @ np.linalg.solve(system, whitening.T @ moments)
+    basis = _unit_rows([np.unpackbits(np.frombuffer(bits, np.uint8)) for bits in packed])
     return LanguageModel(spectrum, languages, basis.T @ coefficients.astype(np.float32))
 
 
@@ -166,12 +169,9 @@ def _normal_equations(
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            basis, sums = _unpacked(shared.value), np.zeros(shape)
-            for start in range(0, len(batch), _TEXTS_PER_PRODUCT):
-                rows = batch.slice(start, _TEXTS_PER_PRODUCT).to_pydict()
-                kernels = (_unpacked(rows["presence"]) @ basis.T).astype(np.float64)
-                targets = [[lang == language for language in languages] for lang in rows["lang"]]
-                sums += kernels.T @ np.hstack([kernels, targets])
+            kernels = np.vstack([_kernels(part.to_pylist(), shared.value) for part in slices(batch["presence"])])
+            targets = [[lang == language for language in languages] for lang in batch["lang"].to_pylist()]
+            sums = kernels.T @ np.hstack([kernels, targets])
             yield pa.record_batch([np.arange(sums.size), sums.ravel()], schema)
 
     cells = map_batches(examples.select("lang", "presence"), accumulate, schema).groupBy("cell").sum("value")

@@ -16,7 +16,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from shelfwatch.llm.piece_lattice import MergeLattice, UnigramLattice
 from shelfwatch.llm.support.tasks import ship_library, text_function, with_fields
-from shelfwatch.llm.support.tokens import TOKEN_IDS, TOKENIZER_SLICE_BYTES, WordMemo, share_file
+from shelfwatch.llm.support.tokens import TOKEN_IDS, WordMemo, share_file
 from shelfwatch.llm.support.words import Words, utf8_bytes
 
 # The character that stands for a space inside pieces.
@@ -24,7 +24,10 @@ MARK = "▁"
 ENCODED = pa.struct({"token_ids": TOKEN_IDS, "n_tokens": pa.int64(), "round_trip": pa.bool_()})
 
 _LATTICES = {TrainerSpec.UNIGRAM: UnigramLattice, TrainerSpec.BPE: MergeLattice}
-_ROWS_PER_DECODING = 512
+# With these sizes a worker stays within about 250 MB.
+_SLICE_BYTES = 3 << 20
+_MEMO_BYTES = 24 << 20
+_ROWS_PER_DECODING = 64
 _Piece = ModelProto.SentencePiece
 
 
@@ -43,7 +46,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
         columns = [ids, ids.value_lengths().cast(pa.int64()), pc.equal(model.decode(ids), texts)]
         return pa.StructArray.from_arrays(columns, fields=list(ENCODED))
 
-    return with_fields(docs, text_function(docs.sparkSession, encode, ENCODED, TOKENIZER_SLICE_BYTES)(text), ENCODED)
+    return with_fields(docs, text_function(docs.sparkSession, encode, ENCODED, _SLICE_BYTES)(text), ENCODED)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, token_ids: str = "token_ids") -> DataFrame:
@@ -57,9 +60,7 @@ def decode_pieces(rows: DataFrame, model_path: str, token_ids: str = "token_ids"
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        model = _worker_model(definition.value)
-        starts = range(0, max(len(ids), 1), _ROWS_PER_DECODING)
-        return pa.concat_arrays([model.decode(ids.slice(start, _ROWS_PER_DECODING)) for start in starts])
+        return _worker_model(definition.value).decode(ids)
 
     return rows.withColumn("text", decode(F.coalesce(token_ids, F.array().cast("array<int>"))))
 
@@ -82,7 +83,7 @@ class PieceModel:
         self._cuts_lines = bool(self._byte_ids) and not any("\n" in piece for piece in self._ids)
         scores = {piece: model.pieces[number].score for piece, number in self._ids.items()}
         self._lattice = _LATTICES[model.trainer_spec.model_type](scores)
-        self._memo = WordMemo(lambda words: map(self._ids_of, self._lattice.segment(map(_marked, words))))
+        self._memo = WordMemo(lambda words: map(self._ids_of, self._lattice.segment(map(_marked, words))), _MEMO_BYTES)
 
         # The second half of the surfaces is for a text's first piece, which loses the space that encoding added.
         surfaces = [_surface(piece, model.trainer_spec.unk_surface) for piece in model.pieces]
@@ -100,6 +101,10 @@ class PieceModel:
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
+        starts = range(0, max(len(lists), 1), _ROWS_PER_DECODING)
+        return pa.concat_arrays([self._decode_rows(lists.slice(start, _ROWS_PER_DECODING)) for start in starts])
+
+    def _decode_rows(self, lists: pa.ListArray) -> pa.Array:
         size = len(self._is_visible)
         ids = lists.flatten().fill_null(self._unknown_id).to_numpy()
         ids = np.where((ids >= 0) & (ids < size), ids, self._unknown_id)

@@ -49,7 +49,10 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut an array into one or more runs of whole texts, each at most one text longer than ``max_bytes``."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes)) + 1
-    return (texts[start:end] for start, end in pairwise([0, *cuts, len(texts)]))
+    for start, end in pairwise([0, *cuts, len(texts)]):
+        yield texts[start:end]
+        # Workers outlive their tasks, and Arrow's allocator would go on holding the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(
@@ -58,8 +61,9 @@ def text_function(
     """Turn a function from texts to one value each into a function from a column's name to a column."""
     ship_library(spark)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts, max_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(compute, slices(texts, max_bytes))
 
     function = F.arrow_udf(apply, from_arrow_type(returns))
     return lambda name: function(whole_text(name))

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -33,25 +33,25 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo:
-    """The token ids of the words met so far. It starts afresh when it outgrows ``max_bytes``."""
+    """The token ids of the words met so far. When it outgrows ``max_bytes``, it drops the less used half."""
 
-    def __init__(self, encode_sorted: Callable[[list[str]], Iterable[list[int]]], max_bytes: int = MEMO_BYTES) -> None:
+    def __init__(self, encode_sorted: Callable[[Iterable[str]], Iterable[list[int]]], max_bytes: int = MEMO_BYTES) -> None:
         self._encode_sorted = encode_sorted
         self._max_bytes = max_bytes
-        self._forget()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], TOKEN_IDS)
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, words: Words) -> pa.ListArray:
         """For each text, the ids of its words in a row."""
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            self._forget()
-        places = self._places(words.distinct)
+            kept = np.argsort(self._uses, kind="stable")[len(self._uses) // 2 :]
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] - 1
+        places = self._places(words.distinct.cast(pa.string()))
+        self._uses[places] += 1
         by_word = self._ids.take(places).take(words.ids)
         borders = offsets_of(by_word.value_lengths().to_numpy())[words.borders()]
         return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), by_word.flatten())
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], TOKEN_IDS)
-
     def _places(self, distinct: pa.Array) -> np.ndarray:
         """Where the memo has each word, after adding those that it lacks."""
         places = np.full(len(distinct), -1)
@@ -61,9 +61,11 @@ class WordMemo:
         new = new[pc.sort_indices(distinct.take(new)).to_numpy()]
         places[new] = len(self._words) + np.arange(len(new))
         new_words = distinct.take(new)
-        encoded = batched(self._encode_sorted(new_words.to_numpy(zero_copy_only=False).tolist()), _WORDS_PER_CALL)
+        runs = (new_words.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
+        encoded = batched(self._encode_sorted(chain.from_iterable(map(np.asarray, runs))), _WORDS_PER_CALL)
         ids = pa.concat_arrays([self._ids, *(pa.array(part, TOKEN_IDS) for part in encoded)])
         self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        self._uses = np.pad(self._uses, (0, len(new)))
         return places
 
 
@@ -92,7 +94,7 @@ class TextTokenizer:
         follows_space = np.isin(data[cuts - 2].astype(np.int32) << 8 | data[cuts - 1], _WIDE_SPACE_ENDS)
         return self._memo.encode(Words.cut(data, borders, cuts[~follows_space]))
 
-    def _encode_words(self, words: list[str]) -> Iterable[list[int]]:
+    def _encode_words(self, words: Iterable[str]) -> Iterable[list[int]]:
         for part in batched(words, _WORDS_PER_CALL):
             yield from (word.ids for word in self._tokenizer.encode_batch_fast(part, add_special_tokens=False))
 

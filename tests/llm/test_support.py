@@ -1,6 +1,7 @@
 """The shared helpers against plain Python."""
 
 import random
+from collections.abc import Iterable
 
 import pyarrow as pa
 import pytest
@@ -35,18 +36,17 @@ def test_windows_have_equal_numbers_exactly_if_their_words_are_equal(texts, widt
     assert count_words(column).to_pylist() == list(map(len, split))
 
 
-def test_the_memo_encodes_a_word_once_until_it_is_full():
+def test_the_memo_encodes_a_word_once_and_when_full_forgets_the_rarest():
     calls = []
 
-    def lengths(words: list[str]) -> list[list[int]]:
-        calls.append(words)
-        return [[len(word)] for word in words]
+    def lengths(words: Iterable[str]) -> list[list[int]]:
+        calls.append(list(words))
+        return [[len(word)] for word in calls[-1]]
 
     memo = WordMemo(lengths, max_bytes=70)
-    for text in ("bb a bb", "a ccc", "dddd eeeee", "a"):
-        words = Words.split(pa.array([text], pa.large_string()))
-        assert memo.encode(words).to_pylist() == [list(map(len, text.split()))]
-    assert calls == [["a", "bb"], ["ccc"], ["dddd", "eeeee"], ["a"]]
+    for text in ("bb a bb", "a ccc", "dddd eeeee", "a bb"):
+        assert memo.encode(Words.split(pa.array([text]))).to_pylist() == [list(map(len, text.split()))]
+    assert calls == [["a", "bb"], ["ccc"], ["dddd", "eeeee"], ["bb"]]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
