@@ -100,7 +100,8 @@ def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios(), html:
 
     Character references are decoded, white space within a block becomes one space, and ``<br>`` ends a block. A
     page that is null, empty or all furniture gives an empty text. Ill-formed markup is read as far as it goes.
-    Paths with equal scores are kept alike, and rows are handled one for one, repeated ones too.
+    Paths with equal scores are kept alike. Rows are handled one for one, however long, deep or often repeated, so no
+    rows give none.
     """
 
     def extract(documents: pa.Array) -> pa.Array:

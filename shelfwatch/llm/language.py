@@ -183,7 +183,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """Add each whole text's language ``lang_pred`` and a ``score`` from 0 to 1, without a shuffle.
 
     A text that is null or has no letter gets ``und`` and 0. Of equally good languages the first by name wins. Rows
-    are scored one for one, repeated ones too, and the new columns replace any of the same names.
+    are scored one for one, however long or often repeated, so no rows give none. The new columns replace any of the
+    same names.
     """
     return with_fields(docs, _prediction(docs, model, text), PREDICTION)
 

@@ -35,8 +35,8 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
     """Add the ``token_ids`` of each whole text, ``n_tokens``, and ``round_trip``: whether they decode to the text.
 
     They do not where the model normalizes the text or lacks a character, or where the text contains U+2581, which
-    comes back as a space. A null text counts as empty and has no ids. Rows are encoded one for one, repeated ones
-    too, and the new columns replace any of the same names.
+    comes back as a space. A null text counts as empty and has no ids. Rows are encoded one for one, however long
+    or often repeated, so no rows give none. The new columns replace any of the same names.
     """
     definition = share_file(docs.sparkSession, model_path)
 

@@ -95,8 +95,9 @@ def judge_quality(
     * ``base_failed`` and ``kept``, by the ``rules``
     * ``is_content`` for each line with a word, and the ``content_share`` of ``word_chars`` in those lines
 
-    A null or empty text counts 0 throughout and fails. Rows are judged one for one, repeated ones too, and the new
-    columns replace any of the same names.
+    A null or empty text counts 0 throughout and fails. A line that could as well be either is content, and a share
+    exactly on the limit is kept. Rows are judged one for one, however long or often repeated, so no rows give none.
+    The new columns replace any of the same names.
     """
     return with_fields(docs, _verdict(docs, model, rules, text), VERDICT)
 

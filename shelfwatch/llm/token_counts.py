@@ -41,7 +41,10 @@ class LengthHistogram:
 
     @classmethod
     def of(cls, docs: DataFrame, tokenizer_path: str, text: str = "text") -> "LengthHistogram":
-        """Count every row, repeated ones too. Null and empty texts have length 0; no rows give totals of 0."""
+        """Count every row's whole text, repeated rows too. Other columns are ignored, whatever their names.
+
+        Null and empty texts have length 0. No rows give an empty histogram and totals of 0.
+        """
         lengths = count_tokens(docs.select(text), tokenizer_path, text)
         counts = materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
         length, n_docs = F.col("n_tokens"), F.col("n_docs")
