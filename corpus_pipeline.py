@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter by language and quality, drop near copies, mix, encode.
 
 Each stage works on everything that the one before it kept, and learns whatever it needs from that input. All but
-the last return rows of ``documents`` unchanged.
+the last return rows of ``documents`` unchanged, with any further columns, whatever their names. Texts are read
+whole, a null id, language or source is no reason to drop a row, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
