@@ -121,6 +121,11 @@ class Timeline:
         segmented = _with_segment(rows, [*keys, *order], [cut.position for cut in cuts], is_cut)
         return cls(segmented, keys, order, is_cut)
 
+    @property
+    def most_per_key(self) -> float:
+        """What to pass to :meth:`of` for a subset of these rows, so that long keys are not looked for in vain."""
+        return LONGEST_KEY.of(self.frame.sparkSession) if self.is_cut is None else math.inf
+
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column per scan. Successive calls can build on each other and share one shuffle.
 

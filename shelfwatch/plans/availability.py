@@ -55,7 +55,7 @@ class Availability:
         # Only low levels can cost time, and only intervals across a period's border are needed to find last events.
         matters = is_low() | (periods.index(START) != periods.index(END))
         events = stock_logs.assortment_events(tables, since=periods.window.start)
-        self._levels = stock_logs.level_intervals(events, keep=matters)
+        self._levels = stock_logs.level_intervals(stock_logs.timelines(events), keep=matters)
         self._store_out = stock_logs.out_intervals(self._levels.where(~at_hub()), periods)
         self._hub_out = stock_logs.hub_out_intervals(self._levels.where(at_hub()), periods)
 
@@ -230,7 +230,7 @@ def availability_daily(tables: Tables, window: TimeWindow) -> DataFrame:
 def interval_overlaps(tables: Tables, window: TimeWindow) -> DataFrame:
     """Each stretch in which a logged out-of-stock interval of an assortment pair met one of the hub."""
     events = stock_logs.assortment_events(tables, since=window.start)
-    levels = stock_logs.level_intervals(events, keep=stock_logs.is_out())
+    levels = stock_logs.level_intervals(stock_logs.timelines(events), keep=stock_logs.is_out())
     out = stock_logs.out_intervals(levels, window.whole()).withColumn("logged_start", F.col(START))
     out = intervals.cut_to_window(out, window)
     store = out.where(~at_hub()).select("id", *PAIR, START, END)

@@ -114,14 +114,9 @@ def sellable_items(tables: Tables) -> DataFrame:
     )
 
 
-def _assortment(tables: Tables) -> DataFrame:
-    live_offers = tables.provider_products.where("isactive").select(PRODUCT).distinct()
-    return sellable_items(tables).join(live_offers, PRODUCT, "left_semi").select(*PAIR).distinct()
-
-
 def assortment_pairs(tables: Tables) -> DataFrame:
-    """The pairs of :func:`active_assortment`. Most reports need them at several points, so they are materialized."""
-    return tables.once("assortment", lambda: materialize(_assortment(tables)))
+    """The pairs that are meant to be on sale: those with a sellable item whose product has a live offer."""
+    return assortment_quanta(tables).where(F.col("is_largest") & F.col(STORE).isNotNull()).select(*PAIR)
 
 
 def assortment_products(tables: Tables) -> DataFrame:
@@ -135,8 +130,8 @@ def assortment_stores(tables: Tables) -> DataFrame:
 
 
 def active_assortment(tables: Tables) -> DataFrame:
-    """The pairs that are meant to be on sale: those with a sellable item whose product has a live offer."""
-    return with_names(_assortment(tables), tables)
+    """The assortment's pairs with their products' names."""
+    return with_names(assortment_pairs(tables), tables)
 
 
 def _quantum(dimension: str) -> Column:

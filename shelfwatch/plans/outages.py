@@ -3,6 +3,8 @@
 Unlike the availability score, these reports count every second once and take missing history as in stock.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,14 +27,20 @@ ANOMALY_DEVIATIONS = 3
 
 def store_episodes(tables: Tables, window: TimeWindow) -> DataFrame:
     """The unbroken outages of each assortment pair inside a window, as intervals."""
-    out = stock_logs.store_oos_intervals(tables, window, catalogue.assortment_pairs(tables))
-    return intervals.merge(intervals.cut_to_window(out, window), PAIR)
+    return _episodes(tables, window, "stock_history", stock_logs.out_intervals, PAIR)
 
 
 def hub_episodes(tables: Tables, window: TimeWindow) -> DataFrame:
     """The hub's unbroken outages of each assortment product inside a window, as intervals."""
-    out = stock_logs.hub_oos_intervals(tables, window, catalogue.assortment_pairs(tables))
-    return intervals.merge(intervals.cut_to_window(out, window), [PRODUCT])
+    return _episodes(tables, window, "hub_history", stock_logs.hub_out_intervals, [PRODUCT])
+
+
+def _episodes(
+    tables: Tables, window: TimeWindow, log: str, out: Callable[[DataFrame, Periods], DataFrame], keys: list[str]
+) -> DataFrame:
+    timeline = stock_logs.timelines(stock_logs.assortment_events(tables, window.start, [log]))
+    logged = out(stock_logs.level_intervals(timeline, keep=stock_logs.is_out()), window.whole())
+    return intervals.merge(intervals.cut_to_window(logged, window), keys, most_per_key=timeline.most_per_key)
 
 
 def out_time(tables: Tables, periods: Periods, keys: list[str]) -> DataFrame:

@@ -5,7 +5,9 @@ the order of booking (their ids), not their times, and each level holds until th
 that is booked late therefore leaves a reversed interval before it.
 """
 
+from collections.abc import Collection
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,20 +65,15 @@ def log_since(tables: Tables, name: str, since: datetime | None) -> DataFrame:
     return log.where(~is_past).select(*carried_in.columns).union(carried_in)
 
 
-def store_events(tables: Tables, pairs: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
-    """The store events of known products, or of the given pairs only, with their place and its quantum."""
-    if pairs is None:
-        owners = catalogue.known_items(tables)
-    else:
-        owners = catalogue.item_pairs(tables).join(pairs, PAIR, "left_semi")
-    log = log_since(tables, "stock_history", since)
-    return catalogue.join_items(log, catalogue.with_pair_quantum(owners, tables), tables).select(*_EVENT_COLUMNS)
+def store_events(tables: Tables, since: datetime | None = None) -> DataFrame:
+    """The store events of known products, with their place and its quantum."""
+    owners = catalogue.with_pair_quantum(catalogue.known_items(tables), tables)
+    return catalogue.join_items(log_since(tables, "stock_history", since), owners, tables).select(*_EVENT_COLUMNS)
 
 
-def hub_events(tables: Tables, products: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
-    """The hub events of known products, or of the given ones only, with their place and its quantum."""
-    products = catalogue.products(tables) if products is None else products
-    owners = catalogue.offer_products(tables).join(products, PRODUCT, "left_semi")
+def hub_events(tables: Tables, since: datetime | None = None) -> DataFrame:
+    """The hub events of known products, with their place and its quantum."""
+    owners = catalogue.of_known_products(catalogue.offer_products(tables), tables)
     log = log_since(tables, "hub_history", since).withColumn(STORE, F.lit(None).cast("bigint"))
     return catalogue.join_offers(log, catalogue.with_hub_quantum(owners, tables), tables).select(*_EVENT_COLUMNS)
 
@@ -86,21 +83,29 @@ def all_events(tables: Tables) -> DataFrame:
     return store_events(tables).unionByName(hub_events(tables))
 
 
-def assortment_events(tables: Tables, since: datetime | None = None) -> DataFrame:
-    """The events of the assortment's pairs, and those of its products at the hub."""
-    tables.count_rows(["product_items", "provider_products", *(LOG_OWNERS if since else ())])
+def assortment_events(tables: Tables, since: datetime | None = None, logs: Collection[str] = LOG_OWNERS) -> DataFrame:
+    """The events of the assortment's pairs, and those of its products at the hub; or those of just one log."""
+    tables.check([*catalogue.INPUTS, *logs])
+    tables.count_rows(["product_items", "provider_products", *(logs if since else ())])
     owners = catalogue.assortment_owners(tables)
-    store = catalogue.join_items(log_since(tables, "stock_history", since), owners.where(~at_hub()), tables)
-    hub = catalogue.join_offers(log_since(tables, "hub_history", since), owners.where(at_hub()), tables)
-    return store.select(*_EVENT_COLUMNS).union(hub.select(*_EVENT_COLUMNS))
 
+    def events(name: str) -> DataFrame:
+        join = catalogue.join_items if LOG_OWNERS[name] == ITEM else catalogue.join_offers
+        return join(log_since(tables, name, since), owners, tables).select(*_EVENT_COLUMNS)
 
-def level_intervals(events: DataFrame, keep: Column) -> DataFrame:
+    return reduce(DataFrame.union, map(events, logs))
+
+
+def timelines(events: DataFrame) -> Timeline:
+    """The events of each place in order of booking."""
+    return Timeline.of(events.withColumnRenamed("date_event", START), PLACE, ["id"])
+
+
+def level_intervals(timeline: Timeline, keep: Column) -> DataFrame:
     """Turn events into intervals and materialize those for which ``keep`` is true.
 
     The last interval of a place has no end. ``position`` numbers all events of a place from 1, kept or not.
     """
-    timeline = Timeline.of(events.withColumnRenamed("date_event", START), PLACE, ["id"])
     kept = timeline.extract(keep, date_end=following(START), position=sum_before(F.lit(1)))
     return kept.withColumn("position", F.col("position") + 1)
 
@@ -139,15 +144,15 @@ def hub_stock_intervals(tables: Tables, until: datetime) -> DataFrame:
     return _stock_intervals(hub_events(tables), until).drop(STORE)
 
 
-def store_oos_intervals(tables: Tables, window: TimeWindow, pairs: DataFrame | None = None) -> DataFrame:
+def store_oos_intervals(tables: Tables, window: TimeWindow) -> DataFrame:
     """The intervals touching a window in which a store held less than one quantum of a product."""
-    levels = level_intervals(store_events(tables, pairs, since=window.start), keep=is_out())
+    levels = level_intervals(timelines(store_events(tables, since=window.start)), keep=is_out())
     return out_intervals(levels, window.whole()).drop(PERIOD)
 
 
-def hub_oos_intervals(tables: Tables, window: TimeWindow, products: DataFrame | None = None) -> DataFrame:
+def hub_oos_intervals(tables: Tables, window: TimeWindow) -> DataFrame:
     """The intervals touching a window in which the hub held less than one quantum of a product."""
-    levels = level_intervals(hub_events(tables, products, since=window.start), keep=is_out())
+    levels = level_intervals(timelines(hub_events(tables, since=window.start)), keep=is_out())
     return hub_out_intervals(levels, window.whole()).drop(PERIOD)
 
 

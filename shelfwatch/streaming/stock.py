@@ -66,7 +66,7 @@ class StockoutAlerts(LiveTable):
         return F.coalesce(day_of("closed_at").cast("string"), F.lit(_OPEN))
 
     def changes(self, tables: Tables) -> DataFrame:
-        events = stock_logs.store_events(tables, catalogue.assortment_pairs(tables)).where(F.col(LEVEL).isNotNull())
+        events = stock_logs.assortment_events(tables, logs=self.FEEDS).where(F.col(LEVEL).isNotNull())
         return events.select(*PAIR, "id", "date_event", stock_logs.is_out().alias("is_out"))
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
