@@ -1,9 +1,10 @@
 """Tokenizing word by word, so that a worker encodes each distinct word once however often it occurs."""
 
 import os
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import accumulate, batched, chain, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,8 @@ TOKEN_IDS = pa.list_(pa.int32())
 TOKENIZER_SLICE_BYTES = 6 << 20
 MEMO_BYTES = 48 << 20
 
-_WORDS_PER_CALL = 4096
+_WORDS_PER_ARRAY = 4096
+_WORDS_PER_ROW = 64
 _PROBE = "It's 12 o'clock, e.g. now.\n\n  Café,\tthé\xa0  (x) y!\n"
 # The last two bytes of each white-space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
@@ -35,7 +37,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordMemo:
     """The token ids of the words met so far. When it outgrows ``max_bytes``, it drops the less used half."""
 
-    def __init__(self, encode_sorted: Callable[[Iterable[str]], Iterable[list[int]]], max_bytes: int = MEMO_BYTES) -> None:
+    def __init__(
+        self, encode_sorted: Callable[[Iterable[str]], Iterable[list[int]]], max_bytes: int = MEMO_BYTES
+    ) -> None:
         self._encode_sorted = encode_sorted
         self._max_bytes = max_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], TOKEN_IDS)
@@ -61,8 +65,8 @@ class WordMemo:
         new = new[pc.sort_indices(distinct.take(new)).to_numpy()]
         places[new] = len(self._words) + np.arange(len(new))
         new_words = distinct.take(new)
-        runs = (new_words.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
-        encoded = batched(self._encode_sorted(chain.from_iterable(map(np.asarray, runs))), _WORDS_PER_CALL)
+        runs = (new_words.slice(start, _WORDS_PER_ARRAY) for start in range(0, len(new), _WORDS_PER_ARRAY))
+        encoded = batched(self._encode_sorted(chain.from_iterable(map(np.asarray, runs))), _WORDS_PER_ARRAY)
         ids = pa.concat_arrays([self._ids, *(pa.array(part, TOKEN_IDS) for part in encoded)])
         self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         self._uses = np.pad(self._uses, (0, len(new)))
@@ -95,8 +99,13 @@ class TextTokenizer:
         return self._memo.encode(Words.cut(data, borders, cuts[~follows_space]))
 
     def _encode_words(self, words: Iterable[str]) -> Iterable[list[int]]:
-        for part in batched(words, _WORDS_PER_CALL):
-            yield from (word.ids for word in self._tokenizer.encode_batch_fast(part, add_special_tokens=False))
+        """Words that would be cut apart again if put in a row share one call, which halves the library's work."""
+        for can_join, run in groupby(words, lambda word: word[0] in " \n" and not word[-1].isspace()):
+            for row in batched(run, _WORDS_PER_ROW if can_join else 1):
+                encoding = self._tokenizer.encode("".join(row), add_special_tokens=False)
+                ids, spans = encoding.ids, encoding.offsets
+                cuts = [bisect_left(spans, (start,)) for start in accumulate(map(len, row[:-1]))]
+                yield from (ids[first:end] for first, end in pairwise([0, *cuts, len(ids)]))
 
 
 def share_file(spark: SparkSession, path: str) -> Broadcast:
@@ -107,6 +116,4 @@ def share_file(spark: SparkSession, path: str) -> Broadcast:
 @lru_cache(maxsize=1)
 def worker_tokenizer(definition: bytes) -> TextTokenizer:
     """The tokenizer of this worker process, whose memo lasts from task to task."""
-    # Spark already runs one worker per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextTokenizer(definition)
