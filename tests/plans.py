@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 def recorded_queries(session: SparkSession) -> Iterator[list[str]]:
     """Yields a list that, after the block, holds the physical plan of each query that the block has run."""
     plans, mark = [], uuid.uuid4().hex
+    session.conf.set("spark.sql.ui.explainMode", "simple")
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
     session.sparkContext.setJobDescription(mark)
     try:
