@@ -2,7 +2,8 @@
 
 Vectors are sparse: ``vec_id`` with the arrays ``terms``, which are distinct, and ``weights``. The corpus is dealt
 into shards and the queries into blocks, both of bounded size, so neither side is broadcast. Each task indexes one
-shard and answers one block with MaxScore, and the shards' best rows are merged per query.
+shard and answers one block with MaxScore, and the shards' best rows are merged per query. The corpus is shuffled
+once per block, so blocks are as large as shards unless that would leave partitions without work.
 """
 
 import math
@@ -21,6 +22,9 @@ from shelfwatch.sources.workspace import materialize
 # If two vectors' squared lengths are below this, every partial sum of their product fits 64 bits.
 MAX_SQUARED_LENGTH = 9.2e18
 
+# A block is cut into at most so many parts to keep partitions busy. Smaller ones would not repay indexing a shard.
+_MOST_CUTS_PER_BLOCK = 32
+
 _TILE = ["block", "shard"]
 _HITS = pa.schema(dict.fromkeys(["query_row", "query_id", "vec_id", "score"], pa.int64()))
 
@@ -47,7 +51,7 @@ def top_k(
     k: int,
     exclude_own_id: bool = True,
     shard_postings: int = 1 << 20,
-    block_postings: int = 1 << 15,
+    block_postings: int = 1 << 20,
 ) -> DataFrame:
     """The ``k`` best rows of the corpus for each query, or all: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -57,7 +61,10 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    (queries, n_blocks), (corpus, n_shards) = _numbered(queries, block_postings), _numbered(corpus, shard_postings)
+    (queries, asked), (corpus, stored) = _numbered(queries), _numbered(corpus)
+    partitions = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = math.ceil(stored / shard_postings)
+    n_blocks = count_blocks(asked / block_postings, n_shards, partitions)
     blocks = queries.withColumns({"block": _own_part(n_blocks), "shard": _every_part(n_shards)})
     shards = corpus.withColumns({"block": _every_part(n_blocks), "shard": _own_part(n_shards)})
 
@@ -66,20 +73,23 @@ def top_k(
 
     ship_library(corpus.sparkSession)
     # With an explicit count, adaptive execution does not merge partitions that are small in bytes but long in work.
-    partitions = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left, right = (side.repartition(partitions, *_TILE).groupBy(*_TILE) for side in (blocks, shards))
     hits = left.cogroup(right).applyInArrow(search, from_arrow_schema(_HITS))
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _numbered(vectors: DataFrame, postings_per_part: int) -> tuple[DataFrame, int]:
-    """The usable vectors with a unique ``row``, and the number of parts that they need."""
+def count_blocks(full_blocks: float, n_shards: int, partitions: int) -> int:
+    """Into how many blocks to deal queries that would fill ``full_blocks``."""
+    return max(math.ceil(full_blocks), math.ceil(min(partitions / n_shards, full_blocks * _MOST_CUTS_PER_BLOCK)))
+
+
+def _numbered(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """The usable vectors with a unique ``row``, and their size in postings, which is at least 1."""
     types = {"vec_id": "long", "terms": "array<long>", "weights": "array<long>"}
     usable = vectors.select(*[F.col(name).cast(kind).alias(name) for name, kind in types.items()]).dropna()
     rows = materialize(usable.withColumn("row", F.monotonically_increasing_id()))
-    postings = rows.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
-    return rows, math.ceil(postings / postings_per_part)
+    return rows, rows.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
 
 
 def _own_part(n_parts: int) -> Column:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from shelfwatch.llm import queries
 from shelfwatch.llm.max_score import Postings, ShardIndex
-from shelfwatch.llm.search import quantize, top_k
+from shelfwatch.llm.search import count_blocks, quantize, top_k
 from tests.compare import assert_same_rows
 from tests.llm.corpora import with_clashing_columns
 
@@ -67,6 +67,12 @@ def test_odd_rows_over_many_shards_and_blocks(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_blocks_are_cut_only_while_partitions_would_be_idle():
+    assert count_blocks(full_blocks=19.5, n_shards=1000, partitions=4000) == 20
+    assert count_blocks(full_blocks=2.0, n_shards=100, partitions=1000) == 10
+    assert count_blocks(full_blocks=0.01, n_shards=1, partitions=200) == 1
+
+
 def test_fewer_rows_than_wanted_and_none(spark):
     vectors = quantize(spark.sql("VALUES (1, array(2.0)), (2, array(-3.0)) AS vectors(vec_id, embedding)"), scale=1)
     found = top_k(vectors.where("vec_id = 1"), vectors, k=5, exclude_own_id=False)
