@@ -136,9 +136,7 @@ def fit_languages(
 def _examples(labelled: DataFrame, per_language: int, spectrum: Spectrum) -> DataFrame:
     """The sample as ``lang``, its ``place`` within the language from 1, and its ``presence`` as packed bits."""
     spark = labelled.sparkSession
-    usable = labelled.select(F.col("lang").cast("string"), "text").where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
+    usable = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull() & _has_letter())
     drawn = usable.withColumn("draw", uniform("text"))
     counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
@@ -192,12 +190,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 def keep_languages(
     docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, min_score: float = 0.25
 ) -> DataFrame:
-    """The rows, unchanged, whose ``text`` is in a ``wanted`` language with ``min_score``; by default any learned."""
+    """The rows, unchanged, whose ``text`` is in a ``wanted`` language with ``min_score``; by default any learned.
+
+    A model that learned none has no ground to reject a language, so by default it keeps every text with a letter.
+    """
+    if wanted is None and not model.languages:
+        return docs.where(_has_letter())
     prediction = _prediction(docs, model, "text")
     accepted = list(model.languages if wanted is None else wanted)
     return docs.where(prediction["lang_pred"].isin(accepted) & (prediction["score"] >= min_score))
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _prediction(docs: DataFrame, model: LanguageModel, text: str) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return text_function(docs.sparkSession, lambda texts: shared.value.predict(texts), PREDICTION)(text)

@@ -84,6 +84,14 @@ def test_without_examples_every_text_is_undetermined(odd_docs, no_docs):
     assert identify_languages(no_docs, model).collect() == []
 
 
+def test_an_unlabelled_corpus_loses_only_texts_without_a_letter(odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    model = fit_languages(unlabelled)
+    with_letters = [row for row in unlabelled.collect() if any(map(str.isalpha, row.text or ""))]
+    assert in_order(keep_languages(unlabelled, model)) == in_order(with_letters)
+    assert keep_languages(unlabelled, model, wanted=["north"]).isEmpty()
+
+
 def test_held_out_accuracy_does_not_depend_on_the_held_out_labels(spark, medium_folder, tmp_path):
     docs = spark.read.parquet(f"{medium_folder}/documents.parquet")
     misleading = docs.withColumn("lang", F.when(queries.is_held_out(), "xx").otherwise(F.col("lang")))
