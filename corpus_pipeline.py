@@ -14,7 +14,7 @@ from shelfwatch.sources.workspace import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or resemble no labelled language; without any label, that is all."""
+    """Drop texts that are null or have no letter and, if any language is labelled, those that resemble none."""
     return language.keep_languages(docs, language.fit_languages(docs))
 
 
