@@ -7,9 +7,13 @@
 5. Only the texts of the remaining candidates are shuffled, and compared exactly.
 6. A tile reports one row per node: its number of links, and an edge that keeps its class connected.
 
-So pairs never become rows. A crowd of near copies that overflows a block would still make the square of its blocks
-in tiles. But those that lie close to the crowd's consensus are provably all linked. Such a clique is found in one
-pass, its links are counted by arithmetic, and only the texts outside it are compared with it.
+So pairs never become rows. A crowd of texts that overflows a block would still make the square of its blocks in
+tiles, so one linear pass over the crowds first settles two kinds of texts:
+
+* Those close to their crowd's consensus are provably all linked. The links of such a clique are counted by
+  arithmetic, and only the texts outside it are compared with it.
+* Those with too many shingles that no other text in any crowd has are provably linked to none of them. Such loners
+  only share a passage with the crowd, say a licence, and they leave its buckets.
 """
 
 from dataclasses import dataclass
@@ -22,11 +26,11 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.jaccard_tiles import (
     BAND_SHIFT,
     CANDIDATES,
-    CLIQUES,
     LINKS,
+    SURVEY,
     TILE,
-    clique_of_block,
     prune_tile,
+    survey_block,
     verify_tile,
 )
 from shelfwatch.llm.minhash import VALUE, Similarity
@@ -101,12 +105,13 @@ def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity, blocks:
         .withColumn("node", F.monotonically_increasing_id())
     )
     in_buckets = _shared_buckets(nodes, similarity, blocks)
-    cliques = _cliques(in_buckets, nodes, docs, similarity, blocks)
-    tiles = _tiles(in_buckets.join(cliques.select("node", "clique"), "node", "left"), nodes, blocks)
+    survey = _survey_crowds(in_buckets, nodes, docs, similarity, blocks)
+    placed = in_buckets.join(_roles(survey, similarity), "node", "left")
+    tiles = _tiles(placed.where(F.isnull("crowd") | ~F.col("is_loner")), nodes, blocks)
     candidates = materialize(map_groups(tiles, TILE, partial(prune_tile, similarity), CANDIDATES))
     with_texts = candidates.join(_texts_of(materialize(candidates.select("node").distinct()), nodes, docs), "node")
     verified = map_groups(with_texts, TILE, partial(verify_tile, similarity), LINKS)
-    links = materialize(verified.unionByName(cliques.drop("clique")))
+    links = materialize(verified.unionByName(_clique_links(survey)))
 
     components = connected_components(links, "node", "anchor")
     linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
@@ -158,10 +163,10 @@ def _totals() -> list[Column]:
     return [F.count("*").alias("n_texts"), F.sum("size").alias("n_bytes")]
 
 
-def _cliques(
+def _survey_crowds(
     in_buckets: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity, blocks: Blocks
 ) -> DataFrame:
-    """Each ``node`` of a ``clique``, with the clique's ``anchor`` and the ``n_links`` to its other nodes' rows."""
+    """One row of ``SURVEY`` for each node in a crowd."""
     crowds = materialize(in_buckets.dropna(subset="crowd").groupBy("node", "size").agg(F.min("crowd").alias("crowd")))
     sizes = materialize(crowds.groupBy("crowd").agg(*_totals()))
     n_crowds, n_blocks = sizes.count(), blocks.needed(F.col("n_texts"), F.col("n_bytes"))
@@ -173,10 +178,34 @@ def _cliques(
         .select("crowd", "block", "node", votes.alias("votes"), (F.col("block") == own).alias("is_own"))
         .join(_texts_of(crowds, nodes, docs), "node")
     )
-    members = materialize(map_groups(dealt, ["crowd", "block"], partial(clique_of_block, similarity), CLIQUES))
+    return materialize(map_groups(dealt, ["crowd", "block"], partial(survey_block, similarity), SURVEY))
+
+
+def _roles(survey: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each surveyed ``node`` with its ``clique``, if any, and whether it ``is_loner``.
+
+    A text's index with any other is at most the share of its shingles that others have too.
+    """
+    unshared = survey.select(F.explode("unshared").alias("shingle"), "node")
+    shared = survey.select(F.explode("shared").alias("shingle"))
+    private = (
+        unshared.unionByName(shared, allowMissingColumns=True)
+        .groupBy("shingle")
+        .agg(F.when(F.count("*") == 1, F.max("node")).alias("node"))
+        .dropna()
+    )
+    n_shingles = F.max("n_shingles")
+    is_loner = (n_shingles - F.count("shingle")) / n_shingles < similarity.threshold
+    facts = survey.select("node", "clique", "n_shingles").unionByName(private, allowMissingColumns=True)
+    return materialize(facts.groupBy("node").agg(F.max("clique").alias("clique"), is_loner.alias("is_loner")))
+
+
+def _clique_links(survey: DataFrame) -> DataFrame:
+    """Each ``node`` of a clique, with the clique's ``anchor`` and the ``n_links`` to its other nodes' rows."""
+    members = survey.select("node", "clique", "copies").dropna()
     heads = materialize(members.groupBy("clique").agg(F.min("node").alias("anchor"), F.sum("copies").alias("rows")))
     n_links = (F.col("rows") - F.col("copies")).alias("n_links")
-    return lookup_join(members, heads, "clique", n_crowds).select("node", "clique", "anchor", n_links)
+    return lookup_join(members, heads, "clique", heads.count()).select("node", "anchor", n_links)
 
 
 def _tiles(in_buckets: DataFrame, nodes: DataFrame, blocks: Blocks) -> DataFrame:

@@ -4,24 +4,44 @@ A tile pairs the nodes of its left block with those of its right one, which may
 matrix, with the tile's first rows as rows and its last rows as columns.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
 from shelfwatch.llm.minhash import VALUE, Similarity
-from shelfwatch.llm.support.words import utf8_bytes
+from shelfwatch.llm.support.words import offsets_of, utf8_bytes
 
 # A bucket's number has its band in the bits from this one up, so that a lower number never has a later band.
 BAND_SHIFT = 53
 TILE = ["bucket", "left_block", "right_block"]
 CANDIDATES = pa.schema(dict.fromkeys([*TILE, "block", "node", "place"], pa.int64()) | {"partners": pa.binary()})
-CLIQUES = pa.schema(dict.fromkeys(["node", "clique", "copies"], pa.int64()))
+SURVEY = pa.schema(
+    dict.fromkeys(["node", "clique", "copies", "n_shingles"], pa.int64())
+    | dict.fromkeys(["unshared", "shared"], pa.list_(pa.int64()))
+)
 LINKS = pa.schema(dict.fromkeys(["node", "anchor", "n_links"], pa.int64()))
 
 
-def clique_of_block(similarity: Similarity, block: pa.RecordBatch) -> pa.RecordBatch:
-    """The block's own nodes that lie near the consensus of its voters."""
-    is_member = similarity.near_consensus(block["text"], np.asarray(block["votes"])) & np.asarray(block["is_own"])
-    return pa.record_batch([block["node"], block["crowd"], block["copies"]], CLIQUES).filter(is_member)
+def survey_block(similarity: Similarity, block: pa.RecordBatch) -> pa.RecordBatch | None:
+    """The block's own nodes. Those near the consensus of its voters have a ``clique``.
+
+    Each shingle is listed once: as ``unshared`` by the only node here that has it, or else as ``shared`` by the first.
+    """
+    is_own = np.asarray(block["is_own"])
+    if not is_own.any():
+        return None
+    own, is_near = block.filter(is_own), similarity.near_consensus(block["text"], np.asarray(block["votes"]))
+    cliques = pa.array(own["crowd"].to_numpy(), mask=~is_near[is_own])
+
+    hashes, borders = similarity.shingle_hashes(own["text"])
+    sets = [np.unique(hashes[start:end].view(np.int64)) for start, end in pairwise(borders)]
+    shingles, sizes = np.concatenate(sets), list(map(len, sets))
+    distinct, numbers, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    is_unshared = holders[numbers] == 1
+    unshared = np.split(shingles[is_unshared], offsets_of(is_unshared)[offsets_of(sizes)[1:-1]])
+    shared = [distinct[holders > 1], *[distinct[:0]] * (len(own) - 1)]
+    return pa.record_batch([own["node"], cliques, own["copies"], sizes, unshared, shared], SURVEY)
 
 
 def prune_tile(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch | None:

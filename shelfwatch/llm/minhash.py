@@ -62,8 +62,8 @@ class Similarity:
         terms = (math.comb(trials, m) * chance**m * (1 - chance) ** (trials - m) for m in range(trials))
         return next((m for m, posterior in enumerate(accumulate(terms)) if posterior >= self.tolerance), compared)
 
-    def signatures(self, texts: pa.Array) -> pa.Array:
-        """The signature of each whole text as bytes, or null if it has no word."""
+    def shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The 64-bit hashes of all shingles in a row, and where each text's start and the last one's end."""
         words = Words.split(texts).padded(self.width)
         spellings = [*words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False), b" "]
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.ids]
@@ -71,8 +71,12 @@ class Similarity:
         hashes = np.zeros(len(starts), np.uint64)
         for offset in range(self.width):
             hashes = (hashes ^ hashes >> 29 ^ word_hashes[starts + offset]) * _MIXER
+        return hashes, np.searchsorted(starts, words.borders())
+
+    def signatures(self, texts: pa.Array) -> pa.Array:
+        """The signature of each whole text as bytes, or null if it has no word."""
+        hashes, borders = self.shingle_hashes(texts)
         shingles = (hashes >> 32).astype(np.uint32)
-        borders = np.searchsorted(starts, words.borders())
         return pa.array([self._signature(shingles[start:end]) for start, end in pairwise(borders)], pa.binary())
 
     def plausible(self, signatures: np.ndarray, candidates: np.ndarray, band: int) -> np.ndarray:

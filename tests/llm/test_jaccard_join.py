@@ -83,6 +83,20 @@ def test_a_crowd_of_near_copies_is_counted_without_pairing_its_members(spark, mo
     assert tiles[0].where("left_block > 0").isEmpty()
 
 
+def test_texts_that_only_share_a_passage_are_not_paired(spark, monkeypatch):
+    rng, tiles = random.Random(0), []
+    passage = prose(rng, 84)
+    bearers = [f"{passage}\n{prose(rng, rng.randint(21, 60))}" for _ in range(2000)]
+    # The passage has 80 shingles, so 20 more words put a text exactly on the threshold with it, and 21 below.
+    linked = [passage, f"{passage}\n{prose(rng, 20)}", f"{bearers[0]} more"]
+    make_tiles = join_module._tiles
+    monkeypatch.setattr(join_module, "_tiles", lambda *arguments: tiles.append(make_tiles(*arguments)) or tiles[0])
+    joined = jaccard_join(documents(spark, list(enumerate(linked + bearers))), blocks=Blocks(texts=16))
+    found = joined.where("n_links > 0").drop("text_id")
+    assert in_order(found) == [(0, 0, 1), (1, 0, 1), (2, 2, 1), (3, 2, 1)]
+    assert tiles[0].count() < 4000
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
 def test_any_two_texts_near_the_consensus_are_linked(threshold):
     rng = random.Random(0)
