@@ -4,12 +4,13 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
-# The HTML elements that start a new line, those without content, and those whose content is not read as text.
+# The HTML elements that start a new line, the headings, those without content, and those not read as text.
 BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset(
     "audio button canvas datalist iframe noframes noscript object script select style svg template textarea title "
@@ -25,6 +26,14 @@ FURNITURE_WORDS = frozenset(
     "nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share "
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# The fewer words that also mark an inline element or an ``article``, whose names often tell a topic instead.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement sponsored".split())
+COMMENT_WORDS = frozenset("comment reply".split())
+# Words that tell an article's own header from the page's.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+
+# An article that starts after this many characters of an enclosing one is a comment on it or a teaser.
+_ARTICLE_CHARS = 200
 
 # Start tags that end an open element of these kinds, unless one of the elements after them lies in between.
 _IMPLIED_ENDS = {
@@ -44,6 +53,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.I) for tag in ("script", "style", "textarea", "title")}
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.I)
 _PAGE_FRAME = frozenset({"html", "head", "body"})
 _ANONYMOUS = frozenset({"article", "div", "td"})
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -63,6 +73,7 @@ class TagPath:
     parent: "TagPath | None" = None
     is_furniture: bool = False
     is_suspect: bool = False
+    is_article_header: bool = False
     elements: int = 0
     blocks: int = 0
     chars: int = 0
@@ -78,6 +89,7 @@ class _Element:
     is_unread: bool = False
     is_link: bool = False
     n_children: int = 0
+    chars_before: int = 0
 
 
 class PageReader:
@@ -91,6 +103,7 @@ class PageReader:
         self._depths: dict[str, list[int]] = {}
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._chars = 0
 
     def read(self, html: str) -> "PageReader":
         """Read a whole page, however ill-formed."""
@@ -136,7 +149,7 @@ class PageReader:
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         outer = self._open[-1]
-        element = _Element(tag, outer.path, outer.is_unread or tag in UNREAD or _is_hidden(attributes))
+        element = _Element(tag, outer.path, outer.is_unread or _is_unread(tag, attributes), chars_before=self._chars)
         element.is_link = outer.is_link or (tag == "a" and "href" in attributes)
         if tag in BLOCKS and not element.is_unread:
             self._end_block()
@@ -146,18 +159,28 @@ class PageReader:
         self._open.append(element)
 
     def _step(self, outer: _Element, tag: str, attributes: dict[str, str]) -> TagPath:
-        name = attributes.get("class", "")
-        names = _MODIFIERS.sub("", f"{name} {attributes.get('id', '')}")
-        words = {word.lower() for word in _NAME_WORDS.findall(names)}
+        words = _name_words(tag, attributes)
         is_furniture = tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES
-        is_suspect = tag == "form" or (tag not in ("article", "main") and not words.isdisjoint(FURNITURE_WORDS))
-        key = (tag, name or (tag in _ANONYMOUS and outer.n_children), is_furniture, is_suspect)
+        roles = is_furniture, self._is_suspect(tag, words), self._is_article_header(tag, words)
+        key = (tag, attributes.get("class") or (tag in _ANONYMOUS and outer.n_children), *roles)
         if key not in outer.path.children:
-            outer.path.children[key] = TagPath(tag, outer.path, is_furniture, is_suspect)
+            outer.path.children[key] = TagPath(tag, outer.path, *roles)
             self.paths.append(outer.path.children[key])
         outer.path.children[key].elements += 1
         return outer.path.children[key]
 
+    def _is_suspect(self, tag: str, words: set[str]) -> bool:
+        if tag == "article":
+            enclosing = self._depth("article")
+            follows_text = enclosing > 0 and self._chars - self._open[enclosing].chars_before >= _ARTICLE_CHARS
+            return follows_text or not words.isdisjoint(COMMENT_WORDS)
+        return tag == "form" or (tag != "main" and not words.isdisjoint(FURNITURE_WORDS))
+
+    def _is_article_header(self, tag: str, words: set[str]) -> bool:
+        is_header = tag == "header" or "header" in words
+        is_inside = is_header and (self._depth("article") or self._depth("main") or words & ARTICLE_WORDS)
+        return bool(is_inside) and words & FURNITURE_WORDS <= {"header"}
+
     def _depth(self, tag: str) -> int:
         """Where the innermost open element of this kind is, or 0."""
         return depths[-1] if (depths := self._depths.get(tag)) else 0
@@ -176,8 +199,20 @@ class PageReader:
             path.link_chars += self._link_chars
             path.marks += len(self._punctuation.findall(text))
             self.blocks.append((path, text))
+            self._chars += len(text)
         self._pieces, self._link_chars = [], 0
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words of an element's class and id. A heading's id spells its text, so only its last word counts."""
+    if not attributes:
+        return set()
+    of_class, of_id = (_NAME_WORDS.findall(_MODIFIERS.sub("", attributes.get(name, ""))) for name in ("class", "id"))
+    return {word.lower() for word in of_class + (of_id[-1:] if tag in HEADINGS else of_id)}
+
+
+def _is_unread(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element holds no text, is hidden, or is an advert within a line."""
+    if tag in UNREAD or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+        return True
+    return tag not in BLOCKS and "class" in attributes and not _name_words(tag, attributes).isdisjoint(ADVERT_WORDS)

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfwatch.llm.html_blocks import PageReader, TagPath
+from shelfwatch.llm.html_blocks import HEADINGS, PageReader, TagPath
 from shelfwatch.llm.support.tasks import text_function
 
 # Clause and sentence marks of Latin, Chinese and Japanese, Arabic and Devanagari writing.
@@ -31,7 +31,7 @@ PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 # Elements that lay out a page, and those that only group some lines of a text.
 _LAYOUT = frozenset({"article", "div", "main", "section", "td"})
 _TEXT_GROUPS = frozenset({"blockquote", "dl", "figure", "ol", "ul"})
-_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+_SUBHEADINGS = HEADINGS - {"h1"}
 
 
 @dataclass(frozen=True)
@@ -51,12 +51,12 @@ class PathRatios:
     def main_text(self, html: str) -> str:
         """The content blocks of one page, in order, one per line."""
         page = PageReader(PUNCTUATION).read(html)
-        scores = self._scores(_outside_furniture(page.paths))
+        scores = self._scores(_without_empty_boxes(_outside_furniture(page.paths)))
         least = self.threshold * max(scores.values())
         content = {
             path
             for path, score in scores.items()
-            if score >= least > 0 and (path.tag in _HEADINGS or path.link_chars <= self.max_link_share * path.chars)
+            if score >= least > 0 and (path.tag in HEADINGS or path.link_chars <= self.max_link_share * path.chars)
         }
         return "\n".join(text for path, text in page.blocks if path in content)
 
@@ -111,31 +111,43 @@ def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios(), html:
 
 
 def _outside_furniture(paths: list[TagPath]) -> list[TagPath]:
-    """The paths without a step that is furniture, except for the way to the headline in an article's own header.
+    """The paths without a step that is furniture, except for the way to the headings in an article's own header.
 
     Forms and telling class names also occur on wrappers of a whole page. Such a suspect is let through if it holds
     a headline or the ``main`` element, and most of the text that is left without the plain furniture.
     """
     landmarks = _subtree_totals(paths, lambda path: path.tag in ("h1", "main"))
-    paths = _pruned(paths, landmarks, is_wrapper=lambda path: landmarks[path] > 0)
+    headings = _subtree_totals(paths, lambda path: path.tag in HEADINGS)
+    paths = _pruned(paths, headings, is_wrapper=lambda path: landmarks[path] > 0)
     text = _subtree_totals(paths, lambda path: path.chars - path.link_chars)
-    return _pruned(paths, landmarks, is_wrapper=lambda path: 2 * text[path] > text[paths[0]])
+    return _pruned(paths, headings, is_wrapper=lambda path: 2 * text[path] > text[paths[0]])
 
 
-def _pruned(paths: list[TagPath], landmarks: Counter, is_wrapper: Callable[[TagPath], bool]) -> list[TagPath]:
+def _pruned(paths: list[TagPath], headings: Counter, is_wrapper: Callable[[TagPath], bool]) -> list[TagPath]:
     kept, headers = {paths[0]}, set()
     for path in paths[1:]:
         if path.parent in headers:
-            if landmarks[path]:
+            if headings[path]:
                 headers.add(path)
         elif path.parent in kept:
             if not path.is_furniture and (not path.is_suspect or is_wrapper(path)):
                 kept.add(path)
-            elif path.parent.tag == "article" and landmarks[path]:
+            elif path.is_article_header and headings[path]:
                 headers.add(path)
     return [path for path in paths if path in kept or path in headers]
 
 
+def _without_empty_boxes(paths: list[TagPath]) -> list[TagPath]:
+    """Leave out the boxes of which furniture has left only a subheading, such as "3 responses"."""
+    left = set(paths)
+    text = _subtree_totals(paths, lambda path: path.is_article_header or path.chars * (path.tag not in _SUBHEADINGS))
+    emptied = {
+        path for path in paths if path.tag in _LAYOUT and not text[path] and not left.issuperset(path.children.values())
+    }
+    dropped = _with_descendants(paths, emptied)
+    return [path for path in paths if path not in dropped]
+
+
 def _subtree_totals(paths: list[TagPath], value: Callable[[TagPath], int]) -> Counter:
     totals = Counter()
     for path in reversed(paths):

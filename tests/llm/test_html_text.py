@@ -41,6 +41,22 @@ LAYOUTS = {
         f"<div class='comments'>{COMMENTS * 3}</div><div class='masthead'><h1>Site</h1></div>"
     ),
     "teasers that are articles too": f"<article>{HEADLINE}{BODY}</article>" + f"<article><p>{TEASER}</article>" * 4,
+    "comments that are articles within the article": (
+        f"<article>{HEADLINE}{BODY}<section><h2>3 responses</h2>{f'<article><p>{COMMENT}</article>' * 3}</section>"
+    ),
+    "comments that are articles beside a plain story": (
+        f"<div>{HEADLINE}{BODY}</div>" + f"<article class='comment-body'><p>{COMMENT}<p>{FIRST}<p>{THIRD}</article>" * 3
+    ),
+    "a body that is an article of its own": f"<article>{HEADLINE}<article>{BODY}</article></article>",
+    "a header in the main element": f"<header><h1>Site</h1></header><main><header>{HEADLINE}</header>{BODY}</main>",
+    "a wrapped header": f"<article><div><header>{HEADLINE}<p>By someone</p></header></div><div>{BODY}</div></article>",
+    "a header by its class": f"<div><div class='post-header'>{HEADLINE}</div><div class='post-body'>{BODY}</div></div>",
+    "a second-level headline": f"<article><header><h2>A headline</h2><p>By someone</p></header>{BODY}</article>",
+    "inline adverts and hidden text": (
+        f"<article>{HEADLINE}{BODY}<ins class='adsbygoogle'>Buy.</ins><span class='advert'>Buy more.</span>"
+        f"<p style='visibility: hidden'>{TEASER}</p><p style='DISPLAY:NONE'>{TEASER}</p></article>"
+    ),
+    "an anchor that sounds like furniture": f"<div>{HEADLINE}{BODY.replace('<h2>', '<h2 id=related-work>')}</div>",
     "meaningless classes": (
         f"<div class='a1'>{LINKS}</div><div class='b7'><p>{TEASER}</p></div><div class='w'><div class='c3'>{HEADLINE}"
         f"<div class='c4'>{BODY}</div></div><div class='k1'>{COMMENTS}</div></div><div class='z'>{TEASER}</div>"
