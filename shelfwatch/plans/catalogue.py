@@ -5,6 +5,7 @@ a stock level below it counts as out of stock.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,6 +115,17 @@ def sellable_items(tables: Tables) -> DataFrame:
     )
 
 
+def items_with_status(tables: Tables) -> DataFrame:
+    """The :func:`known_items` with their provider, and whether each ``is_sellable`` as in :func:`sellable_items`."""
+    is_sellable = is_true(_is_on_offer() & F.col("is_for_customers") & F.col("is_open"))
+    return (
+        items(tables)
+        .join(active_stores(tables).withColumn("is_open", F.lit(True)), STORE, "left")
+        .join(products(tables).select(PRODUCT, _is_for_customers().alias("is_for_customers")), PRODUCT)
+        .select(ITEM, *PAIR, PROVIDER, is_sellable.alias("is_sellable"))
+    )
+
+
 def assortment_pairs(tables: Tables) -> DataFrame:
     """The pairs that are meant to be on sale: those with a sellable item whose product has a live offer."""
     return assortment_quanta(tables).where(F.col("is_largest") & F.col(STORE).isNotNull()).select(*PAIR)
@@ -124,6 +136,18 @@ def assortment_products(tables: Tables) -> DataFrame:
     return assortment_pairs(tables).groupBy(PRODUCT).agg(F.count("*").alias("n_stores"))
 
 
+def assortment_product_ids(tables: Tables) -> DataFrame:
+    """Just the products of the assortment, for a report that has no other use for the quanta."""
+    needs = [
+        products(tables).where(_is_for_customers()),
+        items(tables).where(_is_on_offer()).join(active_stores(tables), STORE, "left_semi"),
+        tables.provider_products.where("isactive"),
+    ]
+    marks = [rows.select(PRODUCT, F.lit(1 << bit).alias("met")) for bit, rows in enumerate(needs)]
+    by_product = reduce(DataFrame.union, marks).groupBy(PRODUCT).agg(F.bit_or("met").alias("met"))
+    return by_product.where(F.bit_count("met") == len(needs)).select(PRODUCT)
+
+
 def assortment_stores(tables: Tables) -> DataFrame:
     """The stores of the assortment, with the number ``n_products`` of products that each carries."""
     return assortment_pairs(tables).groupBy(STORE).agg(F.count("*").alias("n_products"))
@@ -227,10 +251,15 @@ def with_item_quantum(rows: DataFrame, tables: Tables) -> DataFrame:
 
 def with_pair_quantum(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the ``quantum`` of each row's pair: the largest among its items."""
-    return _with_quantum(rows, store_unit_quantum(tables).groupBy(*PAIR).agg(F.max("quantum").alias("quantum")), PAIR)
+    return _with_quantum(rows, tables.once("pair quanta", lambda: _largest(store_unit_quantum(tables), PAIR)), PAIR)
 
 
 def with_hub_quantum(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the hub's ``quantum`` for each row's product: the largest in its purchase terms."""
-    largest = F.max(or_else("quantum", DEFAULT_QUANTUM)).alias("quantum")
-    return _with_quantum(rows, hub_unit_quantum(tables).groupBy(PRODUCT).agg(largest), [PRODUCT])
+    largest = tables.once("hub quanta", lambda: _largest(hub_unit_quantum(tables), [PRODUCT]))
+    return _with_quantum(rows, largest, [PRODUCT])
+
+
+def _largest(quanta: DataFrame, keys: list[str]) -> DataFrame:
+    # One key can have a third of the items, and Spark splits it only in a join whose sides are both freshly shuffled.
+    return materialize(quanta.groupBy(*keys).agg(F.max(or_else("quantum", DEFAULT_QUANTUM)).alias("quantum")))

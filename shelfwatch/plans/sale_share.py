@@ -34,10 +34,13 @@ def is_flagged() -> Column:
     return is_true("ab") | is_true("instant")
 
 
+def _active_providers(tables: Tables) -> DataFrame:
+    return tables.providers.where("isactive").select(F.col("id").alias(PROVIDER))
+
+
 def eligible_items(tables: Tables) -> DataFrame:
     """The items whose sale intervals count, with their pairs: the sellable ones from active providers."""
-    active_providers = tables.providers.where("isactive").select(F.col("id").alias(PROVIDER))
-    return catalogue.sellable_items(tables).join(active_providers, PROVIDER, "left_semi").select(ITEM, *PAIR)
+    return catalogue.sellable_items(tables).join(_active_providers(tables), PROVIDER, "left_semi").select(ITEM, *PAIR)
 
 
 def eligible_sales(tables: Tables) -> DataFrame:
@@ -94,8 +97,10 @@ def item_totals(tables: Tables, periods: Periods) -> DataFrame:
     """
     sales, ticks = _sales_by_period(tables.sale_history, periods), _ticks_by_period(tables.oos_ticks, periods)
     totals = sales.unionByName(ticks, allowMissingColumns=True).groupBy(ITEM, PERIOD).agg(_sale_time(), *_tick_counts())
-    eligible = eligible_items(tables).select(ITEM, F.lit(True).alias("is_eligible"))
-    totals = catalogue.join_items(totals, catalogue.known_items(tables).join(eligible, ITEM, "left"), tables)
+    providers = _active_providers(tables).withColumn("is_supplied", F.lit(True))
+    items = catalogue.items_with_status(tables).join(providers, PROVIDER, "left")
+    is_eligible = (F.col("is_sellable") & F.col("is_supplied")).alias("is_eligible")
+    totals = catalogue.join_items(totals, items.select(ITEM, *PAIR, is_eligible), tables)
     counted_micros = F.when(F.col("is_eligible"), F.col("sale_micros")).alias("sale_micros")
     return totals.select(ITEM, *PAIR, PERIOD, counted_micros, "n_ticks", "n_ab")
 
@@ -143,7 +148,7 @@ def network_shares(per_item: DataFrame, products: DataFrame, tables: Tables, per
 
 
 def _assortment_shares(tables: Tables, periods: Periods) -> DataFrame:
-    return network_shares(item_totals(tables, periods), catalogue.assortment_products(tables), tables, periods)
+    return network_shares(item_totals(tables, periods), catalogue.assortment_product_ids(tables), tables, periods)
 
 
 def sale_share_report(tables: Tables, window: TimeWindow, product_ids: Sequence[int] | None = None) -> DataFrame:

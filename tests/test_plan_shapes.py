@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch import Tables, limits
 from shelfwatch.jobs import load
 from shelfwatch.operators.joins import lookup_join
-from shelfwatch.plans import availability, co_outages, correction, outages, sale_share, supply
+from shelfwatch.plans import availability, catalogue, co_outages, correction, outages, sale_share, supply
 from shelfwatch.plans.stock_logs import LOG_OWNERS
 from shelfwatch.reporting_calendar import REPORT_WINDOW, RUN_DATE
 from tests.plans import recorded_queries
@@ -93,6 +93,15 @@ def test_a_large_lookup_table_is_shuffled_and_the_hot_key_split(session):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("with_quantum", [catalogue.with_pair_quantum, catalogue.with_hub_quantum])
+def test_a_product_with_very_many_rows_is_split_when_it_gets_its_quantum(session, messy_folder, with_quantum):
+    numbers = session.range(90_000, numPartitions=8)
+    rows = numbers.selectExpr("id", "if(id % 3 = 0, 1, id) AS id_product", "1L AS id_storepoint")
+    joined = with_quantum(rows, Tables.from_folder(session, messy_folder))
+    assert len(joined.collect()) == 90_000
+    assert re.search(r"skew=true.*LeftOuter", plan_of(joined))
+
+
 def test_a_product_with_very_many_storage_conditions_is_split(session, messy_folder):
     product = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id_product")
     numbers = session.range(60_000, numPartitions=8)
