@@ -8,19 +8,29 @@ Without a complete window, every product scores 100, has an on-sale share of 0 a
 A table function's body has to be SQL, and only views that are SQL text see a catalog's tables as they are at the
 time of each call. So the rules of :mod:`~shelfwatch.plans.catalogue`, :mod:`~shelfwatch.plans.availability` and
 :mod:`~shelfwatch.plans.sale_share` are stated here a second time; those modules explain them.
+
+A lazy function cannot store a step, and Spark plans and runs a named relation once for every use. So the score is one
+chain from the sorted logs to the result, in which rows carry what later steps need instead of being joined again.
 """
 
 from pyspark.sql import DataFrame
 
 from shelfwatch.functions.clock import MICROSECOND
+from shelfwatch.limits import LONGEST_KEY
+from shelfwatch.operators.timeline import MAX_CUTS, MAX_LONG_KEYS
 from shelfwatch.periods import TimeWindow
 from shelfwatch.plans import availability, sale_share
 from shelfwatch.plans.catalogue import DEFAULT_QUANTUM, GRAMS, KILOGRAMS, SOLD_BY_COUNT, SOLD_BY_WEIGHT
 from shelfwatch.sources.tables import Tables
 
-# A place's events are sorted in this many slices of their ids, and a product's intervals are swept in this many
-# slices of the window, so that a busy one is spread over many tasks.
-SLICES = 4096
+# A place with more events than the longest key is sorted in equal slices of its ids. There are so many that its
+# events may come this much more densely in one of them than on average.
+BURST_FACTOR = 64
+# A product's intervals are swept in this many slices of the window, so that a busy one is spread over many tasks.
+TIME_SLICES = 4096
+
+# A product in a store or at the hub, whose store is 0.
+_PLACE = "id_product, at_hub, id_storepoint"
 
 _HELPERS = (
     """shelfwatch_micros(earlier TIMESTAMP_NTZ, later TIMESTAMP_NTZ) RETURNS DECIMAL(38, 0)
@@ -46,30 +56,40 @@ _VIEWS = {
                        AND deleted IS NOT TRUE AND id_internal_type IS NULL AS sellable
         FROM {product_items} item JOIN {products} product ON product.id = id_product
         SEMI JOIN {store_points} store ON store.id = id_storepoint AND store.isactive""",
-    "pairs": """
-        SELECT DISTINCT id_product, id_storepoint FROM shelfwatch_open_items
-        SEMI JOIN (SELECT DISTINCT id_product FROM {provider_products} WHERE isactive) USING (id_product)
-        WHERE sellable""",
-    "assortment": """
+    "names": """
         SELECT id AS id_product, name_product, (SELECT count_if(isactive) FROM {store_points}) AS network_size
-        FROM {products} SEMI JOIN shelfwatch_pairs ON id = id_product""",
+        FROM {products}""",
+    "assortment": """
+        SELECT * FROM shelfwatch_names
+        SEMI JOIN (SELECT DISTINCT id_product FROM shelfwatch_open_items WHERE sellable) USING (id_product)
+        SEMI JOIN (SELECT DISTINCT id_product FROM {provider_products} WHERE isactive) USING (id_product)""",
+    # The quanta of the places with a sellable item or a live offer.
     "quanta": f"""
-        SELECT struct(id_product, id_storepoint) AS place, coalesce(quantum, {DEFAULT_QUANTUM}D) AS quantum,
-               count(*) AS copies
-        FROM (
-            SELECT id_product, id_storepoint, shelfwatch_quantum(dimensiontype, id_wunit, weight) AS quantum
-            FROM shelfwatch_pairs
-            LEFT JOIN (SELECT * FROM shelfwatch_open_items WHERE id_wunit IS NOT NULL AND dimensiontype IS NOT NULL)
-                USING (id_product, id_storepoint)
+        WITH terms AS (
+            SELECT id_product, FALSE AS at_hub, id_storepoint, sellable AS is_live,
+                   id_wunit IS NOT NULL AND dimensiontype IS NOT NULL AS counts,
+                   shelfwatch_quantum(dimensiontype, id_wunit, weight) AS amount
+            FROM shelfwatch_open_items
             UNION ALL
-            SELECT DISTINCT product.id, NULL, shelfwatch_quantum(stock_dimensiontype, id_wunit, weight)
-            FROM {{products}} product LEFT JOIN {{provider_products}} ON product.id = id_product AND is_actual
+            SELECT id_product, TRUE, 0, isactive, is_actual IS TRUE,
+                   shelfwatch_quantum(stock_dimensiontype, id_wunit, weight)
+            FROM {{provider_products}}
+        ),
+        kinds AS (
+            SELECT {_PLACE}, counts, IF(counts, amount, NULL) AS quantum, count(*) AS n_rows,
+                   bool_or(bool_or(is_live)) OVER place AS is_live, bool_or(counts) OVER place AS any_counts
+            FROM terms
+            GROUP BY {_PLACE}, counts, quantum
+            WINDOW place AS (PARTITION BY {_PLACE})
         )
-        GROUP BY ALL""",
+        SELECT {_PLACE}, coalesce(quantum, {DEFAULT_QUANTUM}D) AS quantum,
+               IF(counts AND NOT at_hub, n_rows, 1) AS copies
+        FROM kinds
+        WHERE is_live AND counts = any_counts""",
     "owners": """
-        SELECT FALSE AS at_hub, id AS owner, struct(id_product, id_storepoint) AS place FROM {product_items}
+        SELECT id AS owner, id_product, FALSE AS at_hub, id_storepoint FROM {product_items}
         UNION ALL
-        SELECT TRUE, id, struct(id_product, NULL::BIGINT AS id_storepoint) FROM {provider_products}""",
+        SELECT id, id_product, TRUE, 0 FROM {provider_products}""",
     "events": """
         SELECT FALSE AS at_hub, id_productitem AS owner, id, date_event, instock_count FROM {stock_history}
         UNION ALL
@@ -83,100 +103,135 @@ _VIEWS = {
     "ticks": "SELECT id_productitem, date_tick, ab FROM {oos_ticks}",
 }
 
+# What a few rows of each place know of its last event, handed on through an aggregation.
+_LAST_EVENT = "bool_or(has_history) AS has_history, max(level_carried_in) AS level_carried_in"
+
 _AVAILABILITY_SCORE = f"""
 availability_score(date_from TIMESTAMP_NTZ DEFAULT NULL, date_to TIMESTAMP_NTZ DEFAULT NULL)
 RETURNS TABLE (id_product BIGINT, name_product STRING, psb DOUBLE)
 RETURN
 WITH recent_ids AS (
-    SELECT at_hub, min(id) AS first_id, max(id) AS last_id
-    FROM shelfwatch_events
-    WHERE date_event >= date_from
-    GROUP BY at_hub
+    SELECT at_hub, min(id) AS first_id FROM shelfwatch_events WHERE date_event >= date_from GROUP BY at_hub
+),
+events AS (
+    SELECT /*+ BROADCAST(recent_ids) */ *, (id >= first_id) IS TRUE AS is_recent
+    FROM shelfwatch_events LEFT JOIN recent_ids USING (at_hub)
+    WHERE date_from < date_to
 ),
 -- Of the events booked before the first recent one, only each owner's last can matter.
 condensed AS (
-    SELECT at_hub, owner, slice, max(id) AS id, max_by(date_event, id) AS date_start,
-           max_by(instock_count, id) AS instock_count
+    SELECT at_hub, owner, id, date_event AS date_start, instock_count FROM events WHERE is_recent
+    UNION ALL
+    SELECT at_hub, owner, max(id), max_by(date_event, id), max_by(instock_count, id)
+    FROM events
+    WHERE NOT is_recent
+    GROUP BY at_hub, owner
+),
+busy AS (
+    SELECT {_PLACE}, min(low_id) AS low_id, max(high_id) AS high_id, sum(n_events) AS n_events,
+           least(ceil(sum(n_events) / {{longest_key}} * {BURST_FACTOR}), {MAX_CUTS}) AS n_slices
     FROM (
-        SELECT /*+ BROADCAST(recent_ids) */ *, IF(id >= first_id, id, NULL) AS recent_id,
-               IF(id >= first_id, floor((least(id, last_id) - first_id) / (last_id - first_id + 1) * {SLICES}), 0) slice
-        FROM shelfwatch_events LEFT JOIN recent_ids USING (at_hub)
-        WHERE date_from < date_to
+        SELECT at_hub, owner, min(id) AS low_id, max(id) AS high_id, count(*) AS n_events
+        FROM events
+        WHERE is_recent
+        GROUP BY at_hub, owner
     )
-    GROUP BY at_hub, owner, slice, recent_id
+    JOIN shelfwatch_owners USING (at_hub, owner)
+    GROUP BY {_PLACE}
+    HAVING n_events > {{longest_key}}
+    ORDER BY n_events DESC, {_PLACE}
+    LIMIT {MAX_LONG_KEYS}
+),
+slices AS (
+    SELECT /*+ BROADCAST(busy) */ {_PLACE}, quantum, explode(sequence(1, coalesce(n_slices, 0) + 1)) AS slice
+    FROM (SELECT {_PLACE}, max(quantum) AS quantum FROM shelfwatch_quanta GROUP BY {_PLACE})
+    LEFT JOIN busy USING ({_PLACE})
 ),
 placed AS (
-    SELECT place, at_hub, slice, id, date_start, instock_count, quantum, date_start < date_to AS is_before_end
-    FROM condensed JOIN (
-        SELECT * FROM shelfwatch_owners
-        JOIN (SELECT place, max(quantum) AS quantum FROM shelfwatch_quanta GROUP BY place) USING (place)
-    ) USING (at_hub, owner)
+    SELECT /*+ BROADCAST(busy) */ {_PLACE}, greatest(width_bucket(id, low_id, high_id, n_slices), 1) AS slice,
+           id, date_start, instock_count, date_start < date_to AS is_before_end
+    FROM condensed JOIN shelfwatch_owners USING (at_hub, owner) LEFT JOIN busy USING ({_PLACE})
 ),
-other_slices AS (
-    SELECT place, slice, lead(min_by(date_start, id)) OVER slices AS next_start,
-           sum(count(*)) OVER slices - count(*) AS n_earlier,
-           sum(count_if(is_before_end)) OVER (PARTITION BY place) AS n_before_end
-    FROM placed
-    GROUP BY place, slice
-    WINDOW slices AS (PARTITION BY place ORDER BY slice)
+sorted AS (
+    SELECT *, lead(date_start) OVER own AS next_start, row_number() OVER own AS position,
+           first(date_start) OVER so_far AS slice_start, count_if(is_before_end) OVER so_far AS n_before_end
+    FROM placed JOIN slices USING ({_PLACE}, slice)
+    WINDOW own AS (PARTITION BY {_PLACE}, slice ORDER BY id),
+           so_far AS (PARTITION BY {_PLACE}, slice ORDER BY id ROWS UNBOUNDED PRECEDING)
+),
+-- Only low levels go on, and each slice's last row, which sums it up. Those of a place meet; the others stay apart.
+stitched AS (
+    SELECT *, coalesce(next_start, lead(slice_start) OVER in_order) AS date_end,
+           IF(next_start IS NULL, sum(n_before_end) OVER together, NULL) AS last_position,
+           (sum(position) OVER in_order) - position AS n_earlier
+    FROM (SELECT *, IF(next_start IS NULL, 0, slice) AS lane FROM sorted)
+    WHERE next_start IS NULL OR is_before_end AND coalesce(instock_count, 0) < quantum
+    WINDOW together AS (PARTITION BY {_PLACE}, lane), in_order AS (PARTITION BY {_PLACE}, lane ORDER BY slice)
 ),
 levels AS (
-    SELECT *, coalesce(lead(date_start) OVER own, next_start) AS date_end,
-           n_earlier + row_number() OVER own = n_before_end AS is_last
-    FROM placed JOIN other_slices USING (place, slice)
-    WINDOW own AS (PARTITION BY place, slice ORDER BY id)
+    SELECT {_PLACE}, id, instock_count, date_start, least(date_end, date_to) AS date_end,
+           instock_count < quantum AND is_before_end AND least(date_end, date_to) >= date_from AS is_logged,
+           last_position > 0 AS has_history,
+           IF(is_last AND date_start <= date_from, coalesce(instock_count, 0), NULL) AS level_carried_in
+    FROM (
+        SELECT *, position = max(last_position - n_earlier) OVER (PARTITION BY {_PLACE}, slice) AS is_last
+        FROM stitched
+    )
 ),
-logged AS (
-    SELECT DISTINCT place, IF(at_hub, NULL, id) AS id, date_start, least(date_end, date_to) AS date_end, instock_count
+-- At the hub, equal intervals count once.
+intervals AS (
+    SELECT {_PLACE}, date_start, date_end, is_logged, {_LAST_EVENT}
     FROM levels
-    WHERE instock_count < quantum AND is_before_end AND coalesce(date_end, date_to) >= date_from
+    WHERE is_logged OR has_history OR level_carried_in IS NOT NULL
+    GROUP BY {_PLACE}, IF(at_hub, NULL, id), instock_count, date_start, date_end, is_logged
 ),
+-- A row that only tells of its place's last event is a step of 0.
 steps AS (
-    SELECT place, now, now * {SLICES} DIV shelfwatch_window_micros(date_from, date_to) AS slice,
-           IF(place.id_storepoint IS NULL, step, 0) AS hub_step, step
+    SELECT *, now * {TIME_SLICES} DIV shelfwatch_window_micros(date_from, date_to) AS slice,
+           IF(at_hub, step, 0) AS hub_step
     FROM (
-        SELECT place, shelfwatch_micros(date_from, greatest(date_start, date_from)) AS opens,
+        SELECT *, shelfwatch_micros(date_from, greatest(date_start, date_from)) AS opens,
                shelfwatch_micros(date_from, greatest(date_start, date_end)) AS closes
-        FROM logged
+        FROM intervals
     )
-    LATERAL VIEW stack(2, opens, 1, closes, -1) AS now, step
-),
-earlier_slices AS (
-    SELECT place.id_product, slice,
-           sum(sum(hub_step)) OVER earlier AS running, sum(sum(hub_step * now)) OVER earlier AS starts_less_ends
-    FROM steps
-    GROUP BY place.id_product, slice
-    WINDOW earlier AS (PARTITION BY place.id_product ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    LATERAL VIEW stack(2, opens, IF(is_logged, 1, 0), closes, -1) AS now, step
+    WHERE is_logged OR step = 0
 ),
+-- The hub's clock runs while it is out of stock. Here it starts anew in each slice of the window.
 swept AS (
-    SELECT place, step, now,
-           now * (coalesce(running, 0) + sum(hub_step) OVER so_far)
-               - coalesce(starts_less_ends, 0) - sum(hub_step * now) OVER so_far AS hub_clock
-    FROM (SELECT *, place.id_product FROM steps) JOIN earlier_slices USING (id_product, slice)
-    WINDOW so_far AS (PARTITION BY id_product, slice ORDER BY now)
-),
-times AS (
-    SELECT place, sum(-step * now) AS own_micros, sum(-step * hub_clock) AS shared_micros FROM swept GROUP BY place
+    SELECT {_PLACE}, slice, sum(step) AS n_opened, sum(-step * now) AS own, sum(-step * hub_clock) AS shared,
+           bool_or(step <> 0) AS is_logged, {_LAST_EVENT}
+    FROM (
+        SELECT *, now * (sum(hub_step) OVER so_far) - sum(hub_step * now) OVER so_far AS hub_clock
+        FROM steps
+        WINDOW so_far AS (PARTITION BY id_product, slice ORDER BY now ROWS UNBOUNDED PRECEDING)
+    )
+    GROUP BY {_PLACE}, slice
 ),
-last_events AS (
-    SELECT place, is_last, IF(date_start <= date_from, coalesce(instock_count, 0), NULL) AS level_carried_in
-    FROM levels
-    WHERE is_last
+-- What the clock takes over from earlier slices is linear in time, so it can be added to the sums.
+logs AS (
+    SELECT {_PLACE}, IF(bool_or(is_logged), sum(own), NULL) AS own_micros, {_LAST_EVENT},
+           IF(bool_or(is_logged), sum(shared + coalesce(own * hub_open - n_opened * hub_own, 0)), NULL) AS shared_micros
+    FROM (
+        SELECT *, sum(IF(at_hub, n_opened, 0)) OVER earlier AS hub_open, sum(IF(at_hub, own, 0)) OVER earlier AS hub_own
+        FROM swept
+        WINDOW earlier AS (PARTITION BY id_product ORDER BY slice RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    )
+    GROUP BY {_PLACE}
 ),
 states AS (
-    SELECT place, bool_or(is_last IS TRUE) AS has_history, sum(copies) AS n_quanta,
-           sum(IF(IF(is_last, level_carried_in, 0) < quantum, copies, 0)) AS n_out_by_last_event,
+    SELECT {_PLACE}, has_history, own_micros, shared_micros, sum(copies) AS n_quanta,
+           sum(IF(IF(has_history, level_carried_in, 0) < quantum, copies, 0)) AS n_out_by_last_event,
            sum(IF(quantum > 0, copies, 0)) AS n_out_without_history
-    FROM shelfwatch_quanta LEFT JOIN last_events USING (place)
-    GROUP BY place
+    FROM shelfwatch_quanta LEFT JOIN logs USING ({_PLACE})
+    GROUP BY ALL
 ),
 sides AS (
-    SELECT place, store, first(IF(place.id_storepoint IS NULL, store, NULL), TRUE) OVER product AS hub
-    FROM (SELECT place, struct(* EXCEPT (place)) AS store FROM states LEFT JOIN times USING (place))
-    WINDOW product AS (PARTITION BY place.id_product)
+    SELECT *, first(IF(at_hub, store, NULL), TRUE) OVER (PARTITION BY id_product) AS hub
+    FROM (SELECT id_product, at_hub, struct(*) AS store FROM states)
 ),
 lost AS (
-    SELECT place.id_product, sum(
+    SELECT id_product, sum(
         coalesce(
             IF(hub.own_micros IS NULL, store.own_micros, store.shared_micros), hub.own_micros, window_micros
         )
@@ -186,11 +241,11 @@ lost AS (
                ELSE hub.n_out_without_history END
     ) AS lost_micros, max(window_micros) AS window_micros
     FROM (SELECT *, shelfwatch_window_micros(date_from, date_to) AS window_micros FROM sides)
-    WHERE place.id_storepoint IS NOT NULL AND date_from IS NOT NULL AND date_to IS NOT NULL
-    GROUP BY place.id_product
+    WHERE NOT at_hub AND hub IS NOT NULL
+    GROUP BY id_product
 )
 SELECT id_product, name_product, 100 * (1 - coalesce(lost_micros::DOUBLE / (window_micros * network_size)::DOUBLE, 0))
-FROM shelfwatch_assortment LEFT JOIN lost USING (id_product)
+FROM lost JOIN shelfwatch_names USING (id_product)
 """
 
 _SALE_SHARE_REPORT = f"""
@@ -219,10 +274,14 @@ item_ticks AS (
     GROUP BY id_productitem
 ),
 store_ticks AS (
-    SELECT place.id_product, shelfwatch_rounded_div(
+    SELECT id_product, shelfwatch_rounded_div(
         n_ab::DECIMAL(38, 0) * 10000 * {sale_share.TICK // MICROSECOND}, shelfwatch_window_micros(date_from, date_to)
     ) AS hundredths
-    FROM (SELECT place, sum(n_ab) AS n_ab FROM item_ticks JOIN shelfwatch_owners USING (at_hub, owner) GROUP BY place)
+    FROM (
+        SELECT id_product, sum(n_ab) AS n_ab
+        FROM item_ticks JOIN shelfwatch_owners USING (at_hub, owner)
+        GROUP BY id_product, id_storepoint
+    )
 ),
 shares AS (
     SELECT id_product, name_product, network_size, ab_hundredths, coalesce(shelfwatch_rounded_div(
@@ -242,7 +301,7 @@ def register(tables: Tables) -> None:
     """Make ``availability_score`` and ``sale_share_report`` callable in the session's SQL.
 
     Nothing is computed until a call. Tables from a catalog are then read as they are at that time, and others with
-    the files that they had when they were opened.
+    the files that they had when they were opened. The longest key that one task sorts is the session's of now.
     """
     spark, sources = tables.spark, dict(tables.catalog_names)
     inputs = {*availability.INPUTS, *sale_share.INPUTS}
@@ -254,7 +313,7 @@ def register(tables: Tables) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
     for name, definition in _VIEWS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW shelfwatch_{name} AS {definition.format_map(sources)}")
-    for definition in (_AVAILABILITY_SCORE, _SALE_SHARE_REPORT):
+    for definition in (_AVAILABILITY_SCORE.format(longest_key=LONGEST_KEY.of(spark)), _SALE_SHARE_REPORT):
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 

@@ -1,7 +1,7 @@
 """Watching which queries Spark runs."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -23,3 +23,19 @@ def recorded_queries(session: SparkSession) -> Iterator[list[str]]:
     for execution in map(executions.apply, range(executions.size())):
         if execution.description() == mark:
             plans.append(execution.physicalPlanDescription())
+
+
+def shuffled_rows(session: SparkSession, run: Callable[[], object]) -> list[int]:
+    """The shuffled rows that each task of an action reads."""
+    context, group = session.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, loads = context.statusTracker(), []
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = context._jsc.sc().statusStore().taskList(stage, 0, 10_000)
+        loads += [tasks.apply(n).taskMetrics().get().shuffleReadMetrics().recordsRead() for n in range(tasks.size())]
+    return loads

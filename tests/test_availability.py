@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import pytest
 
-from shelfwatch import Tables, TimeWindow
+from shelfwatch import Tables, TimeWindow, limits
 from shelfwatch.functions.clock import DAY
 from shelfwatch.plans import availability, sale_share, stock_logs, table_functions
 from shelfwatch.plans.availability import Availability, availability_breakdown, availability_score
@@ -39,6 +39,7 @@ CASES = {
     "only the store is out": Case(((2, 0), (6, 5)), ((0, 5),), lost_days=0),
     "outages that touch": Case(((2, 0), (4, 5)), ((4, 0), (8, 5)), lost_days=0),
     "out since before the window": Case(((-12, 0),), OUT_ALL_ALONG, lost_days=10),
+    "out until events in the window": Case(((-12, 0), (3, 5), (4, 5)), OUT_ALL_ALONG, lost_days=2),
     "out beyond the window": Case(((9, 0), (20, 5)), OUT_ALL_ALONG, lost_days=2),
     "a negative level is out": Case(((2, -3), (3, 5)), OUT_ALL_ALONG, lost_days=1),
     "no hub history counts as out": Case(((2, 0), (5, 5)), (), lost_days=3),
@@ -78,12 +79,15 @@ def folder(tmp_path_factory) -> str:
     return network.write(tmp_path_factory.mktemp("cases"))
 
 
-@pytest.fixture(scope="module", params=["data_frames", "table_function", "definition"])
+@pytest.fixture(scope="module", params=["data_frames", "table_function", "sliced_table_function", "definition"])
 def scores(request, spark, folder) -> dict[str, float]:
+    if request.param == "sliced_table_function":
+        spark = spark.newSession()
+        spark.conf.set(limits.LONGEST_KEY.setting, "1")
     tables = Tables.from_folder(spark, folder)
     if request.param == "data_frames":
         rows = availability_score(tables, WINDOW).toArrow()
-    elif request.param == "table_function":
+    elif request.param.endswith("table_function"):
         table_functions.register(tables)
         rows = spark.sql("FROM availability_score(TIMESTAMP_NTZ '2024-01-01', TIMESTAMP_NTZ '2024-01-11')").toArrow()
     else:
