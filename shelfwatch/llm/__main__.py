@@ -19,7 +19,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shelfwatch.llm", description=__doc__)
     parser.add_argument("name", choices=QUERIES)
     parser.add_argument("--input", required=True, help="folder with the input tables as <name>.parquet")
-    parser.add_argument("--output", required=True, help="new folder for the table 'result' and any token 'store'")
+    parser.add_argument("--output", required=True, help="new folder for the table 'result' and any 'store' built")
     args = parser.parse_args(argv)
     query = QUERIES[args.name]
     store = {"output": f"{args.output}/store"} if "output" in inspect.signature(query).parameters else {}

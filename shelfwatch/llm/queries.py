@@ -1,13 +1,15 @@
 """The corpus operators with their standard settings, as functions of a session and a folder of Parquet tables.
 
-They read ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
-embedding). Vocabulary files come from the folder that ``TOKENIZER_DIR`` names.
+They read ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html), ``embeddings`` (vec_id,
+embedding) and ``benchmark`` (item_id, text). Vocabulary files come from the folder that ``TOKENIZER_DIR`` names.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import html_text, jaccard_join, language, mixing, pieces, quality, search, sharding
+from shelfwatch.llm import html_text, jaccard_join, language, language_model, mixing, pieces, quality, search, sharding
+from shelfwatch.llm.lexical_index import LexicalIndex
+from shelfwatch.llm.manifest import Manifest
 from shelfwatch.llm.support.tokens import tokenizer_file
 from shelfwatch.llm.token_counts import LengthHistogram
 from shelfwatch.llm.token_store import TokenStore
@@ -32,6 +34,37 @@ FROM scored
 QUALIFY rank <= 5
 """
 
+BENCHMARK_MATCHES_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM (
+        SELECT FALSE AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT TRUE, item_id, text FROM benchmark
+    )
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+           sum(count(*)) OVER (PARTITION BY id) AS length
+    FROM terms
+    WHERE NOT is_item
+    GROUP BY id, term
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM postings
+), scored AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * length * n_docs // n_terms)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item) JOIN postings USING (term), totals
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 10
+"""
+
 
 def is_held_out() -> Column:
     """The quarter of the documents that language identification never learns from, so that it can be measured."""
@@ -111,5 +144,23 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability under an attention model and a unigram model, both learned from four fifths."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score_corpus(_table(spark, sf_dir, "documents"), held_out, tokenizer_file(WORD_TOKENIZER))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Index the documents, and give the ten that match each benchmark item best."""
+    index, items = LexicalIndex(spark, output or new_folder(spark)), _table(spark, sf_dir, "benchmark")
+    index.write(_table(spark, sf_dir, "documents"), k1=0.8, b=0.9).write_pairs(items)
+    return index.search(items, k=10, id_column="item_id")
+
+
+def document_proofs(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Write the documents' manifest, and give each one's proof that it belongs to the corpus."""
+    return Manifest(spark, output or new_folder(spark)).write(_table(spark, sf_dir, "documents")).proofs()
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
