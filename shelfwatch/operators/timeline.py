@@ -138,6 +138,10 @@ class Timeline:
             scanned = self._inherit(scanned, self._inheritance(segments, scans), scans)
         return replace(self, frame=scanned)
 
+    def with_columns(self, **columns: Column) -> Timeline:
+        """Add columns that follow from each row alone, for later scans to use."""
+        return replace(self, frame=self.frame.withColumns(columns))
+
     def rows(self) -> DataFrame:
         """The original rows with the scanned columns."""
         return self.frame.drop(_SEGMENT)

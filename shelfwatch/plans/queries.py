@@ -14,6 +14,7 @@ from shelfwatch.plans import (
     co_outages,
     correction,
     estimates,
+    inventory,
     movements,
     outages,
     sale_share,
@@ -241,6 +242,16 @@ def stock_cover_vs_shelf_life(spark: SparkSession, folder: str, window: TimeWind
     return movements.stock_cover_vs_shelf_life(Tables.from_folder(spark, folder), window)
 
 
+def stock_lot_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lot of store stock, used up oldest first, with what was written off or sold after its shelf life."""
+    return inventory.stock_lot_ageing(Tables.from_folder(spark, folder))
+
+
+def hub_stock_allocation(spark: SparkSession, folder: str, window: TimeWindow = REPORT_WINDOW) -> DataFrame:
+    """The hub's stock shared out among the stores for the week after a window, in proportion to need when short."""
+    return inventory.hub_stock_allocation(Tables.from_folder(spark, folder), window)
+
+
 def weekly_dataset_build(spark: SparkSession, folder: str, run_dates: Sequence[date] = RUN_DATES) -> DataFrame:
     """The weekly measures that gate the purchase correction, computed from the raw movements."""
     return movements.weekly_measures(Tables.from_folder(spark, folder), run_dates)
