@@ -109,12 +109,21 @@ class Timeline:
     is_cut: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], most_per_key: float = math.inf) -> Timeline:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        most_per_key: float = math.inf,
+        longest: float = math.inf,
+    ) -> Timeline:
         """Order ``rows`` by ``order``, which must be unique within ``keys``. Null is a key like any other.
 
         This runs a job over the key and order columns to look for long keys, unless ``most_per_key`` rules them out.
+        A key is long above the session's limit, or above ``longest`` if that is lower.
         """
-        cuts = _choose_cuts(rows, keys, order) if most_per_key > LONGEST_KEY.of(rows.sparkSession) else []
+        longest = min(longest, LONGEST_KEY.of(rows.sparkSession))
+        cuts = _choose_cuts(rows, keys, order, longest) if most_per_key > longest else []
         if not cuts:
             return cls(rows, keys, order)
         is_cut = F.xxhash64(*keys).isin(sorted({cut.key_hash for cut in cuts}))
@@ -192,9 +201,8 @@ class Timeline:
         return joined.withColumns(combined).drop("_heir", "_inherited")
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], longest: float) -> list[Row]:
     """Random rows of the long keys, in sort order. Dense stretches thus get as many cuts as they need."""
-    longest = LONGEST_KEY.of(rows.sparkSession)
     draws_per_long_key = min(DRAWS_PER_LONG_KEY, longest)
     chance = draws_per_long_key / longest
     # Unlike DataFrame.sample, a hash of the order columns is evaluated at the scan, before any join.
