@@ -1,6 +1,7 @@
 """The history of the purchase multiplier and its inputs, for every past run date."""
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
@@ -19,11 +20,21 @@ RUNS_PER_PASS = 13
 def backfill_corrections(
     tables: Tables, output: str, rule: CorrectionRule = STANDARD_RULE, runs_per_pass: int = RUNS_PER_PASS
 ) -> DataFrame:
-    """Add the run dates of ``weekly_dataset`` that the history table ``output`` lacks, and return that table."""
+    """Add the run dates of ``weekly_dataset`` that the history table ``output`` lacks, and return that table.
+
+    Each date is stored with its rule, and one that was computed under another is computed again. If its weekly rows
+    are gone, the job refuses to run rather than return a history that mixes rules.
+    """
     tables.check(correction.INPUTS)
     history = PartitionedTable(tables.spark, output, "run_date", HISTORY_SCHEMA)
-    for dates in consecutive_runs(history.missing(correction.reported_run_dates(tables)), runs_per_pass):
+    rules, reported = history.notes().get("rules", {}), correction.reported_run_dates(tables)
+    done = {day for day, fields in rules.items() if CorrectionRule.from_fields(fields) == rule}
+    if stale := sorted(rules.keys() - done - set(map(str, reported))):
+        raise ValueError(f"{output} has runs under another rule that weekly_dataset no longer covers: {stale}")
+    for dates in consecutive_runs([day for day in reported if str(day) not in done], runs_per_pass):
         log.info("Backfilling %d runs from %s to %s", len(dates), dates[0], dates[-1])
         multipliers = correction.product_multipliers(tables, dates, rule=rule)
-        history.replace_partitions(multipliers.select("run_date", "id_product", "psb", "supply", "k"), dates)
+        rules |= dict.fromkeys(map(str, dates), asdict(rule))
+        rows = multipliers.select("run_date", "id_product", "psb", "supply", "k")
+        history.replace_partitions(rows, dates, rules=rules)
     return history.read()

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,10 @@ class MetricsStore:
     """The published runs in a folder.
 
     Each metric of a run is first stored under ``<metric>/run_date=<date>``, marked with the run's edition: one more
-    than the edition last published for that date. A restart finds the metrics of its edition and skips them. The
-    last step writes the joined rows to the table ``metrics`` and, in the same atomic commit, notes where the
-    edition's results are. Readers go through that commit, so they never see a mix of two editions.
+    than the edition last published for that date. A restart finds the metrics of its edition and skips them, unless
+    they depend on the correction rule and it has changed. The last step writes the joined rows to the table
+    ``metrics`` and, in the same atomic commit, notes where the edition's results are and under which rule they were
+    made. Readers go through that commit, so they never see a mix of two editions.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -40,6 +42,10 @@ class MetricsStore:
         folders = self._metrics.notes()["runs"][str(run_date)]["folders"]
         return self._spark.read.parquet(f"{self._folder}/{folders[metric]}")
 
+    def rule(self, run_date: date) -> CorrectionRule:
+        """The rule behind the published multipliers of a run."""
+        return CorrectionRule.from_fields(self._metrics.notes()["runs"][str(run_date)]["rule"])
+
     def publish(self, tables: Tables, run_date: date, rule: CorrectionRule = STANDARD_RULE) -> DataFrame:
         """Run or resume the metrics for a date, replace what was published for it, and return its joined rows."""
         tables.check({*correction.INPUTS, *sale_share.INPUTS})
@@ -48,25 +54,28 @@ class MetricsStore:
         edition = runs.get(str(run_date), {}).get("edition", 0) + 1
         folders = {}
 
-        def step(metric: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        def step(metric: str, compute: Callable[[], DataFrame], uses_rule: bool = False) -> DataFrame:
             table = SnapshotTable(self._spark, f"{self._folder}/{metric}/run_date={run_date}")
-            if table.notes().get("edition") == edition:
+            notes = table.notes()
+            if notes.get("edition") == edition and (not uses_rule or CorrectionRule.from_fields(notes["rule"]) == rule):
                 log.info("Resuming the run of %s after %s", run_date, metric)
             else:
-                table.replace(compute(), edition=edition)
+                table.replace(compute(), edition=edition, rule=asdict(rule))
             folders[metric] = table.current_folder().removeprefix(f"{self._folder}/")
             return table.read()
 
         scores = step("availability_score", lambda: availability.availability_score(tables, window))
         shares = step("sale_share_report", lambda: sale_share.sale_share_report(tables, window))
         week_scores = scores.withColumn(PERIOD, F.lit(0))
-        requests = step("correction_requests", lambda: correction_requests(tables, run_date, week_scores, rule))
+        requests = step(
+            "correction_requests", lambda: correction_requests(tables, run_date, week_scores, rule), uses_rule=True
+        )
         joined = (
             scores.select(PRODUCT, "psb")
             .join(shares.select(PRODUCT, "pv_ab", "pv"), PRODUCT, "full")
             .join(requests.groupBy(PRODUCT).agg(F.min("k").alias("k")), PRODUCT, "full")
             .select(F.lit(run_date).alias("run_date"), "*")
         )
-        runs[str(run_date)] = {"edition": edition, "folders": folders}
+        runs[str(run_date)] = {"edition": edition, "folders": folders, "rule": asdict(rule)}
         self._metrics.replace_partitions(joined, [run_date], runs=runs)
         return self.metrics().where(F.col("run_date") == F.lit(run_date))

@@ -5,7 +5,7 @@ supply completeness over availability. The weekly measures ``pwo_total`` and ``r
 corrected at all, and its shelf life caps the multiplier.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time
 
@@ -51,6 +51,11 @@ class CorrectionRule:
         if len(self.caps) != len(self.usable_day_limits) + 1:
             raise ValueError("A rule needs a cap for each shelf-life limit, and one for longer shelf lives")
 
+    @classmethod
+    def from_fields(cls, fields: Mapping) -> "CorrectionRule":
+        """The rule whose fields were stored as JSON, which has lists for its tuples."""
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()})
+
     def applies(self) -> Column:
         """Whether a row's ``pwo_total`` and ``rpr`` allow a correction; false where nulls leave that open."""
         pwo = F.col("pwo_total")

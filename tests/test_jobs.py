@@ -150,6 +150,33 @@ def test_a_backfill_finishes_only_the_missing_run_dates(messy, messy_folder, out
         assert len(writes(output)) == 2
 
 
+LOW_CAPS = CorrectionRule(caps=(1.25, 1.25, 1.25, 1.25))
+
+
+def highest_k(rows) -> float:
+    return rows.agg(F.max("k")).first()[0]
+
+
+def test_a_backfill_under_another_rule_restates_its_dates_or_refuses(todays_run, output):
+    assert highest_k(backfill.backfill_corrections(todays_run, output)) > 1.25
+    for _ in range(2):
+        assert highest_k(backfill.backfill_corrections(todays_run, output, LOW_CAPS)) == 1.25
+        assert len(writes(output)) == 2
+    without_old_weeks = todays_run.replace(weekly_dataset=todays_run.weekly_dataset.limit(0))
+    assert highest_k(backfill.backfill_corrections(without_old_weeks, output, LOW_CAPS)) == 1.25
+    with pytest.raises(ValueError, match="under another rule"):
+        backfill.backfill_corrections(without_old_weeks, output)
+
+
+def test_a_run_that_resumes_under_another_rule_repeats_only_the_multipliers(spark, todays_run, output):
+    store, today = MetricsStore(spark, output), date.today()
+    with stopped_at_commit(4):
+        store.publish(todays_run, today)
+    assert highest_k(store.publish(todays_run, today, LOW_CAPS)) == 1.25
+    assert highest_k(store.result("correction_requests", today)) == 1.25 and store.rule(today) == LOW_CAPS
+    assert [len(writes(f"{output}/{name}")) for name in ("availability_score", "correction_requests")] == [1, 2]
+
+
 def test_run_dates_share_a_pass_only_while_their_weeks_adjoin():
     dates = [date(2024, 1, 1) + timedelta(days=days) for days in (14, 0, 7, 2, 9, 35)]
     groups = backfill.consecutive_runs(dates, longest=2)
