@@ -3,7 +3,6 @@
 Models and reports on their quality go under ``output``; by default that is a new folder in the shared workspace.
 """
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.functions.clock import WEEK
 from shelfwatch.models import demand, effects, rule_tuning, segments, stockout_risk, supply_shortfall
 from shelfwatch.periods import TimeWindow
-from shelfwatch.reporting_calendar import FORECAST_START, HELD_OUT_ORDERS_START, REPORT_WINDOW, RUN_DATES
+from shelfwatch.reporting_calendar import FORECAST_START, HELD_OUT_ORDERS_START, REPORT_WINDOW
 from shelfwatch.sources.tables import Tables
 from shelfwatch.sources.workspace import new_folder
 
@@ -51,8 +50,6 @@ def store_product_effects(spark: SparkSession, folder: str, window: TimeWindow =
     return effects.store_product_effects(Tables.from_folder(spark, folder), window)
 
 
-def correction_rule_tuning(
-    spark: SparkSession, folder: str, run_dates: Sequence[date] = RUN_DATES, output: str | None = None
-) -> DataFrame:
-    """Proposed thresholds and caps for the purchase multiplier, learned from what followed earlier corrections."""
-    return rule_tuning.tune_rule(Tables.from_folder(spark, folder), run_dates, output or new_folder(spark))
+def correction_rule_tuning(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The limits and caps for the purchase multiplier under which earlier corrections would have gained the most."""
+    return rule_tuning.tune_rule(Tables.from_folder(spark, folder), output or new_folder(spark))

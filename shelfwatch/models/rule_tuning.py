@@ -1,238 +1,142 @@
-"""Tuning the thresholds and caps of the purchase multiplier on what followed earlier corrections.
+"""Tuning the limits and caps of the purchase multiplier on what earlier corrections gained.
 
-Two regressions tell how a product's next week responded to the multiplier that buyers applied, in availability and
-in write-offs, given how its last week went. With them, every candidate rule is replayed on the past runs, and the
-one with the best balance wins. The history is observed and not an experiment. So the result is a proposal for
-buyers to weigh, and no cap beyond those of the standard rule is proposed.
+Every correction that buyers made is an example, with the gain that :mod:`~shelfwatch.plans.applied` measures for it.
+A rule admits the examples that it would have allowed, and the tuned rule is the one whose admitted gains add up to the
+most. Spark sums the gains into cells of examples that no candidate can tell apart, so the search costs the same for
+any length of history, and it is exhaustive. The history is observed and not an experiment: the result is a proposal
+for buyers to weigh.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, replace
-from datetime import date
-from itertools import combinations_with_replacement, product
+from dataclasses import asdict, dataclass, replace
+from itertools import accumulate, combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.columns import or_else
-from shelfwatch.models import linear
-from shelfwatch.periods import PERIOD
-from shelfwatch.plans import applied, correction, movements
-from shelfwatch.plans.availability import Availability
+from shelfwatch.functions.columns import is_true, or_else
+from shelfwatch.functions.numbers import wide_sum
+from shelfwatch.plans import applied, correction
 from shelfwatch.plans.catalogue import PRODUCT
 from shelfwatch.plans.correction import STANDARD_RULE, CorrectionRule
 from shelfwatch.sources.stored import SnapshotTable
 from shelfwatch.sources.tables import Tables
 from shelfwatch.sources.workspace import materialize
 
-# The candidate values. They include those of the standard rule.
-PWO_LIMITS = (5, 7.5, 10, 12.5, 15, 20, 25)
-HIGH_RPRS = (100, 150, 200, 250, 300)
-CAPS = (1.25, 1.5, 2.0, 2.5, 3.0, 3.5)
+# Gains have nine decimals. Summed as whole numbers, equally good rules come out exactly equal.
+_UNITS_PER_POINT = 10**9
 
-# One more percent of a product's outflow written off weighs as much as this many points of availability.
-WRITE_OFF_COST = 2.0
-# A parameter is only changed if that gains at least this many points, on average over all product weeks.
-MIN_GAIN = 0.01
-# A response is believed only if it lowers the held-out error by more than this many standard errors.
-MIN_STANDARD_ERRORS = 3
 
-# Buyers enter multipliers by hand. One above this is taken for a slip, like one that isn't positive.
-MAX_PLAUSIBLE_MULTIPLIER = 2 * max(CAPS)
+@dataclass(frozen=True)
+class Candidates:
+    """The values, ascending, that a tuned rule may take. Its limits keep their order, and its caps never fall."""
 
-OUTCOMES = ("psb", "write_off_share")
+    pwo_limits: Sequence[float] = range(31)
+    high_rprs: Sequence[float] = range(0, 501, 25)
+    caps: Sequence[float] = tuple(quarters / 4 for quarters in range(4, 21))
 
 
-def tune_rule(tables: Tables, run_dates: Sequence[date], output: str) -> DataFrame:
-    """Each parameter of the rule with its current and its tuned value, and what the tuned rule is expected to change.
+def tune_rule(tables: Tables, output: str, candidates: Candidates = Candidates()) -> DataFrame:
+    """Each parameter with its current and its tuned value, beside the number of examples and both rules' gains.
 
-    The expected changes are means over the ``n_observations`` product weeks. Without clear evidence of a response
-    the rule stays as it is. The rows replace the table ``output``, from which :func:`load_rule` reads the rule back.
+    The rows replace the table ``output``, from which :func:`load_rule` reads the tuned rule back. Its notes tell how
+    many examples are ``beyond_caps``: so large, often by a slip, that no candidate admits them.
     """
-    observations = materialize(observed_corrections(tables, run_dates))
-    n_observations = observations.count()
-    evidence = response_evidence(observations)
-    cells = predicted_responses(observations, evidence)
-    tuned = best_rule(cells, n_observations)
-    before, after = _totals(cells, STANDARD_RULE), _totals(cells, tuned)
+    examples = materialize(measured_corrections(tables))
+    tuned = best_rule(examples, candidates)
     values = [
         F.struct(F.lit(name).alias("parameter"), F.lit(current).alias("current_value"), F.lit(new).alias("tuned_value"))
         for (name, current), new in zip(_parameters(STANDARD_RULE).items(), _parameters(tuned).values(), strict=True)
     ]
-    changes = [
-        F.try_divide(F.lit(after[name] - before[name]), "n_observations").alias(f"expected_{name}_change")
-        for name in OUTCOMES
-    ]
-    report = observations.agg(F.count("*").alias("n_observations"))
-    report = report.select(F.inline(F.array(*values)), "n_observations", *changes)
-    report = report.withColumns({f"{name}_evidence": F.lit(value) for name, value in evidence.items()})
-    return SnapshotTable(tables.spark, output).replace(report, rule=asdict(tuned))
+    totals = examples.agg(
+        F.count("*").alias("n_examples"),
+        rule_gain(STANDARD_RULE).alias("current_gain"),
+        rule_gain(tuned).alias("tuned_gain"),
+    )
+    notes = {"rule": asdict(tuned), "beyond_caps": examples.where(F.col("k_applied") > max(candidates.caps)).count()}
+    return SnapshotTable(tables.spark, output).replace(totals.select(F.inline(F.array(*values)), "*"), **notes)
 
 
 def load_rule(spark: SparkSession, path: str) -> CorrectionRule:
     """The rule that :func:`tune_rule` stored."""
-    fields = SnapshotTable(spark, path).notes()["rule"]
-    return CorrectionRule(**fields | {name: tuple(fields[name]) for name in ("usable_day_limits", "caps")})
-
-
-def observed_corrections(tables: Tables, run_dates: Sequence[date]) -> DataFrame:
-    """The inputs of past runs with ``k_applied``, and each outcome in the week before and in the ``next_`` week.
-
-    Every assortment product's week counts if its next week is known, whatever its score. Where the applied
-    multiplier is missing or implausible it is null, and the week teaches only what happens regardless of it.
-    """
-    weeks = correction.run_weeks(run_dates)
-    scores = materialize(Availability(tables, weeks).scores())
-    written_off = F.col("units_written_off")
-    outcomes = materialize(
-        scores.join(movements.outflow(tables, weeks, [PRODUCT]), [PRODUCT, PERIOD], "left").select(
-            PRODUCT,
-            PERIOD,
-            "psb",
-            or_else(F.try_divide(100 * written_off, written_off + F.col("units_sold")), 0.0).alias("write_off_share"),
-        )
-    )
-    following = [F.col(name).alias(f"next_{name}") for name in OUTCOMES]
-    k_applied = F.col("k_applied")
-    return (
-        correction.product_multipliers(tables, run_dates, scores)
-        .join(applied.applied_multipliers(tables), [PRODUCT, "run_date"], "left")
-        .withColumn("k_applied", F.when((k_applied > 0) & (k_applied <= MAX_PLAUSIBLE_MULTIPLIER), k_applied))
-        .join(outcomes.drop("psb"), [PRODUCT, PERIOD])
-        .join(outcomes.select(PRODUCT, (F.col(PERIOD) - 1).alias(PERIOD), *following), [PRODUCT, PERIOD])
-    )
+    return CorrectionRule.from_fields(SnapshotTable(spark, path).notes()["rule"])
 
 
-def response_evidence(observations: DataFrame) -> dict[str, float]:
-    """Per outcome, by how many standard errors knowing the multiplier lowers the error of predicting it.
+def measured_corrections(tables: Tables) -> DataFrame:
+    """The corrections whose ``gain`` is known, with their ``k_applied``, ``pwo_total``, ``rpr`` and ``shelf_days``."""
+    measured = applied.correction_effects(tables).where(F.col("gain").isNotNull())
+    with_shelf_life = measured.join(correction.shortest_shelf_life(tables), PRODUCT, "left")
+    return with_shelf_life.select("gain", "k_applied", "pwo_total", "rpr", "shelf_days")
 
-    The regressions are fitted to one half of the products and tried on the other.
-    """
-    return {name: _held_out_gain(observations, f"next_{name}") for name in OUTCOMES}
 
+def rule_gain(rule: CorrectionRule) -> Column:
+    """The summed gain of a group's examples that a rule admits."""
+    is_admitted = rule.applies() & (F.col("k_applied") <= rule.cap("shelf_days"))
+    return or_else(wide_sum(F.when(is_admitted, _gain_units())), 0).cast("double") / _UNITS_PER_POINT
 
-def predicted_responses(observations: DataFrame, evidence: dict[str, float]) -> list[Row]:
-    """What a correction under each candidate cap would add to each outcome, summed over alike observations.
 
-    Observations are alike if no candidate rule can tell them apart, so the candidates bound the number of rows.
-    """
-    # A negative score gives a negative multiplier, which leaves the orders as they are.
-    candidate_doses = _doses(F.when(F.col("estimate") > 0, F.least(100 / F.col("estimate"), "candidate_cap"))).values()
-    responses = []
-    for name in OUTCOMES:
-        is_believed = evidence[name] > MIN_STANDARD_ERRORS
-        slopes = _dose_slopes(observations, f"next_{name}") if is_believed else [0.0] * len(candidate_doses)
-        response = sum(slope * or_else(dose, 0.0) for slope, dose in zip(slopes, candidate_doses, strict=True))
-        responses.append(F.sum(response).alias(name))
-    lowest_limit_met = F.coalesce(*[F.when(F.col("pwo_total") <= limit, limit) for limit in PWO_LIMITS])
-    highest_rpr_met = F.coalesce(*[F.when(F.col("rpr") >= rpr, rpr) for rpr in reversed(HIGH_RPRS)], F.lit(0))
-    return (
-        observations.where(lowest_limit_met.isNotNull())
-        .withColumn("candidate_cap", F.explode(F.lit(list(CAPS))))
-        .groupBy(
-            lowest_limit_met.alias("pwo_total"),
-            highest_rpr_met.alias("rpr"),
-            STANDARD_RULE.band("shelf_days").alias("band"),
-            "candidate_cap",
-        )
-        .agg(*responses)
-        .collect()
-    )
-
-
-def _dose_slopes(observations: DataFrame, outcome: str) -> list[float]:
-    """How an outcome responds to each of :func:`_doses`."""
-    doses = _doses(F.col("k_applied"))
-    model = linear.fit_regression(linear.with_features(observations, doses | _controls()), outcome)
-    return model.coefficients.toArray()[: len(doses)].tolist()
+def best_rule(examples: DataFrame, candidates: Candidates = Candidates()) -> CorrectionRule:
+    """The candidate with the highest gain; of several, one that changes the fewest parameters of the standard rule."""
+    best, best_merit = STANDARD_RULE, None
+    for gate, gains in _gates(_admitted_gains(examples, candidates), candidates):
+        gain, _, caps = _best_caps(gains, candidates.caps)
+        rule = replace(gate, caps=caps)
+        merit = gain, len(_parameters(rule).items() & _parameters(STANDARD_RULE).items())
+        if best_merit is None or merit > best_merit:
+            best, best_merit = rule, merit
+    return best
 
 
-def _held_out_gain(observations: DataFrame, outcome: str) -> float:
-    doses = _doses(F.col("k_applied"))
-    is_held_out = F.xxhash64(PRODUCT) < 0
-    training, held_out = observations.where(~is_held_out), observations.where(is_held_out)
-    if training.isEmpty():
-        return 0.0
-    for name, features in {"without_doses": _controls(), "with_doses": doses | _controls()}.items():
-        model = linear.fit_regression(linear.with_features(training, features), outcome)
-        held_out = model.setPredictionCol(name).transform(linear.with_features(held_out, features))
-    gain = (F.col(outcome) - F.col("without_doses")) ** 2 - (F.col(outcome) - F.col("with_doses")) ** 2
-    return held_out.agg(F.try_divide(F.avg(gain) * F.sqrt(F.count("*")), F.stddev(gain))).first()[0] or 0.0
+def _gain_units() -> Column:
+    return F.round(F.col("gain") * _UNITS_PER_POINT)
 
 
-def _controls() -> dict[str, Column]:
-    """What the next week depends on with or without a correction.
+def _admitted_gains(examples: DataFrame, candidates: Candidates) -> np.ndarray:
+    """The gains by limit on ``pwo_total``, lowest ``rpr``, shelf-life band and cap, each counted among the candidates.
 
-    That includes the multiplier that a product's last week called for. The response is thus learned from products
-    in equal need of which only some were corrected, and a bad week's natural rebound isn't mistaken for it.
+    The second axis starts with an extra place that asks for no ``rpr`` at all.
     """
-    need = 100 / F.greatest("estimate", F.lit(100 / max(CAPS))) - 1
-    return {
-        "need": need,
-        "need_squared": need**2,
-        "psb": F.col("psb"),
-        "is_gone": F.col("psb") <= 0,
-        "is_unrecorded": F.col("k_applied").isNull(),
-        "write_off_share": F.col("write_off_share"),
-        "shortfall": F.greatest(100 - F.col("supply"), F.lit(0)),
-        **_circumstances(),
-    }
 
+    def count(conditions: list[Column]) -> Column:
+        return sum(is_true(condition).cast("int") for condition in conditions)
 
-def _circumstances() -> dict[str, Column]:
-    """What the response to a multiplier may depend on: the things that the rule's parameters look at."""
-    band = STANDARD_RULE.band("shelf_days")
-    bands = {f"band_{number}": (band == number).cast("double") for number in range(len(STANDARD_RULE.caps))}
-    return bands | {
-        "pwo_total": F.col("pwo_total") / STANDARD_RULE.pwo_limit - 1,
-        "rpr": F.col("rpr") / STANDARD_RULE.high_rpr - 1,
+    shape = len(candidates.pwo_limits), 1 + len(candidates.high_rprs), len(STANDARD_RULE.caps), len(candidates.caps)
+    places = {
+        "limit": shape[0] - count([F.col("pwo_total") <= limit for limit in candidates.pwo_limits]),
+        "high_rpr": count([F.col("rpr") >= high_rpr for high_rpr in candidates.high_rprs]),
+        "band": STANDARD_RULE.band("shelf_days"),
+        "cap": shape[3] - count([F.col("k_applied") <= cap for cap in candidates.caps]),
     }
-
-
-def _doses(multiplier: Column) -> dict[str, Column]:
-    """The terms through which a multiplier acts. All are 0 for a multiplier of 1."""
-    uplift = multiplier - 1
-    return {f"uplift_by_{name}": uplift * value for name, value in _circumstances().items()} | {"excess": uplift**2}
-
-
-def best_rule(cells: Sequence[Row], n_observations: int) -> CorrectionRule:
-    """The candidate with the highest predicted balance, after a charge for each parameter that it changes."""
-    current = _parameters(STANDARD_RULE).items()
-    best, best_balance = STANDARD_RULE, _balance(_totals(cells, STANDARD_RULE))
-    for rule, balance in _candidates(cells):
-        balance -= MIN_GAIN * n_observations * len(_parameters(rule).items() - current)
-        if balance > best_balance:
-            best, best_balance = rule, balance
-    return best
-
-
-def _candidates(cells: Sequence[Row]) -> Iterator[tuple[CorrectionRule, float]]:
-    """Every rule whose limits are in order and whose caps rise with shelf life, with its balance."""
-    for (limit, relaxed_limit), high_rpr in product(combinations_with_replacement(PWO_LIMITS, 2), HIGH_RPRS):
-        gate = CorrectionRule(limit, relaxed_limit, high_rpr)
-        balances: Counter[tuple[int, float]] = Counter()
-        for cell in cells:
-            if _admits(gate, cell):
-                balances[cell.band, cell.candidate_cap] += _balance(cell)
-        for caps in combinations_with_replacement(CAPS, len(gate.caps)):
-            yield replace(gate, caps=caps), sum(balances[band_and_cap] for band_and_cap in enumerate(caps))
-
-
-def _admits(rule: CorrectionRule, cell: Row) -> bool:
-    return cell.pwo_total <= (rule.relaxed_pwo_limit if cell.rpr >= rule.high_rpr else rule.pwo_limit)
-
-
-def _totals(cells: Sequence[Row], rule: CorrectionRule) -> dict[str, float]:
-    corrected = [cell for cell in cells if _admits(rule, cell) and cell.candidate_cap == rule.caps[cell.band]]
-    return {name: float(sum(cell[name] for cell in corrected)) for name in OUTCOMES}
-
-
-def _balance(changes: Row | dict[str, float]) -> float:
-    return changes["psb"] - WRITE_OFF_COST * changes["write_off_share"]
+    admissible = examples.withColumns(places).where((F.col("limit") < shape[0]) & (F.col("cap") < shape[3]))
+    cells = np.zeros(shape, object)
+    for *place, gain in admissible.groupBy(*places).agg(wide_sum(_gain_units())).collect():
+        cells[*place] = int(gain)
+    return np.flip(np.flip(cells, 1).cumsum(1), 1).cumsum(0).cumsum(3)
+
+
+def _gates(admitted: np.ndarray, candidates: Candidates) -> Iterator[tuple[CorrectionRule, np.ndarray]]:
+    """Each choice of the three limits, with the gains that it admits by shelf-life band and cap."""
+    limit_pairs = combinations_with_replacement(enumerate(candidates.pwo_limits), 2)
+    for limits, (high, high_rpr) in product(limit_pairs, enumerate(candidates.high_rprs, start=1)):
+        (strict, pwo_limit), (relaxed, relaxed_limit) = limits
+        gains = admitted[strict, 0] + admitted[relaxed, high] - admitted[strict, high]
+        yield CorrectionRule(pwo_limit, relaxed_limit, high_rpr), gains
+
+
+def _best_caps(gains: np.ndarray, caps: Sequence[float]) -> tuple[int, int, tuple[float, ...]]:
+    """The highest gain of caps that never fall from band to band, how many of them are standard, and those caps."""
+    best_up_to = [(0, 0, ())] * len(caps)
+    for band_gains, standard_cap in zip(gains, STANDARD_RULE.caps, strict=True):
+        ending_at = [
+            (gain + band_gain, n_standard + (cap == standard_cap), (*chosen, cap))
+            for (gain, n_standard, chosen), band_gain, cap in zip(best_up_to, band_gains, caps, strict=True)
+        ]
+        best_up_to = list(accumulate(ending_at, max))
+    return best_up_to[-1]
 
 
 def _parameters(rule: CorrectionRule) -> dict[str, float]:
-    cap_names = [*(f"cap_below_{limit}_days" for limit in rule.usable_day_limits), "cap_otherwise"]
-    limits = {"pwo_limit": rule.pwo_limit, "relaxed_pwo_limit": rule.relaxed_pwo_limit, "high_rpr": rule.high_rpr}
-    return {name: float(value) for name, value in (*limits.items(), *zip(cap_names, rule.caps, strict=True))}
+    limits = {"pwo_limit": rule.pwo_limit, "pwo_upper": rule.relaxed_pwo_limit, "rpr_limit": rule.high_rpr}
+    caps = {f"cap_{number}": cap for number, cap in enumerate(rule.caps, start=1)}
+    return {name: float(value) for name, value in (limits | caps).items()}

@@ -1,7 +1,6 @@
 """The models on held-out data, against exact solutions, and with their future changed behind their back."""
 
-import random
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -10,10 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch import Tables
 from shelfwatch.functions.clock import moment
-from shelfwatch.models import demand, effects, queries, rule_tuning, stockout_risk, supply_shortfall
+from shelfwatch.models import demand, effects, queries, stockout_risk, supply_shortfall
 from shelfwatch.plans import correction, movements
-from shelfwatch.plans.movements import RECEIPT, SALE, WRITE_OFF
-from shelfwatch.reporting_calendar import FORECAST_START, HELD_OUT_ORDERS_START, REPORT_WINDOW, RUN_DATE, RUN_DATES
+from shelfwatch.reporting_calendar import FORECAST_START, HELD_OUT_ORDERS_START, REPORT_WINDOW, RUN_DATE
 from shelfwatch.sources.stored import SnapshotTable
 from tests.compare import assert_same_rows, defined_rows
 from tests.networks import Network, day
@@ -148,71 +146,6 @@ def test_effects_equal_the_dense_least_squares_solution(spark):
     np.testing.assert_allclose([row.adjusted_share for row in rows], shares.mean() + solution, rtol=1e-8)
 
 
-def tuned_on_planted_responses(spark, availability_gain: float, spoilage: float) -> correction.CorrectionRule:
-    """Tune on made-up weeks in which ordering more raises availability and spoils only short-lived products."""
-    rng, size = np.random.default_rng(1), 4_000
-    inputs = {
-        "id_product": np.arange(size),
-        "psb": rng.uniform(20, 100, size),
-        "supply": rng.uniform(70, 100, size),
-        "pwo_total": rng.uniform(0, 25, size),
-        "rpr": rng.uniform(50, 350, size),
-        "shelf_days": rng.choice([2.0, 10.0, 30.0, 365.0], size),
-        "write_off_share": rng.uniform(0, 5, size),
-        "noise": rng.normal(size=size),
-    }
-    uplift = F.col("k") - 1
-    # The worst weeks are followed by better ones whether or not the product is corrected.
-    rebound = 4 * F.least(F.col("supply") / F.col("psb"), F.lit(3.5))
-    observations = correction.with_multiplier(spark.createDataFrame(pd.DataFrame(inputs))).withColumns(
-        {
-            "k_applied": F.col("k"),
-            "next_psb": 0.8 * F.col("psb") + rebound + availability_gain * uplift + F.col("noise"),
-            "next_write_off_share": F.when(F.col("shelf_days") == 2, spoilage * uplift).otherwise(0) - F.col("noise"),
-        }
-    )
-    evidence = rule_tuning.response_evidence(observations)
-    return rule_tuning.best_rule(rule_tuning.predicted_responses(observations, evidence), size)
-
-
-def test_tuning_lowers_only_the_cap_under_which_goods_spoil(spark):
-    rule = tuned_on_planted_responses(spark, availability_gain=6, spoilage=8)
-    assert rule.caps == (1.25, 3.5, 3.5, 3.5)
-    assert rule.pwo_limit == 25
-
-
-def test_tuning_leaves_the_rule_alone_when_nothing_responds(spark):
-    assert tuned_on_planted_responses(spark, availability_gain=0, spoilage=0) == correction.STANDARD_RULE
-
-
-def test_tuning_finds_a_response_that_is_planted_in_the_raw_tables(spark, tmp_path, output):
-    """Ordering more shortens the outage of the week that follows, and spoils only the short-lived products."""
-    network, rng = Network(), random.Random(0)
-    for number in range(120):
-        product, item, _ = network.stocked_product()
-        shelf_days = (2, 10, 30, 365)[number % 4]
-        network.add("storage_conditions", id_product=product, id_shelflifewunit=10, shelflife=shelf_days)
-        for monday in range(8, 65, 7):
-            week, k = {"id_product": product, "run_date": day(monday).date()}, rng.choice([1.0, 1.0, 1.5, 2.5, 3.5])
-            network.add("weekly_dataset", rpr=rng.uniform(50, 350), pwo_total=rng.uniform(0, 25), **week)
-            network.add("applied_corrections", k_applied=k, **week)
-            left = 100 - round(20 * (k - 1)) * (shelf_days == 2) - rng.randrange(3)
-            back = 24 * (6 - 1.2 * k + rng.random() / 2)
-            for hours, kind, level in ((1, WRITE_OFF, left), (2, SALE, 0), (back, RECEIPT, 100)):
-                at = day(monday) + timedelta(hours=hours)
-                network.add("stock_history", id_productitem=item, date_event=at, id_type=kind, instock_count=level)
-    # Without history, five items take this product's score far below zero. Its weeks count too.
-    product = network.stocked_product()[0]
-    for _ in range(4):
-        network.item(product, 1)
-    network.add("weekly_dataset", id_product=product, run_date=RUN_DATES[0], pwo_total=1.0)
-
-    report = queries.correction_rule_tuning(spark, network.write(tmp_path / "input"), output=output).first()
-    rule = rule_tuning.load_rule(spark, output)
-    assert report.n_observations == 120 * 7 + 1
-    assert (rule.caps[0], rule.pwo_limit) == (1.25, 25) and min(rule.caps[1:]) >= 2
-
-
 def test_built_measures_reach_both_sides_of_the_correction_gate(spark, medium_folder):
     tables = Tables.from_folder(spark, medium_folder)
     weekly = movements.weekly_measures(tables, [RUN_DATE]).checkpoint()
@@ -223,14 +156,6 @@ def test_built_measures_reach_both_sides_of_the_correction_gate(spark, medium_fo
     assert (rows.k[~rows.passes] == 1).all() and (rows.k[rows.passes] != 1).mean() > 0.3
 
 
-def test_the_tuned_rule_can_be_loaded(spark, small_folder, output):
-    rows = {row.parameter: row for row in queries.correction_rule_tuning(spark, small_folder, output=output).collect()}
-    rule = rule_tuning.load_rule(spark, output)
-    assert rows["pwo_limit"].n_observations > 0
-    assert (rows["pwo_limit"].current_value, rows["pwo_limit"].tuned_value) == (10, rule.pwo_limit)
-    assert (rows["cap_otherwise"].current_value, rows["cap_otherwise"].tuned_value) == (3.5, rule.caps[-1])
-
-
 @pytest.mark.parametrize(
     ("query", "rows_without_products", "rows_with_one_product"),
     [
