@@ -117,6 +117,7 @@ def sale_clamp_audit(tables: Tables, window: TimeWindow) -> DataFrame:
 
 def tick_stock_reconciliation(tables: Tables) -> DataFrame:
     """The monitor's ticks per store and day, by whether the item's log showed it out, in or unknown at that moment."""
+    tables.check(["oos_ticks", "stock_history", "products", "product_items", "store_points"])
     ticks = tables.oos_ticks.groupBy(ITEM, F.col("date_tick").alias("at")).agg(
         F.count("*").alias("n_ticks"), F.count_if(sale_share.is_flagged()).alias("n_flagged")
     )

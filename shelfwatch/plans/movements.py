@@ -67,6 +67,7 @@ def outflow(tables: Tables, periods: Periods, keys: Sequence[str]) -> DataFrame:
 
 def stock_movement_summary(tables: Tables) -> DataFrame:
     """The units of each product sold, received and written off in each calendar week with events."""
+    tables.check(["stock_history", "product_items"])
     per_item = (
         level_changes(tables)
         .groupBy(ITEM, week_of("date_event").alias("week_start"))
