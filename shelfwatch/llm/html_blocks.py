@@ -1,9 +1,13 @@
 """Reading a web page as blocks of text, each with the tag path from the root to the element that holds it."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
+from shelfwatch.llm import html_names
+from shelfwatch.llm.html_names import doubt_about, name_words
+
 # The HTML elements that start a new line, the headings, those without content, and those not read as text.
 BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -16,25 +20,15 @@ UNREAD = frozenset(
     "audio button canvas datalist iframe noframes noscript object script select style svg template textarea title "
     "video".split()
 )
+# Within these, a tag that ends with a slash is an empty element. In HTML itself the slash means nothing.
+FOREIGN = ("math", "svg")
 
-# Elements, ARIA roles and words in class names or ids that mark a page's furniture.
+# Elements and ARIA roles that declare a page's furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disclaimer discussion disqus foot footer gdpr header login masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# The fewer words that also mark an inline element or an ``article``, whose names often tell a topic instead.
-ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement sponsored".split())
-COMMENT_WORDS = frozenset("comment reply".split())
 # Words that tell an article's own header from the page's.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
-# An article that starts after this many characters of an enclosing one is a comment on it or a teaser.
-_ARTICLE_CHARS = 200
-
 # Start tags that end an open element of these kinds, unless one of the elements after them lies in between.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -52,13 +46,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.I) for tag in ("script", "style", "textarea", "title")}
-_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+# Any number of eight digits lies beyond Unicode, so further ones change nothing. Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.I)
 _PAGE_FRAME = frozenset({"html", "head", "body"})
-_ANONYMOUS = frozenset({"article", "div", "td"})
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Names such as "has-sidebar" describe what an element contains, and not what it is.
-_MODIFIERS = re.compile(r"(?<![a-z])(has|with|without|no)[-_]\S*")
+_ANONYMOUS = frozenset({"article", "div", "form", "td"})
 
 
 @dataclass(eq=False)
@@ -66,13 +58,15 @@ class TagPath:
     """A path of block elements from the root, with the totals of the text that lies directly at its end.
 
     A step is a tag with its class. A container without one says nothing about its role, so there the step
-    also has the element's position among its siblings. Inline elements are no steps.
+    also has the element's position among its siblings. Inline elements are no steps. The last step may be
+    declared to be furniture by its tag or role, and may raise doubt by its class or its id.
     """
 
     tag: str = ""
     parent: "TagPath | None" = None
-    is_furniture: bool = False
-    is_suspect: bool = False
+    is_declared: bool = False
+    class_doubt: int = 0
+    id_doubt: int = 0
     is_article_header: bool = False
     elements: int = 0
     blocks: int = 0
@@ -81,6 +75,13 @@ class TagPath:
     marks: int = 0
     children: dict[tuple, "TagPath"] = field(default_factory=dict, repr=False)
 
+    def way_up(self) -> Iterator["TagPath"]:
+        """This path and all shorter ones that it continues."""
+        path = self
+        while path:
+            yield path
+            path = path.parent
+
 
 @dataclass
 class _Element:
@@ -89,7 +90,6 @@ class _Element:
     is_unread: bool = False
     is_link: bool = False
     n_children: int = 0
-    chars_before: int = 0
 
 
 class PageReader:
@@ -103,7 +103,6 @@ class PageReader:
         self._depths: dict[str, list[int]] = {}
         self._pieces: list[str] = []
         self._link_chars = 0
-        self._chars = 0
 
     def read(self, html: str) -> "PageReader":
         """Read a whole page, however ill-formed."""
@@ -111,10 +110,10 @@ class PageReader:
         while markup := _MARKUP.search(html, position):
             self._add_text(html[position : markup.start()])
             position, (slash, name, attributes) = markup.end(), markup.groups("")
-            tag, is_finished = name.lower(), slash or attributes.endswith("/")
+            tag = name.lower()
             if tag and not slash:
                 self._start(tag, attributes)
-            if is_finished:
+            if slash or (attributes.endswith("/") and any(map(self._depth, FOREIGN))):
                 self._end(tag)
             elif tag in _RAW_TEXT_ENDS:
                 position = _RAW_TEXT_ENDS[tag].search(html, position).start()
@@ -144,12 +143,12 @@ class PageReader:
 
     def _add_text(self, source: str) -> None:
         if source and not self._open[-1].is_unread:
-            self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source)))
+            self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", source)))
             self._link_chars += len(" ".join(self._pieces[-1].split())) if self._open[-1].is_link else 0
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         outer = self._open[-1]
-        element = _Element(tag, outer.path, outer.is_unread or _is_unread(tag, attributes), chars_before=self._chars)
+        element = _Element(tag, outer.path, outer.is_unread or _is_unread(tag, attributes))
         element.is_link = outer.is_link or (tag == "a" and "href" in attributes)
         if tag in BLOCKS and not element.is_unread:
             self._end_block()
@@ -159,9 +158,9 @@ class PageReader:
         self._open.append(element)
 
     def _step(self, outer: _Element, tag: str, attributes: dict[str, str]) -> TagPath:
-        words = _name_words(tag, attributes)
-        is_furniture = tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES
-        roles = is_furniture, self._is_suspect(tag, words), self._is_article_header(tag, words)
+        is_declared = tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES
+        names = attributes.get("class", ""), attributes.get("id", "")
+        roles = is_declared, *_doubts(tag, *names), self._is_article_header(tag, " ".join(names))
         key = (tag, attributes.get("class") or (tag in _ANONYMOUS and outer.n_children), *roles)
         if key not in outer.path.children:
             outer.path.children[key] = TagPath(tag, outer.path, *roles)
@@ -169,17 +168,10 @@ class PageReader:
         outer.path.children[key].elements += 1
         return outer.path.children[key]
 
-    def _is_suspect(self, tag: str, words: set[str]) -> bool:
-        if tag == "article":
-            enclosing = self._depth("article")
-            follows_text = enclosing > 0 and self._chars - self._open[enclosing].chars_before >= _ARTICLE_CHARS
-            return follows_text or not words.isdisjoint(COMMENT_WORDS)
-        return tag == "form" or (tag != "main" and not words.isdisjoint(FURNITURE_WORDS))
-
-    def _is_article_header(self, tag: str, words: set[str]) -> bool:
-        is_header = tag == "header" or "header" in words
-        is_inside = is_header and (self._depth("article") or self._depth("main") or words & ARTICLE_WORDS)
-        return bool(is_inside) and words & FURNITURE_WORDS <= {"header"}
+    def _is_article_header(self, tag: str, names: str) -> bool:
+        words = {tag, *name_words(names)}
+        is_inside = "header" in words and (self._depth("article") or self._depth("main") or words & ARTICLE_WORDS)
+        return bool(is_inside) and tag != "article" and not doubt_about(" ".join(words - {"header"}))
 
     def _depth(self, tag: str) -> int:
         """Where the innermost open element of this kind is, or 0."""
@@ -199,20 +191,21 @@ class PageReader:
             path.link_chars += self._link_chars
             path.marks += len(self._punctuation.findall(text))
             self.blocks.append((path, text))
-            self._chars += len(text)
         self._pieces, self._link_chars = [], 0
 
 
-def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
-    """The words of an element's class and id. A heading's id spells its text, so only its last word counts."""
-    if not attributes:
-        return set()
-    of_class, of_id = (_NAME_WORDS.findall(_MODIFIERS.sub("", attributes.get(name, ""))) for name in ("class", "id"))
-    return {word.lower() for word in of_class + (of_id[-1:] if tag in HEADINGS else of_id)}
+def _doubts(tag: str, classes: str, identifier: str) -> tuple[int, int]:
+    """The doubts that an element's class and its id raise. A form raises some by itself."""
+    if tag in ("article", "main"):
+        # These say what they are, and their names mostly tell a topic.
+        words = name_words(f"{classes} {identifier}") if tag == "article" else set()
+        return html_names.PLAIN * bool(words & html_names.COMMENT_WORDS), 0
+    return max(doubt_about(classes), html_names.STRONG * (tag == "form")), doubt_about(identifier)
 
 
 def _is_unread(tag: str, attributes: dict[str, str]) -> bool:
     """Whether an element holds no text, is hidden, or is an advert within a line."""
     if tag in UNREAD or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         return True
-    return tag not in BLOCKS and "class" in attributes and not _name_words(tag, attributes).isdisjoint(ADVERT_WORDS)
+    classes = "" if tag in BLOCKS else attributes.get("class", "")
+    return doubt_about(classes) > 0 and bool(name_words(classes) & html_names.ADVERT_WORDS)

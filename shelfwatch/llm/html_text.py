@@ -6,102 +6,168 @@ paths, and those carry much text and punctuation for each time they occur. Per p
 1. Aggregate: each path gets its text length outside links and its punctuation, per occurrence of its parent. An
    article's paragraphs share one parent, whereas each comment or teaser has its own.
 2. Smooth: both ratios flow up the tree of paths, fading with each step, so that neighbouring paths pool them.
-3. Fuse: a path scores the best geometric mean of the two along its way from the root. So headings, lists and short
-   paragraphs take on the score of the container that they share with the long ones.
-4. Threshold: the paths near the page's best score are content, unless they are mostly links and no heading.
+3. Fuse: a path's score is the geometric mean of the two, or its parent's score if that is higher. So headings, lists
+   and short paragraphs take on the score of the container that they share with the long ones.
+4. Threshold: the paths near the page's best score are content, and so is what lies between their blocks.
 
-Whatever the markup itself declares to be furniture takes no part.
+Markup that suggests furniture lowers the scores below it, but rules nothing out. The path whose ratios are the best
+in spite of that is the article, and whatever encloses it is taken for a mere wrapper, however it is named.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwatch.llm.html_blocks import HEADINGS, PageReader, TagPath
+from shelfwatch.llm.html_names import MILD, PLAIN
 from shelfwatch.llm.support.tasks import text_function
 
 # Clause and sentence marks of Latin, Chinese and Japanese, Arabic and Devanagari writing.
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 
 # Elements that lay out a page, and those that only group some lines of a text.
-_LAYOUT = frozenset({"article", "div", "main", "section", "td"})
+_LAYOUT = frozenset({"article", "aside", "div", "footer", "form", "header", "main", "nav", "section", "td"})
 _TEXT_GROUPS = frozenset({"blockquote", "dl", "figure", "ol", "ul"})
-_SUBHEADINGS = HEADINGS - {"h1"}
+# By how much an element within it makes a doubted name more likely to be that of a wrapper.
+_LANDMARKS = {"main": 2, "h1": 2, "h2": 1}
+
+Doubts = Mapping[TagPath, int]
+Scores = Mapping[TagPath, float]
 
 
 @dataclass(frozen=True)
 class PathRatios:
-    """How ratios are smoothed and cut.
+    """How ratios are smoothed, weighed and cut.
 
-    They keep the share ``fading`` for each step up, except within an ``article`` or out of a list or quotation. They
-    count ``boost`` times in the container of a headline, and again in an ``article``. Content has at least
-    ``threshold`` times the best score.
+    They keep the share ``fading`` for each step up, except within an article or out of a list or quotation. They
+    count ``boost`` times in the container of a headline, and again in an article. ``trust`` is the factor for a step
+    with each degree of doubt. A mildly doubted one loses only as far as its blocks fall short of the share ``par`` of
+    the article's. Content has at least ``threshold`` times the best score.
     """
 
     fading: float = 0.25
     boost: float = 3.0
+    trust: tuple[float, ...] = (1.0, 1.0, 0.5, 0.1, 0.02)
+    par: float = 0.33
     threshold: float = 0.6
     max_link_share: float = 0.5
 
     def main_text(self, html: str) -> str:
         """The content blocks of one page, in order, one per line."""
         page = PageReader(PUNCTUATION).read(html)
-        scores = self._scores(_without_empty_boxes(_outside_furniture(page.paths)))
+        paths, doubts = page.paths, _doubts(page.paths)
+        scores = self.fused(paths, doubts)
+        if (core := self._core(paths, scores, doubts)) is None:
+            return ""
+        if wrappers := [path for path in core.way_up() if doubts[path]]:
+            doubts |= dict.fromkeys(wrappers, 0)
+            scores = self.fused(paths, doubts)
+
+        factors, trusts = self._factors(paths, core, doubts), {paths[0]: 1.0}
+        for path in paths[1:]:
+            trusts[path] = trusts[path.parent] * factors[path]
+            scores[path] = max(scores[path] * trusts[path], scores[path.parent] * factors[path])
         least = self.threshold * max(scores.values())
-        content = {
-            path
-            for path, score in scores.items()
-            if score >= least > 0 and (path.tag in HEADINGS or path.link_chars <= self.max_link_share * path.chars)
-        }
-        return "\n".join(text for path, text in page.blocks if path in content)
-
-    def _scores(self, paths: list[TagPath]) -> dict[TagPath, float]:
-        headlines = _headlines(paths)
-        containers = {headline.parent for headline in headlines}
+        trusted = {path for path in paths if trusts[path] >= self.threshold}
+        content = {path for path in paths if scores[path] >= least}
+        content |= trusted & _beside_headlines(paths, content)
+        leftovers = _leftover_headings(paths, content | trusted)
+        return "\n".join(self._in_order(page.blocks, content - leftovers, trusted - leftovers))
+
+    def fused(self, paths: list[TagPath], doubts: Doubts) -> dict[TagPath, float]:
+        """Each path's own score: the geometric mean of its two smoothed ratios, boosted for where it lies."""
+        articles = {path for path in paths if path.tag == "article" and not doubts[path]}
+        holds_article = _subtree_totals(paths, articles.__contains__)
+        articles |= {path for path in paths if path.tag == "main" and not holds_article[path]}
+        in_article, headlines = _with_descendants(paths, articles), _headlines(paths, doubts)
+        holds_headline = _subtree_totals(paths, headlines.__contains__)
+        containers = {path.parent for path in headlines} | {path for path in articles if holds_headline[path]}
         under_headline = _with_descendants(paths, containers)
-        in_article = _with_descendants(paths, {path for path in paths if path.tag == "article"})
-        text = self._smoothed(paths, in_article, lambda path: path.chars - path.link_chars)
-        marks = self._smoothed(paths, in_article, lambda path: path.marks + path.blocks)
-        scores = {
+        text = self._smoothed(paths, in_article, doubts, lambda path: path.chars - path.link_chars)
+        marks = self._smoothed(paths, in_article, doubts, lambda path: path.marks + path.blocks)
+        return {
             path: math.sqrt(text[path] * marks[path]) * self.boost ** ((path in under_headline) + (path in in_article))
             for path in paths
         }
 
-        best_within = dict(scores)
-        for path in reversed(paths[1:]):
-            best_within[path.parent] = max(best_within[path.parent], best_within[path])
-        for path in paths[1:]:
-            # A headline and the loose text beside it belong to the best text in their container. Other boxes need not.
-            joins_best = path in headlines or (path.parent in containers and path.tag not in _LAYOUT)
-            scores[path] = max(scores[path], scores[path.parent], best_within[path.parent] * joins_best)
-        return scores
-
-    def _smoothed(self, paths: list[TagPath], in_article: set[TagPath], total: Callable[[TagPath], int]) -> Counter:
-        """One measure's ratio for each path, with what has flowed up to it."""
+    def _smoothed(
+        self, paths: list[TagPath], in_article: set[TagPath], doubts: Doubts, total: Callable[[TagPath], int]
+    ) -> Counter:
+        """One measure's ratio for each path, with what has flowed up to it. Nothing flows out of a doubted path."""
         ratios = Counter()
         for path in reversed(paths):
-            parent = path.parent or path
+            parent, is_doubted = path.parent or path, doubts[path] > MILD
             # Text directly in a single box is its own. That of a paragraph, or of a run of boxes, is its parent's.
             is_box = path.tag in _LAYOUT and (path.children or path.elements <= parent.elements)
-            holder = path if is_box else parent
+            holder = path if is_box or is_doubted else parent
             ratios[holder] += total(path) / holder.elements
-            is_transparent = parent in in_article or path.tag in _TEXT_GROUPS
-            ratios[path.parent] += ratios[path] * (path.elements / parent.elements if is_transparent else self.fading)
+            if not is_doubted:
+                is_open = parent in in_article or path.tag in _TEXT_GROUPS
+                ratios[path.parent] += ratios[path] * (path.elements / parent.elements if is_open else self.fading)
         return ratios
 
+    def _core(self, paths: list[TagPath], scores: Scores, doubts: Doubts) -> TagPath | None:
+        """The path with the best score, if that is as good as a page of one letter.
+
+        Branches compete from the leaves upwards, each lowered by its most doubted step. What encloses two rivals
+        thus counts against neither.
+        """
+        best, landmarks = {path: (scores[path], path) for path in paths}, Counter()
+        for path in reversed(paths[1:]):
+            doubt = doubts[path] if path.is_declared else max(doubts[path] - landmarks[path], 0)
+            score, champion = best[path]
+            score = min(score, scores[champion] * self.trust[doubt])
+            if score > best[path.parent][0]:
+                best[path.parent] = score, champion
+            if not path.is_declared or not doubt:
+                landmarks[path.parent] = max(landmarks[path.parent], landmarks[path], _LANDMARKS.get(path.tag, 0))
+        score, champion = best[paths[0]]
+        return champion if score >= 1 else None
+
+    def _factors(self, paths: list[TagPath], core: TagPath, doubts: Doubts) -> Scores:
+        """The share of a score that is left after each path's last step."""
+        per_block = Counter()
+        for path in reversed(paths):
+            per_block[path] = max(per_block[path], _block_ratio([path]))
+            per_block[path.parent] = max(per_block[path.parent], per_block[path] * (doubts[path] <= MILD))
+        doubted = _with_descendants(paths, {path for path in paths if doubts[path] > MILD})
+        article = _with_descendants(paths, {core}) - doubted
+        par = self.par * _block_ratio(list(article))
+        return {
+            path: self.trust[doubt] * (per_block[path] / par if doubt == MILD and per_block[path] < par else 1)
+            for path, doubt in doubts.items()
+        }
+
+    def _in_order(self, blocks: list[tuple[TagPath, str]], content: set[TagPath], trusted: set[TagPath]) -> list[str]:
+        """The blocks of content paths, and the trusted ones between them.
+
+        Links before or after the running text are menus, unless one of its subheadings announces them.
+        """
+        prose = {path for path in content if path.link_chars <= self.max_link_share * path.chars}
+        places = [place for place, (path, _) in enumerate(blocks) if path in prose and path.tag not in HEADINGS]
+        inside = range(places[0], places[-1]) if places else ()
+        kept, follows_subheading = [], False
+        for place, (path, text) in enumerate(blocks):
+            if path in content and (follows_subheading or path.tag in HEADINGS):
+                prose.add(path)
+            if path in prose or (place in inside and path in trusted):
+                kept.append(text)
+            follows_subheading = path in prose and path.tag in HEADINGS and len(kept) > 1
+        return kept
+
 
 def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios(), html: str = "html") -> DataFrame:
     """Add the ``text`` of each whole page's article, replacing a column of that name, without a shuffle.
 
     Character references are decoded, white space within a block becomes one space, and ``<br>`` ends a block. A
-    page that is null, empty or all furniture gives an empty text. Ill-formed markup is read as far as it goes.
-    Paths with equal scores are kept alike. Rows are handled one for one, however long, deep or often repeated, so no
-    rows give none.
+    page that is null or empty, or has only links and scraps of furniture, gives an empty text. Ill-formed markup is
+    read as far as it goes. Paths with equal scores are kept alike. Rows are handled one for one, however long, deep
+    or often repeated, so no rows give none.
     """
 
     def extract(documents: pa.Array) -> pa.Array:
@@ -110,64 +176,89 @@ def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios(), html:
     return pages.withColumn("text", text_function(pages.sparkSession, extract, pa.string())(html))
 
 
-def _outside_furniture(paths: list[TagPath]) -> list[TagPath]:
-    """The paths without a step that is furniture, except for the way to the headings in an article's own header.
-
-    Forms and telling class names also occur on wrappers of a whole page. Such a suspect is let through if it holds
-    a headline or the ``main`` element, and most of the text that is left without the plain furniture.
-    """
-    landmarks = _subtree_totals(paths, lambda path: path.tag in ("h1", "main"))
+def _doubts(paths: list[TagPath]) -> dict[TagPath, int]:
+    """The doubt about each path's last step, from its markup and from what it holds."""
     headings = _subtree_totals(paths, lambda path: path.tag in HEADINGS)
-    paths = _pruned(paths, headings, is_wrapper=lambda path: landmarks[path] > 0)
-    text = _subtree_totals(paths, lambda path: path.chars - path.link_chars)
-    return _pruned(paths, headings, is_wrapper=lambda path: 2 * text[path] > text[paths[0]])
-
-
-def _pruned(paths: list[TagPath], headings: Counter, is_wrapper: Callable[[TagPath], bool]) -> list[TagPath]:
-    kept, headers = {paths[0]}, set()
-    for path in paths[1:]:
-        if path.parent in headers:
-            if headings[path]:
-                headers.add(path)
-        elif path.parent in kept:
-            if not path.is_furniture and (not path.is_suspect or is_wrapper(path)):
-                kept.add(path)
-            elif path.is_article_header and headings[path]:
-                headers.add(path)
-    return [path for path in paths if path in kept or path in headers]
-
-
-def _without_empty_boxes(paths: list[TagPath]) -> list[TagPath]:
-    """Leave out the boxes of which furniture has left only a subheading, such as "3 responses"."""
-    left = set(paths)
-    text = _subtree_totals(paths, lambda path: path.is_article_header or path.chars * (path.tag not in _SUBHEADINGS))
-    emptied = {
-        path for path in paths if path.tag in _LAYOUT and not text[path] and not left.issuperset(path.children.values())
-    }
-    dropped = _with_descendants(paths, emptied)
-    return [path for path in paths if path not in dropped]
+    doubts, headers = dict.fromkeys(_responses(paths), PLAIN), set()
+    for path in paths:
+        if path.parent in headers or path.is_article_header:
+            # Of an article's own header, only the headings are part of the text.
+            doubts[path] = 0 if headings[path] else PLAIN
+            headers.add(path)
+        else:
+            # An id above a heading tends to spell that heading.
+            opening = next(iter(path.children.values()), path)
+            is_anchor = path.tag == "section" or opening.tag in HEADINGS
+            named = max(path.class_doubt, path.id_doubt - is_anchor, doubts.get(path, 0))
+            doubts[path] = PLAIN if path.is_declared else named
+    return doubts
+
+
+def _responses(paths: list[TagPath]) -> list[TagPath]:
+    """The articles within an article that are comments on it or teasers, rather than parts of it.
+
+    They have no title of their own, and they come in numbers, are signed, or fill a box under a subheading.
+    """
+    enclosed = _with_descendants(paths, {path for path in paths if path.tag == "article"})
+    nested = [path for path in paths if path.tag == "article" and path.parent in enclosed]
+    if not nested:
+        return []
+    titles = _subtree_totals(paths, lambda path: path.tag in HEADINGS and path.chars > path.link_chars)
+    signatures = _subtree_totals(paths, lambda path: path.tag in ("footer", "header"))
+    paragraphs = _subtree_totals(paths, lambda path: path.blocks * (path.tag not in HEADINGS))
+    siblings, untitled = Counter(path.parent for path in nested), [path for path in nested if not titles[path]]
 
+    def is_response(path: TagPath) -> bool:
+        is_boxed = path.parent.tag != "article" and titles[path.parent] and paragraphs[path.parent] == paragraphs[path]
+        return siblings[path.parent] * path.elements > 1 or signatures[path] or is_boxed
 
-def _subtree_totals(paths: list[TagPath], value: Callable[[TagPath], int]) -> Counter:
-    totals = Counter()
-    for path in reversed(paths):
-        totals[path] += value(path)
-        totals[path.parent] += totals[path]
-    return totals
+    return list(filter(is_response, untitled))
 
 
-def _headlines(paths: list[TagPath]) -> set[TagPath]:
-    """For each ``h1`` that is more than a link, the outermost path that holds no other text."""
+def _block_ratio(paths: list[TagPath]) -> float:
+    """The fused ratio of some paths for each block, instead of for each parent."""
+    text, blocks = sum(path.chars - path.link_chars for path in paths), sum(path.blocks for path in paths)
+    return math.sqrt(text * (blocks + sum(path.marks for path in paths))) / (blocks or 1)
+
+
+def _headlines(paths: list[TagPath], doubts: Doubts) -> set[TagPath]:
+    """For each ``h1`` that is more than a link, the outermost path that holds no other text, short of a doubted one."""
     blocks, headlines = _subtree_totals(paths, lambda path: path.blocks), set()
     for path in paths:
         if path.tag == "h1" and path.chars > path.link_chars:
             outermost = path
-            while outermost.parent.parent and blocks[outermost.parent] == blocks[path]:
-                outermost = outermost.parent
+            while (parent := outermost.parent).parent and blocks[parent] == blocks[path] and doubts[parent] < PLAIN:
+                outermost = parent
             headlines.add(outermost)
     return headlines
 
 
+def _beside_headlines(paths: list[TagPath], content: set[TagPath]) -> set[TagPath]:
+    """The headlines whose container has content, and the loose text beside them. Other boxes there need not belong."""
+    has_content, headlines = _subtree_totals(paths, content.__contains__), _headlines(paths, Counter())
+    containers = {path.parent for path in headlines} | {path.parent for path in paths if path.tag == "h2"}
+    loose = {path for path in paths if path in headlines or (path.parent in containers and path.tag not in _LAYOUT)}
+    return _with_descendants(paths, {path for path in loose if has_content[path.parent]})
+
+
+def _leftover_headings(paths: list[TagPath], kept: set[TagPath]) -> set[TagPath]:
+    """The boxes of which only a subheading is kept, such as "3 responses"."""
+    text = {path for path in kept if path.chars and (path.tag == "h1" or path.tag not in HEADINGS)}
+    more = _subtree_totals(paths, lambda path: path.is_article_header or path in text)
+    dropped = _subtree_totals(paths, lambda path: path.chars * (path not in kept))
+    headers = _with_descendants(paths, {path for path in paths if path.is_article_header})
+    emptied = {path for path in paths if path.tag in _LAYOUT and dropped[path] and not more[path]}
+    return _with_descendants(paths, emptied - headers)
+
+
+def _subtree_totals(paths: list[TagPath], value: Callable[[TagPath], int]) -> Counter:
+    totals = Counter()
+    for path in reversed(paths):
+        totals[path] += value(path)
+        totals[path.parent] += totals[path]
+    return totals
+
+
 def _with_descendants(paths: list[TagPath], roots: set[TagPath]) -> set[TagPath]:
     family = set(roots)
     for path in paths:

@@ -1,12 +1,19 @@
 """Main-text extraction on pages that are made up for the test, in the layouts that sites commonly have."""
 
+import math
 import random
+import re
+from collections import Counter
+from html import unescape
+from xml.etree import ElementTree
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfwatch.llm.html_text import PathRatios, extract_main_text
+from shelfwatch.llm.html_blocks import PageReader
+from shelfwatch.llm.html_text import PUNCTUATION, PathRatios, extract_main_text
 from tests.llm.corpora import in_order, prose, with_clashing_columns
 
 RNG = random.Random(0)
@@ -71,6 +78,11 @@ LAYOUTS = {
     "a form around everything": f"<form><div>{LINKS}</div><div>{HEADLINE}{BODY}</div></form>",
     "sections": f"<div>{TEASER}</div><div>{HEADLINE}<section>{BODY.replace('<h2>', '</section><section><h2>')}</div>",
     "no container": f"{LINKS.replace('<ul>', '<ul class=x>')}{HEADLINE}{BODY}",
+    "a body in a widget": f"<div>{HEADLINE}<div class='widget-container'>{BODY}</div></div><div>{TEASER}</div>",
+    "a list of comments in the article": f"<article>{HEADLINE}{BODY}<ol class=commentlist><li>{COMMENT}</ol></article>",
+    "an advert tag that ends in a slash": f"<article>{HEADLINE}<div class=ad data-u=/x/>Buy now.</div>{BODY}</article>",
+    "an empty drawing": f"<article>{HEADLINE}<svg viewBox='0 0 1 1'/>{BODY}</article>",
+    "one comment far longer than the article": f"<div>{HEADLINE}{BODY}<div class=comment><p>{COMMENT * 40}</div></div>",
 }
 
 
@@ -80,6 +92,120 @@ def test_the_whole_article_and_nothing_else(layout):
     assert PathRatios().main_text(page).split("\n") == EXPECTED
 
 
+TOPICS = "discussion side-effects related-work market-share social-impact informed-consent cookies".split()
+WRAPPERS = ["div class='post category-social'", "div class=content-sidebar-wrap", "form", "div id=widget-area"]
+SOURCES = "<ul><li><a href='/1'>A first source</a><li><a href='/2'>A second source</a></ul>"
+
+
+def lines_of(page: str) -> list[str]:
+    return PathRatios().main_text(page).split("\n")
+
+
+def wrapped(inner: str, start_tag: str) -> str:
+    return f"<{start_tag}>{inner}</{start_tag.split()[0]}>"
+
+
+@pytest.mark.parametrize("topic", TOPICS)
+def test_a_section_whose_topic_sounds_like_furniture_stays(topic):
+    section = f"<section id={topic}><h2>On that</h2><p>{TEASER}</p></section>"
+    assert lines_of(f"<article>{HEADLINE}{BODY}{section}</article>") == [*EXPECTED, "On that", TEASER]
+
+
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+def test_the_best_text_stays_whatever_wraps_it(wrapper):
+    story = wrapped(f"<h2>A headline</h2>{BODY}", wrapper)
+    assert lines_of(f"<nav>{LINKS}</nav>{story}<div><p>{TEASER}</div><footer>{COMMENT}</footer>") == EXPECTED
+
+
+@pytest.mark.parametrize("length", [10, 200, 201, 5000])
+def test_a_body_that_is_an_article_stays_after_an_introduction_of_any_length(length):
+    opening = (FIRST * 20)[:length].strip()
+    page = f"<article>{HEADLINE}<p>{opening}</p><article>{BODY}</article></article>"
+    assert lines_of(page) == [EXPECTED[0], opening, *EXPECTED[1:]]
+
+
+def test_a_short_last_box_of_the_main_element_stays():
+    page = f"<main><div>{HEADLINE}{BODY}</div><div class=ad>{TEASER}</div><div><p>The end.</p></div></main>"
+    assert lines_of(page) == [*EXPECTED, "The end."]
+
+
+def test_links_stay_between_paragraphs_and_under_a_subheading():
+    sources = ["A first source", "A second source"]
+    assert lines_of(f"<article><p>{FIRST}</p>{SOURCES}<p>{SECOND}</p></article>") == [FIRST, *sources, SECOND]
+    assert lines_of(f"<article><p>{FIRST}</p><h2>Sources</h2>{SOURCES}</article>") == [FIRST, "Sources", *sources]
+
+
+def random_page(rng: random.Random) -> tuple[str, list[str]]:
+    """A known article in random wrappers, with random furniture around it and between its parts."""
+
+    def paragraph(most_words: int = 120) -> str:
+        return prose(rng, rng.randint(25, most_words)).replace("\n", " ")
+
+    def furniture(inside: bool) -> str:
+        comments = "".join(f"<li><b>reader</b><p>{paragraph()}</p></li>" for _ in range(rng.randint(1, 9)))
+        named = "ad ad-slot sidebar newsletter share-buttons cookieNotice related-posts promo-3 sitefooter".split()
+        kinds = [
+            wrapped(paragraph(40), f"div {rng.choice(['class', 'id'])}={rng.choice(named)}"),
+            wrapped(f"<p>{paragraph()}</p>", rng.choice(["aside", "footer", "div role=dialog"])),
+            wrapped(comments, f"ol class={rng.choice(['commentlist', 'comments', 'js-comment-tree'])}"),
+            f"<form><p>Join us.</p><input></form><script>1 < 2</script><nav>{LINKS}</nav>",
+        ]
+        return "".join(rng.choices(kinds if inside else [*kinds, f"<div>{LINKS}</div>"], k=rng.choice([0, 0, 1, 2])))
+
+    lines, parts = ["A headline"], [wrapped("A headline", rng.choice(["h1", "h2"]))]
+    for topic in rng.sample(TOPICS, rng.randint(1, 4)):
+        own = [paragraph() for _ in range(rng.randint(2, 4))]
+        part = "".join(f"<p>{text}</p>{furniture(inside=True)}" for text in own)
+        if len(lines) > 1 and rng.random() < 0.5:
+            own, part = [topic, *own], wrapped(f"<h3>{topic}</h3>{part}", f"section id={topic}")
+        lines, parts = lines + own, [*parts, part]
+    page = wrapped("".join(parts), rng.choice(["article", "div", "div class=entry", *WRAPPERS]))
+    for start_tag in rng.sample(["main", "div", "section", "div class='x7 has-sidebar'", *WRAPPERS], rng.randint(0, 3)):
+        page = wrapped(furniture(inside=False) + page + furniture(inside=False), start_tag)
+    return f"<header><h1>Site</h1></header>{furniture(inside=False)}{page}{furniture(inside=False)}", lines
+
+
+def test_a_known_article_comes_back_from_random_wrappers_names_and_furniture():
+    pages = [random_page(random.Random(seed)) for seed in range(300)]
+    assert [seed for seed, (page, lines) in enumerate(pages) if lines_of(page) != lines] == []
+
+
+def test_the_given_pages_yield_their_article_element_and_the_threshold_decides_that(medium_folder):
+    for html in pq.read_table(f"{medium_folder}/pages.parquet")["html"].to_pylist():
+        blocks = re.split(r"</?(?:p|h1|br)>", re.search("<article>(.*)</article>", html, re.S)[1])
+        lines = [" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks]
+        article = "\n".join(filter(None, lines))
+        assert PathRatios().main_text(html) == article != PathRatios(threshold=0).main_text(html)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_ratios_equal_those_summed_element_by_element(seed):
+    rng, fading = random.Random(seed), PathRatios().fading
+
+    def box(depth: int) -> str:
+        inner = [box(depth - 1) if depth and rng.random() < 0.6 else f"<p>{prose(rng, 30)}</p>" for _ in range(3)]
+        return f"<div class='{rng.choice('uv')}'>{''.join(inner)}</div>"
+
+    html, boxes, texts = box(3), Counter(), []
+
+    def visit(element: ElementTree.Element, path: str) -> None:
+        boxes[path] += 1
+        for child in element:
+            if child.tag == "div":
+                visit(child, path + child.get("class"))
+            else:
+                texts.append((path, child.text))
+
+    def ratio(path: str, measure) -> float:
+        below = [(own, text) for own, text in texts if own.startswith(path)]
+        return sum(measure(text) / boxes[own] * fading ** (len(own) - len(path)) for own, text in below)
+
+    visit(ElementTree.fromstring(html), "")
+    expected = [math.sqrt(ratio(path, len) * ratio(path, lambda text: text.count(".") + 1)) for path in boxes]
+    scores = PathRatios().fused(PageReader(PUNCTUATION).read(html).paths, Counter())
+    assert sorted(score for path, score in scores.items() if path.tag == "div") == pytest.approx(sorted(expected))
+
+
 def test_paragraphs_may_be_boxes_or_lines_of_one_box():
     lines = [FIRST, "Yes.", SECOND, THIRD]
     for story in ("".join(f"<div class='t'>{line}</div>" for line in lines), "<br><br>".join(lines)):
@@ -98,6 +224,7 @@ def test_punctuation_tells_prose_from_a_longer_list_of_keywords():
         ("<p>un<b>broken</b> <a href='/'>link</a><!-- gone --></p>", "unbroken link"),
         ("<p><b>never closed<br>next line<p>next</b> block", "never closed\nnext line\nnext block"),
         ("<P TITLE='a > b' data-x=it's>Odd &#" + "9" * 5000 + ";<SCRIPT>1 <p> 2</Script>", "Odd \ufffd"),
+        ("<p>Padded &#" + "0" * 5000 + "65;&#00;", "Padded A\ufffd"),
         ("<p>same.</p><p>same.</p>", "same.\nsame."),
         ("<div>Tie one.</div><div>Tie two.</div>", "Tie one.\nTie two."),
         ("no markup, and 1 < 2", "no markup, and 1 < 2"),
