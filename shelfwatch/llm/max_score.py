@@ -1,7 +1,7 @@
 """MaxScore over one shard's inverted index (Turtle and Flood, "Query evaluation: strategies and optimizations", 1995).
 
-Weights may be negative. A term's bound is the most that it can add to any row's score, which is never less than the
-0 that it adds to a row without it.
+Weights may be negative, and scores have their type: 64-bit or Python integers. A term's bound is the most that it can
+add to any row's score, which is never less than the 0 that it adds to a row without it.
 """
 
 from dataclasses import dataclass
@@ -29,7 +29,7 @@ class Postings:
         extremes = int(weights.min(initial=0)), int(weights.max(initial=0))
         if 2 * len(rows) < n_rows:
             return cls(rows, weights, *extremes)
-        by_row = np.zeros(n_rows, np.int64)
+        by_row = np.zeros(n_rows, weights.dtype)
         by_row[rows] = weights
         return cls(None, by_row, *extremes)
 
@@ -65,7 +65,7 @@ class ShardIndex:
         lists.sort(key=_bound, reverse=True)
         # What the terms from each place on can add at most.
         headroom = list(accumulate(map(_bound, reversed(lists)), initial=0))[::-1]
-        rows, scores = np.flatnonzero(self._ids != own_id), np.zeros(len(self._ids), np.int64)
+        rows, scores = np.flatnonzero(self._ids != own_id), np.zeros(len(self._ids), self._weights.dtype)
 
         essential = round(_SCOUTING_SHARE * len(lists))
         for postings, weight in lists[:essential]:
@@ -86,18 +86,18 @@ class ShardIndex:
         return self._ids[rows[best]], scores[best]
 
     def _threshold(self, query: dict[int, int], rows: np.ndarray, partial: np.ndarray, k: int) -> int:
-        """A score that at least ``k`` rows reach: the k-th best full score among the most promising."""
+        """A score that ``k`` rows reach, or all: the k-th best full score among the most promising."""
         n_scouts = min(_SCOUTS_PER_RESULT * k, len(rows))
-        if n_scouts < k:
-            return np.iinfo(np.int64).min
+        if not n_scouts:
+            return 0
         scouts = rows[np.argpartition(partial, -n_scouts)[-n_scouts:]]
         lengths = self._borders[scouts + 1] - self._borders[scouts]
         entries = np.repeat(self._borders[scouts + 1] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
-        factors, full = np.zeros(len(self._postings), np.int64), np.zeros(n_scouts, np.int64)
+        factors, full = (np.zeros(size, self._weights.dtype) for size in (len(self._postings), n_scouts))
         factors[list(query)] = list(query.values())
         products = factors[self._term_slots[entries]] * self._weights[entries]
         np.add.at(full, np.repeat(np.arange(n_scouts), lengths), products)
-        return int(np.sort(full)[-k])
+        return int(np.sort(full)[-k:][0])
 
 
 def _bound(term: tuple[Postings, int]) -> int:

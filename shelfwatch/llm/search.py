@@ -1,9 +1,10 @@
 """Exact top-k search by the inner product of integer vectors.
 
-Vectors are sparse: ``vec_id`` with the arrays ``terms``, which are distinct, and ``weights``. The corpus is dealt
-into shards and the queries into blocks, both of bounded size, so neither side is broadcast. Each task indexes one
-shard and answers one block with MaxScore, and the shards' best rows are merged per query. The corpus is shuffled
-once per block, so blocks are as large as shards unless that would leave partitions without work.
+A vector is a ``vec_id`` with an array of whole ``weights`` of any size. A sparse one also has their distinct ``terms``;
+in a dense one, positions are the terms. The corpus is dealt into shards and the queries into blocks, both of bounded
+size, so neither side is broadcast. Each task indexes one shard and answers one block with MaxScore, and the shards'
+best rows are merged per query. The corpus is shuffled once per block, so blocks are as large as shards unless that
+would leave partitions without work.
 """
 
 import math
@@ -19,8 +20,11 @@ from shelfwatch.llm.support.tasks import ship_library
 from shelfwatch.llm.support.words import offsets_of
 from shelfwatch.sources.workspace import materialize
 
-# If two vectors' squared lengths are below this, every partial sum of their product fits 64 bits.
-MAX_SQUARED_LENGTH = 9.2e18
+# If two vectors' squared lengths are below this, every partial sum of their product fits 64 bits. Any other two are
+# multiplied in Python's integers, which is slower and just as exact.
+_SHORT_SQUARED_LENGTH = 9.2e18
+_LONG = np.iinfo(np.int64)
+_OVERFLOW = "The score of query %d and vector %d is among the best, but does not fit 64 bits"
 
 # A block is cut into at most so many parts to keep partitions busy. Smaller ones would not repay indexing a shard.
 _MOST_CUTS_PER_BLOCK = 32
@@ -30,19 +34,19 @@ _HITS = pa.schema(dict.fromkeys(["query_row", "query_id", "vec_id", "score"], pa
 
 
 def quantize(rows: DataFrame, scale: float, embedding: str = "embedding") -> DataFrame:
-    """Dense vectors as sparse ones, with positions as terms and ``floor(scale * x)`` as weights.
+    """Dense vectors with ``floor(scale * x)`` as ``weights``, which are doubles so that any size fits.
 
-    Left out are vectors that are null, that have a null or non-finite component, or whose scores could overflow.
-    A shorter vector counts as filled up with zeros. Columns other than ``vec_id`` are ignored.
+    Only vectors that are null or have a null or non-finite component are left out. A shorter vector counts as filled
+    up with zeros. Columns other than ``vec_id`` are ignored.
     """
-    vectors = rows.select("vec_id", F.col(embedding).cast("array<double>").alias("values"))
-    # Null, NaN and infinite components all make this sum fail the comparison.
-    squared_length = F.aggregate("values", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x * scale) + 1, 2))
-    return vectors.where(squared_length < MAX_SQUARED_LENGTH).select(
-        "vec_id",
-        F.transform("values", lambda _, position: position).alias("terms"),
-        F.transform("values", lambda x: F.floor(x * scale)).alias("weights"),
-    )
+
+    def weight(component: Column) -> Column:
+        nearest = F.rint(component * scale)
+        return nearest - (nearest > component * scale).cast("double")
+
+    values = F.col(embedding).cast("array<double>")
+    finite = rows.where(F.forall(values, lambda component: F.abs(component) < math.inf))
+    return finite.select("vec_id", F.transform(values, weight).alias("weights"))
 
 
 def top_k(
@@ -58,6 +62,8 @@ def top_k(
     Ties go to the smaller ``vec_id``, and scores of 0 or less count like any other. Rows whose id, terms or weights
     are null take no part. Repeated rows are separate candidates or separate queries, but ``exclude_own_id`` hides
     all rows with the query's id. An empty side gives no rows. The two sizes only divide the work.
+
+    Scores are exact. The job fails if one that it would return does not fit 64 bits, or if a weight is infinite.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -69,14 +75,20 @@ def top_k(
     shards = corpus.withColumns({"block": _every_part(n_blocks), "shard": _own_part(n_shards)})
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, k, exclude_own_id) if len(block) and len(shard) else _HITS.empty_table()
+        if not len(block) or not len(shard):
+            return _HITS.empty_table()
+        (short_queries, long_queries), (short_rows, long_rows) = _by_length(block), _by_length(shard)
+        parts = (short_queries, short_rows, np.int64), (short_queries, long_rows, object), (long_queries, shard, object)
+        return pa.concat_tables(_search_rows(*part, k, exclude_own_id) for part in parts)
 
     ship_library(corpus.sparkSession)
     # With an explicit count, adaptive execution does not merge partitions that are small in bytes but long in work.
     left, right = (side.repartition(partitions, *_TILE).groupBy(*_TILE) for side in (blocks, shards))
     hits = left.cogroup(right).applyInArrow(search, from_arrow_schema(_HITS))
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    too_low = F.format_string(_OVERFLOW, "query_id", "vec_id")
+    return best.withColumn("score", F.coalesce("score", F.raise_error(too_low)))
 
 
 def count_blocks(full_blocks: float, n_shards: int, partitions: int) -> int:
@@ -86,10 +98,10 @@ def count_blocks(full_blocks: float, n_shards: int, partitions: int) -> int:
 
 def _numbered(vectors: DataFrame) -> tuple[DataFrame, int]:
     """The usable vectors with a unique ``row``, and their size in postings, which is at least 1."""
-    types = {"vec_id": "long", "terms": "array<long>", "weights": "array<long>"}
-    usable = vectors.select(*[F.col(name).cast(kind).alias(name) for name, kind in types.items()]).dropna()
+    terms = [F.col("terms").cast("array<long>")] if "terms" in vectors.columns else []
+    usable = vectors.select(F.col("vec_id").cast("long"), "weights", *terms).dropna()
     rows = materialize(usable.withColumn("row", F.monotonically_increasing_id()))
-    return rows, rows.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
+    return rows, rows.agg(F.sum(F.size("weights") + 1)).first()[0] or 1
 
 
 def _own_part(n_parts: int) -> Column:
@@ -100,20 +112,40 @@ def _every_part(n_parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
-    index = ShardIndex(*_arrays(shard))
-    query_ids, borders, terms, weights = _arrays(block)
+def _by_length(vectors: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The short vectors and the long ones."""
+    weights = vectors["weights"].combine_chunks()
+    squares = weights.flatten().to_numpy().astype(float).clip(-(2.0**32), 2.0**32) ** 2
+    is_short = np.bincount(weights.value_parent_indices(), squares, len(vectors)) < _SHORT_SQUARED_LENGTH
+    return vectors.filter(is_short), vectors.filter(~is_short)
+
+
+def _search_rows(queries: pa.Table, rows: pa.Table, integer: type, k: int, exclude_own_id: bool) -> pa.Table:
+    """The best rows for each query. A score below 64 bits is null, and ranks last; one above would rank first."""
+    if not len(queries) or not len(rows):
+        return _HITS.empty_table()
+    index = ShardIndex(*_arrays(rows, integer))
+    query_ids, borders, terms, weights = _arrays(queries, integer)
     results = [
         index.search(terms[start:end].tolist(), weights[start:end].tolist(), k, query_id if exclude_own_id else None)
         for query_id, start, end in zip(query_ids, borders[:-1], borders[1:], strict=True)
     ]
-    counts = [len(ids) for ids, _ in results]
-    asked = [np.repeat(column, counts) for column in (block["row"].to_numpy(), query_ids)]
-    return pa.table([*asked, *map(np.concatenate, zip(*results, strict=True))], _HITS)
+    askers = np.repeat(np.arange(len(results)), [len(ids) for ids, _ in results])
+    ids, scores = map(np.concatenate, zip(*results, strict=True))
+    if len(scores) and scores.max() > _LONG.max:
+        raise OverflowError(_OVERFLOW % (query_ids[askers[scores.argmax()]], ids[scores.argmax()]))
+    fitting = pa.array(np.maximum(scores, _LONG.min).astype(np.int64), mask=scores < _LONG.min)
+    return pa.table([queries["row"].to_numpy()[askers], query_ids[askers], ids, fitting], _HITS)
 
 
-def _arrays(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _arrays(vectors: pa.Table, integer: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The ids, and the borders of each vector within all terms and all weights."""
-    terms, weights = vectors["terms"].combine_chunks(), vectors["weights"].combine_chunks()
-    borders = offsets_of(terms.value_lengths().to_numpy())
-    return vectors["vec_id"].to_numpy(), borders, terms.flatten().to_numpy(), weights.flatten().to_numpy()
+    lists = vectors["weights"].combine_chunks()
+    lengths, weights = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    borders = offsets_of(lengths)
+    if "terms" in vectors.column_names:
+        terms = vectors["terms"].combine_chunks().flatten().to_numpy()
+    else:
+        terms = np.arange(len(weights)) - np.repeat(borders[:-1], lengths)
+    whole = np.array(list(map(int, weights)), object) if integer is object else weights.astype(integer)
+    return vectors["vec_id"].to_numpy(), borders, terms, whole

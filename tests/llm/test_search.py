@@ -5,6 +5,7 @@ import random
 
 import duckdb
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -28,6 +29,16 @@ def brute_force(query: dict, own_id: int, rows: list[tuple[int, dict]], k: int)
     return sorted((hit for hit in scores if hit[0] != own_id), key=lambda hit: (-hit[1], hit[0]))[:k]
 
 
+def best_for_every_tenth(rows: list[tuple[int, list[float]]], scale: int, k: int) -> list[tuple]:
+    sparse = [(vec_id, {place: math.floor(scale * x) for place, x in enumerate(values)}) for vec_id, values in rows]
+    return sorted(
+        (vec_id, rank, *hit)
+        for vec_id, query in sparse
+        if vec_id % 10 == 0
+        for rank, hit in enumerate(brute_force(query, vec_id, sparse, k), start=1)
+    )
+
+
 @given(st.lists(VECTORS, min_size=1, max_size=50), st.lists(VECTORS, max_size=5), st.integers(1, 6))
 def test_a_shard_finds_the_best_rows_among_ties_and_negative_scores(vectors, asked, k):
     index = index_of(vectors)
@@ -52,19 +63,44 @@ def test_odd_rows_over_many_shards_and_blocks(spark):
     rng = random.Random(0)
     usable = [(number, [rng.uniform(-1, 1) for _ in range(6)]) for number in range(60)]
     usable += [usable[10], (61, usable[3][1]), (70, []), (71, [0.5]), (80, [-1e8] * 6)]
-    unusable = [(90, None), (91, [1.0, None]), (92, [math.nan]), (93, [-math.inf]), (94, [1e30]), (None, [9.0])]
+    unusable = [(90, None), (91, [1.0, None]), (92, [math.nan]), (93, [-math.inf]), (None, [9.0])]
     rows = with_clashing_columns(spark.createDataFrame(usable + unusable, "vec_id long, embedding array<double>"))
     vectors = quantize(rows, scale=4)
     found = top_k(vectors.where("vec_id % 10 = 0"), vectors, k=4, shard_postings=70, block_postings=20)
+    assert sorted(map(tuple, found.collect())) == best_for_every_tenth(usable, scale=4, k=4)
 
-    sparse = [(vec_id, {place: math.floor(4 * x) for place, x in enumerate(values)}) for vec_id, values in usable]
-    expected = [
-        (vec_id, rank, *hit)
-        for vec_id, query in sparse
-        if vec_id % 10 == 0
-        for rank, hit in enumerate(brute_force(query, vec_id, sparse, 4), start=1)
-    ]
-    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+def searched(spark, rows: list[tuple], k: int) -> list[tuple]:
+    vectors = quantize(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), scale=256)
+    return sorted(map(tuple, top_k(vectors.where("vec_id % 10 = 0"), vectors, k).collect()))
+
+
+def test_huge_components_count_exactly_among_queries_and_candidates(spark):
+    # Some of these scores lie far below 64 bits but are not among the best, and in others huge products cancel.
+    asked = [(0, [1.0, 0.0]), (10, [0.0, 2e7]), (20, [0.0, 0.0, 1e12, 1e12, 1.0])]
+    huge = [[2e7, 0.0], [1e12, -1e12], [0.0, 0.0, 1e12, -1e12, 3.0], [-1e30, -1e300, -1e12], [0.0] * 5 + [1e30]]
+    rows = asked + list(enumerate([*huge, [0.5, 0.5, 0.01], [0.25, -0.1, 0.0, -0.001]], start=1))
+    found = searched(spark, rows, k=6)
+    assert found == best_for_every_tenth(rows, scale=256, k=6)
+    assert {(0, 2, 1, 1_310_720_000_000), (20, 2, 3, 3 * 256**2)} <= set(found)
+
+
+@pytest.mark.parametrize("component", [2e7, -2e7])
+def test_a_returned_score_beyond_64_bits_is_an_error(spark, component):
+    with pytest.raises(Exception, match="query 0 and vector 1 is among the best, but does not fit 64 bits"):
+        searched(spark, [(0, [2e7]), (1, [component]), (2, [1.0])], k=2)
+
+
+def test_very_wide_vectors(spark):
+    rows = list(enumerate(np.random.default_rng(0).normal(size=(7, 20_000)).tolist()))
+    assert searched(spark, rows, k=3) == best_for_every_tenth(rows, scale=256, k=3)
+
+
+def test_sparse_vectors_name_their_terms(spark):
+    rows = [(1, [7, 10**12], [2, 2**40]), (2, [10**12], [3]), (3, [5, 7], [9, -1]), (4, None, [1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, terms array<long>, weights array<long>")
+    found = top_k(vectors.where("vec_id = 1"), vectors, k=5)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 3 * 2**40), (1, 2, 3, -2)]
 
 
 def test_blocks_are_cut_only_while_partitions_would_be_idle():
