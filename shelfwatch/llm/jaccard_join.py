@@ -8,10 +8,12 @@
 6. A tile reports one row per node: its number of links, and an edge that keeps its class connected.
 
 So pairs never become rows. A crowd of texts that overflows a block would still make the square of its blocks in
-tiles, so one linear pass over the crowds first settles two kinds of texts:
+tiles, in every band. So one linear pass over the crowds first takes three kinds of texts out of that:
 
 * Those close to their crowd's consensus are provably all linked. The links of such a clique are counted by
   arithmetic, and only the texts outside it are compared with it.
+* Those that differ from the consensus in few shingles, like the pages of one template, are its family. They are
+  compared with each other once instead of band by band, exactly, and on nothing but those differences.
 * Those with too many shingles that no other text in any crowd has are provably linked to none of them. Such loners
   only share a passage with the crowd, say a licence, and they leave its buckets.
 """
@@ -29,6 +31,7 @@ from shelfwatch.llm.jaccard_tiles import (
     LINKS,
     SURVEY,
     TILE,
+    compare_variants,
     prune_tile,
     survey_block,
     verify_tile,
@@ -41,6 +44,8 @@ from shelfwatch.sources.workspace import materialize
 
 # About this many texts of a crowd vote on its consensus.
 _VOTERS = 15
+# Differences are so much smaller than texts that a block holds this many times as many.
+_VARIANTS_PER_TEXT = 4
 
 
 @dataclass(frozen=True)
@@ -106,12 +111,13 @@ def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity, blocks:
     )
     in_buckets = _shared_buckets(nodes, similarity, blocks)
     survey = _survey_crowds(in_buckets, nodes, docs, similarity, blocks)
-    placed = in_buckets.join(_roles(survey, similarity), "node", "left")
-    tiles = _tiles(placed.where(F.isnull("crowd") | ~F.col("is_loner")), nodes, blocks)
+    roles = _roles(survey, similarity)
+    placed = in_buckets.join(roles, "node", "left").where(F.isnull("crowd") | ~F.col("is_loner"))
+    tiles = _tiles(placed.withColumnRenamed("family", "party"), blocks, nodes.select("node", "signature"))
     candidates = materialize(map_groups(tiles, TILE, partial(prune_tile, similarity), CANDIDATES))
     with_texts = candidates.join(_texts_of(materialize(candidates.select("node").distinct()), nodes, docs), "node")
     verified = map_groups(with_texts, TILE, partial(verify_tile, similarity), LINKS)
-    links = materialize(verified.unionByName(_clique_links(survey)))
+    links = materialize(verified.union(_family_links(survey, roles, similarity, blocks)).union(_clique_links(survey)))
 
     components = connected_components(links, "node", "anchor")
     linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
@@ -163,11 +169,24 @@ def _totals() -> list[Column]:
     return [F.count("*").alias("n_texts"), F.sum("size").alias("n_bytes")]
 
 
+def _crowds(in_buckets: DataFrame) -> DataFrame:
+    """Each ``node`` of an overflowing bucket, with its ``size`` and one ``crowd``.
+
+    A node goes by the least name among its buckets. The few that share no bucket with their crowd's least node would
+    form one of their own, so each name gives way to the one that most members of its buckets go by.
+    """
+    by_node = in_buckets.dropna(subset="crowd").groupBy("node", "size")
+    named = materialize(by_node.agg(F.collect_set("crowd").alias("names"), F.min("crowd").alias("name")))
+    heirs = named.select(F.explode("names").alias("name"), F.col("name").alias("least")).groupBy("name")
+    usual = materialize(heirs.agg(F.mode("least", deterministic=True).alias("crowd")))
+    return lookup_join(named, usual, "name", usual.count()).select("node", "size", "crowd")
+
+
 def _survey_crowds(
     in_buckets: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity, blocks: Blocks
 ) -> DataFrame:
     """One row of ``SURVEY`` for each node in a crowd."""
-    crowds = materialize(in_buckets.dropna(subset="crowd").groupBy("node", "size").agg(F.min("crowd").alias("crowd")))
+    crowds = _crowds(in_buckets)
     sizes = materialize(crowds.groupBy("crowd").agg(*_totals()))
     n_crowds, n_blocks = sizes.count(), blocks.needed(F.col("n_texts"), F.col("n_bytes"))
     # Every block of a crowd gets the same voters, and so finds the same consensus.
@@ -182,7 +201,7 @@ def _survey_crowds(
 
 
 def _roles(survey: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each surveyed ``node`` with its ``clique``, if any, and whether it ``is_loner``.
+    """Each surveyed ``node`` with its ``family``, if any, and whether it ``is_loner``.
 
     A text's index with any other is at most the share of its shingles that others have too.
     """
@@ -196,8 +215,17 @@ def _roles(survey: DataFrame, similarity: Similarity) -> DataFrame:
     )
     n_shingles = F.max("n_shingles")
     is_loner = (n_shingles - F.count("shingle")) / n_shingles < similarity.threshold
-    facts = survey.select("node", "clique", "n_shingles").unionByName(private, allowMissingColumns=True)
-    return materialize(facts.groupBy("node").agg(F.max("clique").alias("clique"), is_loner.alias("is_loner")))
+    facts = survey.select("node", "family", "n_shingles").unionByName(private, allowMissingColumns=True)
+    return materialize(facts.groupBy("node").agg(F.max("family").alias("family"), is_loner.alias("is_loner")))
+
+
+def _family_links(survey: DataFrame, roles: DataFrame, similarity: Similarity, blocks: Blocks) -> DataFrame:
+    """The ``LINKS`` within families, other than those within their cliques."""
+    variants = survey.dropna(subset="family").join(roles.where("NOT is_loner"), "node", "left_semi")
+    members = variants.selectExpr("family AS bucket", "node", "clique AS party", "8 * (size(difference) + 1) AS size")
+    larger = Blocks(_VARIANTS_PER_TEXT * blocks.texts, blocks.bytes)
+    tiles = _tiles(materialize(members), larger, survey.select("node", "copies", "n_shingles", "difference"))
+    return map_groups(tiles, TILE, partial(compare_variants, similarity), LINKS)
 
 
 def _clique_links(survey: DataFrame) -> DataFrame:
@@ -208,38 +236,37 @@ def _clique_links(survey: DataFrame) -> DataFrame:
     return lookup_join(members, heads, "clique", heads.count()).select("node", "anchor", n_links)
 
 
-def _tiles(in_buckets: DataFrame, nodes: DataFrame, blocks: Blocks) -> DataFrame:
-    """Each node's signature once for every tile that it is in.
+def _tiles(in_buckets: DataFrame, blocks: Blocks, payload: DataFrame) -> DataFrame:
+    """Each node's row of ``payload`` once for every tile that it is in.
 
-    A bucket's largest clique fills its last blocks, and no tile pairs two of those.
+    Nodes of one ``party`` need no comparing. A bucket's largest fills its last blocks, and no tile pairs two of those.
     """
     n_texts, n_bytes, main = F.col("n_texts"), F.col("n_bytes"), F.col("main")
-    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct(n_texts, n_bytes, "clique")))
+    largest = F.max(F.when(F.col("party").isNotNull(), F.struct(n_texts, n_bytes, "party")))
     main_texts, main_bytes = (F.coalesce(main[name], F.lit(0)) for name in ("n_texts", "n_bytes"))
     counts = blocks.needed(n_texts - main_texts, n_bytes - main_bytes), blocks.needed(main_texts, main_bytes)
     layouts = materialize(
-        in_buckets.groupBy("bucket", "clique")
+        in_buckets.groupBy("bucket", "party")
         .agg(*_totals())
         .groupBy("bucket")
         .agg(largest.alias("main"), F.sum(n_texts).alias("n_texts"), F.sum(n_bytes).alias("n_bytes"))
-        .select("bucket", main["clique"], *counts)
-        .toDF("bucket", "main_clique", "n_loose", "n_main")
+        .select("bucket", main["party"], *counts)
+        .toDF("bucket", "main_party", "n_loose", "n_main")
         .where(F.col("n_loose") > 0)
     )
-    is_main, n_loose, luck = F.col("clique") == F.col("main_clique"), F.col("n_loose"), F.xxhash64("node")
+    is_main, n_loose, luck = F.col("party") == F.col("main_party"), F.col("n_loose"), F.xxhash64("node")
     block = F.when(is_main, n_loose + F.pmod(luck, "n_main")).otherwise(F.pmod(luck, n_loose))
     return (
         lookup_join(in_buckets, layouts, "bucket", layouts.count())
-        .join(nodes.select("node", "signature"), "node")
+        .join(payload, "node")
         .withColumn("other", F.explode(_below(F.when(is_main, n_loose).otherwise(n_loose + F.col("n_main")))))
         .select(
             "bucket",
             F.least(block, "other").alias("left_block"),
             F.greatest(block, "other").alias("right_block"),
             block.alias("block"),
-            "node",
-            "signature",
-            F.coalesce("clique", -1 - F.col("node")).alias("clique"),
+            *payload.columns,
+            F.coalesce("party", -1 - F.col("node")).alias("party"),
         )
     )
 

@@ -4,7 +4,7 @@ A tile pairs the nodes of its left block with those of its right one, which may
 matrix, with the tile's first rows as rows and its last rows as columns.
 """
 
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,31 +17,43 @@ BAND_SHIFT = 53
 TILE = ["bucket", "left_block", "right_block"]
 CANDIDATES = pa.schema(dict.fromkeys([*TILE, "block", "node", "place"], pa.int64()) | {"partners": pa.binary()})
 SURVEY = pa.schema(
-    dict.fromkeys(["node", "clique", "copies", "n_shingles"], pa.int64())
-    | dict.fromkeys(["unshared", "shared"], pa.list_(pa.int64()))
+    dict.fromkeys(["node", "clique", "family", "copies", "n_shingles"], pa.int64())
+    | dict.fromkeys(["unshared", "shared", "difference"], pa.list_(pa.int64()))
 )
 LINKS = pa.schema(dict.fromkeys(["node", "anchor", "n_links"], pa.int64()))
 
+# A text is a variant of a consensus if they differ in at most this share of its shingles. A short difference is cheap
+# to carry, so there may be as many more again, up to a number.
+_VARIANT_SHARE = 0.25
+_SHORT_DIFFERENCE = 128
+
 
 def survey_block(similarity: Similarity, block: pa.RecordBatch) -> pa.RecordBatch | None:
-    """The block's own nodes. Those near the consensus of its voters have a ``clique``.
+    """The block's own nodes. Variants of its voters' consensus have a ``family`` and their ``difference`` from it.
 
-    Each shingle is listed once: as ``unshared`` by the only node here that has it, or else as ``shared`` by the first.
+    The nearest of them also have a ``clique``. Each shingle is listed once: as ``unshared`` by the only node here that
+    has it, or else as ``shared`` by the first.
     """
     is_own = np.asarray(block["is_own"])
     if not is_own.any():
         return None
-    own, is_near = block.filter(is_own), similarity.near_consensus(block["text"], np.asarray(block["votes"]))
-    cliques = pa.array(own["crowd"].to_numpy(), mask=~is_near[is_own])
-
-    hashes, borders = similarity.shingle_hashes(own["text"])
+    own, votes = block.filter(is_own), np.asarray(block["votes"])
+    hashes, borders = similarity.shingle_hashes(block["text"])
     sets = [np.unique(hashes[start:end].view(np.int64)) for start, end in pairwise(borders)]
+    ballots, n_votes = np.unique(np.concatenate([sets[0][:0], *compress(sets, votes)]), return_counts=True)
+    consensus, sets = ballots[2 * n_votes > np.count_nonzero(votes)], list(compress(sets, is_own))
+    differences = [_difference(own_set, consensus) for own_set in sets]
+    is_variant = np.array([difference is not None for difference in differences])
+    is_near = is_variant & similarity.near_consensus(block["text"], votes)[is_own]
+    cliques, families = (pa.array(own["crowd"].to_numpy(), mask=~belongs) for belongs in (is_near, is_variant))
+
     shingles, sizes = np.concatenate(sets), list(map(len, sets))
     distinct, numbers, holders = np.unique(shingles, return_inverse=True, return_counts=True)
     is_unshared = holders[numbers] == 1
     unshared = np.split(shingles[is_unshared], offsets_of(is_unshared)[offsets_of(sizes)[1:-1]])
     shared = [distinct[holders > 1], *[distinct[:0]] * (len(own) - 1)]
-    return pa.record_batch([own["node"], cliques, own["copies"], sizes, unshared, shared], SURVEY)
+    columns = [own["node"], cliques, families, own["copies"], sizes, unshared, shared, differences]
+    return pa.record_batch(columns, SURVEY)
 
 
 def prune_tile(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch | None:
@@ -50,9 +62,7 @@ def prune_tile(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch |
     if not n_left or not n_right:
         return None
     signatures = utf8_bytes(tile["signature"])[0].view(VALUE).reshape(len(tile), -1)
-    places = np.arange(len(tile)) - (len(tile) - n_right)
-    cliques = tile["clique"].to_numpy()
-    pairs = (places[:n_left, None] < places[-n_right:]) & (cliques[:n_left, None] != cliques[-n_right:])
+    places, pairs = np.arange(len(tile)) - (len(tile) - n_right), _open_pairs(tile, n_left, n_right)
     survivors = similarity.plausible(signatures, pairs, tile["bucket"][0].as_py() >> BAND_SHIFT)
     if not survivors.any():
         return None
@@ -66,6 +76,31 @@ def verify_tile(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
     tile, n_left, n_right = _sides(tile)
     bits = np.unpackbits(utf8_bytes(tile["partners"])[0].reshape(n_left, -1), axis=1).view(bool)
     links = bits[:, tile["place"].to_numpy()[-n_right:]] & similarity.linked(tile["text"], (n_left, n_right))
+    return _summary(tile, links)
+
+
+def compare_variants(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch | None:
+    """The same result for a tile of one family, from the nodes' differences alone."""
+    tile, n_left, n_right = _sides(tile)
+    if not n_left or not n_right:
+        return None
+    links = similarity.linked_variants(tile["difference"], tile["n_shingles"].to_numpy(), (n_left, n_right))
+    return _summary(tile, links & _open_pairs(tile, n_left, n_right))
+
+
+def _difference(shingles: np.ndarray, consensus: np.ndarray) -> np.ndarray | None:
+    """The shingles that only one of the two has, if they are few enough for a variant."""
+    difference, allowed = np.setxor1d(shingles, consensus, assume_unique=True), _VARIANT_SHARE * len(shingles)
+    return difference if len(difference) <= allowed + min(allowed, _SHORT_DIFFERENCE) else None
+
+
+def _open_pairs(tile: pa.RecordBatch, n_left: int, n_right: int) -> np.ndarray:
+    """Each pair of a tile once, except those within a ``party``, which are settled elsewhere."""
+    places, parties = np.arange(len(tile)), tile["party"].to_numpy()
+    return (places[:n_left, None] < places[-n_right:]) & (parties[:n_left, None] != parties[-n_right:])
+
+
+def _summary(tile: pa.RecordBatch, links: np.ndarray) -> pa.RecordBatch:
     nodes, n_links = tile["node"].to_numpy(), _degrees(links, tile["copies"].to_numpy())
     return pa.record_batch([nodes, nodes[_anchors(links, len(tile))], n_links], LINKS).filter(n_links > 0)
 

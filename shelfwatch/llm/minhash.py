@@ -102,20 +102,25 @@ class Similarity:
     def linked(self, texts: pa.Array, shape: tuple[int, int]) -> np.ndarray:
         """Which of the first ``shape[0]`` texts reach the threshold with which of the last ``shape[1]``.
 
-        This compares the words themselves and no hashes. Shared shingles are counted by products of 0/1 matrices.
+        This compares the words themselves and no hashes.
         """
         shingles, owners = self._shingle_sets(texts)
-        sizes = np.bincount(owners, minlength=len(texts))
-        is_shared = np.bincount(shingles) > 1
-        columns, owners = (np.cumsum(is_shared) - 1)[shingles[is_shared[shingles]]], owners[is_shared[shingles]]
-        n_columns, common = np.count_nonzero(is_shared), np.zeros(shape, np.int64)
-        for first in range(0, n_columns, _COLUMNS_PER_PRODUCT):
-            part = slice(*np.searchsorted(columns, [first, first + _COLUMNS_PER_PRODUCT]))
-            incidence = np.zeros((len(texts), min(n_columns - first, _COLUMNS_PER_PRODUCT)), np.float32)
-            incidence[owners[part], columns[part] - first] = 1
-            common += (incidence[: shape[0]] @ incidence[-shape[1] :].T).astype(np.int64)
+        sizes, common = np.bincount(owners, minlength=len(texts)), _overlaps(shingles, owners, len(texts), shape)
         return common / (sizes[: shape[0], None] + sizes[-shape[1] :] - common) >= self.threshold
 
+    def linked_variants(self, differences: pa.ListArray, sizes: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """Like ``linked``, from the numbers of the texts' shingles and those in which each differs from one consensus.
+
+        Two texts differ in exactly the shingles in which one of them, but not both, differs from the consensus.
+        """
+        shingles = differences.flatten().dictionary_encode().indices.to_numpy()
+        order, lengths = np.argsort(shingles), differences.value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(sizes)), lengths)[order]
+        alike = _overlaps(shingles[order], owners, len(sizes), shape)
+        both, apart = (np.add.outer(counts[: shape[0]], counts[-shape[1] :]) for counts in (sizes, lengths))
+        apart = apart - 2 * alike
+        return (both - apart) / (both + apart) >= self.threshold
+
     def near_consensus(self, texts: pa.Array, votes: np.ndarray) -> np.ndarray:
         """Which texts are so near the shingles that most voting texts have that any two such must be linked.
 
@@ -160,3 +165,16 @@ class Similarity:
         steps = range(0, len(shingles), _SHINGLES_PER_STEP)
         minima = [(self._multipliers * shingles[start : start + _SHINGLES_PER_STEP]).min(axis=1) for start in steps]
         return np.minimum.reduce(minima).astype(VALUE).tobytes() if minima else None
+
+
+def _overlaps(shingles: np.ndarray, owners: np.ndarray, n_sets: int, shape: tuple[int, int]) -> np.ndarray:
+    """How many of their ascending shingles the first sets share with the last, by products of 0/1 matrices."""
+    is_shared = np.bincount(shingles) > 1
+    columns, owners = (np.cumsum(is_shared) - 1)[shingles[is_shared[shingles]]], owners[is_shared[shingles]]
+    n_columns, common = np.count_nonzero(is_shared), np.zeros(shape, np.int64)
+    for first in range(0, n_columns, _COLUMNS_PER_PRODUCT):
+        part = slice(*np.searchsorted(columns, [first, first + _COLUMNS_PER_PRODUCT]))
+        incidence = np.zeros((n_sets, min(n_columns - first, _COLUMNS_PER_PRODUCT)), np.float32)
+        incidence[owners[part], columns[part] - first] = 1
+        common += (incidence[: shape[0]] @ incidence[-shape[1] :].T).astype(np.int64)
+    return common

@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,14 @@ def rows() -> list[tuple]:
     return list(zip(rng.sample(range(100, 1000), len(texts)), texts, strict=True)) + odd_rows()
 
 
+@pytest.fixture
+def tiles(monkeypatch) -> list:
+    """The tables of tile rows that a join makes."""
+    made, make_tiles = [], join_module._tiles
+    monkeypatch.setattr(join_module, "_tiles", lambda *arguments: made.append(make_tiles(*arguments)) or made[-1])
+    return made
+
+
 def test_links_and_classes_equal_brute_force(spark, rows):
     joined = jaccard_join(with_clashing_columns(documents(spark, rows))).collect()
     assert in_order(row[:3] for row in joined) == brute_force(rows)
@@ -71,30 +79,45 @@ def test_exactly_one_row_of_each_class_stays(spark, rows):
     assert set(kept) <= set(docs.collect())
 
 
-def test_a_crowd_of_near_copies_is_counted_without_pairing_its_members(spark, monkeypatch):
-    rng, tiles = random.Random(0), []
+def test_a_crowd_of_near_copies_is_counted_without_pairing_its_members(spark, tiles):
+    rng = random.Random(0)
     base = prose(rng, 300)
     # The outlier has the first 260 words of the others, which is too few for a clique but enough for a link.
     rows = list(enumerate([edited(rng, base, 1) for _ in range(3000)] + [" ".join(words_of(base)[:260])]))
-    make_tiles = join_module._tiles
-    monkeypatch.setattr(join_module, "_tiles", lambda *arguments: tiles.append(make_tiles(*arguments)) or tiles[0])
     joined = jaccard_join(documents(spark, rows), blocks=Blocks(texts=100))
     assert in_order(joined.select("class_id", "n_links").distinct()) == [(0, 3000)]
-    assert tiles[0].where("left_block > 0").isEmpty()
+    assert all(rows.where("left_block > 0").isEmpty() for rows in tiles)
 
 
-def test_texts_that_only_share_a_passage_are_not_paired(spark, monkeypatch):
-    rng, tiles = random.Random(0), []
+def test_texts_that_only_share_a_passage_are_not_paired(spark, tiles):
+    rng = random.Random(0)
     passage = prose(rng, 84)
     bearers = [f"{passage}\n{prose(rng, rng.randint(21, 60))}" for _ in range(2000)]
     # The passage has 80 shingles, so 20 more words put a text exactly on the threshold with it, and 21 below.
     linked = [passage, f"{passage}\n{prose(rng, 20)}", f"{bearers[0]} more"]
-    make_tiles = join_module._tiles
-    monkeypatch.setattr(join_module, "_tiles", lambda *arguments: tiles.append(make_tiles(*arguments)) or tiles[0])
     joined = jaccard_join(documents(spark, list(enumerate(linked + bearers))), blocks=Blocks(texts=16))
     found = joined.where("n_links > 0").drop("text_id")
     assert in_order(found) == [(0, 0, 1), (1, 0, 1), (2, 2, 1), (3, 2, 1)]
-    assert tiles[0].count() < 4000
+    assert sum(rows.count() for rows in tiles) < 4000
+
+
+def test_the_pages_of_a_template_are_compared_once_and_lose_no_link(spark, tiles):
+    rng = random.Random(0)
+    template = prose(rng, 150)
+    pages = [edited(rng, template, 3) for _ in range(1000)]
+    # Some pages also come again, or with further changes on top of their own.
+    rows = list(enumerate(pages + pages[:5] + [f"{edited(rng, page, 1)} {prose(rng, 20)}" for page in pages[:5]]))
+    joined = in_order(jaccard_join(documents(spark, rows), blocks=Blocks(texts=64)).drop("text_id"))
+    assert joined == brute_force(rows) and 50 < sum(n_links > 0 for *_, n_links in joined) < 950
+    assert sum(rows.count() for rows in tiles) < 6 * len(rows)
+
+
+def test_texts_that_drift_out_of_a_family_stay_linked_with_it(spark):
+    rng = random.Random(1)
+    template = prose(rng, 150)
+    drifting = list(accumulate(range(12), lambda text, _: edited(rng, text, 2), initial=template))
+    rows = list(enumerate([edited(rng, template, rng.randint(1, 4)) for _ in range(200)] + drifting))
+    assert in_order(jaccard_join(documents(spark, rows), blocks=Blocks(texts=8)).drop("text_id")) == brute_force(rows)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
