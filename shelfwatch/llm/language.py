@@ -12,6 +12,7 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,11 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
-_TEXTS_PER_PRODUCT = 32
+# A language gets at least so many landmarks, unless that would make more than so many in all.
+_LEAST_LANDMARKS, _LANDMARK_BUDGET = 4, 1024
+# In a longer passage, ever rarer n-grams would fill up the buckets and make the text resemble nothing.
+_PASSAGE_CHARACTERS = 1 << 15
+_PASSAGES_PER_PRODUCT = 32
 _CHARACTERS_PER_STEP = 1 << 18
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -83,22 +88,34 @@ def _kernels(packed: Sequence[bytes], landmarks: Sequence[bytes]) -> np.ndarray:
 class LanguageModel:
     """The fitted functions, with one column of ``weights`` per language.
 
-    A batch is scored as ``presence @ landmarks.T @ coefficients``; ``weights`` is the product of the last two.
+    A batch is scored as ``presence @ landmarks.T @ coefficients``; ``weights`` is the product of the last two. The
+    more languages resemble each other, the lower all their values are. ``usual_scores`` has each one's mean over its
+    own examples.
     """
 
     spectrum: Spectrum
     languages: tuple[str, ...]
     weights: np.ndarray
+    usual_scores: tuple[float, ...]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The best language of each text, and the value of its function cut to the range from 0 to 1."""
-        winners, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        for start in range(0, len(texts) if self.languages else 0, _TEXTS_PER_PRODUCT):
-            batch = slice(start, start + _TEXTS_PER_PRODUCT)
-            presence = [self.spectrum.presence(text) for text in texts[batch].to_pylist()]
-            values = _unit_rows(presence) @ self.weights
-            winners[batch] = np.where([row.any() for row in presence], values.argmax(axis=1), winners[batch])
-            scores[batch] = values.max(axis=1).clip(0, 1)
+        """The best language of each text, and the value of its function cut to the range from 0 to 1.
+
+        A long text's values are the means over all its passages, each weighted by its number of n-grams.
+        """
+        passages = (
+            (owner, text[start : start + _PASSAGE_CHARACTERS])
+            for owner, text in enumerate(texts.to_pylist() if self.languages else ())
+            for start in range(0, len(text), _PASSAGE_CHARACTERS)
+        )
+        values, sizes = np.zeros((len(texts), len(self.languages) or 1), np.float32), np.zeros(len(texts))
+        for batch in batched(passages, _PASSAGES_PER_PRODUCT):
+            owners, presence = [owner for owner, _ in batch], [self.spectrum.presence(passage) for _, passage in batch]
+            n_grams = np.float32(list(map(np.count_nonzero, presence)))
+            np.add.at(values, owners, (_unit_rows(presence) @ self.weights) * n_grams[:, None])
+            np.add.at(sizes, owners, n_grams)
+        winners = np.where(sizes > 0, values.argmax(axis=1), len(self.languages))
+        scores = (values.max(axis=1) / np.maximum(sizes, 1)).clip(0, 1)
         names = pa.array([*self.languages, UNDETERMINED]).take(winners)
         return pa.StructArray.from_arrays([names, pa.array(scores.round(4))], fields=list(PREDICTION))
 
@@ -113,14 +130,15 @@ def fit_languages(
     """Learn from the columns ``text`` and ``lang`` alone. Rows without a language or a letter teach nothing.
 
     At most ``examples_per_language`` distinct texts of each language are used, chosen by their hash. The
-    ``landmarks`` are shared equally among the languages, with at least one each. Without any example, the model
-    calls every text undetermined.
+    ``landmarks`` are shared equally among the languages, but each gets four if there are up to 256, and always one.
+    Without any example, the model calls every text undetermined.
     """
     examples = materialize(_examples(labelled, examples_per_language, spectrum))
-    languages = tuple(sorted(row.lang for row in examples.where(F.col("place") == 1).select("lang").collect()))
-    if not languages:
-        return LanguageModel(spectrum, (), np.zeros((1 << spectrum.bits, 0), np.float32))
-    chosen = examples.where(F.col("place") <= max(landmarks // len(languages), 1)).select("presence")
+    counts = dict(sorted(examples.groupBy("lang").count().collect()))
+    if not (languages := tuple(counts)):
+        return LanguageModel(spectrum, (), np.zeros((1 << spectrum.bits, 0), np.float32), ())
+    least = min(_LEAST_LANDMARKS, _LANDMARK_BUDGET // len(languages))
+    chosen = examples.where(F.col("place") <= max(landmarks // len(languages), least)).select("presence")
     packed = sorted(bytes(row.presence) for row in chosen.collect())
     gram, moments = _normal_equations(examples, packed, languages)
 
@@ -129,8 +147,12 @@ def fit_languages(
     whitening = eigenvectors[:, is_independent] / np.sqrt(eigenvalues[is_independent])
     system = whitening.T @ gram @ whitening + ridge * np.eye(whitening.shape[1])
     coefficients = whitening @ np.linalg.solve(system, whitening.T @ moments)
-    basis = _unit_rows([np.unpackbits(np.frombuffer(bits, np.uint8)) for bits in packed])
-    return LanguageModel(spectrum, languages, basis.T @ coefficients.astype(np.float32))
+    weights = np.zeros((1 << spectrum.bits, len(languages)), np.float32)
+    for part in batched(range(len(packed)), 4 * _PASSAGES_PER_PRODUCT):
+        basis = _unit_rows([np.unpackbits(np.frombuffer(packed[place], np.uint8)) for place in part])
+        weights += basis.T @ coefficients[list(part)].astype(np.float32)
+    usual_scores = ((moments * coefficients).sum(axis=0) / list(counts.values())).clip(0, 1)
+    return LanguageModel(spectrum, languages, weights, tuple(usual_scores.tolist()))
 
 
 def _examples(labelled: DataFrame, per_language: int, spectrum: Spectrum) -> DataFrame:
@@ -190,15 +212,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 def keep_languages(
     docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, min_score: float = 0.25
 ) -> DataFrame:
-    """The rows, unchanged, whose ``text`` is in a ``wanted`` language with ``min_score``; by default any learned.
+    """The rows, unchanged, whose ``text`` is in a ``wanted`` language; by default in any that was learned.
 
-    A model that learned none has no ground to reject a language, so by default it keeps every text with a letter.
+    A text needs the share ``min_score`` of its language's usual score, and stays if it has exactly that. A model that
+    learned none has no ground to reject a language, so by default it keeps every text with a letter.
     """
     if wanted is None and not model.languages:
         return docs.where(_has_letter())
     prediction = _prediction(docs, model, "text")
-    accepted = list(model.languages if wanted is None else wanted)
-    return docs.where(prediction["lang_pred"].isin(accepted) & (prediction["score"] >= min_score))
+    usual_scores = zip(model.languages, model.usual_scores, strict=True)
+    needed = {lang: min_score * usual for lang, usual in usual_scores if wanted is None or lang in wanted}
+    limits = F.map_from_arrays(F.lit(list(needed)).cast("array<string>"), F.lit(list(needed.values())))
+    return docs.where(prediction["score"] >= F.try_element_at(limits, prediction["lang_pred"]))
 
 
 def _has_letter() -> Column:

@@ -63,6 +63,29 @@ def test_the_end_of_a_long_text_counts(model):
     assert model.predict(pa.array([text]))[0]["lang_pred"].as_py() == "east"
 
 
+def test_the_score_does_not_sink_with_length(model):
+    rng = random.Random(0)
+    short, long = model.predict(pa.array([prose(rng, 3000), prose(rng, 200_000)])).field("score").to_pylist()
+    assert long == pytest.approx(short, abs=0.03) and long > 0.6
+
+
+def test_among_many_languages_clean_texts_stay_and_an_unknown_script_goes(spark):
+    # The languages are made up for the test, each of a dozen syllables out of the same few.
+    rng, syllables = random.Random(0), [first + second for first in "bdfgklmnprstvz" for second in "aeiou"]
+    languages = {f"l{number}": rng.sample(syllables, 12) for number in range(150)}
+
+    def text(lang: str) -> str:
+        return " ".join("".join(rng.choices(languages[lang], k=rng.randint(1, 4))) for _ in range(rng.randint(20, 200)))
+
+    rows = [(number, text(lang), lang) for number, lang in enumerate(list(languages) * 12)]
+    unknown = [(-1, "これは知らない言葉です。" * 9), (-2, prose(rng, 3000, "east"))]
+    docs = documents(spark, rows + unknown).repartition(4)
+    model = fit_languages(docs.where("doc_id < 1200"))
+    unseen = docs.where("doc_id >= 1200 OR doc_id < 0")
+    kept = identify_languages(keep_languages(unseen, model), model).collect()
+    assert sum(row.lang_pred == row.lang for row in kept) >= 0.99 * 600 and min(row.doc_id for row in kept) > 0
+
+
 def test_odd_rows(odd_docs):
     rows = identify_languages(odd_docs, fit_languages(odd_docs)).collect()
     assert len(rows) == odd_docs.count()
