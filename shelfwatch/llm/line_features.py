@@ -16,10 +16,16 @@ SYMBOLS = b"#*$%&|<>"
 _SENTENCE_WORDS = 20
 # Sentence-final marks of Latin, Chinese and Japanese, Arabic and Devanagari writing, before any closing quotes.
 _SENTENCE_END = r"[.!?…。！？؟।][\"'”’»)\]]*\s*$"
-# Stock phrases of legal notices and site furniture.
-_NOTICE = (
-    r"©|copyright|all rights reserved|licensed under|license-identifier|privacy policy|terms of (use|service)"
-    r"|uses? cookies|accept (all )?cookies|sign (in|up)\b|log in\b|subscribe|click here|read more|lorem ipsum"
+# The formulas of legal notices and site furniture, as they stand in a notice and not as prose would mention them.
+_CLAUSE_START, _CLAUSE_END = r"(^\W*|[.!|·•] *)", r" *($|[.!|·•»→])"
+_NOTICE = "|".join(
+    [
+        r"^\W*©|(©|\(c\)|copyright) *(©|\(c\)|(19|20)\d\d)|(^\W*|\W )all rights reserved",
+        rf"{_CLAUSE_START}(this \w+ is )?licensed under|license-identifier:|^\W*lorem ipsum dolor",
+        rf"{_CLAUSE_START}((we|(this|our) (web)?site) uses? cookies|accept (all )?cookies)",
+        rf"{_CLAUSE_START}(please )?(sign (in|up)|log in|subscribe|click here|read more)\b",
+        rf"{_CLAUSE_START}(privacy policy|terms of (use|service)){_CLAUSE_END}",
+    ]
 )
 
 

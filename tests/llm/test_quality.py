@@ -95,6 +95,27 @@ def test_a_menu_and_a_notice_are_boilerplate_and_their_share_decides(model):
     assert (buried["base_failed"], buried["kept"]) == (False, False)
 
 
+def test_prose_that_mentions_the_words_of_notices_stays_and_the_notices_go(model):
+    sentences = [
+        "Copyright protects original works from the moment they are written down.",
+        "Courts have long argued about how far copyright should reach.",
+        "Few scholars subscribe to the view that it should last for ever.",
+        "Most software is licensed under terms that nobody reads.",
+        "A privacy policy has to explain why a shop uses cookies.",
+        "Children who read more tend to sign up for the library.",
+    ]
+    notices = [
+        "Copyright © 2021 Example Press and its partners.",
+        "We use cookies to improve your visit.",
+        "Subscribe to our newsletter for weekly updates.",
+        "This work is licensed under a public licence.",
+    ]
+    assert verdict("\n".join(sentences), model)["content_share"] == 1
+    for notice in notices:
+        footed = verdict("\n".join([*sentences, notice]), model)
+        assert (footed["is_content"], footed["kept"]) == ([True] * 6 + [False], True)
+
+
 @pytest.mark.parametrize("spoil", ["{}###".format, "{} |".format, lambda word: word.upper() + "!"])
 def test_noise_is_rejected_where_the_same_words_are_kept(model, spoil):
     # The text is corrupted on purpose.
