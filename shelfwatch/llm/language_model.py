@@ -45,7 +45,7 @@ _VECTOR = pa.schema({"vector": pa.binary()})
 class Training:
     """The size of the network and how it learns. ``round_ends`` are the shares of the texts seen by each averaging."""
 
-    width: int = 16
+    width: int = 12
     window: int = 24
     n_classes: int = 24
     rate: float = 0.2

@@ -63,7 +63,7 @@ def test_bounds_hold_and_the_best_are_found_among_ties_with_any_of_the_pairs(mat
 
 
 def test_pairs_skip_more_than_independent_maxima(monkeypatch):
-    rng, shares = np.random.default_rng(0), np.geomspace(0.002, 0.05, 16)
+    rng, shares = np.random.default_rng(0), np.geomspace(0.002, 0.5, 16)
     impacts = (rng.random((20_000, 16)) < shares) * (-100 * np.log(shares) * rng.beta(3, 6, (20_000, 16)) + 1)
     lists, query, pairs = lists_of(impacts.astype(np.int64))
     touched, traverse, probe = [], lists.traverse, lists.probe
