@@ -98,8 +98,9 @@ def count_blocks(full_blocks: float, n_shards: int, partitions: int) -> int:
 
 def _numbered(vectors: DataFrame) -> tuple[DataFrame, int]:
     """The usable vectors with a unique ``row``, and their size in postings, which is at least 1."""
-    terms = [F.col("terms").cast("array<long>")] if "terms" in vectors.columns else []
-    usable = vectors.select(F.col("vec_id").cast("long"), "weights", *terms).dropna()
+    # The aliases make new columns. Where both sides of a cogroup have the very same one, Spark prunes it from one.
+    columns = {"vec_id": F.col("vec_id").cast("long"), "terms": F.col("terms"), "weights": F.col("weights")}
+    usable = vectors.select(*[value.alias(name) for name, value in columns.items() if name in vectors.columns]).dropna()
     rows = materialize(usable.withColumn("row", F.monotonically_increasing_id()))
     return rows, rows.agg(F.sum(F.size("weights") + 1)).first()[0] or 1
 
