@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.support.order import Search, weighted_cuts
-from shelfwatch.llm.support.tasks import small_table, text_function, uniform
-from shelfwatch.llm.support.words import count_words
+from shelfwatch.llm.support.tasks import small_table, uniform
 from shelfwatch.sources.workspace import materialize
 
 # A mix is a recipe with one weight per source, so there cannot be arbitrarily many.
@@ -29,6 +28,7 @@ MAX_SOURCES = 100_000
 # Ranks are logarithms, and are kept within this distance of 0. A certain document has the lowest.
 _RANK_LIMIT = 100.0
 _BINS_PER_DOUBLING = 32
+_WORD = r"[^\x20\x09-\x0D]++"
 
 Source = str | None
 
@@ -104,11 +104,12 @@ def plan_mix(
 
     No source gives more than ``max_epochs`` times its words. ``preference`` names a column of positive numbers,
     such as a quality score, and defaults to the document's size; any other value there ranks last. A source misses
-    its target by at most half the document at which its sample ends.
+    its target by at most half the words of the rank at which its sample ends. That is one document's, except that
+    rows with equal id, text and preference have one rank, and are sampled together.
 
-    Null is a source of its own, and a source without a weight gives nothing. A null text has size 0; it gets the
-    whole copies and is never sampled. Rows with equal id, text and preference have one rank and are sampled
-    together. Other columns are ignored, whatever their names. No rows give an empty plan.
+    Null is a source of its own, and a source without a weight gives nothing. A null or empty text has size 0; it gets
+    the whole copies and is never sampled. A text is taken whole or not at all, however long it is. Other columns are
+    ignored, whatever their names. No rows give an empty plan.
     """
     measured = materialize(_measured(docs, preference, seed).drop("row")).where(F.col("size") > 0)
     sizes = dict(_per_source(measured.groupBy("source").sum("size")))
@@ -155,7 +156,7 @@ def _measured(docs: DataFrame, preference: str | None, seed: int) -> DataFrame:
     rows = docs.select(
         F.struct("*").alias("row"),
         F.col("source").cast("string"),
-        text_function(docs.sparkSession, count_words, pa.int64())("text").alias("size"),
+        F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
         uniform(F.lit(seed), "doc_id", "text").alias("draw"),
     )
     liking = (F.col("row")[preference] if preference else F.col("size")).cast("double")

@@ -20,13 +20,6 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def count_words(texts: pa.Array) -> pa.Array:
-    """The number of words in each text."""
-    lists = pc.ascii_split_whitespace(texts)
-    is_word = pc.binary_length(lists.flatten()).to_numpy() > 0
-    return pa.array(np.diff(offsets_of(is_word)[lists.offsets.to_numpy()]))
-
-
 def number_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Number the distinct pairs of non-negative 32-bit values from 0, in order of first appearance."""
     return pa.array(first.astype(np.int64) << 32 | second).dictionary_encode().indices.to_numpy()

@@ -87,3 +87,11 @@ def test_too_many_sources_are_refused(odd_docs, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
     with pytest.raises(ValueError, match="more than 3 sources"):
         cyclic_weights(odd_docs, [1])
+
+
+@pytest.mark.parametrize(("total_share", "copies"), [(1.4, 1), (1.6, 2)])
+def test_identical_rows_are_sampled_together_and_no_step_needs_python(spark, total_share, copies):
+    docs = documents(spark, [(1, "ten words " * 5, None, "a")] * 100)
+    allocated = plan_mix(docs, {"a": 1}, total_share).allocate(docs)
+    assert {row.copies for row in allocated.collect()} == {copies}
+    assert "Python" not in allocated._jdf.queryExecution().executedPlan().toString()

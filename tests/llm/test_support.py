@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from shelfwatch.llm.support.order import Search, weighted_cuts, with_running_totals
 from shelfwatch.llm.support.tasks import map_groups, slices, text_function
 from shelfwatch.llm.support.tokens import TextTokenizer, WordMemo, tokenizer_file
-from shelfwatch.llm.support.words import Words, count_words
+from shelfwatch.llm.support.words import Words
 from tests.llm.corpora import words_of
 
 TEXTS = st.lists(st.text("ab é\n\t\x0b\xa0\x1c", max_size=30), max_size=6)
@@ -33,7 +34,7 @@ def test_windows_have_equal_numbers_exactly_if_their_words_are_equal(texts, widt
     expected = [tuple(words[i : i + width]) for words in split for i in range(len(words) - width + 1)]
     numbers = Words.split(column).windows(width)[1].tolist()
     assert len(set(zip(numbers, expected, strict=True))) == len(set(numbers)) == len(set(expected))
-    assert count_words(column).to_pylist() == list(map(len, split))
+    assert np.diff(Words.split(column).borders()).tolist() == list(map(len, split))
 
 
 def test_the_memo_encodes_a_word_once_and_when_full_forgets_the_rarest():
