@@ -31,22 +31,25 @@ _ROWS_PER_DECODING = 64
 _Piece = ModelProto.SentencePiece
 
 
-def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", round_trip: bool = True) -> DataFrame:
     """Add the ``token_ids`` of each whole text, ``n_tokens``, and ``round_trip``: whether they decode to the text.
 
     They do not where the model normalizes the text or lacks a character, or where the text contains U+2581, which
-    comes back as a space. A null text counts as empty and has no ids. Rows are encoded one for one, however long
-    or often repeated, so no rows give none. The new columns replace any of the same names.
+    comes back as a space. Without ``round_trip``, nothing is decoded and that column is left out.
+
+    A null text counts as empty and has no ids. Rows are encoded one for one, however long or often repeated, so no
+    rows give none. The new columns replace any of the same names.
     """
     definition = share_file(docs.sparkSession, model_path)
+    fields = ENCODED if round_trip else pa.struct(list(ENCODED)[:-1])
 
     def encode(texts: pa.Array) -> pa.Array:
         model = _worker_model(definition.value)
         ids = model.encode(texts)
-        columns = [ids, ids.value_lengths().cast(pa.int64()), pc.equal(model.decode(ids), texts)]
-        return pa.StructArray.from_arrays(columns, fields=list(ENCODED))
+        checks = [pc.equal(model.decode(ids), texts)] if round_trip else []
+        return pa.StructArray.from_arrays([ids, ids.value_lengths().cast(pa.int64()), *checks], fields=list(fields))
 
-    return with_fields(docs, text_function(docs.sparkSession, encode, ENCODED, _SLICE_BYTES)(text), ENCODED)
+    return with_fields(docs, text_function(docs.sparkSession, encode, fields, _SLICE_BYTES)(text), fields)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, token_ids: str = "token_ids") -> DataFrame:

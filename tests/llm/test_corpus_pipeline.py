@@ -41,6 +41,13 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert all(row.token_ids == library.encode(texts[row.doc_id]) for row in stages[5])
 
 
+def test_odd_rows_run_through(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {(row.doc_id, row.lang) for row in result} == {(5, "north"), (6, "south"), (None, "east"), (7, "north")}
+    assert all(row.n_tokens == len(row.token_ids) > 0 and row.size == "mine" for row in result)
+
+
 def test_an_empty_corpus_runs_through(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
