@@ -1,6 +1,9 @@
-"""Sharding against the laws that it promises."""
+"""Sharding against a k-d tree that is grown recursively in plain Python, and against the laws that it promises."""
 
 import random
+import zlib
+from itertools import accumulate
+from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -23,6 +26,28 @@ def has_gapless_slots(manifest: pd.DataFrame) -> bool:
     return all(sorted(slots) == list(range(len(slots))) for _, slots in manifest.groupby("shard").slot)
 
 
+def recursive_shards(points: list[tuple], n_shards: int, spans: list[float], first: int = 0) -> dict[int, int]:
+    """The shard of each point, which is an id, a size and distinct coordinates whose full ``spans`` are given."""
+    if n_shards == 1:
+        return {point[0]: first for point in points}
+    widths = [(max(values) - min(values)) / span for values, span in zip(list(zip(*points))[2:], spans, strict=True)]
+    ordered = sorted(points, key=lambda point: point[2 + widths.index(max(widths))])
+    below, n_lower = list(accumulate((point[1] for point in ordered), initial=0)), n_shards // 2
+    cut = min(range(len(below)), key=lambda place: (abs(below[place] - below[-1] * n_lower / n_shards), -place))
+    lower = recursive_shards(ordered[:cut], n_lower, spans, first)
+    return lower | recursive_shards(ordered[cut:], n_shards - n_lower, spans, first + n_lower)
+
+
+def test_shards_equal_those_of_a_recursive_tree(spark):
+    rng = random.Random(0)
+    points = [(n, rng.randint(1, 300), rng.gauss(0, 1), rng.expovariate(0.01), rng.random()) for n in range(600)]
+    docs = spark.createDataFrame(points, "doc_id long, n long, x double, y double, z double")
+    docs = docs.withColumn("text", F.expr("repeat('x', n - 1)"))
+    assigned = fit_shards(docs, list(map(F.col, "xyz")), n_shards=7, slack=0).assign(docs)
+    spans = [max(values) - min(values) for values in list(zip(*points))[2:]]
+    assert dict(assigned.select("doc_id", "shard").collect()) == recursive_shards(points, 7, spans)
+
+
 def test_bytes_are_even_and_only_an_outsized_group_is_divided(docs, output):
     tree = fit_shards(docs, [F.length("text")], target_bytes=70_000)
     manifest = tree.manifest(docs).toPandas()
@@ -48,21 +73,27 @@ def test_each_split_is_at_the_weighted_median_of_the_widest_dimension(spark):
     assert dict(assigned.select("doc_id", "shard").collect()) == expected
 
 
-def test_odd_rows_and_more_shards_than_rows(odd_docs):
+def test_odd_rows_and_more_shards_than_rows(spark, odd_docs, output):
     not_finite = F.when(F.col("doc_id") == 4, float("nan")).when(F.col("doc_id") == 5, float("-inf")).otherwise(1)
     tree = fit_shards(odd_docs, [F.col("doc_id"), not_finite], n_shards=16)
     manifest = tree.manifest(odd_docs)
-    expected = [(doc_id, len((text or "").encode()) + 1) for doc_id, text, *_ in odd_rows()]
-    assert in_order(manifest.select("doc_id", "size")) == in_order(expected)
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text, *_ in odd_rows()]
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded]
+    assert in_order(manifest.select("doc_id", "size", "text_crc32")) == in_order(expected)
     placed = manifest.toPandas()
     assert placed.shard.between(0, 15).all() and has_gapless_slots(placed)
     assert placed[placed.doc_id == 5].shard.nunique() == 1
     assert in_order(tree.assign(odd_docs).drop("shard")) == in_order(odd_docs.drop("shard"))
+    tree.write(odd_docs, output)
+    assert in_order(spark.read.parquet(output).select(odd_docs.columns)) == in_order(tree.assign(odd_docs))
 
 
 @pytest.mark.parametrize("goal", [{"n_shards": 16}, {"target_bytes": 100}])
-def test_no_rows(no_docs, goal):
-    assert fit_shards(no_docs, [F.length("text")], **goal).manifest(no_docs).collect() == []
+def test_no_rows(no_docs, goal, output):
+    tree = fit_shards(no_docs, [F.length("text")], **goal)
+    assert tree.manifest(no_docs).collect() == []
+    tree.write(no_docs, output)
+    assert Path(output, "_SUCCESS").exists() and not list(Path(output).glob("shard=*"))
 
 
 def test_exactly_one_goal_is_needed(docs):
