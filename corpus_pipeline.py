@@ -14,12 +14,18 @@ from shelfwatch.sources.workspace import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter and, if any language is labelled, those that resemble none."""
+    """Drop texts that are null or have no letter and, if any language is labelled, those that resemble none.
+
+    A text that fits two languages equally stays, and repeated rows all stay or all go.
+    """
     return language.keep_languages(docs, language.fit_languages(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or mostly boilerplate."""
+    """Drop texts that are null, short, repetitive or mostly boilerplate.
+
+    A text that is exactly half content stays, and repeated rows all stay or all go.
+    """
     return quality.keep_quality(docs, quality.fit_line_model(docs))
 
 
@@ -34,8 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its SentencePiece ids; a null or empty text has none."""
-    return pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL)).drop("text")
+    """Replace each row's text by its SentencePiece ids; a null or empty text has none.
+
+    Ties between pieces go as in the SentencePiece library, and repeated rows are each encoded.
+    """
+    return pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL), round_trip=False).drop("text")
 
 
 STAGES = [
