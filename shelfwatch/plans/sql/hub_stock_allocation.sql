@@ -19,7 +19,8 @@ WITH item_stocks AS (
     LEFT JOIN hub_stocks USING (id_product)
     LEFT JOIN (SELECT id_product, min(shelf_days) AS shortest FROM $shelf_life_days GROUP BY ALL) USING (id_product)
 ), parts AS (
-    SELECT *, hub_stock::HUGEINT * need // total AS whole, hub_stock::HUGEINT * need % total AS remainder
+    SELECT *, hub_stock::HUGEINT * need // nullif(total, 0) AS whole,
+           hub_stock::HUGEINT * need % nullif(total, 0) AS remainder
     FROM (SELECT *, sum(need) OVER (PARTITION BY id_product) AS total FROM needs)
 )
 SELECT id_product, id_storepoint, store_stock, hub_stock, need,
