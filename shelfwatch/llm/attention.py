@@ -4,12 +4,13 @@ A position attends to itself and to the earlier ones of its window, by their emb
 their distance. There is one head, so the key projection is part of the query's, and the value projection can follow
 the mixing. The next token is predicted in two steps, first its class and then the token within the class (Goodman,
 "Classes for fast maximum entropy training", 2001). That is an exact distribution over the whole vocabulary at a
-small fraction of the cost of one softmax.
+small fraction of the cost of one softmax. Logits and logarithms are to base 2, whose powers are the cheapest.
 """
 
+import math
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, repeat
 
 import numpy as np
 
@@ -17,7 +18,9 @@ import numpy as np
 PADDING = -1
 
 # Logits are cut off here, so that their exponentials and the sums of those stay within single precision.
-_LOGIT_LIMIT = 30.0
+_LOGIT_LIMIT = 45.0
+# A softmax takes so many logits at a time, which stay in the processor's cache.
+_LOGITS_PER_STEP = 1 << 16
 # Without a start, the faint gradient of a token that never comes would move it as far as any other.
 _INITIAL_SQUARES = 0.1
 
@@ -47,7 +50,7 @@ class Network:
         embeddings[:] = rng.normal(0, 0.1, embeddings.shape)
         query[:], value[:] = np.eye(width) / width, np.eye(width)[::-1]
         distances[:, 0] = -np.arange(window) / window
-        outputs[:, -1] = np.log(np.append(class_counts / counts.sum(), counts / class_counts.repeat(np.diff(borders))))
+        outputs[:, -1] = np.log2(np.append(class_counts / counts.sum(), counts / class_counts.repeat(np.diff(borders))))
         return network
 
     @property
@@ -62,16 +65,16 @@ class Network:
         return [self.vector[start:end].reshape(shape) for (start, end), shape in zip(spans, shapes, strict=True)]
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability, and 0 for padding.
+        """The logarithm of each target's probability, and 0 for padding.
 
         Each row of ``targets`` has the tokens that follow the last positions of that row of ``inputs``.
         """
         (order, choices), outputs = self._choices(targets), self.matrices[-1]
-        hidden = self._attend(inputs, targets.shape[1])[-1].take(order, axis=0)
+        hidden = _transposed(self._attend(inputs, targets.shape[1])[-1].take(order, axis=0))
         total, result = np.zeros(len(order), self.vector.dtype), np.zeros(targets.size)
         for options, users, chosen in choices:
-            odds = _exponentials(outputs[options] @ hidden[users].T)
-            total[users] += np.log(odds.take(chosen) / odds.sum(axis=0))
+            odds, sums = _odds(outputs[options], hidden[:, users])
+            total[users] += np.log2(odds.take(chosen) / sums)
         result[order] = total
         return result.reshape(targets.shape)
 
@@ -80,22 +83,23 @@ class Network:
         gradient = replace(self, vector=np.zeros_like(self.vector))
         _, query, value, *_ = self.matrices
         d_embeddings, d_query, d_value, d_distances, *_ = gradient.matrices
-        embedded, queries, attention, mixed, hidden = self._attend(inputs, self.window)
+        embedded, queries, attention, scales, mixed, hidden = self._attend(inputs, self.window)
 
         d_own = self._back_through_outputs(hidden, targets, gradient)
-        d_own *= 1 - hidden * hidden
-        d_value[:] = mixed.T @ d_own
-        d_mixed = (d_own @ value.T).reshape(embedded.shape)
-        d_logits = embedded @ d_mixed.mT
-        d_logits -= np.einsum("bqd,bqd->bq", d_mixed, mixed.reshape(embedded.shape))[:, None]
+        d_own *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        d_value[:] = mixed.reshape(hidden.shape).T @ d_own
+        d_own = d_own.reshape(embedded.shape)
+        d_sums = d_own @ _transposed(value)
+        d_sums *= scales
+        d_logits = embedded @ np.multiply(d_sums.mT, math.log(2), order="C")
+        d_logits -= math.log(2) * _row_sums(np.multiply(d_sums, mixed, out=mixed)).reshape(len(inputs), 1, -1)
         d_logits *= attention
         d_distances[:, 0] = np.bincount(self._distances.clip(0).ravel(), d_logits.sum(axis=0).ravel())
-        d_queries = (d_logits.mT @ embedded).reshape(hidden.shape)
-        d_query[:] = embedded.reshape(hidden.shape).T @ d_queries
-        for part in (d_queries @ query.T, attention @ d_mixed, d_logits @ queries):
-            d_own += part.reshape(hidden.shape)
-        cells = np.arange(d_embeddings.size).reshape(d_embeddings.shape).take(inputs, axis=0)
-        np.add.at(d_embeddings.ravel(), cells.ravel(), d_own.ravel())
+        d_queries = d_logits.mT @ embedded
+        d_query[:] = embedded.reshape(hidden.shape).T @ d_queries.reshape(hidden.shape)
+        for left, right in ((d_queries, _transposed(query)), (attention, d_sums), (d_logits, queries)):
+            d_own += np.matmul(left, right, out=mixed)
+        np.add.at(d_embeddings.ravel(), self._embedding_cells.take(inputs, axis=0).ravel(), d_own.ravel())
         return gradient
 
     def initial_squares(self) -> np.ndarray:
@@ -104,41 +108,46 @@ class Network:
 
     def descend(self, gradient: "Network", squares: np.ndarray, rate: float) -> None:
         """Take a step of Adagrad, in place. ``squares`` sums up the mean squared gradient of each matrix row."""
-        first = 0
-        for matrix, slope in zip(self.matrices, gradient.matrices, strict=True):
-            own = squares[first : first + len(matrix)]
-            own += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
-            matrix -= slope * (rate / np.sqrt(own))[:, None]
+        # At the full rate, the projections would fix the attention before the embeddings mean anything.
+        first, rates = 0, [rate, rate / self.width, rate / self.width, rate, rate]
+        for matrix, slope, own_rate in zip(self.matrices, gradient.matrices, rates, strict=True):
+            own, width = squares[first : first + len(matrix)], matrix.shape[1]
+            own += _row_sums(slope * slope) / width
+            steps = (own_rate / np.sqrt(own)).repeat(width).reshape(matrix.shape)
+            matrix -= np.multiply(steps, slope, out=steps)
             first += len(matrix)
 
     def _attend(self, inputs: np.ndarray, n_queries: int) -> tuple[np.ndarray, ...]:
-        """The steps up to the hidden state of each window's last positions. Attention is by window, key and query."""
-        embeddings, query, value, distances, *_ = self.matrices
+        """The steps up to the hidden state of each window's last positions.
+
+        Attention is by window, key and query. It is not normalized itself, but what it mixes is, by ``scales``.
+        """
+        embeddings, query, value, distances, _ = self.matrices
         embedded, behind = embeddings.take(inputs, axis=0), self._distances[:, -n_queries:]
-        own = embedded[:, -n_queries:].reshape(-1, self.width)
-        queries = (own @ query).reshape(len(inputs), n_queries, self.width)
-        attention = embedded @ queries.mT
+        queries = embedded[:, -n_queries:] @ query
+        attention = embedded @ _transposed(queries)
         attention += distances.take(behind)
         attention = _exponentials(attention)
         attention *= (behind >= 0).astype(attention.dtype)
-        attention /= np.ones((1, self.window), attention.dtype) @ attention
-        mixed = (attention.mT @ embedded).reshape(own.shape)
+        scales, mixed = (1 / _column_sums(attention)).repeat(self.width).reshape(queries.shape), attention.mT @ embedded
+        mixed *= scales
         hidden = mixed @ value
-        np.tanh(np.add(hidden, own, out=hidden), out=hidden)
+        hidden += embedded[:, -n_queries:]
+        hidden = np.tanh(hidden, out=hidden).reshape(-1, self.width)
         # A constant unit gives the outputs their biases.
         hidden[:, -1] = 1
-        return embedded, queries, attention, mixed, hidden
+        return embedded, queries, attention, scales, mixed, hidden
 
     def _back_through_outputs(self, hidden: np.ndarray, targets: np.ndarray, gradient: "Network") -> np.ndarray:
         """Fill in the gradient of the outputs, and return that of the hidden states."""
         (order, choices), outputs, d_outputs = self._choices(targets), self.matrices[-1], gradient.matrices[-1]
         in_order = hidden.take(order, axis=0)
-        d_in_order = np.zeros((len(order) + 1, self.width), hidden.dtype)
+        by_unit, d_in_order = _transposed(in_order), np.zeros((len(order) + 1, self.width), hidden.dtype)
         for options, users, chosen in choices:
-            d_logits = _exponentials(outputs[options] @ in_order[users].T)
-            d_logits *= 1 / d_logits.sum(axis=0)
-            d_logits.ravel()[chosen] -= 1
-            np.matmul(d_logits, in_order[users], out=d_outputs[options])
+            d_logits, sums = _odds(outputs[options], by_unit[:, users])
+            d_logits *= 1 / sums
+            d_logits.put(chosen, d_logits.take(chosen) - 1)
+            d_outputs[options] += d_logits @ in_order[users]
             d_in_order[users] += d_logits.T @ outputs[options]
         # Padding takes the extra row, which has stayed 0.
         places = np.full(len(hidden), len(order))
@@ -154,15 +163,22 @@ class Network:
         positions = np.flatnonzero(flat != PADDING)
         classes = self._classes.take(flat.take(positions))
         order, sizes = positions.take(classes.argsort(kind="stable")), np.bincount(classes, minlength=n_classes)
-        tokens, places = flat.take(order).astype(np.intp), np.arange(len(order))
-        choices = [(slice(n_classes), slice(len(order)), (np.arange(n_classes) * len(order)).repeat(sizes) + places)]
+        rows, places = flat.take(order).astype(np.intp) + n_classes, np.arange(len(order))
+        softmaxes = [((0, n_classes), (0, len(order)), np.arange(n_classes).repeat(sizes))]
         runs = pairwise(accumulate(sizes.tolist(), initial=0))
-        for (first, last), (start, end) in zip(pairwise(self.class_borders.tolist()), runs, strict=True):
-            if last - first > 1 and start < end:
-                chosen = (tokens[start:end] - first) * (end - start) + places[: end - start]
-                choices.append((slice(n_classes + first, n_classes + last), slice(start, end), chosen))
+        softmaxes += zip(pairwise((n_classes + self.class_borders).tolist()), runs, repeat(rows))
+        choices = []
+        for (first, last), (start, end), wanted in softmaxes:
+            steps = range(start, end, _LOGITS_PER_STEP // (last - first) + 1) if last - first > 1 else ()
+            for low, high in pairwise([*steps, end]):
+                chosen = (wanted[low:high] - first) * (high - low) + places[: high - low]
+                choices.append((slice(first, last), slice(low, high), chosen))
         return order, choices
 
+    @cached_property
+    def _embedding_cells(self) -> np.ndarray:
+        return np.arange(self.class_borders[-1] * self.width).reshape(-1, self.width)
+
     @cached_property
     def _classes(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.class_borders) - 1, dtype=np.uint16), np.diff(self.class_borders))
@@ -175,4 +191,29 @@ class Network:
 
 def _exponentials(logits: np.ndarray) -> np.ndarray:
     """In place."""
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
+        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    return np.exp2(logits, out=logits)
+
+
+def _odds(outputs: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A softmax's numerators and denominators for columns of hidden units."""
+    logits = outputs @ hidden
+    # No unit is beyond 1, so few small weights are quicker to check than their many logits.
+    is_tame = hidden.shape[1] > 8 * len(hidden) and _row_sums(np.abs(outputs)).max() <= _LOGIT_LIMIT
+    odds = np.exp2(logits, out=logits) if is_tame else _exponentials(logits)
+    return odds, _column_sums(odds)
+
+
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A copy, with which a product of small matrices is twice as fast as with a view."""
+    return np.ascontiguousarray(matrices.mT)
+
+
+def _column_sums(matrices: np.ndarray) -> np.ndarray:
+    return np.ones(matrices.shape[-2], matrices.dtype) @ matrices
+
+
+def _row_sums(matrices: np.ndarray) -> np.ndarray:
+    """Those of all matrices in a row."""
+    return matrices.reshape(-1, matrices.shape[-1]) @ np.ones(matrices.shape[-1], matrices.dtype)

@@ -1,10 +1,12 @@
 """Scoring texts with a causal self-attention model that is trained on the corpus's own subword ids.
 
-Texts are tokenized once. Training then takes one pass over every token, in a few rounds of growing size. In a round,
-each task starts from the shared weights and learns from its own part of the texts, and Spark averages the results
-(McDonald, Hall and Mann, "Distributed training strategies for the structured perceptron", 2010). The early rounds are
-short, so that the tasks agree on what each dimension means before they run apart for long. Only weights are ever
-gathered, and a task that is lost and run again arrives at the same ones.
+Texts are lower-cased from A to Z and tokenized word by word, once, so white space counts for nothing.
+
+Training takes one pass over every token, in a few rounds of growing size. In a round, each task starts from the shared
+weights and learns from its own part of the texts, and Spark averages the results (McDonald, Hall and Mann,
+"Distributed training strategies for the structured perceptron", 2010). The early rounds are short, so that the tasks
+agree on what each dimension means before they run apart for long. Only weights are ever gathered, and a task that is
+lost and run again arrives at the same ones.
 
 Scoring slides a window over each whole text. Windows overlap, and each scores only the tokens that are new in it, so
 every token counts once and has context.
@@ -17,17 +19,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwatch.functions.columns import is_true
 from shelfwatch.llm.attention import PADDING, Network
-from shelfwatch.llm.support.tasks import map_batches, ship_library, slices, text_function, uniform
-from shelfwatch.llm.support.tokens import TOKENIZER_SLICE_BYTES, share_file, worker_tokenizer
-from shelfwatch.llm.support.words import offsets_of, utf8_bytes
-from shelfwatch.llm.word_counts import WordCounts
+from shelfwatch.llm.support.tasks import map_batches, ship_library, slices, uniform, with_fields
+from shelfwatch.llm.support.tokens import share_file, worker_tokenizer
+from shelfwatch.llm.support.words import Words, from_bytes, offsets_of, utf8_bytes
+from shelfwatch.llm.word_counts import TALLY, WordCounts, from_words
 from shelfwatch.sources.workspace import materialize
 
 IDS = "subword_ids"
@@ -39,6 +42,7 @@ _LEAST_STEPS = 32
 # One task adds up the vectors of about this many others.
 _FAN_IN = 16
 _VECTOR = pa.schema({"vector": pa.binary()})
+_PREPARED = pa.struct({"tally": TALLY, IDS: pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,7 @@ class Training:
     width: int = 12
     window: int = 24
     n_classes: int = 24
-    rate: float = 0.2
+    rate: float = 0.3
     batch_tokens: int = 8192
     round_ends: tuple[float, ...] = (1 / 64, 1 / 16, 1 / 4, 1.0)
 
@@ -67,13 +71,13 @@ class LanguageModel:
         """For each text's packed ids, the log10 probability of those ids and then the end."""
         spans, starts, owners = self.windows(texts, stride)
         unseen, per_batch = self.network.class_borders[-1] - 1, max(_SCORED_PER_BATCH // stride, 1)
-        sharing, sums = math.log(max(np.count_nonzero(self.numbers == unseen), 1)), np.zeros(len(starts))
+        sharing, sums = math.log2(max(np.count_nonzero(self.numbers == unseen), 1)), np.zeros(len(starts))
         for first in range(0, len(starts), per_batch):
             batch = spans[starts[first : first + per_batch]]
             logs = self.network.log_probabilities(batch[:, :-1], batch[:, -stride:])
             logs[batch[:, -stride:] == unseen] -= sharing
             sums[first : first + per_batch] = logs @ np.ones(stride)
-        return np.bincount(owners, sums, len(texts)) / math.log(10)
+        return np.bincount(owners, sums, len(texts)) / math.log2(10)
 
     def windows(self, texts: pa.Array, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All runs of one token more than a window, which of them to use, and the text that each of those is from.
@@ -103,16 +107,19 @@ def score_corpus(docs: DataFrame, held_out: Column, tokenizer_path: str, trainin
     repeated one is learned from each time; equal texts score equally up to rounding. With nothing to learn from, all
     subwords are equally likely. Other columns are ignored, whatever their names, and no rows give no rows.
     """
-    key = F.struct("doc_id", F.xxhash64("text")).alias("key")
-    rows = docs.select(key, is_true(held_out).alias("held_out"), "text")
+    spark, rows = docs.sparkSession, docs.select("doc_id", is_true(held_out).alias("held_out"), "text")
     counts = WordCounts.of(rows.where("NOT held_out"))
-    encoded = materialize(with_subword_ids(rows, tokenizer_path).drop("text"))
-    model = fit_language_model(encoded.where("NOT held_out"), count_ids(tokenizer_path), training)
+    tally, encode = counts.tallier(), _subword_encoder(spark, tokenizer_path)
+
+    def prepare(words: Words) -> pa.Array:
+        return pa.StructArray.from_arrays([tally(words), encode(words)], fields=list(_PREPARED))
+
+    prepared = materialize(with_fields(rows, from_words(spark, prepare, _PREPARED), _PREPARED).drop("text"))
+    model = fit_language_model(prepared.where("NOT held_out"), count_ids(tokenizer_path), training)
     return (
-        with_scores(encoded, model)
-        .join(counts.score(rows, "key").dropDuplicates(["key"]), "key")
+        counts.score_tallies(with_scores(prepared, model), "doc_id", "held_out", "score")
         .withColumn("train_tokens", F.lit(counts.n_tokens).cast("long"))
-        .select("key.doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+        .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     )
 
 
@@ -123,14 +130,8 @@ def count_ids(tokenizer_path: str) -> int:
 
 def with_subword_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add the ``subword_ids`` of each whole ``text`` as packed bytes, replacing a column of that name."""
-    definition, kind = share_file(docs.sparkSession, tokenizer_path), _id_type(count_ids(tokenizer_path))
-
-    def pack(texts: pa.Array) -> pa.Array:
-        ids = worker_tokenizer(definition.value).encode(texts)
-        buffers = [ids.offsets.to_numpy() * kind.itemsize, ids.flatten().to_numpy().astype(kind)]
-        return pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, buffers)])
-
-    return docs.withColumn(IDS, text_function(docs.sparkSession, pack, pa.binary(), TOKENIZER_SLICE_BYTES)("text"))
+    encode = _subword_encoder(docs.sparkSession, tokenizer_path)
+    return docs.withColumn(IDS, from_words(docs.sparkSession, encode, pa.binary()))
 
 
 def fit_language_model(encoded: DataFrame, n_ids: int, training: Training = Training()) -> LanguageModel:
@@ -174,6 +175,19 @@ def with_scores(encoded: DataFrame, model: LanguageModel, stride: int | None = N
     return encoded.withColumn("score", F.arrow_udf(score, "double")(IDS))
 
 
+def _subword_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[Words], pa.Array]:
+    """A function for tasks that packs the ids of each text's words, each encoded as if after a space."""
+    definition, kind = share_file(spark, tokenizer_path), _id_type(count_ids(tokenizer_path))
+
+    def encode(words: Words) -> pa.Array:
+        ids = worker_tokenizer(definition.value).encode(pc.binary_replace_slice(words.distinct, 0, 0, " "))
+        packed = from_bytes(pa.binary(), ids.flatten().to_numpy().astype(kind), ids.offsets.to_numpy() * kind.itemsize)
+        data, offsets = utf8_bytes(packed.take(words.ids))
+        return from_bytes(pa.binary(), data, offsets[words.borders()])
+
+    return encode
+
+
 def _id_type(n_ids: int) -> np.dtype:
     return np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
 

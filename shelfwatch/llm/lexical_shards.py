@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.pair_bounds import PairList, TermLists
 from shelfwatch.llm.support.tasks import slices
-from shelfwatch.llm.support.words import Words, offsets_of, utf8_bytes
+from shelfwatch.llm.support.words import Words, from_bytes, offsets_of, utf8_bytes
 
 _NUMBERS = pa.list_(pa.int64())
 POSTINGS = pa.schema(
@@ -73,7 +73,7 @@ class Bm25:
 def split_terms(texts: pa.Array) -> Words:
     """The runs of ASCII letters and digits and of any characters beyond ASCII, with only A to Z lower-cased."""
     data, borders = utf8_bytes(texts)
-    return Words.split(_from_bytes(pa.string(), _FOLDED_BYTES[data], borders))
+    return Words.split(from_bytes(pa.string(), _FOLDED_BYTES[data], borders))
 
 
 def distinct_terms(texts: pa.Array) -> pa.ListArray:
@@ -131,7 +131,7 @@ def _term_rows(shard: int, words: Words) -> pa.RecordBatch:
     cells.sort()
     n_docs = np.bincount(cells[np.diff(cells, prepend=-1) != 0] // _MAX_ROWS, minlength=n_terms)
     borders = offsets_of(np.bincount(words.ids, minlength=n_terms)) * _ROW.itemsize
-    occurrences, no_numbers = _from_bytes(pa.binary(), cells.astype(_ROW), borders), pa.nulls(n_terms, _NUMBERS)
+    occurrences, no_numbers = from_bytes(pa.binary(), cells.astype(_ROW), borders), pa.nulls(n_terms, _NUMBERS)
     columns = [np.full(n_terms, shard), words.distinct, n_docs, occurrences, no_numbers, no_numbers]
     return pa.record_batch(columns, POSTINGS).filter(n_docs > 0)
 
@@ -151,8 +151,3 @@ def _open(scoring: Bm25, tile: pa.RecordBatch) -> tuple[pa.RecordBatch, TermList
 
 def _slots(terms: pa.RecordBatch) -> dict[str, int]:
     return {term: slot for slot, term in enumerate(terms["term"].to_pylist())}
-
-
-def _from_bytes(kind: pa.DataType, data: np.ndarray, borders: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(borders) - 1, buffers)

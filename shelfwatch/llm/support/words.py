@@ -15,6 +15,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[borders[0] : borders[-1]], borders - borders[0]
 
 
+def from_bytes(kind: pa.DataType, data: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The strings or binary values that lie between the ``borders``, which count the bytes of ``data``."""
+    buffers = [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(borders) - 1, buffers)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -6,13 +6,13 @@ that are not among the common ones are shuffled to meet it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import or_else
@@ -22,12 +22,18 @@ from shelfwatch.sources.workspace import materialize
 
 # What every token's count is raised by, that of the unknown token included.
 SMOOTHING = 0.5
+TALLY = pa.struct({"n_words": pa.int64(), "common_logs": pa.float64(), "other_words": pa.list_(pa.string())})
 
 _SLICE_BYTES = 16 << 20
 # A longer word is never broadcast, which bounds the bytes of the common ones.
 _LONGEST_COMMON = 64
 _COUNTS = pa.schema({"word": pa.string(), "count": pa.int64()})
-_TALLY = pa.struct({"n_words": pa.int64(), "common_logs": pa.float64(), "other_words": pa.list_(pa.string())})
+
+
+def from_words(spark: SparkSession, compute: Callable[[Words], pa.Array], returns: pa.DataType) -> Column:
+    """A value for each whole ``text``, computed from its lower-cased words."""
+    function = text_function(spark, lambda texts: compute(Words.split(pc.ascii_lower(texts))), returns, _SLICE_BYTES)
+    return function("text")
 
 
 @dataclass(frozen=True)
@@ -57,10 +63,17 @@ class WordCounts:
 
         A null or empty ``text`` has only its end token. Rows are scored one for one, however long or often repeated.
         """
-        common = docs.sparkSession.sparkContext.broadcast(self.common)
-        tally = text_function(docs.sparkSession, lambda texts: _tally(texts, common.value), _TALLY, _SLICE_BYTES)
-        tallied = docs.select(F.struct(*kept).alias("kept"), tally("text").alias("tally"))
-        rows = materialize(tallied.select("kept", "tally.*", F.monotonically_increasing_id().alias("row")))
+        return self.score_tallies(docs.withColumn("tally", from_words(docs.sparkSession, self.tallier(), TALLY)), *kept)
+
+    def tallier(self) -> Callable[[Words], pa.StructArray]:
+        """A function for tasks that gives each text's ``TALLY``: what the common words tell, and all its others."""
+        common = self.table.sparkSession.sparkContext.broadcast(self.common)
+        return lambda words: _tally(words, common.value)
+
+    def score_tallies(self, tallied: DataFrame, *kept: str) -> DataFrame:
+        """Like ``score``, for rows that have their ``tally`` already."""
+        row = F.monotonically_increasing_id().alias("row")
+        rows = materialize(tallied.select(F.struct(*kept).alias("kept"), "tally.*", row))
         others = (
             rows.select("row", F.explode("other_words").alias("word"))
             .join(self.table, "word")
@@ -91,13 +104,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([words, counts], _COUNTS).filter(pc.not_equal(words, ""))
 
 
-def _tally(texts: pa.Array, common: pa.Table) -> pa.StructArray:
-    words = Words.split(pc.ascii_lower(texts))
+def _tally(words: Words, common: pa.Table) -> pa.StructArray:
     places = pc.index_in(words.distinct, value_set=common["word"])
     counts = common["count"].take(places).fill_null(0).to_numpy()
     logs = np.log10(1 + counts / SMOOTHING)[words.ids]
     others, borders = np.flatnonzero(logs == 0), words.borders()
     other_borders = pa.array(np.searchsorted(others, borders), pa.int32())
     other_words = pa.ListArray.from_arrays(other_borders, words.distinct.take(words.ids[others]))
-    columns = [np.diff(borders), np.bincount(words.owners, logs, len(texts)).astype(float), other_words]
-    return pa.StructArray.from_arrays(columns, fields=list(_TALLY))
+    columns = [np.diff(borders), np.bincount(words.owners, logs, words.n_texts).astype(float), other_words]
+    return pa.StructArray.from_arrays(columns, fields=list(TALLY))

@@ -30,7 +30,7 @@ def network() -> Network:
 
 def next_token_chances(network: Network, context: list[int]) -> np.ndarray:
     def softmax(logits: np.ndarray) -> np.ndarray:
-        return np.exp(logits) / np.exp(logits).sum()
+        return np.exp2(logits) / np.exp2(logits).sum()
 
     embeddings, query, value, distances, outputs = network.matrices
     own, seen = embeddings[context[-1]], embeddings[context[::-1]]
@@ -56,7 +56,7 @@ def test_predictions_sum_to_one_and_never_see_later_tokens(network):
     inputs = np.tile([3, 0, 11, 5, 5, 1], (N_TOKENS, 1))
     targets = np.repeat(np.arange(N_TOKENS)[:, None], WINDOW, axis=1)
     logs = network.log_probabilities(inputs, targets)
-    assert np.exp(logs).sum(axis=0) == pytest.approx(1)
+    assert np.exp2(logs).sum(axis=0) == pytest.approx(1)
     inputs[:, 3] = 7
     assert np.isclose(network.log_probabilities(inputs, targets), logs).all(axis=0).tolist() == [1, 1, 1, 0, 0, 0]
 
