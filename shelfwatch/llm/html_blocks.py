@@ -49,6 +49,8 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.I) for tag in ("script",
 # Any number of eight digits lies beyond Unicode, so further ones change nothing. Python refuses to read thousands.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.I)
+# Elements whose ids differ only in these, like those of comments, share a path.
+_NUMBERS = re.compile(r"\d+")
 _PAGE_FRAME = frozenset({"html", "head", "body"})
 _ANONYMOUS = frozenset({"article", "div", "form", "td"})
 
@@ -66,8 +68,9 @@ class TagPath:
     parent: "TagPath | None" = None
     is_declared: bool = False
     class_doubt: int = 0
-    id_doubt: int = 0
+    telling_id: str = ""
     is_article_header: bool = False
+    first_text: str = ""
     elements: int = 0
     blocks: int = 0
     chars: int = 0
@@ -160,7 +163,7 @@ class PageReader:
     def _step(self, outer: _Element, tag: str, attributes: dict[str, str]) -> TagPath:
         is_declared = tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES
         names = attributes.get("class", ""), attributes.get("id", "")
-        roles = is_declared, *_doubts(tag, *names), self._is_article_header(tag, " ".join(names))
+        roles = is_declared, *_evidence(tag, *names), self._is_article_header(tag, *names)
         key = (tag, attributes.get("class") or (tag in _ANONYMOUS and outer.n_children), *roles)
         if key not in outer.path.children:
             outer.path.children[key] = TagPath(tag, outer.path, *roles)
@@ -168,8 +171,9 @@ class PageReader:
         outer.path.children[key].elements += 1
         return outer.path.children[key]
 
-    def _is_article_header(self, tag: str, names: str) -> bool:
-        words = {tag, *name_words(names)}
+    def _is_article_header(self, tag: str, classes: str, identifier: str) -> bool:
+        plain_id = identifier if doubt_about(identifier) == html_names.PLAIN else ""
+        words = {tag, *name_words(f"{classes} {plain_id}")}
         is_inside = "header" in words and (self._depth("article") or self._depth("main") or words & ARTICLE_WORDS)
         return bool(is_inside) and tag != "article" and not doubt_about(" ".join(words - {"header"}))
 
@@ -186,6 +190,7 @@ class PageReader:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             path = self._open[-1].path
+            path.first_text = path.first_text or text
             path.blocks += 1
             path.chars += len(text)
             path.link_chars += self._link_chars
@@ -194,13 +199,14 @@ class PageReader:
         self._pieces, self._link_chars = [], 0
 
 
-def _doubts(tag: str, classes: str, identifier: str) -> tuple[int, int]:
-    """The doubts that an element's class and its id raise. A form raises some by itself."""
+def _evidence(tag: str, classes: str, identifier: str) -> tuple[int, str]:
+    """The doubt that an element raises by its class or by being a form, and its id if that raises any."""
     if tag in ("article", "main"):
         # These say what they are, and their names mostly tell a topic.
         words = name_words(f"{classes} {identifier}") if tag == "article" else set()
-        return html_names.PLAIN * bool(words & html_names.COMMENT_WORDS), 0
-    return max(doubt_about(classes), html_names.STRONG * (tag == "form")), doubt_about(identifier)
+        return html_names.PLAIN * bool(words & html_names.COMMENT_WORDS), ""
+    telling_id = identifier if doubt_about(identifier) else ""
+    return max(doubt_about(classes), html_names.STRONG * (tag == "form")), _NUMBERS.sub("", telling_id)
 
 
 def _is_unread(tag: str, attributes: dict[str, str]) -> bool:

@@ -24,9 +24,9 @@ AMBIGUOUS_WORDS = frozenset(
 )
 # Words that only tell where or what kind of box an element is.
 LAYOUT_WORDS = frozenset(
-    "area articles bar block body bottom box button buttons col column container icons inner item items left links "
-    "list main media outer page panel posts primary reader right section site slot stories thread top user wrap "
-    "wrapper".split()
+    "area article articles bar block blog body bottom box button buttons col column container entry icons inner item "
+    "items left links list main media outer page panel post posts primary reader right section site slot stories "
+    "thread top user wrap wrapper".split()
 )
 
 _KNOWN_WORDS = FURNITURE_WORDS | AMBIGUOUS_WORDS | LAYOUT_WORDS

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwatch.llm.html_blocks import HEADINGS, PageReader, TagPath
-from shelfwatch.llm.html_names import MILD, PLAIN
+from shelfwatch.llm.html_names import MILD, PLAIN, doubt_about, name_words
 from shelfwatch.llm.support.tasks import text_function
 
 # Clause and sentence marks of Latin, Chinese and Japanese, Arabic and Devanagari writing.
@@ -119,7 +119,9 @@ class PathRatios:
         """
         best, landmarks = {path: (scores[path], path) for path in paths}, Counter()
         for path in reversed(paths[1:]):
-            doubt = doubts[path] if path.is_declared else max(doubts[path] - landmarks[path], 0)
+            # Sidebars and comments have subheadings too, so it takes more than one to question a plain name.
+            is_settled = path.is_declared or (doubts[path] == PLAIN and landmarks[path] < _LANDMARKS["h1"])
+            doubt = doubts[path] if is_settled else max(doubts[path] - landmarks[path], 0)
             score, champion = best[path]
             score = min(score, scores[champion] * self.trust[doubt])
             if score > best[path.parent][0]:
@@ -186,14 +188,18 @@ def _doubts(paths: list[TagPath]) -> dict[TagPath, int]:
             doubts[path] = 0 if headings[path] else PLAIN
             headers.add(path)
         else:
-            # An id above a heading tends to spell that heading.
-            opening = next(iter(path.children.values()), path)
-            is_anchor = path.tag == "section" or opening.tag in HEADINGS
-            named = max(path.class_doubt, path.id_doubt - is_anchor, doubts.get(path, 0))
-            doubts[path] = PLAIN if path.is_declared else named
+            doubts[path] = PLAIN if path.is_declared else max(path.class_doubt, _id_doubt(path), doubts.get(path, 0))
     return doubts
 
 
+def _id_doubt(path: TagPath) -> int:
+    """Unless it is plain, an id counts for less where it may be a section's anchor, and little if it spells a title."""
+    doubt, opening = doubt_about(path.telling_id), next(iter(path.children.values()), path)
+    if doubt in (0, PLAIN) or not (path.tag == "section" or opening.tag in HEADINGS):
+        return doubt
+    return min(doubt - 1, MILD) if name_words(path.telling_id) <= name_words(opening.first_text) else doubt - 1
+
+
 def _responses(paths: list[TagPath]) -> list[TagPath]:
     """The articles within an article that are comments on it or teasers, rather than parts of it.
 

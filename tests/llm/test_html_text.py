@@ -111,6 +111,17 @@ def test_a_section_whose_topic_sounds_like_furniture_stays(topic):
     assert lines_of(f"<article>{HEADLINE}{BODY}{section}</article>") == [*EXPECTED, "On that", TEASER]
 
 
+@pytest.mark.parametrize("title", ["Ad hoc networks", "Header files", "Comments on the proof"])
+def test_a_section_whose_id_spells_its_title_stays(title):
+    section = f"<div id={title.lower().replace(' ', '-')}><h2>{title}</h2><p>{TEASER}</p></div>"
+    assert lines_of(f"<article>{HEADLINE}{BODY}{section}</article>") == [*EXPECTED, title, TEASER]
+
+
+def test_a_short_post_is_not_lost_to_a_long_comment_under_a_subheading():
+    comments = f"<section id=comments><h2>Comments</h2><div id=comment-1><p>{COMMENT * 12}</div></section>"
+    assert lines_of(f"<article>{HEADLINE}<p>{TEASER}</p>{comments}</article>") == [EXPECTED[0], TEASER]
+
+
 @pytest.mark.parametrize("wrapper", WRAPPERS)
 def test_the_best_text_stays_whatever_wraps_it(wrapper):
     story = wrapped(f"<h2>A headline</h2>{BODY}", wrapper)
