@@ -34,6 +34,8 @@ _SUMMARY = "summary.json"
 _DIGEST_BYTES = 64
 # Before a broadcast, so many bytes of names or digests count as one row.
 _ROW_BYTES = 32
+# Sorting a source with fewer rows takes less than finding where to cut it.
+_SHORTEST_CUT = 2_000
 
 
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
@@ -59,14 +61,13 @@ class Manifest:
         hashed = docs.select(_key().alias("key"), leaf_digest(fields).alias("digest"))
         rows = materialize(hashed.withColumn("row", F.monotonically_increasing_id()))
         sources = materialize(rows.groupBy(F.struct("key.source").alias("name")).agg(F.count("*").alias("n_leaves")))
-        n_sources, largest, name_bytes = sources.agg(
-            F.count("*"), F.coalesce(F.max("n_leaves"), F.lit(0)), F.sum(F.octet_length("name.source"))
-        ).first()
+        totals = sources.agg(F.count("*"), F.sum("n_leaves"), F.max("n_leaves"), F.sum(F.octet_length("name.source")))
+        n_sources, n_rows, largest, name_bytes = (total or 0 for total in totals.first())
         in_order = Timeline.of(sources.withColumn("top", F.isnull("name")), ["top"], ["name"], n_sources)
         trees = materialize(in_order.scan(tree=sum_before(F.lit(1))).rows())
         named = rows.withColumn("name", F.struct("key.source"))
-        placed = lookup_join(named, trees, "name", n_sources + (name_bytes or 0) // _ROW_BYTES)
-        leaves = self._store(_numbered(placed.select("*", "key.*"), largest), "leaves")
+        placed = lookup_join(named, trees, "name", n_sources + name_bytes // _ROW_BYTES)
+        leaves = self._store(_numbered(placed.select("*", "key.*"), n_rows, largest), "leaves")
 
         subroots = self._build(leaves, "sources", largest, shape)
         top = {"index": F.col("tree"), "tree": F.lit(0).cast("long"), "n_leaves": F.lit(n_sources).cast("long")}
@@ -173,9 +174,11 @@ def _key() -> Column:
     return F.struct("doc_id", F.col("source").cast("string").alias("source"))
 
 
-def _numbered(rows: DataFrame, most_per_tree: int) -> DataFrame:
+def _numbered(rows: DataFrame, n_rows: int, most_per_tree: int) -> DataFrame:
     """The leaves with their ``index`` in their tree, and which of them stand for an id or another version of it."""
-    in_order = Timeline.of(rows, ["tree"], ["doc_id", "digest", "row"], most_per_tree)
+    # There are often fewer sources than partitions, so any source above one partition's share is cut.
+    longest = max(n_rows / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SHORTEST_CUT)
+    in_order = Timeline.of(rows, ["tree"], ["doc_id", "digest", "row"], most_per_tree, longest)
     scanned = in_order.scan(index=sum_before(F.lit(1)), previous=preceding(F.struct("doc_id", "digest"))).rows()
     is_first = (F.col("index") == 0) | ~F.col("previous.doc_id").eqNullSafe(F.col("doc_id"))
     is_other = ~is_first & (F.col("previous.digest") != F.col("digest"))
