@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from html import unescape
 
 from shelfwatch.llm import html_names
-from shelfwatch.llm.html_names import doubt_about, name_words
+from shelfwatch.llm.html_names import doubt_about, name_words, plain_name
 
 # The HTML elements that start a new line, the headings, those without content, and those not read as text.
 BLOCKS = frozenset(
@@ -26,6 +26,8 @@ FOREIGN = ("math", "svg")
 # Elements and ARIA roles that declare a page's furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+# Attributes that tell screen readers and search engines what an element is.
+LABELS = ("aria-label", "itemprop")
 # Words that tell an article's own header from the page's.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -139,7 +141,7 @@ class PageReader:
     def _end(self, tag: str) -> None:
         depth = self._depth(tag)
         # A stray end tag of an inline element must not end the blocks that were opened since its start.
-        if tag in BLOCKS or tag in UNREAD or self._open[depth].path is self._open[-1].path:
+        if _is_block(tag) or tag in UNREAD or self._open[depth].path is self._open[-1].path:
             self._close_from(depth)
         elif tag == "a":
             self._open[-1].is_link = False
@@ -153,7 +155,7 @@ class PageReader:
         outer = self._open[-1]
         element = _Element(tag, outer.path, outer.is_unread or _is_unread(tag, attributes))
         element.is_link = outer.is_link or (tag == "a" and "href" in attributes)
-        if tag in BLOCKS and not element.is_unread:
+        if _is_block(tag) and not element.is_unread:
             self._end_block()
             outer.n_children += 1
             element.path = self._step(outer, tag, attributes)
@@ -162,7 +164,8 @@ class PageReader:
 
     def _step(self, outer: _Element, tag: str, attributes: dict[str, str]) -> TagPath:
         is_declared = tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES
-        names = attributes.get("class", ""), attributes.get("id", "")
+        labels = [plain_name(attributes[name]) for name in LABELS if name in attributes and tag not in HEADINGS]
+        names = " ".join([attributes.get("class", ""), tag if "-" in tag else "", *labels]), attributes.get("id", "")
         roles = is_declared, *_evidence(tag, *names), self._is_article_header(tag, *names)
         key = (tag, attributes.get("class") or (tag in _ANONYMOUS and outer.n_children), *roles)
         if key not in outer.path.children:
@@ -199,6 +202,11 @@ class PageReader:
         self._pieces, self._link_chars = [], 0
 
 
+def _is_block(tag: str) -> bool:
+    """Custom elements run on within a line, unless their own name is one of furniture, like ``cookie-banner``."""
+    return tag in BLOCKS or ("-" in tag and doubt_about(tag) > html_names.MILD)
+
+
 def _evidence(tag: str, classes: str, identifier: str) -> tuple[int, str]:
     """The doubt that an element raises by its class or by being a form, and its id if that raises any."""
     if tag in ("article", "main"):

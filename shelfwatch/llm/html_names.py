@@ -32,8 +32,10 @@ LAYOUT_WORDS = frozenset(
 _KNOWN_WORDS = FURNITURE_WORDS | AMBIGUOUS_WORDS | LAYOUT_WORDS
 _LONGEST_WORD = max(map(len, _KNOWN_WORDS))
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Names such as "has-sidebar" or "category-social" tell what an element contains, and not what it is.
-_DESCRIPTIONS = re.compile(r"(?<![a-z])(has|with|without|no|category|tag|topic)[-_]\S*")
+# Names such as "has-sidebar", "category-social" or "ad-free" tell what an element contains, and not what it is.
+_DESCRIPTIONS = re.compile(
+    r"(?<![a-z])((has|with|without|no|category|tag|topic)[-_]\S*|[a-z]++[-_](free|enabled|disabled|allowed)\b)"
+)
 
 
 def name_words(names: str) -> set[str]:
@@ -52,6 +54,12 @@ def doubt_about(names: str) -> int:
     return max(doubts, default=0)
 
 
+def plain_name(label: str) -> str:
+    """A label for readers, such as "3 Comments", as one name if it plainly means furniture, and otherwise empty."""
+    name = "-".join(label.split())
+    return name if doubt_about(name) == PLAIN else ""
+
+
 def _parts(word: str) -> tuple[str, ...]:
     if word not in _KNOWN_WORDS:
         for cut in range(2, min(len(word) - 1, _LONGEST_WORD + 1)):

@@ -8,10 +8,12 @@ paths, and those carry much text and punctuation for each time they occur. Per p
 2. Smooth: both ratios flow up the tree of paths, fading with each step, so that neighbouring paths pool them.
 3. Fuse: a path's score is the geometric mean of the two, or its parent's score if that is higher. So headings, lists
    and short paragraphs take on the score of the container that they share with the long ones.
-4. Threshold: the paths near the page's best score are content, and so is what lies between their blocks.
+4. Threshold: the paths near the page's best score are content, and so is what lies between their blocks. Under one
+   headline, paths with the same tags are content together, so an article may be dealt into boxes of any size.
 
-Markup that suggests furniture lowers the scores below it, but rules nothing out. The path whose ratios are the best
-in spite of that is the article, and whatever encloses it is taken for a mere wrapper, however it is named.
+Markup that suggests furniture lowers the scores below it, but no name rules anything out. The path whose ratios are the
+best in spite of that is the article, and whatever encloses it is taken for a mere wrapper, however it is named. Only
+where a page declares both its article and its furniture by their tags does the latter not compete.
 """
 
 import math
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwatch.llm.html_blocks import HEADINGS, PageReader, TagPath
-from shelfwatch.llm.html_names import MILD, PLAIN, doubt_about, name_words
+from shelfwatch.llm.html_names import COMMENT_WORDS, MILD, PLAIN, doubt_about, name_words, plain_name
 from shelfwatch.llm.support.tasks import text_function
 
 # Clause and sentence marks of Latin, Chinese and Japanese, Arabic and Devanagari writing.
@@ -33,6 +35,9 @@ PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 # Elements that lay out a page, and those that only group some lines of a text.
 _LAYOUT = frozenset({"article", "aside", "div", "footer", "form", "header", "main", "nav", "section", "td"})
 _TEXT_GROUPS = frozenset({"blockquote", "dl", "figure", "ol", "ul"})
+_RECORD_HOLDERS = _LAYOUT | {"ol", "ul"}
+# Elements that never continue the text of their neighbours.
+_SELF_CONTAINED = frozenset({"article", "main", "td"})
 # By how much an element within it makes a doubted name more likely to be that of a wrapper.
 _LANDMARKS = {"main": 2, "h1": 2, "h2": 1}
 
@@ -76,8 +81,10 @@ class PathRatios:
         trusted = {path for path in paths if trusts[path] >= self.threshold}
         content = {path for path in paths if scores[path] >= least}
         content |= trusted & _beside_headlines(paths, content)
+        content |= trusted & _with_same_tags(paths, content)
         leftovers = _leftover_headings(paths, content | trusted)
-        return "\n".join(self._in_order(page.blocks, content - leftovers, trusted - leftovers))
+        in_article = _with_descendants(paths, {path for path in paths if path.tag == "article"})
+        return "\n".join(self._in_order(page.blocks, content - leftovers, trusted - leftovers, in_article))
 
     def fused(self, paths: list[TagPath], doubts: Doubts) -> dict[TagPath, float]:
         """Each path's own score: the geometric mean of its two smoothed ratios, boosted for where it lies."""
@@ -90,10 +97,15 @@ class PathRatios:
         under_headline = _with_descendants(paths, containers)
         text = self._smoothed(paths, in_article, doubts, lambda path: path.chars - path.link_chars)
         marks = self._smoothed(paths, in_article, doubts, lambda path: path.marks + path.blocks)
-        return {
+        scores = {
             path: math.sqrt(text[path] * marks[path]) * self.boost ** ((path in under_headline) + (path in in_article))
             for path in paths
         }
+        declared = {path for path in paths if path.is_declared and doubts[path]}
+        if any(path.chars > path.link_chars for path in in_article - _with_descendants(paths, declared)):
+            beside = {path for path in declared if not holds_article[path]}
+            scores |= dict.fromkeys(_with_descendants(paths, beside), 0.0)
+        return scores
 
     def _smoothed(
         self, paths: list[TagPath], in_article: set[TagPath], doubts: Doubts, total: Callable[[TagPath], int]
@@ -145,14 +157,20 @@ class PathRatios:
             for path, doubt in doubts.items()
         }
 
-    def _in_order(self, blocks: list[tuple[TagPath, str]], content: set[TagPath], trusted: set[TagPath]) -> list[str]:
-        """The blocks of content paths, and the trusted ones between them.
+    def _in_order(
+        self, blocks: list[tuple[TagPath, str]], content: set[TagPath], trusted: set[TagPath], in_article: set[TagPath]
+    ) -> list[str]:
+        """The blocks of content paths, and the trusted ones between them or between them and their headline.
 
-        Links before or after the running text are menus, unless one of its subheadings announces them.
+        Links before or after the running text are menus, unless they are in an article or under a subheading.
         """
-        prose = {path for path in content if path.link_chars <= self.max_link_share * path.chars}
+        unlinked = {path for path in content | trusted if path.link_chars <= self.max_link_share * path.chars}
+        prose = content & (unlinked | in_article)
         places = [place for place, (path, _) in enumerate(blocks) if path in prose and path.tag not in HEADINGS]
-        inside = range(places[0], places[-1]) if places else ()
+        inside = range(places[0], places[-1]) if places else range(0)
+        opening = [path for path, _ in blocks[: inside.start]]
+        if headlines := [place for place, path in enumerate(opening) if path.tag == "h1" and path in prose]:
+            prose |= trusted & unlinked & _lead(opening[headlines[-1] :])
         kept, follows_subheading = [], False
         for place, (path, text) in enumerate(blocks):
             if path in content and (follows_subheading or path.tag in HEADINGS):
@@ -181,17 +199,26 @@ def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios(), html:
 def _doubts(paths: list[TagPath]) -> dict[TagPath, int]:
     """The doubt about each path's last step, from its markup and from what it holds."""
     headings = _subtree_totals(paths, lambda path: path.tag in HEADINGS)
-    doubts, headers = dict.fromkeys(_responses(paths), PLAIN), set()
+    marks = _subtree_totals(paths, lambda path: path.marks)
+    doubts, responses, headers = {}, set(_responses(paths)), set()
     for path in paths:
+        is_plain = path.is_declared or path in responses or _is_comment_box(path)
+        doubts[path] = PLAIN if is_plain else max(path.class_doubt, _id_doubt(path))
         if path.parent in headers or path.is_article_header:
-            # Of an article's own header, only the headings are part of the text.
-            doubts[path] = 0 if headings[path] else PLAIN
+            # Beside the headings of an article's own header, only a lead belongs: sentences as full as the article's.
+            doubts[path] = 0 if headings[path] else max(doubts[path], MILD if marks[path] else PLAIN)
             headers.add(path)
-        else:
-            doubts[path] = PLAIN if path.is_declared else max(path.class_doubt, _id_doubt(path), doubts.get(path, 0))
     return doubts
 
 
+def _is_comment_box(path: TagPath) -> bool:
+    """Whether a subheading such as "3 Comments" leads boxes alone. A chapter of that title has paragraphs too."""
+    opening, *rest = path.children.values() or [path]
+    if opening.tag not in HEADINGS - {"h1"} or not rest or any(child.tag not in _RECORD_HOLDERS for child in rest):
+        return False
+    return opening.elements == path.elements and bool(name_words(plain_name(opening.first_text)) & COMMENT_WORDS)
+
+
 def _id_doubt(path: TagPath) -> int:
     """Unless it is plain, an id counts for less where it may be a section's anchor, and little if it spells a title."""
     doubt, opening = doubt_about(path.telling_id), next(iter(path.children.values()), path)
@@ -247,6 +274,28 @@ def _beside_headlines(paths: list[TagPath], content: set[TagPath]) -> set[TagPat
     return _with_descendants(paths, {path for path in loose if has_content[path.parent]})
 
 
+def _with_same_tags(paths: list[TagPath], content: set[TagPath]) -> set[TagPath]:
+    """The paths that lead from a headline's container through the same tags as some text of the content does.
+
+    The page as a whole is no such container, since its columns and bars have the same tags as well.
+    """
+    containers = {path.parent for path in _headlines(paths, Counter())} - {paths[0]}
+    first_alike, firsts = {}, {}
+    for path in paths:
+        if path in containers:
+            first_alike[path] = path
+        elif path.parent in first_alike and path.tag not in _SELF_CONTAINED:
+            first_alike[path] = firsts.setdefault((first_alike[path.parent], path.tag), path)
+    wanted = {first_alike[path] for path in content if path.chars and path in first_alike}
+    return {path for path, first in first_alike.items() if first in wanted}
+
+
+def _lead(opening: list[TagPath]) -> set[TagPath]:
+    """Of a headline's path and those that follow it, the ones that share a box with it."""
+    boxes = {path for path in opening[0].way_up() if path.parent}
+    return {path for path in opening if path.parent in boxes or (path.parent and path.parent.parent in boxes)}
+
+
 def _leftover_headings(paths: list[TagPath], kept: set[TagPath]) -> set[TagPath]:
     """The boxes of which only a subheading is kept, such as "3 responses"."""
     text = {path for path in kept if path.chars and (path.tag == "h1" or path.tag not in HEADINGS)}

@@ -81,6 +81,14 @@ LAYOUTS = {
     "a body in a widget": f"<div>{HEADLINE}<div class='widget-container'>{BODY}</div></div><div>{TEASER}</div>",
     "a list of comments in the article": f"<article>{HEADLINE}{BODY}<ol class=commentlist><li>{COMMENT}</ol></article>",
     "an advert tag that ends in a slash": f"<article>{HEADLINE}<div class=ad data-u=/x/>Buy now.</div>{BODY}</article>",
+    "custom elements": (
+        f"<article>{HEADLINE}<amp-ad><div>Buy now.</div></amp-ad>{BODY}<cookie-banner><p>{TEASER}</cookie-banner>"
+    ),
+    "furniture that only a label names": (
+        f"<article>{HEADLINE}<div aria-label=Advertisement><p>{TEASER}</div>{BODY}"
+        f"<section aria-label='Reader comments'><p>{COMMENT}</section><div itemprop=comment><p>{COMMENT}</div>"
+    ),
+    "comments that only a subheading names": f"<main>{HEADLINE}{BODY}<section><h2>8 Comments</h2>{COMMENTS}</section>",
     "an empty drawing": f"<article>{HEADLINE}<svg viewBox='0 0 1 1'/>{BODY}</article>",
     "one comment far longer than the article": f"<div>{HEADLINE}{BODY}<div class=comment><p>{COMMENT * 40}</div></div>",
 }
@@ -146,6 +154,48 @@ def test_links_stay_between_paragraphs_and_under_a_subheading():
     assert lines_of(f"<article><p>{FIRST}</p><h2>Sources</h2>{SOURCES}</article>") == [FIRST, "Sources", *sources]
 
 
+def test_links_at_the_edge_of_an_article_element_stay():
+    sources = ["A first source", "A second source"]
+    assert lines_of(f"{LINKS}<article><p>{FIRST}</p>{SOURCES}</article>") == [FIRST, *sources]
+    assert lines_of(f"<article>{HEADLINE}<p><a href='/1'>{TEASER}</a></p></article>") == [EXPECTED[0], TEASER]
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_a_story_that_is_dealt_into_boxes_of_any_size_stays_whole(seed):
+    rng = random.Random(seed)
+    tags, lines, story = rng.choices(["div", "section"], k=rng.randint(1, 3)), [EXPECTED[0]], HEADLINE
+    for number in range(rng.randint(2, 6)):
+        own = [FIRST, SECOND, THIRD] if number == 1 else [rng.choice(["It rained.", TEASER, SECOND])]
+        box = "".join(wrapped(line, "p") for line in own)
+        for tag in tags:
+            box = wrapped(box, f"{tag} class=x{number}")
+        lines, story = lines + own, story + box + rng.choice(["", f"<div class=ad><p>{COMMENT}</p></div>"])
+    assert lines_of(f"<div>{LINKS}</div><div>{story}</div><div><div><p>{TEASER}</div></div>") == lines
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{HEADLINE}<div class=standfirst>{SECOND}</div><div class=text>{BODY}</div></div>",
+        f"<article><header>{HEADLINE}<p class=x>{SECOND}</p><p class=y>By someone</p></header>{BODY}</article>",
+    ],
+    ids=["in a box", "in the header"],
+)
+def test_a_lead_under_the_headline_stays(page):
+    assert lines_of(page) == [EXPECTED[0], SECOND, *EXPECTED[1:]]
+
+
+@pytest.mark.parametrize("start_tag", ["div class='body ad-free'", "section aria-label='Comments on a proof'", "div"])
+def test_a_chapter_stays_whose_names_only_mention_furniture(start_tag):
+    chapter = wrapped(f"<h2>Comments</h2><p>{TEASER}</p>", start_tag)
+    assert lines_of(f"<article>{HEADLINE}{BODY}{chapter}</article>") == [*EXPECTED, "Comments", TEASER]
+
+
+@pytest.mark.parametrize("start_tag", ["footer", "aside", "div role=dialog"])
+def test_declared_furniture_of_any_length_leaves_a_declared_article_alone(start_tag):
+    assert lines_of("<article><p>ok then</p></article>" + wrapped(f"<p>{COMMENT}" * 500, start_tag)) == ["ok then"]
+
+
 def random_page(rng: random.Random) -> tuple[str, list[str]]:
     """A known article in random wrappers, with random furniture around it and between its parts."""
 
