@@ -133,7 +133,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     size = F.octet_length("text")
     line_breaks = size - F.octet_length(F.replace("text", F.lit("\n")))
     dimensions = [F.log1p(size), F.log1p(line_breaks), F.try_divide(size, F.length("text"))]
-    manifest = sharding.fit_shards(docs, dimensions, n_shards=16).manifest(docs)
+    manifest = sharding.fit_shards(docs, dimensions, n_shards=16).manifest()
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 

@@ -36,25 +36,29 @@ class Split:
 
 @dataclass(frozen=True)
 class ShardTree:
-    """The splits of each level. A node is known by the first shard below it."""
+    """The splits of each level. A node is known by the first shard below it.
+
+    ``measures`` holds the id and the numbers of each row that the tree was grown for, and none of their texts.
+    """
 
     dimensions: Sequence[Column]
     n_shards: int
     levels: Sequence[Mapping[int, Split]]
+    measures: DataFrame
 
     def assign(self, docs: DataFrame) -> DataFrame:
         """Add each row's ``shard``, replacing a column of that name, without a shuffle."""
-        rows = self._placed(docs)
+        rows = self._placed(_points(docs, self.dimensions))
         return rows.select(F.col("row").withField("shard", F.col("shard")).alias("row")).select("row.*")
 
-    def manifest(self, docs: DataFrame) -> DataFrame:
+    def manifest(self, docs: DataFrame | None = None) -> DataFrame:
         """Per row: ``doc_id``, ``size``, ``text_crc32``, ``shard``, and the ``slot`` that ``write`` gives it there.
 
         Slots count from 0 without gaps, in the order of a hash, which mixes a shard's documents for training.
+        Without ``docs``, the rows are those that the tree was grown for, and no text is read again.
         """
-        checksum = F.crc32(F.coalesce(F.col("row.text").cast("string"), F.lit("")))
-        columns = [F.col("row.doc_id").alias("doc_id"), "size", checksum.alias("text_crc32"), "shard", "own_draw"]
-        placed = materialize(self._placed(docs).select(*columns))
+        measures = self.measures if docs is None else _measures(docs, self.dimensions)
+        placed = materialize(self._placed(measures).select("doc_id", "size", "text_crc32", "shard", "own_draw"))
         fullest = placed.groupBy("shard").count().agg(F.max("count")).first()[0] or 0
         bucket = F.floor(F.col("own_draw") * max(_LEAST_BUCKETS, math.ceil(fullest / _ROWS_PER_BUCKET)))
         numbered = with_running_totals(placed, ["shard"], bucket, ["own_draw", "doc_id"], slot=F.lit(1))
@@ -65,12 +69,12 @@ class ShardTree:
 
         A shard that is too large for one task is written by several.
         """
-        rows = self._placed(docs).repartitionByRange("shard", "own_draw").sortWithinPartitions("shard", "own_draw")
+        placed = self._placed(_points(docs, self.dimensions))
+        rows = placed.repartitionByRange("shard", "own_draw").sortWithinPartitions("shard", "own_draw")
         fields = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "shard"]
         rows.select(*fields, "shard").write.partitionBy("shard").parquet(path)
 
-    def _placed(self, docs: DataFrame) -> DataFrame:
-        rows = _points(docs, self.dimensions)
+    def _placed(self, rows: DataFrame) -> DataFrame:
         for splits in self.levels:
             rows = _descend(rows, splits)
         return rows
@@ -96,7 +100,8 @@ def fit_shards(
     """
     if (n_shards is None) == (target_bytes is None) or not dimensions:
         raise ValueError("Give at least one dimension, and either n_shards or target_bytes")
-    points = materialize(_points(docs, dimensions).drop("row"))
+    measures = materialize(_measures(docs, dimensions))
+    points = measures.drop("doc_id", "text_crc32")
     boxes = _boxes(points, len(dimensions))
     root = boxes[0] if boxes else None
     if n_shards is None:
@@ -115,7 +120,7 @@ def fit_shards(
             break
         points = materialize(_descend(points, splits))
         boxes = _boxes(points, len(dimensions))
-    return ShardTree(dimensions, n_shards, levels)
+    return ShardTree(dimensions, n_shards, levels, measures)
 
 
 def _points(docs: DataFrame, dimensions: Sequence[Column]) -> DataFrame:
@@ -131,6 +136,12 @@ def _points(docs: DataFrame, dimensions: Sequence[Column]) -> DataFrame:
     )
 
 
+def _measures(docs: DataFrame, dimensions: Sequence[Column]) -> DataFrame:
+    """The points with only the ``doc_id`` and the ``text_crc32`` of their rows."""
+    checksum = F.crc32(F.coalesce(F.col("row.text").cast("string"), F.lit("")))
+    return _points(docs, dimensions).withColumns({"doc_id": F.col("row.doc_id"), "text_crc32": checksum}).drop("row")
+
+
 def _boxes(points: DataFrame, n_dimensions: int) -> list[Row]:
     """For each node with rows, its ``bytes``, its ``longest`` row, and the ``lows`` and ``highs`` of its points."""
     ends = [F.array(*[end(F.col("point")[i]) for i in range(n_dimensions)]) for end in (F.min, F.max)]

@@ -64,6 +64,20 @@ def test_bytes_are_even_and_only_an_outsized_group_is_divided(docs, output):
         assert (written.column_names, written["doc_id"].to_pylist()) == (docs.columns, list(rows.doc_id))
 
 
+def test_a_tree_lists_its_own_rows_without_measuring_them_again(spark, docs):
+    n_reads = spark.sparkContext.accumulator(0)
+
+    @F.udf(returnType="long", useArrow=False)
+    def counted_length(text: str) -> int:
+        n_reads.add(1)
+        return len(text)
+
+    tree = fit_shards(docs, [counted_length("text")], n_shards=2)
+    reads_to_grow, own = n_reads.value, in_order(tree.manifest())
+    assert n_reads.value == reads_to_grow > 0
+    assert own == in_order(tree.manifest(docs))
+
+
 def test_each_split_is_at_the_weighted_median_of_the_widest_dimension(spark):
     # On an 8 by 8 grid, the first column weighs as much as the other seven.
     docs = documents(spark, [(number, "x" * (69 if number % 8 == 0 else 9)) for number in range(64)])
@@ -91,7 +105,7 @@ def test_odd_rows_and_more_shards_than_rows(spark, odd_docs, output):
 @pytest.mark.parametrize("goal", [{"n_shards": 16}, {"target_bytes": 100}])
 def test_no_rows(no_docs, goal, output):
     tree = fit_shards(no_docs, [F.length("text")], **goal)
-    assert tree.manifest(no_docs).collect() == []
+    assert tree.manifest(no_docs).collect() == tree.manifest().collect() == []
     tree.write(no_docs, output)
     assert Path(output, "_SUCCESS").exists() and not list(Path(output).glob("shard=*"))
 
