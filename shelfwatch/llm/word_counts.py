@@ -2,9 +2,11 @@
 
 Words are lower-cased from A to Z, and every text also has one end token. The most common words make up nearly all of
 any text and would be hot keys in a join, so they are broadcast. All others stay in a table, and only a text's words
-that are not among the common ones are shuffled to meet it.
+that are not among the common ones are shuffled to meet it. A long word, such as an address or a line of a script
+without spaces, goes by its SHA-256. So it can be among the common ones too, and their bytes are bounded all the same.
 """
 
+import hashlib
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -25,8 +27,7 @@ SMOOTHING = 0.5
 TALLY = pa.struct({"n_words": pa.int64(), "common_logs": pa.float64(), "other_words": pa.list_(pa.string())})
 
 _SLICE_BYTES = 16 << 20
-# A longer word is never broadcast, which bounds the bytes of the common ones.
-_LONGEST_COMMON = 64
+_LONGEST_WORD = 64
 _COUNTS = pa.schema({"word": pa.string(), "count": pa.int64()})
 
 
@@ -54,8 +55,8 @@ class WordCounts:
         is_end = F.col("word").isNull()
         totals = table.agg(F.sum(F.when(is_end, F.col("count"))), F.sum("count"), F.count("*")).first()
         n_texts, n_tokens, n_distinct = (total or 0 for total in totals)
-        short = table.where(F.octet_length("word") <= _LONGEST_COMMON)
-        common = short.where(F.col("count") >= _least_common_count(short, n_common)).toArrow().combine_chunks()
+        words = table.where(~is_end)
+        common = words.where(F.col("count") >= _least_common_count(words, n_common)).toArrow().combine_chunks()
         return cls(table, common, n_texts, n_tokens, n_distinct)
 
     def score(self, docs: DataFrame, *kept: str) -> DataFrame:
@@ -101,15 +102,23 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([[None], [len(batch)]], _COUNTS)
         for texts in slices(batch[0], _SLICE_BYTES):
             words, counts = pc.ascii_split_whitespace(pc.ascii_lower(texts)).flatten().value_counts().flatten()
-            yield pa.record_batch([words, counts], _COUNTS).filter(pc.not_equal(words, ""))
+            yield pa.record_batch([_shortened(words), counts], _COUNTS).filter(pc.not_equal(words, ""))
+
+
+def _shortened(words: pa.Array) -> pa.Array:
+    """Replace each long word by its digest, after a space so that it equals no other word."""
+    is_long = pc.greater(pc.binary_length(words), _LONGEST_WORD)
+    digests = [f" {hashlib.sha256(word.as_buffer()).hexdigest()}" for word in words.filter(is_long)]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type)) if digests else words
 
 
 def _tally(words: Words, common: pa.Table) -> pa.StructArray:
-    places = pc.index_in(words.distinct, value_set=common["word"])
+    distinct = _shortened(words.distinct)
+    places = pc.index_in(distinct, value_set=common["word"])
     counts = common["count"].take(places).fill_null(0).to_numpy()
     logs = np.log10(1 + counts / SMOOTHING)[words.ids]
     others, borders = np.flatnonzero(logs == 0), words.borders()
     other_borders = pa.array(np.searchsorted(others, borders), pa.int32())
-    other_words = pa.ListArray.from_arrays(other_borders, words.distinct.take(words.ids[others]))
+    other_words = pa.ListArray.from_arrays(other_borders, distinct.take(words.ids[others]))
     columns = [np.diff(borders), np.bincount(words.owners, logs, words.n_texts).astype(float), other_words]
     return pa.StructArray.from_arrays(columns, fields=list(TALLY))

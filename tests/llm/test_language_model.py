@@ -15,6 +15,7 @@ from shelfwatch.llm.attention import PADDING, Network
 from shelfwatch.llm.language_model import LanguageModel, Training
 from shelfwatch.llm.queries import WORD_TOKENIZER
 from shelfwatch.llm.support.tokens import tokenizer_file
+from shelfwatch.llm.support.words import Words
 from shelfwatch.llm.word_counts import WordCounts
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 
@@ -132,6 +133,16 @@ def test_word_scores_are_the_same_whichever_words_are_broadcast(spark, n_common)
     assert np.allclose(found, unigram_scores(texts, texts[::2]), rtol=1e-12)
 
 
+def test_a_long_word_in_every_text_is_never_shuffled_and_rare_long_ones_stay_apart(spark):
+    texts = [f"{'é' * 5000} {'x' * 100}{number // 3}" for number in range(60)]
+    docs = documents(spark, list(enumerate(texts)))
+    counts = WordCounts.of(docs.where("doc_id < 40"), n_common=1)
+    shuffled = counts.tallier()(Words.split(pa.array(texts))).field("other_words").to_pylist()
+    assert [[len(word) for word in words] for words in shuffled] == [[65]] * len(texts)
+    found = [row[1:] for row in sorted(counts.score(docs, "doc_id").collect())]
+    assert np.allclose(found, unigram_scores(texts, texts[:40]), rtol=1e-12)
+
+
 def test_odd_rows_are_scored_one_for_one(odd_docs):
     rows, tokenizer = odd_rows(), tokenizer_file(WORD_TOKENIZER)
     scored = language_model.score_corpus(odd_docs, F.col("doc_id") % 2 == 0, tokenizer, Training(round_ends=(0.5, 1)))
