@@ -81,7 +81,7 @@ class PathRatios:
         trusted = {path for path in paths if trusts[path] >= self.threshold}
         content = {path for path in paths if scores[path] >= least}
         content |= trusted & _beside_headlines(paths, content)
-        content |= trusted & _with_same_tags(paths, content)
+        content |= trusted & (_with_same_tags(paths, content) | _peer_articles(paths, content))
         leftovers = _leftover_headings(paths, content | trusted)
         in_article = _with_descendants(paths, {path for path in paths if path.tag == "article"})
         return "\n".join(self._in_order(page.blocks, content - leftovers, trusted - leftovers, in_article))
@@ -290,6 +290,14 @@ def _with_same_tags(paths: list[TagPath], content: set[TagPath]) -> set[TagPath]
     return {path for path, first in first_alike.items() if first in wanted}
 
 
+def _peer_articles(paths: list[TagPath], content: set[TagPath]) -> set[TagPath]:
+    """The articles beside one of the content whose titles have its rank. A teaser's title is lower, or a link."""
+    titles = [path for path in reversed(paths) if path.tag in HEADINGS and path.chars > path.link_chars]
+    ranks = {title.parent: (title.parent.parent, title.tag) for title in titles if title.parent.tag == "article"}
+    wanted = {rank for article, rank in ranks.items() if article in content}
+    return _with_descendants(paths, {article for article, rank in ranks.items() if rank in wanted})
+
+
 def _lead(opening: list[TagPath]) -> set[TagPath]:
     """Of a headline's path and those that follow it, the ones that share a box with it."""
     boxes = {path for path in opening[0].way_up() if path.parent}

@@ -196,6 +196,12 @@ def test_declared_furniture_of_any_length_leaves_a_declared_article_alone(start_
     assert lines_of("<article><p>ok then</p></article>" + wrapped(f"<p>{COMMENT}" * 500, start_tag)) == ["ok then"]
 
 
+def test_articles_of_equal_rank_stay_together_without_the_teasers_beside_them():
+    titles = ["<h2>Another</h2>", "<h3>A lesser one</h3>", "<h2><a href='/1'>Elsewhere</a></h2>"]
+    others = "".join(f"<article>{title}<p>{TEASER}</p></article>" for title in titles)
+    assert lines_of(f"<article><h2>A headline</h2>{BODY}</article>{others}") == [*EXPECTED, "Another", TEASER]
+
+
 def random_page(rng: random.Random) -> tuple[str, list[str]]:
     """A known article in random wrappers, with random furniture around it and between its parts."""
 
