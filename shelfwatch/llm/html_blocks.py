@@ -26,6 +26,8 @@ FOREIGN = ("math", "svg")
 # Elements and ARIA roles that declare a page's furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+# The elements that a box stands for if it has one of these ARIA roles or microdata properties.
+ARTICLE_ROLES = {"article": "article", "articlebody": "main", "main": "main"}
 # Attributes that tell screen readers and search engines what an element is.
 LABELS = ("aria-label", "itemprop")
 # Words that tell an article's own header from the page's.
@@ -44,7 +46,9 @@ _IMPLIED_ENDS = {
 # A comment, declaration or tag. As in browsers, an unfinished one runs to the end, so reading takes linear time.
 # The standard library's parser takes quadratic time on such pages.
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>])*+)>?)""", re.S
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?"
+    r"""|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>])*+)>?)""",
+    re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.I) for tag in ("script", "style", "textarea", "title")}
@@ -55,6 +59,11 @@ _HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re
 _NUMBERS = re.compile(r"\d+")
 _PAGE_FRAME = frozenset({"html", "head", "body"})
 _ANONYMOUS = frozenset({"article", "div", "form", "td"})
+# On a heading or within a table, these words name a part of the text and not one of the page.
+_TEXT_PARTS = HEADINGS | {"caption", "tfoot", "th", "thead"}
+_PART_WORDS = re.compile("header|footer", re.I)
+# Elements that hold boxes rather than running text.
+_BOXES = frozenset({"", "article", "div", "main", "section"})
 
 
 @dataclass(eq=False)
@@ -94,6 +103,8 @@ class _Element:
     path: TagPath
     is_unread: bool = False
     is_link: bool = False
+    in_article: bool = False
+    is_titled: bool = False
     n_children: int = 0
 
 
@@ -141,13 +152,14 @@ class PageReader:
     def _end(self, tag: str) -> None:
         depth = self._depth(tag)
         # A stray end tag of an inline element must not end the blocks that were opened since its start.
-        if _is_block(tag) or tag in UNREAD or self._open[depth].path is self._open[-1].path:
+        is_step = depth and self._open[depth].path is not self._open[depth - 1].path
+        if is_step or _is_block(tag) or tag in UNREAD or self._open[depth].path is self._open[-1].path:
             self._close_from(depth)
         elif tag == "a":
             self._open[-1].is_link = False
 
     def _add_text(self, source: str) -> None:
-        if source and not self._open[-1].is_unread:
+        if source and not self._open[-1].is_unread and (self._pieces or not source.isspace()):
             self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", source)))
             self._link_chars += len(" ".join(self._pieces[-1].split())) if self._open[-1].is_link else 0
 
@@ -155,18 +167,33 @@ class PageReader:
         outer = self._open[-1]
         element = _Element(tag, outer.path, outer.is_unread or _is_unread(tag, attributes))
         element.is_link = outer.is_link or (tag == "a" and "href" in attributes)
-        if _is_block(tag) and not element.is_unread:
+        if not element.is_unread and (_is_block(tag) or self._is_inline_box(tag, attributes)):
             self._end_block()
             outer.n_children += 1
             element.path = self._step(outer, tag, attributes)
+            element.is_titled = tag == "section" or _names_an_article(attributes.get("class", ""))
+        element.in_article = outer.in_article or element.path.tag in ("article", "main")
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(element)
 
+    def _is_inline_box(self, tag: str, attributes: dict[str, str]) -> bool:
+        """Whether a ``span`` with a plain name of furniture stands between boxes, not in a sentence or a listing."""
+        if tag != "span" or doubt_about(_PART_WORDS.sub("", attributes.get("class", ""))) < html_names.PLAIN:
+            return False
+        return self._open[-1].path.tag in _BOXES and not self._pieces and not self._depth("code")
+
     def _step(self, outer: _Element, tag: str, attributes: dict[str, str]) -> TagPath:
-        is_declared = tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES
+        declared = f"{attributes.get('role', '')} {attributes.get('itemprop', '')}".lower().split()
+        if tag in _BOXES and not outer.in_article:
+            tag = next(filter(None, map(ARTICLE_ROLES.get, declared)), tag)
+        elif tag == "footer" and outer.tag in ("blockquote", "figure"):
+            tag = "figcaption"
+        is_declared = tag in FURNITURE_TAGS or not FURNITURE_ROLES.isdisjoint(declared)
         labels = [plain_name(attributes[name]) for name in LABELS if name in attributes and tag not in HEADINGS]
         names = " ".join([attributes.get("class", ""), tag if "-" in tag else "", *labels]), attributes.get("id", "")
-        roles = is_declared, *_evidence(tag, *names), self._is_article_header(tag, *names)
+        if tag in _TEXT_PARTS or (tag in ("td", "tr") and outer.in_article):
+            names = [_PART_WORDS.sub("", name) for name in names]
+        roles = is_declared, *_evidence(tag, *names), _is_article_header(outer, tag, *names)
         key = (tag, attributes.get("class") or (tag in _ANONYMOUS and outer.n_children), *roles)
         if key not in outer.path.children:
             outer.path.children[key] = TagPath(tag, outer.path, *roles)
@@ -174,12 +201,6 @@ class PageReader:
         outer.path.children[key].elements += 1
         return outer.path.children[key]
 
-    def _is_article_header(self, tag: str, classes: str, identifier: str) -> bool:
-        plain_id = identifier if doubt_about(identifier) == html_names.PLAIN else ""
-        words = {tag, *name_words(f"{classes} {plain_id}")}
-        is_inside = "header" in words and (self._depth("article") or self._depth("main") or words & ARTICLE_WORDS)
-        return bool(is_inside) and tag != "article" and not doubt_about(" ".join(words - {"header"}))
-
     def _depth(self, tag: str) -> int:
         """Where the innermost open element of this kind is, or 0."""
         return depths[-1] if (depths := self._depths.get(tag)) else 0
@@ -207,6 +228,19 @@ def _is_block(tag: str) -> bool:
     return tag in BLOCKS or ("-" in tag and doubt_about(tag) > html_names.MILD)
 
 
+def _names_an_article(classes: str) -> bool:
+    """Whether one of some classes is just a word like "post". Names such as "post-page" are those of whole pages."""
+    return not ARTICLE_WORDS.isdisjoint(classes.lower().split())
+
+
+def _is_article_header(outer: _Element, tag: str, classes: str, identifier: str) -> bool:
+    """Whether an element is the header of an article or of one of its sections, rather than that of the page."""
+    plain_id = identifier if doubt_about(identifier) == html_names.PLAIN else ""
+    words = {tag, *name_words(f"{classes} {plain_id}")}
+    is_inside = "header" in words and (outer.in_article or outer.is_titled or words & ARTICLE_WORDS)
+    return bool(is_inside) and tag != "article" and not doubt_about(" ".join(words - {"header"}))
+
+
 def _evidence(tag: str, classes: str, identifier: str) -> tuple[int, str]:
     """The doubt that an element raises by its class or by being a form, and its id if that raises any."""
     if tag in ("article", "main"):
@@ -218,8 +252,9 @@ def _evidence(tag: str, classes: str, identifier: str) -> tuple[int, str]:
 
 
 def _is_unread(tag: str, attributes: dict[str, str]) -> bool:
-    """Whether an element holds no text, is hidden, or is an advert within a line."""
-    if tag in UNREAD or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+    """Whether an element holds no text, is hidden and not just folded away, or is an advert within a line."""
+    is_hidden = attributes.get("hidden", "until-found").lower() != "until-found"
+    if tag in UNREAD or is_hidden or _HIDING_STYLE.search(attributes.get("style", "")):
         return True
     classes = "" if tag in BLOCKS else attributes.get("class", "")
     return doubt_about(classes) > 0 and bool(name_words(classes) & html_names.ADVERT_WORDS)

@@ -2,7 +2,7 @@
 
 A name is evidence and no proof. "sidebar" leaves little doubt, "content-sidebar-wrap" more, and "side-effects" is
 most likely a topic. So a name counts for more if its telling word has no everyday meaning, and if all its other words
-are those of page layout.
+are those of page layout. Two ambiguous words, as in "cookie-banner", confirm each other.
 """
 
 import re
@@ -46,12 +46,7 @@ def name_words(names: str) -> set[str]:
 @lru_cache(maxsize=4096)
 def doubt_about(names: str) -> int:
     """The doubt that the most telling of some names raises."""
-    doubts = [
-        MILD + 2 * bool(words & FURNITURE_WORDS) + (words <= _KNOWN_WORDS)
-        for words in map(name_words, names.split())
-        if words & FURNITURE_WORDS or words & AMBIGUOUS_WORDS
-    ]
-    return max(doubts, default=0)
+    return max((_doubt(name_words(name)) for name in names.split()), default=0)
 
 
 def plain_name(label: str) -> str:
@@ -60,6 +55,13 @@ def plain_name(label: str) -> str:
     return name if doubt_about(name) == PLAIN else ""
 
 
+def _doubt(words: set[str]) -> int:
+    n_ambiguous, is_all_known = len(words & AMBIGUOUS_WORDS), words <= _KNOWN_WORDS
+    if words & FURNITURE_WORDS:
+        return PLAIN if is_all_known else STRONG
+    return min(MILD + is_all_known * n_ambiguous, STRONG) if n_ambiguous else 0
+
+
 def _parts(word: str) -> tuple[str, ...]:
     if word not in _KNOWN_WORDS:
         for cut in range(2, min(len(word) - 1, _LONGEST_WORD + 1)):

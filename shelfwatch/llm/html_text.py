@@ -12,8 +12,8 @@ paths, and those carry much text and punctuation for each time they occur. Per p
    headline, paths with the same tags are content together, so an article may be dealt into boxes of any size.
 
 Markup that suggests furniture lowers the scores below it, but no name rules anything out. The path whose ratios are the
-best in spite of that is the article, and whatever encloses it is taken for a mere wrapper, however it is named. Only
-where a page declares both its article and its furniture by their tags does the latter not compete.
+best in spite of that is the article, and whatever encloses it is taken for a mere wrapper, however it is named. What
+a page declares by tags and roles weighs more than names: see ``_out_of_contest``.
 """
 
 import math
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwatch.llm.html_blocks import HEADINGS, PageReader, TagPath
-from shelfwatch.llm.html_names import COMMENT_WORDS, MILD, PLAIN, doubt_about, name_words, plain_name
+from shelfwatch.llm.html_names import COMMENT_WORDS, MILD, PLAIN, STRONG, doubt_about, name_words, plain_name
 from shelfwatch.llm.support.tasks import text_function
 
 # Clause and sentence marks of Latin, Chinese and Japanese, Arabic and Devanagari writing.
@@ -74,14 +74,19 @@ class PathRatios:
             scores = self.fused(paths, doubts)
 
         factors, trusts = self._factors(paths, core, doubts), {paths[0]: 1.0}
+        best = scores[core]
         for path in paths[1:]:
             trusts[path] = trusts[path.parent] * factors[path]
-            scores[path] = max(scores[path] * trusts[path], scores[path.parent] * factors[path])
+            # Strongly doubted text that lost against the article does not join it by sheer length.
+            own = min(scores[path], best) if trusts[path] <= self.trust[STRONG] else scores[path]
+            scores[path] = max(own * trusts[path], scores[path.parent] * factors[path])
         least = self.threshold * max(scores.values())
         trusted = {path for path in paths if trusts[path] >= self.threshold}
         content = {path for path in paths if scores[path] >= least}
         content |= trusted & _beside_headlines(paths, content)
         content |= trusted & (_with_same_tags(paths, content) | _peer_articles(paths, content))
+        if not any(path.tag == "h1" for path in content):
+            content |= trusted & _headline_articles(paths)
         leftovers = _leftover_headings(paths, content | trusted)
         in_article = _with_descendants(paths, {path for path in paths if path.tag == "article"})
         return "\n".join(self._in_order(page.blocks, content - leftovers, trusted - leftovers, in_article))
@@ -101,11 +106,7 @@ class PathRatios:
             path: math.sqrt(text[path] * marks[path]) * self.boost ** ((path in under_headline) + (path in in_article))
             for path in paths
         }
-        declared = {path for path in paths if path.is_declared and doubts[path]}
-        if any(path.chars > path.link_chars for path in in_article - _with_descendants(paths, declared)):
-            beside = {path for path in declared if not holds_article[path]}
-            scores |= dict.fromkeys(_with_descendants(paths, beside), 0.0)
-        return scores
+        return scores | dict.fromkeys(_out_of_contest(paths, doubts, in_article, holds_article), 0.0)
 
     def _smoothed(
         self, paths: list[TagPath], in_article: set[TagPath], doubts: Doubts, total: Callable[[TagPath], int]
@@ -211,6 +212,22 @@ def _doubts(paths: list[TagPath]) -> dict[TagPath, int]:
     return doubts
 
 
+def _out_of_contest(paths: list[TagPath], doubts: Doubts, in_article: set[TagPath], articles: Counter) -> set[TagPath]:
+    """The furniture that cannot be the article, by what the page itself declares.
+
+    That is declared furniture, and plainly named furniture on a page that declares its article elsewhere. Either still
+    competes if it holds one of the ``articles``, or a headline while no declared article has text, as it may be a
+    wrapper or lack its end tag. A name alone never outweighs an ``h1``.
+    """
+    plain = {path for path in paths if doubts[path] == PLAIN or (path.is_declared and doubts[path])}
+    has_text = any(path.chars > path.link_chars for path in in_article - _with_descendants(paths, plain))
+    headlines = _subtree_totals(paths, lambda path: path.tag == "h1")
+    landmarks = _subtree_totals(paths, lambda path: path.tag in _LANDMARKS)
+    beside = {path for path in plain if not articles[path] and (has_text or not landmarks[path])}
+    named = {path for path in beside - in_article if in_article and not headlines[path]}
+    return _with_descendants(paths, named | {path for path in beside if path.is_declared})
+
+
 def _is_comment_box(path: TagPath) -> bool:
     """Whether a subheading such as "3 Comments" leads boxes alone. A chapter of that title has paragraphs too."""
     opening, *rest = path.children.values() or [path]
@@ -298,6 +315,13 @@ def _peer_articles(paths: list[TagPath], content: set[TagPath]) -> set[TagPath]:
     return _with_descendants(paths, {article for article, rank in ranks.items() if rank in wanted})
 
 
+def _headline_articles(paths: list[TagPath]) -> set[TagPath]:
+    """The article element that holds the page's only headline. However short it is, it belongs to the text."""
+    headlines = _subtree_totals(paths, lambda path: path.blocks * (path.tag == "h1" and path.chars > path.link_chars))
+    holders = {path for path in paths if path.tag == "article" and headlines[path]}
+    return _with_descendants(paths, holders) if sum(map(headlines.get, holders)) == 1 else set()
+
+
 def _lead(opening: list[TagPath]) -> set[TagPath]:
     """Of a headline's path and those that follow it, the ones that share a box with it."""
     boxes = {path for path in opening[0].way_up() if path.parent}

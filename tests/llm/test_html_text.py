@@ -90,6 +90,15 @@ LAYOUTS = {
     ),
     "comments that only a subheading names": f"<main>{HEADLINE}{BODY}<section><h2>8 Comments</h2>{COMMENTS}</section>",
     "an empty drawing": f"<article>{HEADLINE}<svg viewBox='0 0 1 1'/>{BODY}</article>",
+    "comments in spans": (
+        f"<article>{HEADLINE}{BODY}\n<span class=comment>{COMMENT}</span> <span class=comments><p>{TEASER}</span>"
+    ),
+    "a headline that is named a header": f"<div>{LINKS}</div><div><h1 class=page-header>A headline</h1>{BODY}</div>",
+    "a subheading that is named a header": f"<div>{HEADLINE}{BODY.replace('<h2>', '<h2 class=section-header>')}</div>",
+    "the header of a post": f"<header><h1>Site</h1></header><div class=post><header>{HEADLINE}</header>{BODY}</div>",
+    "the header of a section": f"<header><h1>Site</h1></header><section><header>{HEADLINE}</header>{BODY}</section>",
+    "several roles in capitals": f"<article>{HEADLINE}{BODY}<div role='doc-toc Navigation'><p>{COMMENT}</div>",
+    "markup comments with odd ends": f"<article><!-->{HEADLINE}<!---><!-- gone --!>{BODY}</article>",
     "one comment far longer than the article": f"<div>{HEADLINE}{BODY}<div class=comment><p>{COMMENT * 40}</div></div>",
 }
 
@@ -196,6 +205,47 @@ def test_declared_furniture_of_any_length_leaves_a_declared_article_alone(start_
     assert lines_of("<article><p>ok then</p></article>" + wrapped(f"<p>{COMMENT}" * 500, start_tag)) == ["ok then"]
 
 
+@pytest.mark.parametrize("article", ["article", "main", "div role=main", "div role=article", "div itemprop=articleBody"])
+@pytest.mark.parametrize("furniture", ["aside", "div class=sidebar", "section id=comments"])
+def test_a_declared_article_of_one_word_is_all_of_the_text(article, furniture):
+    for length in (1, 6, 500):
+        assert lines_of(wrapped("<p>word</p>", article) + wrapped(f"<p>{COMMENT}" * length, furniture)) == ["word"]
+
+
+def test_a_notice_does_not_join_a_short_article_by_its_length():
+    assert lines_of(f"<article><p>word</p></article><div class=cookie-banner><p>{COMMENT}</div>") == ["word"]
+
+
+def test_a_plain_name_still_holds_the_story_beside_a_declared_teaser_or_within_the_article():
+    assert lines_of(f"<div class=sidebar>{HEADLINE}{BODY}</div><article><p>Elsewhere.</p></article>") == EXPECTED
+    assert lines_of(f"<main><div class=sidebar>{BODY}</div></main>") == EXPECTED[1:]
+
+
+def test_the_article_with_the_headline_stays_beside_a_far_longer_box():
+    page = f"<article>{HEADLINE}<p>Short.</p></article><div class=x>{BODY * 5}</div>"
+    assert lines_of(page) == [EXPECTED[0], "Short.", *EXPECTED[1:] * 5]
+
+
+@pytest.mark.parametrize("rest", ["<aside>", "<footer>", "<div role=dialog>", "<main></main><div class=sidebar>"])
+def test_a_page_of_furniture_alone_has_no_text(rest):
+    assert PathRatios().main_text(f"<nav>{LINKS}</nav>{rest}<p>{COMMENT}<p>{FIRST}") == ""
+
+
+@pytest.mark.parametrize(
+    ("part", "lines"),
+    [
+        ("<table><tr class=header><th>Year<th>Rain<tr class=odd><td>2020<td>3</table>", ["Year", "Rain", "2020", "3"]),
+        ("<blockquote><p>Be brief.</p><footer>A poet</footer></blockquote>", ["Be brief.", "A poet"]),
+        ("<div hidden=until-found><p>Folded away.</p></div>", ["Folded away."]),
+        ("<div><code><span class=comment># Add one.</span></code></div>", ["# Add one."]),
+        ("<div>Their <span class=comment>remark</span> stands.</div>", ["Their remark stands."]),
+    ],
+    ids=["table header", "attribution", "folded section", "listing", "span in a sentence"],
+)
+def test_parts_of_a_text_stay_that_are_marked_up_like_furniture(part, lines):
+    assert lines_of(f"<article>{HEADLINE}{BODY}{part}</article>") == EXPECTED + lines
+
+
 def test_articles_of_equal_rank_stay_together_without_the_teasers_beside_them():
     titles = ["<h2>Another</h2>", "<h3>A lesser one</h3>", "<h2><a href='/1'>Elsewhere</a></h2>"]
     others = "".join(f"<article>{title}<p>{TEASER}</p></article>" for title in titles)
