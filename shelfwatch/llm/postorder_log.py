@@ -7,25 +7,19 @@ nodes of each level. So a position needs no index, and no pointers are stored.
 
 A builder takes an aligned run of leaves, as many as one subtree has, so builders need nothing from each other. Its
 log is one *segment*. The segments' roots are the inputs of the next *tier* of builders, until a tree has one root.
+A builder is one group of an aggregation, of bounded size, so building and proving need no Python on the executors.
 """
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.support.tasks import map_groups
-
 # From the leaf upwards, the digests that stand before and after a node in its run.
 PROOF = "array<struct<before: string, after: string>>"
 
-_PLACE = ["tree", "n_leaves", "tier", "block"]
-_SEGMENT = pa.schema(dict.fromkeys([*_PLACE, "n_inputs", "height"], pa.int64()) | {"log": pa.list_(pa.string())})
-
 
 @dataclass(frozen=True)
 class TreeShape:
@@ -57,8 +51,12 @@ class TreeShape:
 
     def build_tier(self, inputs: DataFrame, tier: int) -> DataFrame:
         """The segments over rows of ``tree``, its ``n_leaves``, and each ``digest`` with its gapless ``index``."""
-        dealt = inputs.withColumns({"tier": F.lit(tier).cast("long"), "block": _div(F.col("index"), self.span)})
-        return map_groups(dealt.select(*_PLACE, "index", "digest"), ["tree", "block"], self._segment, _SEGMENT)
+        blocks = inputs.groupBy("tree", "n_leaves", _div(F.col("index"), self.span).alias("block"))
+        runs = blocks.agg(F.sort_array(F.collect_list(F.struct("index", "digest")))["digest"].alias("digests"))
+        widths = [self.arity ** (tier * self.levels + level) for level in range(self.levels)]
+        height = sum((F.col("n_leaves") > float(width)).cast("long") for width in widths)
+        sizes = {"tier": F.lit(tier).cast("long"), "n_inputs": F.size("digests").cast("long"), "height": height}
+        return runs.withColumns(sizes).withColumn("log", self._appended("digests")).drop("digests")
 
     def roots(self, segments: DataFrame) -> DataFrame:
         """Each segment's root as an input of the next tier, and whether it ``is_final`` for its tree instead."""
@@ -108,15 +106,28 @@ class TreeShape:
             digests = {name: F.transform(side, lambda n: self._node(level, n)) for name, side in sides.items()}
             return F.struct(*[F.array_join(side, "").alias(name) for name, side in digests.items()])
 
-        steps = F.transform(F.slice(F.lit(list(range(self.levels))), 1, F.col("height").cast("int")), step)
+        steps = F.transform(self._lower_levels(), step)
         own_digest = self._node(F.lit(0), F.col("index") % self.span)
         return segments.withColumns({"digest": own_digest, "proof": F.concat(steps, "proof")})
 
-    def _segment(self, inputs: pa.RecordBatch) -> pa.RecordBatch:
-        n_leaves, tier = inputs["n_leaves"][0].as_py(), inputs["tier"][0].as_py()
-        height = min(self.height(n_leaves) - tier * self.levels, self.levels)
-        log = append_all(inputs.sort_by("index")["digest"].to_pylist(), height, self.arity)
-        return pa.record_batch([*inputs.select(_PLACE)[:1].columns, [len(inputs)], [height], [log]], _SEGMENT)
+    def _appended(self, digests: str) -> Column:
+        """A builder's log. Each input is a log of its own; a run of logs is joined, and followed by their parent."""
+
+        def completed(run: Column) -> Column:
+            children = F.transform(run, lambda log: F.element_at(log, -1))
+            return F.array_append(F.flatten(run), F.sha2(F.array_join(children, ""), 256))
+
+        def next_level(logs: Column, _: Column) -> Column:
+            firsts = F.sequence(F.lit(1), F.size(logs), F.lit(self.arity))
+            runs = F.transform(firsts, lambda first: F.slice(logs, first, self.arity))
+            return F.transform(runs, completed)
+
+        singles = F.transform(digests, lambda digest: F.array(digest)).cast("array<array<string>>")
+        return F.aggregate(self._lower_levels(), singles, next_level)[0]
+
+    def _lower_levels(self) -> Column:
+        """The levels of the row's segment that lie below its root."""
+        return F.slice(F.lit(list(range(self.levels))), 1, F.col("height").cast("int"))
 
     def _node(self, level: Column, index: Column) -> Column:
         """A node of the row's segment."""
@@ -132,21 +143,6 @@ class TreeShape:
         return F.pow(self.arity, level).cast("long")
 
 
-def append_all(digests: Sequence[str], height: int, arity: int) -> list[str]:
-    """The log of a tree of a given height: each input, followed by the nodes that it completes."""
-    log, open_runs = [], [[] for _ in range(height)]
-    for count, node in enumerate(digests, start=1):
-        log.append(node)
-        for run in open_runs:
-            run.append(node)
-            if len(run) < arity and count < len(digests):
-                break
-            node = hashlib.sha256("".join(run).encode()).hexdigest()
-            log.append(node)
-            run.clear()
-    return log
-
-
 def fold(leaf: Column | str, proof: Column | str) -> Column:
     """The root that a leaf and a proof lead to."""
     return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))

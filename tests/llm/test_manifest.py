@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.manifest import FIELDS, Manifest
-from shelfwatch.llm.postorder_log import TreeShape, append_all, proof_digest
+from shelfwatch.llm.postorder_log import TreeShape, proof_digest
 from tests.llm.corpora import documents, in_order
 from tests.llm.merkle_trees import digest, folded, leaf_of, levels_of, proven
 
@@ -33,11 +33,13 @@ def postorder(levels: list[list[str]], arity: int, level: int, index: int = 0) -
 
 
 @pytest.mark.parametrize("arity", [2, 3, 5])
-def test_a_builder_writes_its_tree_in_postorder(arity):
+def test_a_builder_writes_its_tree_in_postorder(spark, arity):
+    trees = spark.range(1, 90).selectExpr("id AS tree", "id AS n_leaves", "explode(sequence(id - 1, 0)) AS index")
+    inputs = trees.withColumn("digest", F.sha2(F.col("index").cast("string"), 256))
+    logs = dict(TreeShape(arity, levels=7).build_tier(inputs, 0).select("n_leaves", "log").collect())
     for n_leaves in range(1, 90):
         levels = levels_of([digest(str(number)) for number in range(n_leaves)], arity)
-        expected = [node for _, node in postorder(levels, arity, len(levels) - 1)]
-        assert append_all(levels[0], TreeShape(arity).height(n_leaves), arity) == expected
+        assert logs[n_leaves] == [node for _, node in postorder(levels, arity, len(levels) - 1)]
 
 
 @pytest.mark.parametrize("shape", [TreeShape(3, 1), TreeShape(2, 3)], ids=str)
