@@ -5,11 +5,16 @@ their distance. There is one head, so the key projection is part of the query's,
 the mixing. The next token is predicted in two steps, first its class and then the token within the class (Goodman,
 "Classes for fast maximum entropy training", 2001). That is an exact distribution over the whole vocabulary at a
 small fraction of the cost of one softmax. Logits and logarithms are to base 2, whose powers are the cheapest.
+
+A batch's states have a row for each unit and a column for each position, window after window. The network is narrow,
+so only such long rows keep the processor's vector units busy.
 """
 
 import math
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate, pairwise, repeat
 
 import numpy as np
@@ -17,10 +22,14 @@ import numpy as np
 # A position without a token. As a target it counts for nothing, and as an input it reads like the last token.
 PADDING = -1
 
-# Logits are cut off here, so that their exponentials and the sums of those stay within single precision.
-_LOGIT_LIMIT = 45.0
+# A logit counts as at most this far below the highest of its softmax, so that its power stays within single precision.
+_LOGIT_RANGE = 120.0
 # A softmax takes so many logits at a time, which stay in the processor's cache.
 _LOGITS_PER_STEP = 1 << 16
+# So does the attention of this many windows. In scoring, the softmaxes of many such runs are taken together.
+_WINDOWS_PER_STEP = 250
+# Vector instructions are quickest on rows that start with a cache line. It has this many bytes, or columns.
+_LINE_BYTES, _LINE_COLUMNS = 64, 16
 # Without a start, the faint gradient of a token that never comes would move it as far as any other.
 _INITIAL_SQUARES = 0.1
 
@@ -69,38 +78,11 @@ class Network:
 
         Each row of ``targets`` has the tokens that follow the last positions of that row of ``inputs``.
         """
-        (order, choices), outputs = self._choices(targets), self.matrices[-1]
-        hidden = _transposed(self._attend(inputs, targets.shape[1])[-1].take(order, axis=0))
-        total, result = np.zeros(len(order), self.vector.dtype), np.zeros(targets.size)
-        for options, users, chosen in choices:
-            odds, sums = _odds(outputs[options], hidden[:, users])
-            total[users] += np.log2(odds.take(chosen) / sums)
-        result[order] = total
-        return result.reshape(targets.shape)
+        return _without_overflow(self._log_probabilities, inputs, targets)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray) -> "Network":
         """The gradient of minus the sum of the ``log_probabilities``, with a target for every position."""
-        gradient = replace(self, vector=np.zeros_like(self.vector))
-        _, query, value, *_ = self.matrices
-        d_embeddings, d_query, d_value, d_distances, *_ = gradient.matrices
-        embedded, queries, attention, scales, mixed, hidden = self._attend(inputs, self.window)
-
-        d_own = self._back_through_outputs(hidden, targets, gradient)
-        d_own *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
-        d_value[:] = mixed.reshape(hidden.shape).T @ d_own
-        d_own = d_own.reshape(embedded.shape)
-        d_sums = d_own @ _transposed(value)
-        d_sums *= scales
-        d_logits = embedded @ np.multiply(d_sums.mT, math.log(2), order="C")
-        d_logits -= math.log(2) * _row_sums(np.multiply(d_sums, mixed, out=mixed)).reshape(len(inputs), 1, -1)
-        d_logits *= attention
-        d_distances[:, 0] = np.bincount(self._distances.clip(0).ravel(), d_logits.sum(axis=0).ravel())
-        d_queries = d_logits.mT @ embedded
-        d_query[:] = embedded.reshape(hidden.shape).T @ d_queries.reshape(hidden.shape)
-        for left, right in ((d_queries, _transposed(query)), (attention, d_sums), (d_logits, queries)):
-            d_own += np.matmul(left, right, out=mixed)
-        np.add.at(d_embeddings.ravel(), self._embedding_cells.take(inputs, axis=0).ravel(), d_own.ravel())
-        return gradient
+        return replace(self, vector=_without_overflow(self._gradient, inputs, targets))
 
     def initial_squares(self) -> np.ndarray:
         """What ``descend`` starts from."""
@@ -117,67 +99,138 @@ class Network:
             matrix -= np.multiply(steps, slope, out=steps)
             first += len(matrix)
 
-    def _attend(self, inputs: np.ndarray, n_queries: int) -> tuple[np.ndarray, ...]:
+    def _log_probabilities(self, inputs: np.ndarray, targets: np.ndarray, shift: bool) -> np.ndarray:
+        (order, choices), outputs = self._choices(targets), self.matrices[-1]
+        runs = np.split(inputs, range(_WINDOWS_PER_STEP, len(inputs), _WINDOWS_PER_STEP))
+        hidden = np.concatenate([self._attend(run, targets.shape[1], shift)[-1] for run in runs], axis=1)
+        in_order, result = hidden.take(order, axis=1, mode="wrap"), np.zeros(targets.size)
+        (own_odds, sums), room = np.ones((2, 2, len(order)), hidden.dtype), self._room_for_logits()
+        for level, options, users, chosen in choices:
+            odds = _powers(_product_in(room, outputs[options], in_order[:, users]), shift)
+            odds.take(chosen, out=own_odds[level, users], mode="wrap")
+            np.matmul(self._ones[options], odds, out=sums[level, users])
+        total = np.log2(own_odds / sums).sum(axis=0)
+        result[order] = total
+        return result.reshape(targets.shape)
+
+    def _gradient(self, inputs: np.ndarray, targets: np.ndarray, shift: bool) -> np.ndarray:
+        gradient, windows = replace(self, vector=np.zeros_like(self.vector)), partial(_by_window, len(inputs))
+        _, query, value, *_ = self.matrices
+        d_embeddings, d_query, d_value, d_distances, d_outputs = gradient.matrices
+        keys, queries, attention, scales, mixed, hidden = self._attend(inputs, self.window, shift)
+
+        d_own = self._back_through_outputs(hidden, targets, d_outputs, shift)
+        d_own *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        d_value[:] = mixed @ d_own.T
+        # The last row is for the sum of the attention, which the keys' constant unit mixed.
+        d_sums = self._empty(*keys.shape)
+        _project(value, d_own, d_sums[:-1])
+        d_sums[-1] = -_column_sums(np.multiply(d_sums[:-1], mixed, out=mixed))
+        d_sums *= scales
+        d_logits = np.matmul(windows(keys).mT, windows(d_sums * math.log(2)), out=self._empty(*attention.shape))
+        d_logits *= attention
+        by_place = _column_sums(d_logits.reshape(len(inputs), -1))
+        d_distances[:, 0] = np.bincount(self._distances.clip(0).ravel(), by_place)
+        d_queries, term = hidden, mixed
+        np.matmul(windows(keys[:-1]), d_logits, out=windows(d_queries))
+        d_query[:] = keys[:-1] @ d_queries.T
+        d_own += _project(query, d_queries, term)
+        for states, weights in ((d_sums[:-1], attention), (queries, d_logits)):
+            np.matmul(windows(states), weights.mT, out=windows(term))
+            d_own += term
+        tokens = inputs.ravel().astype(np.intp)
+        for d_unit, by_position in zip(d_embeddings.T, d_own, strict=True):
+            np.add.at(d_unit, tokens, by_position)
+        return gradient.vector
+
+    def _attend(self, inputs: np.ndarray, n_queries: int, shift: bool) -> tuple[np.ndarray, ...]:
         """The steps up to the hidden state of each window's last positions.
 
         Attention is by window, key and query. It is not normalized itself, but what it mixes is, by ``scales``.
+        Its sums come with the mixing, from a constant last unit of the keys.
         """
         embeddings, query, value, distances, _ = self.matrices
-        embedded, behind = embeddings.take(inputs, axis=0), self._distances[:, -n_queries:]
-        queries = embedded[:, -n_queries:] @ query
-        attention = embedded @ _transposed(queries)
-        attention += distances.take(behind)
-        attention = _exponentials(attention)
-        attention *= (behind >= 0).astype(attention.dtype)
-        scales, mixed = (1 / _column_sums(attention)).repeat(self.width).reshape(queries.shape), attention.mT @ embedded
+        windows, behind = partial(_by_window, len(inputs)), self._distances[:, -n_queries:]
+        embedded, keys = embeddings.take(inputs, axis=0), self._empty(self.width + 1, inputs.size)
+        keys[:-1], keys[-1] = embedded.reshape(-1, self.width).T, 1
+        own = keys[:-1].reshape(self.width, *inputs.shape)[..., -n_queries:].reshape(self.width, -1)
+        queries = _project(query.T, own, self._empty(*own.shape))
+        logits = np.matmul(embedded, windows(queries), out=self._empty(*inputs.shape, n_queries))
+        biases = np.where(behind < 0, -np.inf, distances.take(behind))
+        if shift:
+            attention = _powers(logits + biases, shift) * (behind >= 0)
+        else:
+            attention = np.multiply(_powers(logits, shift), np.exp2(biases), out=logits)
+        sums = self._empty(self.width + 1, own.shape[1])
+        np.matmul(windows(keys), attention, out=windows(sums))
+        mixed, scales = sums[:-1], 1 / sums[-1]
         mixed *= scales
-        hidden = mixed @ value
-        hidden += embedded[:, -n_queries:]
-        hidden = np.tanh(hidden, out=hidden).reshape(-1, self.width)
+        hidden = _project(value.T, mixed, self._empty(*own.shape))
+        hidden += own
+        np.tanh(hidden[:-1], out=hidden[:-1])
         # A constant unit gives the outputs their biases.
-        hidden[:, -1] = 1
-        return embedded, queries, attention, scales, mixed, hidden
+        hidden[-1] = 1
+        return keys, queries, attention, scales, mixed, hidden
 
-    def _back_through_outputs(self, hidden: np.ndarray, targets: np.ndarray, gradient: "Network") -> np.ndarray:
+    def _back_through_outputs(
+        self, hidden: np.ndarray, targets: np.ndarray, d_outputs: np.ndarray, shift: bool
+    ) -> np.ndarray:
         """Fill in the gradient of the outputs, and return that of the hidden states."""
-        (order, choices), outputs, d_outputs = self._choices(targets), self.matrices[-1], gradient.matrices[-1]
-        in_order = hidden.take(order, axis=0)
-        by_unit, d_in_order = _transposed(in_order), np.zeros((len(order) + 1, self.width), hidden.dtype)
-        for options, users, chosen in choices:
-            d_logits, sums = _odds(outputs[options], by_unit[:, users])
-            d_logits *= 1 / sums
-            d_logits.put(chosen, d_logits.take(chosen) - 1)
-            d_outputs[options] += d_logits @ in_order[users]
-            d_in_order[users] += d_logits.T @ outputs[options]
-        # Padding takes the extra row, which has stayed 0.
-        places = np.full(len(hidden), len(order))
+        (order, choices), outputs = self._choices(targets), self.matrices[-1]
+        in_order = hidden.take(order, axis=1, mode="wrap")
+        d_in_order, room = np.zeros((2, self.width, len(order) + 1), hidden.dtype), self._room_for_logits()
+        # The softmaxes are normalized through the states, of which a column has fewer than it has logits.
+        sums = np.ones((2, 1, len(order) + 1), hidden.dtype)
+        for level, options, users, chosen in choices:
+            weights, states = outputs[options], in_order[:, users]
+            d_logits = _powers(_product_in(room, weights, states), shift)
+            room[chosen] -= np.matmul(self._ones[options], d_logits, out=sums[level, 0, users])
+            d_outputs[options] += d_logits @ (states / sums[level, :, users]).T
+            np.matmul(weights.T, d_logits, out=d_in_order[level, :, users])
+        d_in_order /= sums
+        # Padding takes the extra column, which has stayed 0.
+        places = np.full(hidden.shape[1], len(order))
         places[order] = np.arange(len(order))
-        return d_in_order.take(places, axis=0)
+        return np.add(*d_in_order).take(places, axis=1, mode="wrap")
 
-    def _choices(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice, np.ndarray]]]:
+    def _choices(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice, slice, np.ndarray]]]:
         """The flat positions that have a target, ordered by its class, and the softmaxes that they go through.
 
-        A softmax has its rows of the outputs, its run of those positions, and their targets' places in its logits.
+        A softmax has its level, which is 0 for the class and 1 for the token, its rows of the outputs, its run of
+        those positions, and their targets' places in its logits.
         """
         flat, n_classes = targets.ravel(), len(self.class_borders) - 1
         positions = np.flatnonzero(flat != PADDING)
         classes = self._classes.take(flat.take(positions))
         order, sizes = positions.take(classes.argsort(kind="stable")), np.bincount(classes, minlength=n_classes)
-        rows, places = flat.take(order).astype(np.intp) + n_classes, np.arange(len(order))
-        softmaxes = [((0, n_classes), (0, len(order)), np.arange(n_classes).repeat(sizes))]
-        runs = pairwise(accumulate(sizes.tolist(), initial=0))
-        softmaxes += zip(pairwise((n_classes + self.class_borders).tolist()), runs, repeat(rows))
+        wanted = np.arange(n_classes).repeat(sizes), flat.take(order) - self.class_borders[:-1].repeat(sizes)
+        runs, places = pairwise(accumulate(sizes.tolist(), initial=0)), np.arange(len(order))
+        softmaxes = [(0, (0, n_classes), (0, len(order)))]
+        softmaxes += zip(repeat(1), pairwise((n_classes + self.class_borders).tolist()), runs)
         choices = []
-        for (first, last), (start, end), wanted in softmaxes:
-            steps = range(start, end, _LOGITS_PER_STEP // (last - first) + 1) if last - first > 1 else ()
-            for low, high in pairwise([*steps, end]):
-                chosen = (wanted[low:high] - first) * (high - low) + places[: high - low]
-                choices.append((slice(first, last), slice(low, high), chosen))
+        for level, (first, last), (start, end) in softmaxes:
+            n_columns = max(_LOGITS_PER_STEP // (last - first) // _LINE_COLUMNS, 1) * _LINE_COLUMNS
+            for low in range(start, end, n_columns) if last - first > 1 else ():
+                high = min(low + n_columns, end)
+                chosen = wanted[level][low:high] * (high - low)
+                chosen += places[: high - low]
+                choices.append((level, slice(first, last), slice(low, high), chosen))
         return order, choices
 
+    def _empty(self, *shape: int) -> np.ndarray:
+        """An array that starts with a cache line."""
+        n_bytes = math.prod(shape) * self.vector.itemsize
+        memory = np.empty(n_bytes + _LINE_BYTES, np.uint8)
+        return np.ndarray(shape, self.vector.dtype, memory, -memory.ctypes.data % _LINE_BYTES)
+
+    def _room_for_logits(self) -> np.ndarray:
+        most_options = max(len(self.class_borders), np.diff(self.class_borders).max())
+        return self._empty(max(_LOGITS_PER_STEP, _LINE_COLUMNS * most_options))
+
     @cached_property
-    def _embedding_cells(self) -> np.ndarray:
-        return np.arange(self.class_borders[-1] * self.width).reshape(-1, self.width)
+    def _ones(self) -> np.ndarray:
+        """A 1 for each row of the outputs."""
+        return np.ones(len(self.matrices[-1]), self.vector.dtype)
 
     @cached_property
     def _classes(self) -> np.ndarray:
@@ -189,25 +242,37 @@ class Network:
         return np.arange(self.window) - np.arange(self.window)[:, None]
 
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    """In place."""
-    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
-        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+def _without_overflow(compute: Callable[..., np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Logits hardly ever leave the range of their powers, so they are shifted only in a batch where some did."""
+    with suppress(FloatingPointError), np.errstate(all="raise", under="ignore"):
+        if np.isfinite(result := compute(inputs, targets, shift=False)).all():
+            return result
+    return compute(inputs, targets, shift=True)
+
+
+def _powers(logits: np.ndarray, shift: bool) -> np.ndarray:
+    """The numerators of a softmax for each column, in place. With ``shift``, the highest of each is 1."""
+    if shift:
+        logits -= logits.max(axis=-2, keepdims=True)
+        np.maximum(logits, -_LOGIT_RANGE, out=logits)
     return np.exp2(logits, out=logits)
 
 
-def _odds(outputs: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A softmax's numerators and denominators for columns of hidden units."""
-    logits = outputs @ hidden
-    # No unit is beyond 1, so few small weights are quicker to check than their many logits.
-    is_tame = hidden.shape[1] > 8 * len(hidden) and _row_sums(np.abs(outputs)).max() <= _LOGIT_LIMIT
-    odds = np.exp2(logits, out=logits) if is_tame else _exponentials(logits)
-    return odds, _column_sums(odds)
+def _by_window(n_windows: int, states: np.ndarray) -> np.ndarray:
+    """A view by window, unit and position."""
+    return states.reshape(len(states), n_windows, -1).swapaxes(0, 1)
+
+
+def _project(matrix: np.ndarray, states: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """A product in runs of columns that are short enough to be multiplied without first being copied."""
+    step = _LOGITS_PER_STEP // len(matrix)
+    for start in range(0, states.shape[1], step):
+        np.matmul(matrix, states[:, start : start + step], out=out[:, start : start + step])
+    return out
 
 
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    """A copy, with which a product of small matrices is twice as fast as with a view."""
-    return np.ascontiguousarray(matrices.mT)
+def _product_in(room: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.matmul(left, right, out=room[: len(left) * right.shape[1]].reshape(len(left), -1))
 
 
 def _column_sums(matrices: np.ndarray) -> np.ndarray:

@@ -36,7 +36,7 @@ from shelfwatch.sources.workspace import materialize
 IDS = "subword_ids"
 
 _SLICE_BYTES = 4 << 20
-_SCORED_PER_BATCH = 8192
+_SCORED_PER_BATCH = 64_000
 # Batches shrink until a slice of texts makes this many, so that a small corpus gets enough steps too.
 _LEAST_STEPS = 32
 # One task adds up the vectors of about this many others.

@@ -2,9 +2,10 @@
 
 import os
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, batched, chain, groupby, pairwise
+from itertools import accumulate, batched, chain, compress, count, groupby, pairwise
+from operator import not_
 from pathlib import Path
 
 import numpy as np
@@ -84,6 +85,8 @@ class TextTokenizer:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._word_ends = {number for token, number in vocabulary.items() if suffix and token.endswith(suffix)}
         self._memo = WordMemo(self._encode_words)
         if self.encode(pa.array([_PROBE]))[0].as_py() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError("The tokenizer does not encode words independently of each other")
@@ -99,6 +102,21 @@ class TextTokenizer:
         return self._memo.encode(Words.cut(data, borders, cuts[~follows_space]))
 
     def _encode_words(self, words: Iterable[str]) -> Iterable[list[int]]:
+        for batch in batched(words, _WORDS_PER_ARRAY):
+            is_plain = [bool(self._word_ends) and word[0] == " " and word[1:].isalpha() for word in batch]
+            plain = chain.from_iterable(map(self._cut_at_word_ends, batched(compress(batch, is_plain), _WORDS_PER_ROW)))
+            others = self._cut_at_offsets(compress(batch, map(not_, is_plain)))
+            yield from [next(plain if flag else others) for flag in is_plain]
+
+    def _cut_at_word_ends(self, row: Sequence[str]) -> Iterable[list[int]]:
+        """Where each word of letters has just one token that ends a word, the library need not track any offsets."""
+        ids = self._tokenizer.encode_batch_fast(["".join(row)], add_special_tokens=False)[0].ids
+        ends = list(compress(count(1), map(self._word_ends.__contains__, ids)))
+        if len(ends) != len(row):
+            return self._cut_at_offsets(row)
+        return [ids[first:end] for first, end in pairwise([0, *ends])]
+
+    def _cut_at_offsets(self, words: Iterable[str]) -> Iterator[list[int]]:
         """Words that would be cut apart again if put in a row share one call, which halves the library's work."""
         for can_join, run in groupby(words, lambda word: word[0] in " \n" and not word[-1].isspace()):
             for row in batched(run, _WORDS_PER_ROW if can_join else 1):

@@ -51,7 +51,8 @@ class WordCounts:
     def of(cls, docs: DataFrame, n_common: int = 1 << 18) -> "WordCounts":
         """Count the whole ``text`` of every row; null is empty. ``n_common`` only divides the work."""
         partial = map_batches(docs.select(whole_text("text")), _count_words, _COUNTS)
-        table = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
+        # Each slice is summed up already, so a second aggregation before the shuffle would cost more than it saves.
+        table = materialize(partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
         is_end = F.col("word").isNull()
         totals = table.agg(F.sum(F.when(is_end, F.col("count"))), F.sum("count"), F.count("*")).first()
         n_texts, n_tokens, n_distinct = (total or 0 for total in totals)

@@ -4,17 +4,19 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shelfwatch.llm import language_model
 from shelfwatch.llm.attention import PADDING, Network
 from shelfwatch.llm.language_model import LanguageModel, Training
 from shelfwatch.llm.queries import WORD_TOKENIZER
-from shelfwatch.llm.support.tokens import tokenizer_file
+from shelfwatch.llm.support.tokens import TextTokenizer, tokenizer_file
 from shelfwatch.llm.support.words import Words
 from shelfwatch.llm.word_counts import WordCounts
 from tests.llm.corpora import documents, odd_rows, prose, words_of
@@ -73,6 +75,30 @@ def test_the_gradient_equals_finite_differences(network):
     assert network.gradient(inputs, targets).vector == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize("offset", [-300, 300])
+def test_logits_whose_powers_leave_single_precision_change_nothing(network, offset):
+    inputs, targets = np.random.default_rng(2).integers(PADDING, N_TOKENS, (2, 9, WINDOW))
+    expected = network.log_probabilities(inputs, targets), network.gradient(inputs, targets).vector
+    for biased in (-2, -1):
+        moved = replace(network, vector=network.vector.astype(np.float32))
+        moved.matrices[biased][:, -1] += offset
+        assert moved.log_probabilities(inputs, targets) == pytest.approx(expected[0], abs=1e-3)
+        assert moved.gradient(inputs, targets).vector == pytest.approx(expected[1], abs=1e-3)
+
+
+def test_a_large_batch_has_the_summed_gradient_of_its_parts(network):
+    inputs, targets = np.random.default_rng(3).integers(PADDING, N_TOKENS, (2, 20_000, WINDOW))
+    parts = map(network.gradient, np.split(inputs, 100), np.split(targets, 100))
+    assert network.gradient(inputs, targets).vector == pytest.approx(sum(part.vector for part in parts))
+
+
+def test_words_of_letters_that_the_tokenizer_takes_apart_keep_their_own_ids():
+    path, words = tokenizer_file(WORD_TOKENIZER), [" abc", " İstanbul", " it's", " Éclair", " 漢字", " x1", " zebra"]
+    expected = [found.ids for found in Tokenizer.from_file(path).encode_batch(words, add_special_tokens=False)]
+    for start in (0, 2):
+        assert TextTokenizer(Path(path).read_bytes()).encode(pa.array(words[start:])).to_pylist() == expected[start:]
+
+
 @pytest.mark.parametrize("stride", [1, 4, WINDOW])
 def test_overlapping_windows_score_each_token_and_the_end_once(network, stride):
     # Ids 10 to 12 were never seen, and share the last token. The end of a text is token 10.
