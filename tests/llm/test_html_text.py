@@ -205,11 +205,11 @@ def test_declared_furniture_of_any_length_leaves_a_declared_article_alone(start_
     assert lines_of("<article><p>ok then</p></article>" + wrapped(f"<p>{COMMENT}" * 500, start_tag)) == ["ok then"]
 
 
-@pytest.mark.parametrize("article", ["article", "main", "div role=main", "div role=article", "div itemprop=articleBody"])
+@pytest.mark.parametrize("story", ["article", "main", "div role=main", "div role=article", "div itemprop=articleBody"])
 @pytest.mark.parametrize("furniture", ["aside", "div class=sidebar", "section id=comments"])
-def test_a_declared_article_of_one_word_is_all_of_the_text(article, furniture):
+def test_a_declared_article_of_one_word_is_all_of_the_text(story, furniture):
     for length in (1, 6, 500):
-        assert lines_of(wrapped("<p>word</p>", article) + wrapped(f"<p>{COMMENT}" * length, furniture)) == ["word"]
+        assert lines_of(wrapped("<p>word</p>", story) + wrapped(f"<p>{COMMENT}" * length, furniture)) == ["word"]
 
 
 def test_a_notice_does_not_join_a_short_article_by_its_length():

@@ -93,7 +93,8 @@ def test_a_large_batch_has_the_summed_gradient_of_its_parts(network):
 
 
 def test_words_of_letters_that_the_tokenizer_takes_apart_keep_their_own_ids():
-    path, words = tokenizer_file(WORD_TOKENIZER), [" abc", " İstanbul", " it's", " Éclair", " 漢字", " x1", " zebra"]
+    path = tokenizer_file(WORD_TOKENIZER)
+    words = [" abc", " İstanbul", " it's", " Éclair", " 漢字", " x1", " zebra"]
     expected = [found.ids for found in Tokenizer.from_file(path).encode_batch(words, add_special_tokens=False)]
     for start in (0, 2):
         assert TextTokenizer(Path(path).read_bytes()).encode(pa.array(words[start:])).to_pylist() == expected[start:]
