@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.clock import DAY
 from shelfwatch.functions.columns import is_true, or_else
 from shelfwatch.models import linear
+from shelfwatch.operators.partitions import spread
 from shelfwatch.periods import PERIOD, Periods, TimeWindow
 from shelfwatch.plans import catalogue, movements, stock_logs
 from shelfwatch.plans.catalogue import ITEM, PRODUCT
@@ -39,7 +40,11 @@ def _stocked_days(tables: Tables, window: TimeWindow) -> DataFrame:
     """Each item and day of a window that closed with at least one quantum, with its features and outcome."""
     days = TimeWindow(window.start, window.end + HORIZON_DAYS * DAY).by(DAY)
     is_example = (F.col("closing_level") >= F.col("quantum")) & (F.col(PERIOD) < days.count - HORIZON_DAYS)
-    stocked = _item_days(tables, days).where(is_example).join(_hub_days(tables, days), [PRODUCT, PERIOD], "left")
+    tables.count_rows(["product_items", "provider_products", *stock_logs.LOG_OWNERS])
+    n_rows = (tables.row_count("product_items") + tables.row_count("provider_products")) * days.count
+    item_days = spread(_item_days(tables, days).where(is_example), [PRODUCT, PERIOD], n_rows)
+    # A task holds only its share of the hub's days, and the items' days stream past them unsorted.
+    stocked = item_days.join(_hub_days(tables, days).hint("shuffle_hash"), [PRODUCT, PERIOD], "left")
     stock_day = days.first_day().alias("stock_day")
     return linear.with_features(stocked, _features()).select(ITEM, stock_day, "ran_out", "features", PERIOD)
 
@@ -47,7 +52,7 @@ def _stocked_days(tables: Tables, window: TimeWindow) -> DataFrame:
 def _item_days(tables: Tables, days: Periods) -> DataFrame:
     """Each item's days, with what was known at their close and whether the item ran out afterwards."""
     items = catalogue.with_item_quantum(catalogue.item_pairs(tables), tables)
-    levels = catalogue.join_items(movements.daily_levels(tables.stock_history, ITEM, days), items, tables)
+    levels = catalogue.join_items(movements.daily_item_levels(tables, days), items, tables)
     # An item has one row per day here.
     by_day = Window.partitionBy(ITEM).orderBy(PERIOD)
     so_far, last_week = by_day.rowsBetween(Window.unboundedPreceding, 0), by_day.rowsBetween(-6, 0)
@@ -69,7 +74,8 @@ def _item_days(tables: Tables, days: Periods) -> DataFrame:
 def _hub_days(tables: Tables, days: Periods) -> DataFrame:
     level = F.col("closing_level")
     so_far = Window.partitionBy(PRODUCT).orderBy(PERIOD)
-    levels = movements.daily_levels(stock_logs.hub_events(tables), PRODUCT, days)
+    sizes = tables.row_count("hub_history"), tables.row_count("provider_products")
+    levels = movements.daily_levels(stock_logs.hub_events(tables), PRODUCT, days, *sizes)
     return levels.select(PRODUCT, PERIOD, level.alias("hub_level"), F.avg(level).over(so_far).alias("usual_hub_level"))
 
 

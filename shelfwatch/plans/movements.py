@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.clock import DAY, day_of, duration, micros_between, moment, seconds, week_of
 from shelfwatch.functions.columns import or_else
 from shelfwatch.functions.numbers import wide
+from shelfwatch.operators.partitions import spread
 from shelfwatch.operators.timeline import Timeline, preceding
 from shelfwatch.periods import PERIOD, RUN_LAG, Periods, TimeWindow
 from shelfwatch.plans import catalogue, correction, outages, supply
@@ -155,21 +156,36 @@ def stock_cover_vs_shelf_life(tables: Tables, window: TimeWindow) -> DataFrame:
     )
 
 
-def daily_levels(events: DataFrame, key: str, days: Periods) -> DataFrame:
+def daily_levels(events: DataFrame, key: str, days: Periods, n_events: int = 0, n_keys: int = 0) -> DataFrame:
     """The ``closing_level`` and ``last_event`` of each ``key`` of a log, for every day from its first event on.
 
-    ``n_events`` and ``lowest_level`` describe the day's own events; quiet days carry the last level over.
+    The columns ``n_events`` and ``lowest_level`` describe the day's own events; quiet days carry the last level over.
+    The log's rough numbers of events and keys only divide the work. The result is partitioned by ``key``.
     """
     # All earlier events fall into period -1, so a key has at most one row more than there are days.
-    active_days = (
-        events.where(F.col(LEVEL).isNotNull() & (F.col("date_event") < moment(days.window.end)))
-        .groupBy(key, days.index("date_event").alias("active_day"))
+    dated = events.where(F.col(LEVEL).isNotNull() & (F.col("date_event") < moment(days.window.end))).select(
+        key, "date_event", "id", LEVEL, days.index("date_event").alias("active_day")
+    )
+    # A day is first summed up within each part of the input, so a busy key's events never meet in one task.
+    piece = [key, "active_day", "input_part"]
+    pieces = (
+        spread(dated.withColumn("input_part", F.spark_partition_id()), piece, n_events)
+        .groupBy(*piece)
         .agg(
             F.max(F.struct("date_event", "id", LEVEL)).alias("last"),
             F.min(LEVEL).alias("lowest_level"),
             F.count("*").alias("n_events"),
         )
     )
+    active_days = (
+        spread(pieces, [key], n_keys * days.count)
+        .groupBy(key, "active_day")
+        .agg(
+            F.max("last").alias("last"),
+            F.min("lowest_level").alias("lowest_level"),
+            F.sum("n_events").alias("n_events"),
+        )
+    )
     next_active_day = F.lead("active_day", default=days.count).over(Window.partitionBy(key).orderBy("active_day"))
     is_active = F.col(PERIOD) == F.col("active_day")
     return (
@@ -186,10 +202,17 @@ def daily_levels(events: DataFrame, key: str, days: Periods) -> DataFrame:
     )
 
 
+def daily_item_levels(tables: Tables, days: Periods) -> DataFrame:
+    """The :func:`daily_levels` of the items in the stores' log."""
+    sized_by = ["stock_history", "product_items"]
+    tables.count_rows(sized_by)
+    return daily_levels(tables.stock_history, ITEM, days, *map(tables.row_count, sized_by))
+
+
 def daily_stock_snapshot(tables: Tables, window: TimeWindow) -> DataFrame:
     """Each item's closing stock for every day of a window, without gaps from its first event on."""
     days = window.by(DAY)
-    levels = catalogue.join_items(daily_levels(tables.stock_history, ITEM, days), catalogue.item_pairs(tables), tables)
+    levels = catalogue.join_items(daily_item_levels(tables, days), catalogue.item_pairs(tables), tables)
     return levels.select(ITEM, days.first_day().alias("stock_day"), *PAIR, "closing_level", "last_event", "n_events")
 
 
