@@ -92,7 +92,8 @@ def _with_first_needed(events: DataFrame, tables: Tables, name: str, cutoff: dat
         per_owner = among.groupBy(owner).agg(extreme("id").alias(alias))
         per_place = per_owner.join(owners, owner).groupBy(*place).agg(extreme(alias).alias(alias))
         by_owner = materialize(owners.join(per_place, place).select(owner, alias))
-        return lookup_join(events, by_owner, owner, n_owners, "left")
+        return lookup_join(events, by_owner, owner, n_owners, "left", spread_by="id")
 
-    marked = with_extreme_id("first_recent", F.min, events.where(F.col("date_event") >= moment(cutoff)))
+    is_recent = F.col("date_event") >= moment(cutoff)
+    marked = with_extreme_id("first_recent", F.min, events.where(is_recent)).where(~is_true(is_recent))
     return with_extreme_id("first_needed", F.max, marked.where(~is_true(F.col("id") >= F.col("first_recent"))))

@@ -53,14 +53,18 @@ def offer_products(tables: Tables) -> DataFrame:
     return tables.provider_products.select(F.col("id").alias(OFFER), PRODUCT)
 
 
-def join_items(log: DataFrame, per_item: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
-    """Join a log to a few columns that have at most one row per item."""
-    return lookup_join(log, per_item, ITEM, tables.row_count("product_items"), how)
-
-
-def join_offers(log: DataFrame, per_offer: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
-    """Join a log to a few columns that have at most one row per offer."""
-    return lookup_join(log, per_offer, OFFER, tables.row_count("provider_products"), how)
+def join_items(
+    log: DataFrame, per_item: DataFrame, tables: Tables, how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
+    """Join a log to a few columns that have at most one row per item; see :func:`lookup_join`."""
+    return lookup_join(log, per_item, ITEM, tables.row_count("product_items"), how, spread_by)
+
+
+def join_offers(
+    log: DataFrame, per_offer: DataFrame, tables: Tables, how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
+    """Join a log to a few columns that have at most one row per offer; see :func:`lookup_join`."""
+    return lookup_join(log, per_offer, OFFER, tables.row_count("provider_products"), how, spread_by)
 
 
 def sum_over_items(totals: DataFrame, per_item: DataFrame, tables: Tables, keys: Sequence[str]) -> DataFrame:

@@ -68,14 +68,15 @@ def log_since(tables: Tables, name: str, since: datetime | None) -> DataFrame:
 def store_events(tables: Tables, since: datetime | None = None) -> DataFrame:
     """The store events of known products, with their place and its quantum."""
     owners = catalogue.with_pair_quantum(catalogue.known_items(tables), tables)
-    return catalogue.join_items(log_since(tables, "stock_history", since), owners, tables).select(*_EVENT_COLUMNS)
+    log = log_since(tables, "stock_history", since)
+    return catalogue.join_items(log, owners, tables, spread_by="id").select(*_EVENT_COLUMNS)
 
 
 def hub_events(tables: Tables, since: datetime | None = None) -> DataFrame:
     """The hub events of known products, with their place and its quantum."""
-    owners = catalogue.of_known_products(catalogue.offer_products(tables), tables)
+    owners = catalogue.with_hub_quantum(catalogue.of_known_products(catalogue.offer_products(tables), tables), tables)
     log = log_since(tables, "hub_history", since).withColumn(STORE, F.lit(None).cast("bigint"))
-    return catalogue.join_offers(log, catalogue.with_hub_quantum(owners, tables), tables).select(*_EVENT_COLUMNS)
+    return catalogue.join_offers(log, owners, tables, spread_by="id").select(*_EVENT_COLUMNS)
 
 
 def all_events(tables: Tables) -> DataFrame:
@@ -91,7 +92,7 @@ def assortment_events(tables: Tables, since: datetime | None = None, logs: Colle
 
     def events(name: str) -> DataFrame:
         join = catalogue.join_items if LOG_OWNERS[name] == ITEM else catalogue.join_offers
-        return join(log_since(tables, name, since), owners, tables).select(*_EVENT_COLUMNS)
+        return join(log_since(tables, name, since), owners, tables, spread_by="id").select(*_EVENT_COLUMNS)
 
     return reduce(DataFrame.union, map(events, logs))
 
