@@ -104,7 +104,12 @@ def depth_profile(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def shared_time(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], by: Sequence[str] = (), most_per_key: float = math.inf
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str] = (),
+    most_per_key: float = math.inf,
+    n_intervals: int | None = None,
 ) -> DataFrame:
     """Sum the time that each left interval shares with each right interval of its key.
 
@@ -114,7 +119,7 @@ def shared_time(
 
     No pairs are formed. One sweep keeps a clock of the right-hand time that has run so far, and a left interval
     shares what that clock gains between its start and its end. A known bound on a key's intervals, ``most_per_key``,
-    can spare the search for long keys.
+    can spare the search for long keys, and the rough number of all, ``n_intervals``, sizes the tasks.
     """
     both = left.select(*keys, *by, START, END, F.lit(True).alias("is_left")).unionByName(
         right.select(*keys, START, END, F.lit(False).alias("is_left")), allowMissingColumns=True
@@ -123,6 +128,7 @@ def shared_time(
     right_step = F.col("step") - left_step
     now = wide(epoch_micros("at"))
     timeline = Timeline.of(_steps(both, [*keys, "is_left", *by]), keys, ["at", "is_left", *by], 2 * most_per_key)
+    timeline = timeline.sized_for(n_intervals and 2 * n_intervals)
     swept = timeline.scan(running=sum_before(right_step), starts_less_ends=sum_before(right_step * now)).rows()
     clock = F.col("running") * now - F.col("starts_less_ends")
     return swept.groupBy(*keys, *by).agg(

@@ -11,7 +11,7 @@ A pair loses the time in which its store and the hub are both out of stock. Thre
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import DAY, moment, seconds
@@ -20,6 +20,7 @@ from shelfwatch.functions.numbers import wide
 from shelfwatch.operators import intervals
 from shelfwatch.operators.intervals import END, START
 from shelfwatch.operators.joins import OTHER_END, OTHER_START, overlap_join
+from shelfwatch.operators.partitions import spread
 from shelfwatch.periods import PERIOD, Periods, TimeWindow
 from shelfwatch.plans import catalogue, stock_logs
 from shelfwatch.plans.catalogue import PAIR, PRODUCT, STORE
@@ -52,10 +53,18 @@ class Availability:
     def __init__(self, tables: Tables, periods: Periods) -> None:
         self._tables = tables
         self._periods = periods
-        # Only low levels can cost time, and only intervals across a period's border are needed to find last events.
-        matters = is_low() | (periods.index(START) != periods.index(END))
-        events = stock_logs.assortment_events(tables, since=periods.window.start)
-        self._levels = stock_logs.level_intervals(stock_logs.timelines(events), keep=matters)
+        here, there = periods.index(START), periods.index(END)
+        # Only low levels and the time before a place's first event can cost anything.
+        can_cost = is_low() | stock_logs.opens_timeline()
+
+        def is_needed(place: WindowSpec) -> Column:
+            # Other intervals serve to find last events, and only at borders that a late event steps back over.
+            back_to, back_from = F.min(F.when(there < here, there)), F.max(F.when(there < here, here))
+            is_near = (back_to.over(place) < F.greatest(here, there)) & (back_from.over(place) > F.least(here, there))
+            return can_cost | is_near
+
+        timeline = stock_logs.timelines(stock_logs.assortment_events(tables, since=periods.window.start))
+        self._levels = stock_logs.level_intervals(timeline, keep=can_cost | (here != there), needed=is_needed)
         self._store_out = stock_logs.out_intervals(self._levels.where(~at_hub()), periods)
         self._hub_out = stock_logs.hub_out_intervals(self._levels.where(at_hub()), periods)
 
@@ -64,27 +73,30 @@ class Availability:
 
         Active stores that don't carry a product count as fully available.
         """
-        lost = self.lost_time().groupBy(PRODUCT, PERIOD).agg(F.sum("lost_micros").alias("lost_micros"))
+        lost = self.lost_time(every_pair=False).groupBy(PRODUCT, PERIOD).agg(F.sum("lost_micros").alias("lost_micros"))
         psb = available_share("lost_micros", self._periods.micros, catalogue.network_size(self._tables))
         return lost.select(PRODUCT, PERIOD, psb.alias("psb"))
 
-    def lost_time(self) -> DataFrame:
+    def lost_time(self, every_pair: bool = True) -> DataFrame:
         """One row per assortment pair and period, with its ``lost_micros`` and how they come about.
 
         They are ``joint_micros`` times the numbers of quanta that count, ``store_weight`` and ``hub_weight``.
         ``store_basis`` and ``hub_basis`` tell what is known of each side: see :func:`_basis`.
+
+        Sums by product don't need ``every_pair``. Without it, pairs that were plainly in stock are left out, and
+        each product and period has one row with a null store that lost nothing.
         """
         store, hub = F.col("store"), F.col("hub")
         store_weight, hub_weight = _weight(store, store.has_history), _weight(hub, store.has_history)
         # A side that is presumed out covers the whole period, so it shares all of the other side's time.
         joint = (
-            F.when(store_weight * hub_weight == 0, 0)
+            F.when(at_hub() | (store_weight * hub_weight == 0), 0)
             .when(store.is_logged & hub.is_logged, or_else(store.shared_micros, 0))
-            .when(store.is_logged, or_else(store.left_micros, 0))
-            .when(hub.is_logged, or_else(hub.right_micros, 0))
+            .when(store.is_logged, or_else(store.own_micros, 0))
+            .when(hub.is_logged, or_else(hub.own_micros, 0))
             .otherwise(self._periods.micros)
         )
-        return self._sides().select(
+        return self._sides(every_pair).select(
             *PAIR,
             PERIOD,
             _basis(store, store.has_history).alias("store_basis"),
@@ -101,45 +113,62 @@ class Availability:
 
     @cached_property
     def _census(self) -> Row:
-        """The reversed intervals of ``store`` and ``hub``, and the ``most`` intervals of one product and period."""
+        """Intervals: reversed ones of ``store`` and ``hub``, the ``most`` of one product and period, and ``all``."""
         is_reversed = F.col(END) < F.col(START)
         counts = F.count_if(is_reversed & ~at_hub()), F.count_if(is_reversed & at_hub()), F.count("*")
         out = stock_logs.out_intervals(self._levels, self._periods)
         per_product = out.groupBy(PRODUCT, PERIOD).agg(*counts).toDF(PRODUCT, PERIOD, "store", "hub", "most")
-        return per_product.agg(F.sum("store"), F.sum("hub"), F.max("most")).toDF("store", "hub", "most").first()
+        totals = per_product.agg(F.sum("store"), F.sum("hub"), F.max("most"), F.sum("most"))
+        return totals.toDF("store", "hub", "most", "all").first()
+
+    def _most_places(self) -> int:
+        return self._tables.row_count("product_items") + self._tables.row_count("provider_products")
 
-    def _sides(self) -> DataFrame:
-        """For each assortment pair and period, the state and logged times of its ``store`` and of its ``hub``."""
+    def _sides(self, every_pair: bool) -> DataFrame:
+        """For the rows of :meth:`lost_time`, the state and logged times of the ``store`` and of the ``hub``."""
         start, end = self._periods.start(), self._periods.end()
         store_out, hub_out = (intervals.cut_to(out, start, end) for out in (self._store_out, self._hub_out))
-        times = intervals.shared_time(store_out, hub_out, [PRODUCT, PERIOD], [STORE], self._census.most or 0)
-        places = self._states().join(times.withColumn("place", place_key()).drop(*PLACE), ["place", PERIOD], "left")
-        side = F.struct(*[name for name in places.columns if name not in ("place", PERIOD)])
-        # A product has one row per store and one for the hub, which the window hands to the others.
-        hub = F.first(F.when(at_hub(), F.col("side")), ignorenulls=True).over(Window.partitionBy(PRODUCT, PERIOD))
-        return (
-            places.select("place.*", PERIOD, side.alias("side"))
-            .select(*PAIR, PERIOD, F.col("side").alias("store"), hub.alias("hub"))
-            .where(~at_hub())
+        census = self._census
+        times = intervals.shared_time(store_out, hub_out, [PRODUCT, PERIOD], [STORE], census.most or 0, census.all)
+        facts = self._states(every_pair).unionByName(times, allowMissingColumns=True)
+        side = F.struct(
+            is_true(F.bool_or("is_logged")).alias("is_logged"),
+            (~is_true(F.bool_or("lacks_history"))).alias("has_history"),
+            or_else(F.max("n_out_by_last_event"), 0).alias("n_out_by_last_event"),
+            *[F.max(name).alias(name) for name in ("n_quanta", "n_out_without_history", "shared_micros")],
+            F.max(F.when(at_hub(), F.col("right_micros")).otherwise(F.col("left_micros"))).alias("own_micros"),
         )
+        places = spread(facts, [PRODUCT, PERIOD], self._most_places() * self._periods.count).groupBy(*PLACE, PERIOD)
+        # A product has at most one row per store, and one for the hub, which the window hands to the others.
+        hub = F.first(F.when(at_hub(), F.col("store")), ignorenulls=True).over(Window.partitionBy(PRODUCT, PERIOD))
+        sides = places.agg(side.alias("store")).withColumn("hub", hub)
+        return sides.where(~at_hub()) if every_pair else sides
 
-    def _states(self) -> DataFrame:
-        """For each assortment pair and hub and each period: what its log shows, and for how many quanta it is out."""
-        quanta = catalogue.assortment_quanta(self._tables).select(place_key(), "quantum", "copies")
-        has_history = is_true(F.col("position") > 0)
-        level_carried_in = F.when(~has_history, 0).when(F.col(START) <= self._periods.start(), or_else(LEVEL, 0))
-        return (
-            quanta.withColumn(PERIOD, self._periods.each())
-            .join(self._log_summaries(), ["place", PERIOD], "left")
+    def _states(self, every_pair: bool) -> DataFrame:
+        """What a place's log shows in each period in which it may be out, and for how many quanta it is out.
+
+        In all periods, a further row has just the quanta of each hub, and if asked those of every pair.
+        """
+        quanta = catalogue.assortment_quanta(self._tables).withColumn("place", place_key())
+        totals = F.sum("copies").alias("n_quanta"), _quanta_above(F.lit(0)).alias("n_out_without_history")
+        has_no_events = F.col(PERIOD).isNull()
+        lacks_history = has_no_events | (F.col("opens_later") & (F.col("position") <= 0))
+        level_carried_in = F.when(lacks_history, 0).when(F.col(START) <= self._periods.start(), or_else(LEVEL, 0))
+        summaries = spread(self._log_summaries(), ["place"], (self._census.all or 0) + self._most_places())
+        notable = (
+            quanta.join(summaries, "place", "left")
             .groupBy("place", PERIOD)
             .agg(
-                F.bool_or(is_true("is_logged")).alias("is_logged"),
-                F.bool_or(has_history).alias("has_history"),
-                F.sum("copies").alias("n_quanta"),
+                F.bool_or("is_logged").alias("is_logged"),
+                F.bool_or(lacks_history).alias("lacks_history"),
                 _quanta_above(level_carried_in).alias("n_out_by_last_event"),
-                _quanta_above(F.lit(0)).alias("n_out_without_history"),
+                *totals,
             )
+            .withColumn(PERIOD, self._periods.each_between(or_else(PERIOD, 0), or_else(PERIOD, self._periods.count)))
         )
+        listed = (quanta if every_pair else quanta.where(at_hub())).groupBy("place").agg(*totals)
+        states = notable.unionByName(listed.withColumn(PERIOD, self._periods.each()), allowMissingColumns=True)
+        return states.select("place.*", *states.drop("place").columns)
 
     def _log_summaries(self) -> DataFrame:
         """Per place and period: whether an out-of-stock interval ``is_logged``, and the place's last event.
@@ -149,20 +178,29 @@ class Availability:
         position. Late rows make it step back and forth, and then the number is the sum of the positions at which
         it steps forward less those at which it steps back. So the few crossing intervals suffice to find it.
         A last event whose level is sufficient, or that is newer than every period's start, may come out as nulls.
+
+        ``opens_later`` tells that the first event booked is dated after the period, and then ``position`` is exact.
+        A period in which a place is plainly in stock may have no row, but any place with events has one in period 0.
         """
-        here, there, period = self._periods.index(START), self._periods.index(END), F.col(PERIOD)
+        levels = self._levels.withColumns({"here": self._periods.index(START), "there": self._periods.index(END)})
+        here, there, period = F.col("here"), F.col("there"), F.col(PERIOD)
         direction = (here <= period).cast("int") - (there <= period).cast("int")
-        touched = self._periods.each_between(F.least(here, there), F.greatest(here, there))
-        old_enough = self._levels.where(F.col(START) <= moment(self._periods.window.end - self._periods.length))
+        is_first = F.col("position") == 1
+        reach = here, there, F.when(is_first, 0)
+        is_old_enough = F.col(START) <= moment(self._periods.window.end - self._periods.length)
+        carried = self._levels.where(is_low() & is_old_enough).select(PRODUCT, place_key(), "position", START, LEVEL)
         return (
-            self._levels.withColumn(PERIOD, touched)
+            levels.withColumn(PERIOD, self._periods.each_between(F.least(*reach), F.greatest(*reach)))
             .groupBy(*PLACE, PERIOD)
             .agg(
                 F.sum(direction * F.col("position")).alias("position"),
-                F.bool_or(stock_logs.is_out() & (here <= there)).alias("is_logged"),
+                F.bool_or(stock_logs.is_out() & period.between(here, there)).alias("is_logged"),
+                F.bool_or(is_first & (period < here)).alias("opens_later"),
             )
-            .select(place_key(), PERIOD, "position", "is_logged")
-            .join(old_enough.select(place_key(), "position", START, LEVEL), ["place", "position"], "left")
+            .select(PRODUCT, place_key(), PERIOD, "position", "is_logged", "opens_later")
+            # A plain first key spares the join's sort most comparisons of structs.
+            .join(carried, [PRODUCT, "place", "position"], "left")
+            .drop(PRODUCT)
         )
 
 

@@ -5,11 +5,11 @@ the order of booking (their ids), not their times, and each level holds until th
 that is booked late therefore leaves a reversed interval before it.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import moment
@@ -102,13 +102,20 @@ def timelines(events: DataFrame) -> Timeline:
     return Timeline.of(events.withColumnRenamed("date_event", START), PLACE, ["id"])
 
 
-def level_intervals(timeline: Timeline, keep: Column) -> DataFrame:
-    """Turn events into intervals and materialize those for which ``keep`` is true.
+def opens_timeline() -> Column:
+    """For the conditions of :func:`level_intervals`: whether an event is the first that was booked at its place."""
+    return F.col("n_earlier") == 0
+
+
+def level_intervals(
+    timeline: Timeline, keep: Column, needed: Callable[[WindowSpec], Column] | None = None
+) -> DataFrame:
+    """Turn events into intervals and materialize those for which ``keep`` is true; see :meth:`Timeline.extract`.
 
     The last interval of a place has no end. ``position`` numbers all events of a place from 1, kept or not.
     """
-    kept = timeline.extract(keep, date_end=following(START), position=sum_before(F.lit(1)))
-    return kept.withColumn("position", F.col("position") + 1)
+    kept = timeline.extract(keep, needed, date_end=following(START), n_earlier=sum_before(F.lit(1)))
+    return kept.withColumn("position", F.col("n_earlier") + 1).drop("n_earlier")
 
 
 def out_intervals(levels: DataFrame, periods: Periods) -> DataFrame:

@@ -13,9 +13,10 @@ from shelfwatch import Tables, TimeWindow, limits
 from shelfwatch.functions.clock import DAY
 from shelfwatch.plans import availability, sale_share, stock_logs, table_functions
 from shelfwatch.plans.availability import Availability, availability_breakdown, availability_score
+from shelfwatch.reporting_calendar import REPORT_WINDOW
 from tests.compare import assert_same_rows, defined_rows
 from tests.networks import Network, day
-from tests.plans import recorded_queries
+from tests.plans import recorded_queries, shuffled_rows
 
 WINDOW = TimeWindow(day(1), day(11))
 OUT_ALL_ALONG = ((-5, 0),)
@@ -157,3 +158,25 @@ def test_scores_are_identical_to_the_last_bit_however_the_rows_are_partitioned(s
         return sorted(availability_score(Tables.from_folder(session, messy_folder), WINDOW).collect())
 
     assert scores(1) == scores(37)
+
+
+def test_daily_scores_shuffle_no_row_for_a_day_on_which_a_pair_is_plainly_in_stock(spark, tmp_path):
+    network, n_stores, n_days = Network(), 40, 50
+    product, item, _ = network.stocked_product()
+    network.store_levels(item, (0, 5), (10, 0), (11, 5))
+    for store in (2, *[network.add("store_points", isactive=True) for _ in range(n_stores - 2)]):
+        network.store_levels(network.item(product, store), *[(number + 0.5, 5) for number in range(n_days)])
+    tables, scores = Tables.from_folder(spark, network.write(tmp_path)), {}
+
+    def score() -> None:
+        daily = availability.availability_daily(tables, TimeWindow(day(1), day(1 + n_days)))
+        scores.update(daily.select("score_day", "psb").collect())
+
+    # The log is shuffled once, and everything else is less than one row per pair and day.
+    assert sum(shuffled_rows(spark, score)) < len(network.rows["stock_history"]) + n_stores * n_days
+    assert scores == {day(number).date(): 97.5 if number == 10 else 100 for number in range(1, 1 + n_days)}
+
+
+def test_daily_scores_of_uncut_timelines_with_many_late_events_match_their_definition(messy, messy_folder):
+    expected = defined_rows(messy_folder, "availability_daily")
+    assert_same_rows(availability.availability_daily(messy, REPORT_WINDOW), expected)
