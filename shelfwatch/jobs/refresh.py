@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.clock import WEEK
-from shelfwatch.periods import TimeWindow
+from shelfwatch.periods import Periods, TimeWindow
 from shelfwatch.plans import catalogue
 from shelfwatch.plans.availability import Availability
 from shelfwatch.plans.catalogue import ITEM, OFFER, PRODUCT
@@ -46,8 +46,9 @@ class WeeklyScores:
     def refresh(self, tables: Tables) -> None:
         """Take in the events that were added to the logs since the last refresh.
 
-        Only products with new events are scored again, but in all weeks: a late event can restate any of them.
-        After a change to the catalogue all products are, and those that have left the assortment are removed.
+        Only products with new events are scored again, from the week of the earliest new event on, however late
+        that was booked. After a change to the catalogue all products and weeks are, and products that have left
+        the assortment are removed.
         """
         taken, known_catalogue = self.highest_ids(), self._table.notes().get("catalogue")
         available = {name: getattr(tables, name).agg(F.max("id")).first()[0] for name in LOGS}
@@ -58,9 +59,10 @@ class WeeklyScores:
             raise ValueError(f"The logs end at the ids {available}, but the scores already cover {taken}")
 
         if current_catalogue == known_catalogue:
-            scores = self._scores(tables.for_products(materialize(_products_with_new_events(tables, taken))))
+            changed = tables.for_products(materialize(_products_with_new_events(tables, taken)))
+            scores = self._scores(changed, self._weeks_changed_by(_new_events(tables, taken)))
         else:
-            scores = self._scores(tables).join(self.read().drop("psb"), self._table.key, "full")
+            scores = self._scores(tables, self._weeks).join(self.read().drop("psb"), self._table.key, "full")
         notes = {"window": str(self._weeks.window), "highest_ids": available, "catalogue": current_catalogue}
         self._table.upsert(scores, remove=F.col("psb").isNull(), **notes)
 
@@ -73,8 +75,19 @@ class WeeklyScores:
             self.refresh(tables.replace(**logs))
         self.refresh(tables)
 
-    def _scores(self, tables: Tables) -> DataFrame:
-        return Availability(tables, self._weeks).scores().withColumn("week_start", self._weeks.first_day())
+    def _scores(self, tables: Tables, weeks: Periods) -> DataFrame:
+        return Availability(tables, weeks).scores().withColumn("week_start", weeks.first_day())
+
+    def _weeks_changed_by(self, new: Tables) -> Periods:
+        """The weeks from that of the earliest new event on, and at least the last.
+
+        New events come last in their timelines. So in a week that ends before all of them, they neither shorten an
+        interval nor change which event is the last.
+        """
+        times = DataFrame.union(*[getattr(new, name).select("date_event") for name in LOGS])
+        earliest = times.agg(self._weeks.index(F.min("date_event"))).first()[0]
+        first, window = min(max(earliest, 0), self._weeks.count - 1), self._weeks.window
+        return TimeWindow(window.start + first * WEEK, window.end).by(WEEK)
 
 
 def _is_ahead(ids: HighestIds, others: HighestIds) -> bool:

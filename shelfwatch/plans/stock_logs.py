@@ -51,13 +51,13 @@ def log_since(tables: Tables, name: str, since: datetime | None) -> DataFrame:
     Events booked before the first one that is dated from that time on are all older and come first in their
     timelines. So only the last of them at each place can hold into that time or be a place's last event, and
     leaving out the others moves positions and counts of events alike. This holds however late events are booked.
-    It turns sorting a long past into one aggregation, and is done if the past is most of the log.
+    It turns sorting a long past into one aggregation, and is done if the past is over a quarter of the log.
     """
     log, limit = getattr(tables, name), LONGEST_PAST.of(tables.spark)
     if since is None or tables.row_count(name) <= limit:
         return log
     first_id, n_recent = log.where(F.col("date_event") >= moment(since)).agg(F.min("id"), F.count("*")).first()
-    if tables.row_count(name) - n_recent <= max(limit, n_recent):
+    if tables.row_count(name) - n_recent <= max(limit, n_recent / 3):
         return log
     is_past = F.lit(True) if first_id is None else F.col("id") < first_id
     last = [F.max_by(column, "id").alias(column) for column in ("id", "date_event", LEVEL)]

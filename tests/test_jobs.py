@@ -208,6 +208,21 @@ def test_a_refresh_restates_only_the_products_with_new_events(spark, tmp_path, o
         WeeklyScores(spark, output, REPORT_WINDOW).refresh(after)
 
 
+def test_a_refresh_restates_only_the_weeks_from_its_earliest_new_event_on(spark, tmp_path, output):
+    network, scores = Network(), WeeklyScores(spark, output, TimeWindow(day(1), day(22)))
+    _, item, offer = network.stocked_product()
+    network.store_levels(item, (0, 0))
+    scores.refresh(Tables.from_folder(spark, network.write(tmp_path / "before")))
+    earlier_writes = writes(output)
+
+    network.store_levels(item, (20, 5))
+    network.hub_levels(offer, (11.5, 5))
+    scores.refresh(Tables.from_folder(spark, network.write(tmp_path / "after")))
+    (new_write,) = writes(output) - earlier_writes
+    assert sorted(pq.read_table(new_write)["week_start"].to_pylist()) == [day(8).date(), day(15).date()]
+    assert [row.psb for row in scores.read().orderBy("week_start").collect()] == [50, 100, 100]
+
+
 def test_catching_up_after_the_tables_grew_unevenly_equals_a_fresh_run(spark, messy, messy_folder, output):
     def first_part(name: str, share: float):
         return getattr(messy, name).where(F.col("id") <= share * messy.row_count(name))
