@@ -44,17 +44,22 @@ def split_by_period(intervals: DataFrame, periods: Periods) -> DataFrame:
 
 
 def merge(
-    intervals: DataFrame, keys: Sequence[str], weight: str | None = None, most_per_key: float = math.inf
+    intervals: DataFrame,
+    keys: Sequence[str],
+    weight: str | None = None,
+    most_per_key: float = math.inf,
+    n_intervals: int | None = None,
 ) -> DataFrame:
     """Merge the intervals of a key that overlap or touch, and count them in ``n_intervals``.
 
     The intervals must have a positive length. One that stands for several gives their number in ``weight``. A
-    known bound on a key's intervals, ``most_per_key``, can spare the search for long keys.
+    known bound on a key's intervals, ``most_per_key``, can spare the search for long keys, and one on all of them,
+    ``n_intervals``, sizes the tasks.
     """
     count = F.count("*") if weight is None else F.sum(weight)
     by_start = intervals.groupBy(*keys, START).agg(F.max(END).alias(END), count.alias("n_intervals"))
     opening = F.when(F.col("reach").isNull() | (F.col(START) > F.col("reach")), F.col(START))
-    timeline = Timeline.of(by_start, keys, [START], most_per_key)
+    timeline = Timeline.of(by_start, keys, [START], most_per_key).sized_for(n_intervals)
     scanned = timeline.scan(reach=max_before(END)).scan(opened=max_before(opening))
     return (
         scanned.rows()

@@ -31,12 +31,15 @@ MIN_IN_STOCK_PART = 0.5
 SMOOTHING = 0.2
 
 
-def level_changes(tables: Tables, until: datetime | None = None) -> DataFrame:
-    """The store events that have a level, with their item's ``previous_level`` and the ``change`` from it."""
+def level_changes(tables: Tables, until: datetime | None = None, segment: str | None = None) -> DataFrame:
+    """The store events that have a level, with their item's ``previous_level`` and the ``change`` from it.
+
+    For ``segment``, see :meth:`Timeline.rows`.
+    """
     events = tables.stock_history.where(F.col(LEVEL).isNotNull())
     if until is not None:
         events = events.where(F.col("date_event") < moment(until))
-    linked = Timeline.of(events, [ITEM], ["date_event", "id"]).scan(previous_level=preceding(LEVEL)).rows()
+    linked = Timeline.of(events, [ITEM], ["date_event", "id"]).scan(previous_level=preceding(LEVEL)).rows(segment)
     return linked.withColumn("change", or_else(F.col(LEVEL).cast("bigint") - F.col("previous_level"), 0))
 
 
@@ -61,8 +64,14 @@ def units_written_off() -> Column:
 
 def outflow(tables: Tables, periods: Periods, keys: Sequence[str]) -> DataFrame:
     """The ``units_sold`` and ``units_written_off`` in each period with events, by product, store or both."""
-    changes = level_changes(tables, until=periods.window.end).where(periods.window.contains("date_event"))
-    per_item = changes.groupBy(ITEM, periods.index("date_event").alias(PERIOD)).agg(units_sold(), units_written_off())
+    # A busy item keeps one sum per segment, since the items are added up afterwards anyway.
+    per_item = (
+        level_changes(tables, until=periods.window.end, segment="segment")
+        .where(periods.window.contains("date_event"))
+        .groupBy(ITEM, "segment", periods.index("date_event").alias(PERIOD))
+        .agg(units_sold(), units_written_off())
+        .drop("segment")
+    )
     return catalogue.sum_over_items(per_item, catalogue.item_pairs(tables), tables, [*keys, PERIOD])
 
 
@@ -98,33 +107,48 @@ def smoothed_demand_rate(tables: Tables, window: TimeWindow) -> DataFrame:
     """Each assortment pair's daily demand at the end of a window, smoothed exponentially over its days.
 
     A day's sales are scaled up to a full day in stock, and days that were mostly out of stock are skipped.
+
+    The rate is a weighted sum in which an observation fades once for each later one. Days without sales add nothing
+    to it, so only days with sales or outages need a row.
     """
     days = window.by(DAY)
-
-    def by_day(rows: DataFrame, measure: str) -> DataFrame:
-        # One entry per day of the window at most.
-        entries = F.collect_list(F.struct(PERIOD, F.col(measure).cast("double")))
-        return rows.groupBy(*PAIR).agg(F.map_from_entries(entries).alias(measure))
-
-    def observation(day: Column) -> Column:
-        in_stock = (days.micros - or_else(F.try_element_at("out_micros", day), 0)) / days.micros
-        return F.when(in_stock >= MIN_IN_STOCK_PART, or_else(F.try_element_at("units_sold", day), 0) / in_stock)
-
-    def smooth(rate: Column, observed: Column) -> Column:
-        return F.coalesce((1 - SMOOTHING) * rate + SMOOTHING * observed, observed)
-
-    observations = F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(days.count - 1)), observation))
-    return (
-        catalogue.assortment_pairs(tables)
-        .join(by_day(outflow(tables, days, PAIR), "units_sold"), PAIR, "left")
-        .join(by_day(outages.out_time(tables, days, PAIR), "out_micros"), PAIR, "left")
-        .withColumn("observations", observations)
-        .select(
-            *PAIR,
-            F.size("observations").cast("bigint").alias("n_days"),
-            F.aggregate("observations", F.lit(None).cast("double"), smooth).alias("demand_rate"),
+    sales = outflow(tables, days, PAIR).where(F.col("units_sold") > 0).drop("units_written_off")
+    out = outages.out_time(tables, days, PAIR).withColumn("out_micros", F.col("out_micros").cast("bigint"))
+    # Each pair of the assortment has one row without a day.
+    facts = sales.unionByName(out, allowMissingColumns=True).unionByName(
+        catalogue.assortment_pairs(tables), allowMissingColumns=True
+    )
+    in_stock = (days.micros - or_else("out_micros", 0)) / days.micros
+    is_skipped = in_stock < MIN_IN_STOCK_PART
+    later_days = Window.partitionBy(*PAIR).orderBy(F.desc(PERIOD)).rowsBetween(Window.unboundedPreceding, -1)
+    observed, age, n_days = F.col("observed"), F.col("age"), F.col("n_days")
+    faded = observed * F.pow(1 - SMOOTHING, age)
+    per_pair = (
+        spread(facts, PAIR, tables.row_count("product_items") * days.count)
+        .groupBy(*PAIR, PERIOD)
+        .agg(F.sum("units_sold").alias("units_sold"), F.sum("out_micros").alias("out_micros"))
+        .withColumn("age", days.count - 1 - F.col(PERIOD) - F.count_if(is_skipped).over(later_days))
+        .withColumn("observed", F.when(~is_skipped, F.col("units_sold") / in_stock))
+        .withColumn("age", F.when(observed.isNotNull(), age))
+        .groupBy(*PAIR)
+        .agg(
+            F.bool_or(F.col(PERIOD).isNull()).alias("is_listed"),
+            (days.count - F.count_if(is_skipped)).alias("n_days"),
+            F.sum(faded).alias("all_faded"),
+            F.max_by(faded, age).alias("oldest_faded"),
+            F.max(age).alias("age"),
+            F.count(observed).alias("n_selling_days"),
+            F.min(observed).alias("lowest"),
+            F.max(observed).alias("highest"),
         )
+        .where("is_listed")
     )
+    # The first observation sets the rate, so it enters with a weight of 1.
+    first_faded = F.when(age == n_days - 1, F.col("oldest_faded"))
+    rate = SMOOTHING * or_else("all_faded", 0) + (1 - SMOOTHING) * or_else(first_faded, 0)
+    # Rounding must not carry the rate beyond its observations.
+    rate = F.least(F.greatest(rate, F.when(F.col("n_selling_days") == n_days, F.col("lowest"))), "highest")
+    return per_pair.select(*PAIR, "n_days", F.when(n_days > 0, rate).alias("demand_rate"))
 
 
 def stock_cover_vs_shelf_life(tables: Tables, window: TimeWindow) -> DataFrame:

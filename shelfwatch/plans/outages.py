@@ -40,7 +40,8 @@ def _episodes(
 ) -> DataFrame:
     timeline = stock_logs.timelines(stock_logs.assortment_events(tables, window.start, [log]))
     logged = out(stock_logs.level_intervals(timeline, keep=stock_logs.is_out()), window.whole())
-    return intervals.merge(intervals.cut_to_window(logged, window), keys, most_per_key=timeline.most_per_key)
+    inside = intervals.cut_to_window(logged, window)
+    return intervals.merge(inside, keys, most_per_key=timeline.most_per_key, n_intervals=tables.row_count(log))
 
 
 def out_time(tables: Tables, periods: Periods, keys: list[str]) -> DataFrame:
